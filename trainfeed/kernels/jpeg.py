@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from trainfeed.kernels.resample import resample, triangle
+
 SIGNATURE = b"\xff\xd8\xff"
 
 # Segment markers of the JPEG standard: frame, codes, end, scan, quantisers, restart interval.
@@ -27,23 +29,25 @@ def decode(content: bytes) -> np.ndarray:
     """RGB levels as ``(height, width, 3)``, with grey repeated."""
     try:
         planes = _planes(content)
-    except (LookupError, TypeError, ZeroDivisionError, struct.error) as error:
+    except (LookupError, ZeroDivisionError, struct.error) as error:
         raise ValueError("not a complete baseline picture") from error
     if len(planes) == 3:
-        luma, blue, red = planes
+        luma, blue, red = planes[0], planes[1] - 128, planes[2] - 128
         planes = [luma + 1.402 * red, luma - 0.344136 * blue - 0.714136 * red, luma + 1.772 * blue]
     elif len(planes) != 1:
         raise ValueError("neither a grey nor a colour picture")
-    levels = np.stack(planes * (3 // len(planes)), axis=2) + 128
+    levels = np.stack(planes * (3 // len(planes)), axis=2)
     return np.rint(levels).clip(0, 255).astype(np.uint8)
 
 
 def _planes(content: bytes) -> list[np.ndarray]:
-    """Every component at the full picture size, centred on zero."""
+    """Every component at the full picture size."""
     quantisers, codes, components, planes = {}, {}, {}, {}
     size, interval, at = None, 0, 2
-    while (marker := _MARKER.match(content, at))[1][0] != _EOI:
+    while marker := _MARKER.match(content, at):
         kind, start = marker[1][0], marker.end()
+        if kind == _EOI:
+            return [planes[name] for name in components]
         at = start + struct.unpack_from(">H", content, start)[0]
         body = content[start + 2 : at]
         if kind == _DQT:
@@ -60,14 +64,14 @@ def _planes(content: bytes) -> list[np.ndarray]:
             for name, sampling, quantiser in struct.iter_unpack("BBB", body[6:]):
                 components[name] = _Component(*divmod(sampling, 16), quantiser)
         elif kind == _SOS:
-            coded = content[at : _MARKER.search(content, at).start()]
+            coded = _MARKER.split(content[at:], maxsplit=1)[0]
             at += len(coded)
             scan = {
                 name: (codes[pair >> 4], codes[16 + (pair & 15)])
                 for name, pair in struct.iter_unpack("BB", body[1:-3])
             }
             planes.update(_scan_planes(coded, scan, components, quantisers, size, interval))
-    return [planes[name] for name in components]
+    raise ValueError("the file is cut short")
 
 
 def _scan_planes(coded, scan, components, quantisers, size, interval):
@@ -92,9 +96,17 @@ def _scan_planes(coded, scan, components, quantisers, size, interval):
     for owner, (name, part, (down, across)) in enumerate(zip(scan, parts, units)):
         tiles = (blocks[:, owners == owner] * quantisers[part.quantiser]).reshape(-1, 64) @ _waves()
         plane = tiles.reshape(rows, columns, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
-        ys = np.arange(size[0]) * part.down // most_down
-        xs = np.arange(size[1]) * part.across // most_across
-        yield name, plane.reshape(rows * down * 8, -1)[ys][:, xs]
+        levels = np.rint(plane.reshape(rows * down * 8, -1) + 128).clip(0, 255)
+        yield name, _enlarged(levels, size, most_down // part.down, most_across // part.across)
+
+
+def _enlarged(plane: np.ndarray, size: tuple[int, int], taller: int, wider: int) -> np.ndarray:
+    """Drop a plane's padding and, if it was subsampled, interpolate it to the picture's size."""
+    plane = plane[: -(-size[0] // taller), : -(-size[1] // wider)]
+    if taller == wider == 1:
+        return plane
+    full = len(plane) * taller, plane.shape[1] * wider
+    return resample(plane[None], full, triangle, (range(size[0]), range(size[1])))[0]
 
 
 def _coefficients(coded: bytes, unit: list, n_units: int) -> np.ndarray:

@@ -14,7 +14,7 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of each colour type: grey, RGB, palette, grey with alpha, RGBA.
 _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE_TYPE = 3
-_NONE, _SUB, _PAETH = 0, 1, 4
+_NONE, _SUB, _UP, _PAETH = 0, 1, 2, 4
 _DIFFERENCES = 511
 
 
@@ -90,13 +90,21 @@ def _predictions() -> np.ndarray:
 
 
 def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Undo the row filters one anti-diagonal at a time, as its pixels are independent."""
+    """Undo the row filters. Those that look only left or only up are running sums."""
     if not filters.any():
         return residuals
-    plain = filters == _NONE
-    if filters.max() == _SUB:
-        return np.where(plain[:, None, None], residuals, residuals.cumsum(axis=1, dtype=np.uint8))
+    if filters.max() > _UP:
+        return _unfilter_diagonals(filters, residuals)
+    along = residuals.cumsum(axis=1, dtype=np.uint8)
+    rows = np.where((filters == _SUB)[:, None, None], along, residuals)
+    down = rows.cumsum(axis=0, dtype=np.uint8)
+    run_starts = np.maximum.accumulate(np.arange(len(rows)) * (filters != _UP))
+    return down - (down - rows)[run_starts]
+
 
+def _unfilter_diagonals(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Undo any filters one anti-diagonal at a time, as its pixels do not depend on each other."""
+    plain = filters == _NONE
     height, width, depth = residuals.shape
     padded = np.zeros((height + 1, width + 1, depth), np.int32)
     padded[1:, 1:] = residuals

@@ -21,7 +21,7 @@ from trainfeed.kernels.arrays import to_matrix
 from trainfeed.kernels.momentum import Descent
 from trainfeed.operators.fitting.sums import sum_vector, task_sums
 from trainfeed.operators.heads import LinearHead, check_head_size
-from trainfeed.runtime import local_table, map_batches
+from trainfeed.runtime import local_table, map_batches, spread
 
 # With only one class the best bias is infinite; this finite one leaves a negligible loss.
 _CERTAIN_BIAS = 30.0
@@ -65,7 +65,7 @@ def fit_full_batch(
             labels = batch["label_index"].to_numpy().astype(np.int32, copy=False)
             yield pa.record_batch({"features": [features.tobytes()], "labels": [labels.tobytes()]})
 
-    needed = rows.select("features", "label_index")
+    needed = spread(rows.select("features", "label_index"))
     blocks = map_batches(needed, pack, "features binary, labels binary").persist()
     descent, history = Descent.at_zero(n_classes, width), []
     try:
@@ -89,7 +89,7 @@ def fit_converged(
     width: int,
     n_classes: int,
     penalty: float,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-3,
     max_iterations: int = 500,
 ) -> LinearHead:
     """Minimise the mean loss plus ``penalty`` times the squared weights, with MLlib's L-BFGS.
@@ -100,7 +100,7 @@ def fit_converged(
     if rows.isEmpty():
         raise ValueError("there are no training rows")
     classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    examples = rows.select(
+    examples = spread(rows.select("features", "label_index")).select(
         array_to_vector(F.col("features")).alias("features"),
         F.col("label_index").cast("double").alias("label", metadata=classes),
     )

@@ -60,12 +60,12 @@ def fit_heads(
     ``checkpoint_dir``, every epoch is saved there and a rerun starts after the last saved one.
     ``task_per_worker`` runs even narrow steps as jobs of their own.
     """
-    run = _Run(feed, schedule)
+    run = _Run(feed, optimizers, schedule)
     n_parameters = len(optimizers) * feed.n_classes * (feed.width + 1)
     check_head_size(n_parameters)
     fits, checkpoints = None, None
     if checkpoint_dir is not None:
-        checkpoints = Checkpoints(feed.spark, checkpoint_dir, run.describe(optimizers))
+        checkpoints = Checkpoints(feed.spark, checkpoint_dir, run.describe())
         fits = checkpoints.restore(optimizers, schedule.epochs)
     fits = fits or [Fit(each, Descent.at_zero(feed.n_classes, feed.width)) for each in optimizers]
 
@@ -80,9 +80,8 @@ def fit_heads(
 
 @dataclass
 class _Baton:
-    """What one fit carries from step to step: its state, and the results of the epochs so far."""
+    """What one fit carries from step to step: its state, and each epoch's results so far."""
 
-    optimizer: Optimizer
     descent: Descent
     tallies: dict[int, np.ndarray] = field(default_factory=dict)
     params: dict[int, np.ndarray] = field(default_factory=dict)
@@ -95,7 +94,7 @@ class _Baton:
 class _Run:
     """The Spark jobs of one call of ``fit_heads``."""
 
-    def __init__(self, feed: Feed, schedule: Schedule) -> None:
+    def __init__(self, feed: Feed, optimizers: Sequence[Optimizer], schedule: Schedule) -> None:
         n_train, n_val = feed.cycles[TRAIN].n_rows, feed.cycles[VAL].n_rows
         if n_train < schedule.step_rows:
             raise ValueError(f"{n_train} training rows do not fill a step of {schedule.step_rows}")
@@ -103,21 +102,21 @@ class _Run:
             raise ValueError(f"{n_val} validation rows leave a worker with an empty shard")
         if feed.n_shards % schedule.workers:
             raise ValueError(f"{schedule.workers} workers cannot share {feed.n_shards} shards")
-        self.feed, self.schedule = feed, schedule
+        self.feed, self.optimizers, self.schedule = feed, list(optimizers), schedule
         self.train_steps = schedule.steps(TRAIN, n_train)
         self.val_steps = schedule.steps(VAL, n_val)
 
-    def describe(self, optimizers: Sequence[Optimizer]) -> str:
+    def describe(self) -> str:
         """Everything that must stay the same for a stopped run to go on."""
         feed, schedule = self.feed, self.schedule
         return (
             f"{feed.n_classes} classes, {feed.width} features, {sorted(feed.cycles.items())}, "
-            f"{schedule.workers} x {schedule.batch_size} rows a step, {list(optimizers)}"
+            f"{schedule.workers} x {schedule.batch_size} rows a step, {self.optimizers}"
         )
 
     def train(self, fits: Sequence[Fit], epochs: range, task_per_worker: bool) -> None:
         """Take the fits through the given epochs and add their reports."""
-        batons = [_Baton(fit.optimizer, fit.descent) for fit in fits]
+        batons = [_Baton(fit.descent) for fit in fits]
         steps = range(epochs.start * self.train_steps, epochs.stop * self.train_steps)
         leg_steps = SEGMENTS_PER_LEG * self.feed.segment_rows // self.schedule.step_rows
         if task_per_worker or not leg_steps:
@@ -141,7 +140,8 @@ class _Run:
         return range(first_step * size, (first_step + n_steps) * size)
 
     def _relay_leg(self, batons: list[_Baton], steps: range) -> list[_Baton]:
-        leg = _Leg(self.feed.cycles[TRAIN], self.schedule, self.train_steps, steps, batons)
+        runners = list(zip(self.optimizers, batons))
+        leg = _Leg(self.feed.cycles[TRAIN], self.schedule, self.train_steps, steps, runners)
         reads = self._reads(steps.start, len(steps))
         blocks = self.feed.blocks(self.feed.segments(TRAIN, reads, self.schedule.workers))
         copies = blocks.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(batons) - 1))))
@@ -154,10 +154,9 @@ class _Run:
         probes = [(baton.descent.params, self._reads(step, 1)) for baton in batons]
         tallies, gradients = self._scan(TRAIN, probes)
         with np.errstate(over="ignore", invalid="ignore"):
-            for baton, tally, gradient in zip(batons, tallies, gradients):
-                mean = gradient.reshape(baton.descent.params.shape) / self.schedule.step_rows
-                rate = baton.optimizer.rate_at(epoch, workers)
-                baton.descent.update(mean, rate, baton.optimizer.momentum)
+            for optimizer, baton, tally, total in zip(self.optimizers, batons, tallies, gradients):
+                mean = total.reshape(baton.descent.params.shape) / self.schedule.step_rows
+                baton.descent.update(mean, optimizer.rate_at(epoch, workers), optimizer.momentum)
                 baton.record(epoch, tally)
 
     def _validate(self, batons: list[_Baton], epochs: range) -> np.ndarray:
@@ -172,7 +171,7 @@ class _Run:
         return means.reshape(len(batons), len(epochs), 2)
 
     def _scan(self, split: str, probes: list[tuple[np.ndarray, range]]) -> tuple:
-        """For each pair of weights and reads: every worker's tally and, in training, the gradient."""
+        """Per pair of weights and reads: each worker's tally and, in training, the gradient."""
         workers = self.schedule.workers
         reads = range(min(r.start for _, r in probes), max(r.stop for _, r in probes))
         segments = self.feed.segments(split, reads, workers)
@@ -200,19 +199,19 @@ class _Leg:
     schedule: Schedule
     epoch_steps: int
     steps: range
-    batons: list[_Baton]
+    runners: list[tuple[Optimizer, _Baton]]
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = [record for batch in batches for record in batch.to_pylist()]
         fit, workers = records[0]["fit"], self.schedule.workers
-        baton, shards = self.batons[fit], self._shards(records)
+        (optimizer, baton), shards = self.runners[fit], self._shards(records)
         step, most = self.steps.start, max(1, _ROWS_PER_GATHER // self.schedule.step_rows)
         while step < self.steps.stop:
             epoch = step // self.epoch_steps
             end = min(step + most, (epoch + 1) * self.epoch_steps, self.steps.stop)
-            rate = baton.optimizer.rate_at(epoch, workers)
+            rate = optimizer.rate_at(epoch, workers)
             features, labels = self._gather(shards, step, end)
-            baton.record(epoch, baton.descent.train(features, labels, rate, baton.optimizer.momentum))
+            baton.record(epoch, baton.descent.train(features, labels, rate, optimizer.momentum))
             step = end
         yield pa.record_batch({"fit": np.int32([fit]), "baton": [pickle.dumps(baton)]})
 
@@ -259,7 +258,7 @@ class _Scan:
                 rows = block.select(np.repeat(np.arange(len(places)), times))
                 inputs = softmax.with_bias_input(rows.features)
                 scores = inputs @ params.T
-                own[2 * worker : 2 * worker + 2] += softmax.outcomes(scores, rows.labels).sum(axis=0)
+                own[2 * worker : 2 * worker + 2] += softmax.outcomes(scores, rows.labels).sum(0)
                 if self.with_gradient:
                     gradient = softmax.gradient_sum(scores, inputs, rows.labels)
                     own[2 * self.workers :] += gradient.ravel()

@@ -34,13 +34,15 @@ def augmentation_seed(key: str, lap: Column | int = 0, seed: int = DEFAULT_SEED)
     return random_bits("augment", seed, key, F.lit(lap).cast("int"))
 
 
-def apply_steps(picture: np.ndarray, steps: Sequence[Step], seed: int | None) -> tuple:
+def apply_steps(
+    picture: np.ndarray, steps: Sequence[Step], seed: int | None
+) -> tuple[np.ndarray, dict]:
     """The planes of a ``(height, width, 3)`` picture after the steps, and what they reported."""
-    planes, reported = picture.transpose(2, 0, 1), ()
+    planes, reported = picture.transpose(2, 0, 1), {}
     draws = None if seed is None else Random(seed)
     for step in steps:
         planes, values = step(planes, draws)
-        reported += values
+        reported.update(zip(step.reports, values))
     return planes, reported
 
 
@@ -89,7 +91,7 @@ def map_pictures(
 class _Outcome(NamedTuple):
     row: int
     reason: str | None
-    reported: tuple = ()
+    reported: dict | None = None
     measured: Sequence[np.ndarray] = ()
 
 
@@ -149,7 +151,7 @@ class _Stage:
     def _result_arrays(self, good: list[_Outcome]) -> list[pa.Array]:
         if not good:
             return [pa.array([], kind) for kind in self.results.types]
-        reported = zip(*(outcome.reported for outcome in good))
+        reported = zip(*(outcome.reported.values() for outcome in good))
         arrays = [pa.array(values, kind) for values, kind in zip(reported, self.results.types)]
         for output, measured in zip(self.outputs, zip(*(outcome.measured for outcome in good))):
             arrays += output.gather(measured)

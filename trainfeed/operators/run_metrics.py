@@ -16,10 +16,9 @@ from trainfeed.operators.sampling import TRAIN, VAL
 BATCH_KEY = ("run_id", "epoch", "phase", "shard", "step")
 
 
-def complete_batches(log: DataFrame) -> DataFrame:
-    """Each logged batch once, leaving out those without a loss or a count. Also takes a stream."""
-    reported = F.col("mean_loss").isNotNull() & F.col("n_correct").isNotNull()
-    return log.where(reported).dropDuplicates(list(BATCH_KEY))
+def is_complete() -> Column:
+    """Whether a logged batch has both its loss and its count of right predictions."""
+    return F.col("mean_loss").isNotNull() & F.col("n_correct").isNotNull()
 
 
 def unless_diverged(loss: Column) -> Column:
@@ -28,13 +27,16 @@ def unless_diverged(loss: Column) -> Column:
 
 
 def worker_metrics(log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Metrics by run, epoch, phase and shard, with the run's settings. Unknown runs are left out.
+    """Metrics by run, epoch, phase and shard, with the run's settings.
 
+    A repeated batch counts once; incomplete batches and unknown runs are left out.
     ``loss`` and ``accuracy`` are what a training loop prints: they take every batch to be full,
     and in validation all batches' losses weigh the same. The exact ones divide by the true rows.
     """
     totals = (
-        complete_batches(log.select(*BATCH_KEY, "batch_rows", "mean_loss", "n_correct"))
+        log.where(is_complete())
+        .select(*BATCH_KEY, "batch_rows", "mean_loss", "n_correct")
+        .distinct()
         .groupBy("run_id", "epoch", "phase", "shard")
         .agg(
             F.count("*").alias("steps"),

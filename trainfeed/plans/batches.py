@@ -1,4 +1,8 @@
-"""Each worker's batches of tensors, for a caller's own model."""
+"""Each worker's batches of tensors, for a caller's own model.
+
+A task takes one stretch of a shard and makes, for all epochs, the batches that start in it. So a
+file is not shuffled once per epoch: it reaches its task once, still encoded, and is decoded once.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trainfeed.functions.scalars import div
 from trainfeed.kernels.arrays import to_lists
-from trainfeed.operators.batching import BATCH_KEYS, Schedule, deal, stack, with_reads
+from trainfeed.operators.batching import BATCH_KEYS, Schedule, deal, with_reads
 from trainfeed.operators.pictures.codecs import PNG, Codec
 from trainfeed.operators.pictures.stage import apply_steps, augmentation_seed
 from trainfeed.operators.pictures.steps import BOX_COLUMNS
@@ -24,7 +29,9 @@ from trainfeed.plans.recipes import LABEL_FIELD, Recipe
 from trainfeed.runtime import map_batches
 from trainfeed.sources.cache import check_shard
 
-_PICTURES_PER_TASK = 8_192
+_PHOTOS_PER_TASK = 4_096
+# A task fills up to two batches per epoch at once, so long runs are made a few epochs at a time.
+_EPOCHS_PER_SWEEP = 5
 
 
 @dataclass(frozen=True)
@@ -51,67 +58,110 @@ def tensor_batches(
     """One row per split, epoch, shard and step, or only those of one worker's ``shard``.
 
     A row has the batch's ``keys``, ``label_indexes`` and crop ``boxes`` (null without random
-    crops), and either its stacked ``features`` or what the consumer made of them. Batches are put
-    together from the encoded files and only then decoded, with fresh augmentation on each read.
+    crops), and either its stacked ``features`` or what the consumer made of them. A training
+    photo is augmented afresh on each read.
     """
-    key = datasets.key
     dealt = deal(datasets.reading_order(spark), schedule.workers)
     if shard is not None:
         check_shard(shard, schedule.workers)
         dealt = dealt.where(F.col("shard") == shard)
     files = datasets.read(spark, TRAIN).unionByName(datasets.read(spark, VAL)).drop("split")
-    reads = with_reads(files.join(dealt.hint("merge"), key), schedule).withColumn(
-        "seed", augmentation_seed(key, F.col("lap"), datasets.seed)
+    n_tasks = max(spark.sparkContext.defaultParallelism, datasets.n_rows // _PHOTOS_PER_TASK)
+    n_shards = schedule.workers if shard is None else 1
+    visits = (
+        _visits(dealt, datasets, schedule, n_shards, n_tasks)
+        .hint("merge")
+        .join(files, datasets.key)
+        .withColumnRenamed(datasets.key, "key")
+        .repartitionById(n_tasks, "task")
+        .sortWithinPartitions("split", "shard", "sweep", "local_pos")
     )
 
-    # Tasks are sized by the pictures that they will decode, of which the shuffled bytes say little.
-    n_reads = schedule.epochs * datasets.n_rows
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_reads // _PICTURES_PER_TASK)
-    lists = {"keys": key, "label_indexes": "label_index", "files": "content", "seeds": "seed"}
-    batches = stack(reads.repartition(n_tasks, *BATCH_KEYS), BATCH_KEYS, "slot", lists)
-
     if consumer is None:
         shape = (schedule.batch_size, *recipe.features_field.shape)
         consumer = Consumer(lambda features, _: [features], [Field("features", np.float32, shape)])
-    schema = batches.drop("files", "seeds").schema.add("boxes", StructType.fromDDL("array<array<int>>"))
-    schema = StructType([*schema, *(field.struct_field() for field in consumer.fields)])
-    return map_batches(batches, _Renderer(recipe, codec, consumer).run, schema)
+    listed = StructType.fromDDL(f"""
+        split string, epoch int, shard int, step bigint,
+        keys array<{visits.schema["key"].dataType.simpleString()}>,
+        label_indexes array<int>, boxes array<array<int>>
+    """)
+    maker = _BatchMaker(recipe, codec, schedule.batch_size, consumer, to_arrow_schema(listed))
+    schema = StructType([*listed, *(field.struct_field() for field in consumer.fields)])
+    return map_batches(visits, maker.run, schema)
+
+
+def _visits(
+    dealt: DataFrame, datasets: Datasets, schedule: Schedule, n_shards: int, n_tasks: int
+) -> DataFrame:
+    """Each photo's ``reads``, gathered by the task and the sweep that make their batches."""
+    batch_start = F.pmod(F.col("local_pos") - F.col("slot"), F.col("shard_size"))
+    progress = (F.col("shard") % n_shards + batch_start / F.col("shard_size")) / n_shards
+    seed = augmentation_seed(datasets.key, F.col("lap"), datasets.seed)
+    return (
+        with_reads(dealt, schedule)
+        .groupBy(
+            datasets.key,
+            "split",
+            "shard",
+            "local_pos",
+            F.floor(progress * n_tasks).cast("int").alias("task"),
+            div(F.col("epoch"), _EPOCHS_PER_SWEEP).alias("sweep"),
+        )
+        .agg(F.collect_list(F.struct("epoch", "step", "slot", seed.alias("seed"))).alias("reads"))
+    )
+
+
+class _OpenBatch:
+    """A batch whose slots are being filled."""
+
+    def __init__(self, size: int, field: Field) -> None:
+        self.features = np.empty((size, *field.shape), field.dtype)
+        self.members: dict[int, tuple] = {}
 
 
 @dataclass(frozen=True)
-class _Renderer:
+class _BatchMaker:
     recipe: Recipe
     codec: Codec
+    batch_size: int
     consumer: Consumer
+    listed: pa.Schema
 
     def run(self, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tables:
-            for index in range(len(table)):
-                yield self._render(table.slice(index, 1))
-
-    def _render(self, row: pa.RecordBatch) -> pa.RecordBatch:
-        (batch,), field = row.to_pylist(), self.recipe.features_field
-        steps = self.recipe.steps(batch["split"])
-        names = [name for step in steps for name in step.reports]
-        features, reports = np.empty((len(batch["files"]), *field.shape), field.dtype), []
-        for slot, content, seed in zip(features, batch["files"], batch["seeds"]):
-            planes, reported = apply_steps(self.codec.decode(content), steps, seed)
-            tensor = self.recipe.tensor.measure(planes)
-            field.check_batch(tensor[None])
-            slot[...] = tensor
-            reports.append(dict(zip(names, reported)))
-        labels = row["label_indexes"].flatten().to_numpy()
-        LABEL_FIELD.check_batch(labels)
-
-        boxes = None
-        if set(BOX_COLUMNS) <= set(names):
-            boxes = [[report[name] for name in BOX_COLUMNS] for report in reports]
-        result = row.drop_columns(["files", "seeds"]).take([0])
-        result = result.append_column("boxes", pa.array([boxes], pa.list_(pa.list_(pa.int32()))))
-        made = self.consumer.function(features, labels)
+        field, unfinished = self.recipe.features_field, {}
+        for visit in (visit for table in tables for visit in table.to_pylist()):
+            for read, tensor, box in self._tensors(visit):
+                name = visit["split"], read["epoch"], visit["shard"], read["step"]
+                batch = unfinished.pop(name, None) or _OpenBatch(self.batch_size, field)
+                field.check_batch(tensor[None])
+                batch.features[read["slot"]] = tensor
+                batch.members[read["slot"]] = visit["key"], visit["label_index"], box
+                if len(batch.members) == self.batch_size:
+                    yield self._finish(name, batch)
+                else:
+                    unfinished[name] = batch
+        if unfinished:
+            raise ValueError(f"the cached sets lack photos of the batches {sorted(unfinished)}")
+
+    def _tensors(self, visit: dict) -> Iterator[tuple[dict, np.ndarray, list | None]]:
+        """Each read with its tensor and crop box. Without random steps, one tensor serves all."""
+        steps = self.recipe.steps(visit["split"])
+        picture, tensor, box = self.codec.decode(visit["content"]), None, None
+        for read in visit["reads"]:
+            if tensor is None or any(step.is_random for step in steps):
+                planes, reported = apply_steps(picture, steps, read["seed"])
+                tensor = self.recipe.tensor.measure(planes)
+                box = [reported[name] for name in BOX_COLUMNS] if "box_width" in reported else None
+            yield read, tensor, box
+
+    def _finish(self, name: tuple, batch: _OpenBatch) -> pa.RecordBatch:
+        keys, labels, boxes = zip(*(batch.members[slot] for slot in range(self.batch_size)))
+        lists = {"keys": keys, "label_indexes": labels, "boxes": boxes if boxes[0] else None}
+        row = pa.RecordBatch.from_pylist([dict(zip(BATCH_KEYS, name)) | lists], self.listed)
+        made = self.consumer.function(batch.features, np.array(labels, LABEL_FIELD.dtype))
         for output, value in zip(self.consumer.fields, made, strict=True):
             values = np.asarray(value, output.dtype)[None]
             output.check_batch(values)
             column = to_lists(values) if output.shape else pa.array(values)
-            result = result.append_column(output.name, column.cast(to_arrow_type(output.spark_type)))
-        return result
+            row = row.append_column(output.name, column)
+        return row

@@ -16,6 +16,7 @@ from trainfeed.sources import folders
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+_FULL_TASK_BYTES = 128 << 20
 _PACKAGE = Path(__file__).parent
 _shipped_to: set[str] = set()
 
@@ -75,16 +76,17 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
 
-def spread(scan: DataFrame, at_least: int = 1, by: str | None = None) -> DataFrame:
-    """Give every core a share of a small table before costly work on each row.
+def spread(rows: DataFrame, at_least: int = 1, by: str | None = None) -> DataFrame:
+    """Give every core an even share of a small table before costly work on each row.
 
-    A table with enough files or bytes to fill the cluster is returned as it is, so large inputs
-    are never shuffled. Call this on a scan, before any join. Rows equal in ``by`` stay together.
+    A table that Spark expects to be large enough to fill the cluster is returned as it is, so large
+    inputs are never shuffled. Rows that are equal in ``by`` stay together.
     """
-    tasks = max(at_least, scan.sparkSession.sparkContext.defaultParallelism)
-    if len(scan.inputFiles()) >= 2 * tasks or scan.rdd.getNumPartitions() >= 2 * tasks:
-        return scan
-    return scan.repartition(tasks) if by is None else scan.repartition(tasks, by)
+    tasks = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
+    expected_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if expected_bytes >= tasks * _FULL_TASK_BYTES:
+        return rows
+    return rows.repartition(tasks) if by is None else rows.repartition(tasks, by)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trainfeed.functions.scalars import utc_date
-from trainfeed.operators.run_metrics import complete_batches, unless_diverged
+from trainfeed.operators.run_metrics import BATCH_KEY, is_complete, unless_diverged
 from trainfeed.operators.tuning import best_successful, is_successful
 from trainfeed.sources import folders
 from trainfeed.sources.upserts import KeyedTable
-from trainfeed.streaming.plumbing import start_updating
+from trainfeed.streaming.plumbing import once_per_key, start_updating
 
 STEP_LOG_COLUMNS = """
     run_id bigint, epoch int, phase string, shard int, step bigint,
@@ -40,7 +40,7 @@ class EpochMonitor:
         n_rows = F.sum("batch_rows")
         loss = F.sum(F.col("mean_loss") * F.col("batch_rows")) / n_rows
         totals = (
-            complete_batches(log)
+            once_per_key(log.where(is_complete()), BATCH_KEY)
             .groupBy(*self._table.key)
             .agg(
                 F.count("*").alias("n_batches"),
@@ -71,7 +71,7 @@ class SearchMonitor:
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the trial reports. The stream totals each day; the sink accumulates the days."""
         days = (
-            reports.dropDuplicates(["trial_id"])
+            once_per_key(reports, ["trial_id"])
             .groupBy("search_id", utc_date("reported_at").alias("report_day"))
             .agg(
                 F.count("*").alias("day_trials"),

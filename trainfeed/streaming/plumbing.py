@@ -6,11 +6,14 @@ have seen in the state store. On a cluster, use the RocksDB provider to keep tha
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trainfeed.runtime import map_batches
 from trainfeed.sources import folders
 
 
@@ -28,12 +31,28 @@ def read_stream(
     return reader.parquet(path)
 
 
+def once_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key that the stream ever delivers.
+
+    Spark shuffles every row of a stream to look it up in the state store, so a flood of copies of
+    one row would all reach one task. The tasks that read them therefore thin them out first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return map_batches(stream, thin, stream.schema).dropDuplicates(list(key))
+
+
 def start_appending(
-    rows: DataFrame, path: str, checkpoint: str, partition_by: str, every: str | None, **options: int
+    rows: DataFrame, path: str, checkpoint: str, partition: str, every: str | None, **options: int
 ) -> StreamingQuery:
     """Append to a Parquet table. The sink's own log hides the files of unfinished batches."""
     writer = rows.writeStream.format("parquet").options(path=path, **options)
-    return _start(writer.partitionBy(partition_by), checkpoint, every)
+    return _start(writer.partitionBy(partition), checkpoint, every)
 
 
 def start_updating(

@@ -23,7 +23,7 @@ from trainfeed.plans.classifier import Classifier
 from trainfeed.plans.datasets import QUARANTINE
 from trainfeed.plans.recipes import Recipe
 from trainfeed.sources.upserts import KeyedTable
-from trainfeed.streaming.plumbing import read_stream, start_appending, start_updating
+from trainfeed.streaming.plumbing import once_per_key, read_stream, start_appending, start_updating
 
 UPLOAD_COLUMNS = """
     upload_id bigint, photo_id bigint, sent_at timestamp, received_at timestamp,
@@ -46,7 +46,7 @@ class UploadCache:
     def start(self, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
         """The split is drawn from ``photo_id``, so all versions of a photo share it."""
         drawn = draw_split("photo_id", seed=self.seed)
-        routed = screen(uploads.dropDuplicates(["upload_id"]), codec=None).withColumn(
+        routed = screen(once_per_key(uploads, ["upload_id"]), codec=None).withColumn(
             "split", F.when(F.col("reason").isNull(), drawn).otherwise(QUARANTINE)
         )
         return start_appending(routed, self._path, f"{self.folder}/checkpoint", "split", every)
@@ -85,7 +85,7 @@ class UploadTensors:
         self, uploads: DataFrame, dictionary: LabelDictionary, every: str | None = None
     ) -> StreamingQuery:
         """Accept the uploads with a sound picture and a label that the dictionary knows."""
-        fresh = uploads.select("upload_id", "label", "content").dropDuplicates(["upload_id"])
+        fresh = once_per_key(uploads.select("upload_id", "label", "content"), ["upload_id"])
         prepared = map_pictures(
             dictionary.encode(fresh).withColumn("reason", label_fault()),
             self.recipe.eval_steps,
@@ -95,7 +95,12 @@ class UploadTensors:
         )
         reason = F.col("reason")
         status = F.when(reason.isNull(), ACCEPTED).when(reason.isin(NO_LABEL, UNKNOWN_LABEL), reason)
-        routed = prepared.withColumn("status", status.otherwise(BAD_CONTENT))
+        routed = prepared.withColumns(
+            {
+                "label_index": F.when(reason.isNull(), F.col("label_index")),
+                "status": status.otherwise(BAD_CONTENT),
+            }
+        )
         checkpoint = f"{self.folder}/checkpoint"
         return start_appending(
             routed, self._path, checkpoint, "status", every, maxRecordsPerFile=_PICTURES_PER_FILE
@@ -160,7 +165,7 @@ class UploadPredictions:
     ) -> StreamingQuery:
         """An upload's day is the UTC date when it was sent, or else when it arrived."""
         day = utc_date(F.coalesce("sent_at", "received_at")).alias("upload_day")
-        fresh = uploads.select("upload_id", "label", day, "content").dropDuplicates(["upload_id"])
+        fresh = once_per_key(uploads.select("upload_id", "label", day, "content"), ["upload_id"])
         checkpoint = f"{self.folder}/checkpoint/predictions"
         return start_appending(model.classify(fresh, codec), self._path, checkpoint, "scored", every)
 
