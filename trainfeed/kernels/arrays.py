@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,13 @@ def to_lists(rows: np.ndarray | Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), values)
 
 
+def buffers(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Each row as a dictionary, with its binary values as views rather than copies."""
+    for cells in zip(*batch.columns):
+        values = (c.as_buffer() if isinstance(c, pa.BinaryScalar) else c.as_py() for c in cells)
+        yield dict(zip(batch.schema.names, values))
+
+
 def with_gaps(values: pa.Array, present: np.ndarray) -> pa.Array:
     """Spread ``values`` over the places where ``present`` is true, with nulls between."""
     if present.all():

@@ -8,10 +8,13 @@ import numpy as np
 
 from trainfeed.kernels import softmax
 
+# How many rows to hand to ``Descent.train`` at a time, so that they stay in the processor cache.
+ROWS_PER_CALL = 1_024
+
 
 @dataclass(frozen=True)
 class Optimizer:
-    """With ``decay_every``, the rate is multiplied by ``decay`` after that many epochs each time."""
+    """With ``decay_every``, the rate is multiplied by ``decay`` every that many epochs."""
 
     rate: float = 0.001
     momentum: float = 0.9
@@ -19,7 +22,7 @@ class Optimizer:
     decay: float = 0.1
 
     def rate_at(self, epoch: int, workers: int = 1) -> float:
-        """The rate in an epoch. It grows with the workers, as the batch does (Goyal et al., 2017)."""
+        """The rate in an epoch. It grows with the workers, as the step does (Goyal et al.)."""
         cuts = epoch // self.decay_every if self.decay_every else 0
         return self.rate * workers * self.decay**cuts
 
@@ -37,8 +40,9 @@ class Descent:
         return cls(np.zeros((n_classes, width + 1)), np.zeros((n_classes, width + 1)))
 
     def update(self, gradient: np.ndarray, rate: float, momentum: float) -> None:
-        """Take one step along a mean gradient."""
-        self.velocity = momentum * self.velocity + gradient
+        """Take one step along a mean gradient. The old ``params`` array is left as it was."""
+        self.velocity *= momentum
+        self.velocity += gradient
         self.params = self.params - rate * self.velocity
 
     def train(
@@ -49,12 +53,15 @@ class Descent:
         Gives each worker's total loss and right predictions, as scored before each update. As all
         batches are equally long, the average of the workers' gradients is one matrix product.
         """
-        n_steps, n_workers, batch_size = labels.shape
-        inputs = softmax.with_bias_input(features.reshape(n_steps, n_workers * batch_size, -1))
-        scores = np.empty((*inputs.shape[:2], len(self.params)))
+        truth = labels.reshape(len(labels), -1)
+        inputs = softmax.with_bias_input(features.reshape(*truth.shape, -1))
+        scores = np.empty((len(truth), len(self.params), truth.shape[1]))
+        own, partitions = softmax.own_cells(truth), np.empty(truth.shape)
         with np.errstate(over="ignore", invalid="ignore"):
-            for x, y, z in zip(inputs, labels.reshape(n_steps, -1), scores):
-                np.matmul(x, self.params.T, out=z)
-                self.update(softmax.gradient_sum(z, x, y) / len(y), rate, momentum)
-            outcomes = softmax.outcomes(scores.reshape(labels.size, -1), labels.ravel())
-            return outcomes.reshape(*labels.shape, 2).sum(axis=(0, 2))
+            for x, z, cells, sums in zip(inputs, scores, own, partitions):
+                slopes = softmax.errors(self.params.dot(x.T, out=z), cells, sums)
+                slopes *= 1 / len(x)
+                self.update(slopes.dot(x), rate, momentum)
+            losses = np.log(partitions) - np.take_along_axis(scores.reshape(len(own), -1), own, 1)
+            outcomes = np.stack([losses, scores.argmax(axis=1) == truth])
+            return outcomes.reshape(2, *labels.shape).sum(axis=(1, 3)).T

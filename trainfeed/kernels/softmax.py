@@ -1,39 +1,65 @@
 """Scores, losses and gradients of a linear softmax classifier, in doubles.
 
-``params`` has one row per class: its weights, then its bias.
+``params`` has one row per class: its weights, then its bias. Scores also have one row per class,
+and a column per input, as NumPy reduces far faster across rows than along short ones.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
+_ROWS_IN_CACHE = 512
+
+
+class Totals(NamedTuple):
+    """Sums over rows: the loss, the right predictions and the loss's gradient."""
+
+    loss: float
+    n_correct: float
+    gradient: np.ndarray
+
 
 def with_bias_input(features: np.ndarray) -> np.ndarray:
     """The features as doubles, followed by the constant 1 that the bias multiplies."""
-    inputs = np.ones((*features.shape[:-1], features.shape[-1] + 1))
-    inputs[..., :-1] = features
+    inputs = np.empty((*features.shape[:-1], features.shape[-1] + 1))
+    inputs[..., :-1], inputs[..., -1] = features, 1
     return inputs
 
 
 def log_partition(scores: np.ndarray) -> np.ndarray:
-    """Each row's ``ln(sum(e^score))``, without overflow."""
-    top = scores.max(axis=1)
-    return top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
+    """Each input's ``ln(sum(e^score))``, without overflow."""
+    top = scores.max(axis=0)
+    return top + np.log(np.exp(scores - top).sum(axis=0))
+
 
+def own_cells(labels: np.ndarray) -> np.ndarray:
+    """Where the score of each input's own class lies among its batch's flattened scores."""
+    return labels.astype(np.intp) * labels.shape[-1] + np.arange(labels.shape[-1])
 
-def losses(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Each row's softmax cross-entropy."""
-    return log_partition(scores) - scores[np.arange(len(labels)), labels]
 
+def errors(scores: np.ndarray, own: np.ndarray, partitions: np.ndarray) -> np.ndarray:
+    """Each class's probability minus 1 for the input's own class: the loss's slope in the scores.
 
-def outcomes(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per row: its loss, and 1 if its best class (ties to the lowest) is its label."""
-    return np.column_stack([losses(scores, labels), scores.argmax(axis=1) == labels])
+    As a side effect the scores are shifted so that each input's best is 0, and ``partitions``
+    receives each input's ``sum(e^score)``; the loss follows from these without another ``exp``.
+    """
+    scores -= np.maximum.reduce(scores)
+    slopes = np.exp(scores)
+    slopes /= np.add.reduce(slopes, out=partitions)
+    slopes.ravel()[own] -= 1
+    return slopes
 
 
-def gradient_sum(scores: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The gradient of the rows' total cross-entropy, shaped like ``params``."""
-    errors = np.exp(scores - scores.max(axis=1, keepdims=True))
-    errors /= errors.sum(axis=1, keepdims=True)
-    errors[np.arange(len(labels)), labels] -= 1
-    return errors.T @ inputs
+def totals(params: np.ndarray, features: np.ndarray, labels: np.ndarray) -> Totals:
+    """Score any number of rows. Ties between classes go to the lowest."""
+    loss, n_correct, gradient = 0.0, 0, np.zeros_like(params)
+    for first in range(0, len(labels), _ROWS_IN_CACHE):
+        part = slice(first, first + _ROWS_IN_CACHE)
+        inputs, own = with_bias_input(features[part]), own_cells(labels[part])
+        scores, partitions = params @ inputs.T, np.empty(len(inputs))
+        gradient += errors(scores, own, partitions) @ inputs
+        loss += np.log(partitions).sum() - scores.take(own).sum()
+        n_correct += np.count_nonzero(scores.argmax(axis=0) == labels[part])
+    return Totals(loss, n_correct, gradient)

@@ -40,6 +40,13 @@ class Schedule:
         """The steps per epoch on a split of ``n_rows`` rows."""
         return max(int(split != TRAIN), n_rows // self.step_rows)
 
+    def check_trainable(self, n_train: int, n_val: int) -> None:
+        """Refuse splits that give no training step, or leave a worker nothing to validate."""
+        if n_train < self.step_rows:
+            raise ValueError(f"{n_train} training rows do not fill a step of {self.step_rows}")
+        if n_val < self.workers:
+            raise ValueError(f"{n_val} validation rows leave a worker with an empty shard")
+
     def steps_column(self, split: Column, n_rows: Column) -> Column:
         """``steps`` for columns."""
         return F.greatest((split != TRAIN).cast("long"), div(n_rows, self.step_rows))

@@ -7,7 +7,8 @@ reading a block is a copy rather than a conversion of each value.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import zlib
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,10 +26,12 @@ from trainfeed.runtime import map_groups
 from trainfeed.sources import folders
 
 SEGMENT_BYTES = 16 << 20
-BLOCK_COLUMNS = "positions binary, labels binary, features binary"
 
 _LAYOUT = ("split", "lap", "segment")
-_STORED = f"shard int, n_rows bigint, {BLOCK_COLUMNS}, split string, lap int, segment bigint"
+_STORED = """
+    shard int, n_rows bigint, checksum bigint, positions binary, labels binary, features binary,
+    split string, lap int, segment bigint
+"""
 
 
 class Block(NamedTuple):
@@ -55,9 +58,10 @@ class Block(NamedTuple):
         features = np.frombuffer(record["features"], np.float32).reshape(len(labels), -1)
         return cls(np.frombuffer(record["positions"], np.int64), labels, features)
 
-    def pack(self) -> dict[str, bytes]:
-        """The block as the values of ``BLOCK_COLUMNS``."""
-        return {name: values.tobytes() for name, values in self._asdict().items()}
+    def pack(self) -> dict:
+        """The arrays as bytes, with the row count and a checksum of the labels in their order."""
+        packed = {name: values.tobytes() for name, values in self._asdict().items()}
+        return {"n_rows": len(self.labels), "checksum": zlib.crc32(packed["labels"]), **packed}
 
     def select(self, rows: np.ndarray) -> Block:
         """The rows picked by a mask or by indexes."""
@@ -66,15 +70,20 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class Cycle:
-    """The size of one split. An augmented split stores several laps, each a version of every row."""
+    """One stored split. An augmented one has several laps, each with a version of every row."""
 
     n_rows: int = 0
     n_laps: int = 1
+    checksum: int = 0
 
     def shard_size(self, shard: int, workers: int) -> int:
         """The rows that one worker holds."""
         return len(range(shard, self.n_rows, workers))
 
+    def period(self, shard: int, workers: int) -> int:
+        """The reads after which that worker's cycle starts again."""
+        return self.n_laps * self.shard_size(shard, workers)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -97,6 +106,10 @@ class Feed:
     def __exit__(self, *error: object) -> None:
         folders.remove_own_folder(self.spark, self.path)
 
+    def describe(self) -> str:
+        """Tells this feed's content from any other's, so that saved progress is not misapplied."""
+        return f"{self.n_classes} classes, {self.width} features, {sorted(self.cycles.items())}"
+
     def segments(self, split: str, reads: range, workers: int) -> list[str]:
         """The folders with the rows that the workers get in the given reads of their cycles."""
         cycle, needed = self.cycles[split], set()
@@ -126,20 +139,20 @@ def store_feed(
     n_shards: int = 1,
     segment_bytes: int = SEGMENT_BYTES,
 ) -> Feed:
-    """Store sound rows with ``split``, ``position``, ``label_index``, ``features`` and maybe ``lap``.
+    """Store sound rows that have ``split``, ``position``, ``label_index`` and ``features``.
 
-    Features are kept as 32-bit floats.
+    With a ``lap`` column, each lap of a split must hold every position. Features are kept as
+    32-bit floats.
     """
     check_head_size(n_classes * (width + 1))
     spark, per_segment = numbered.sparkSession, segment_rows(width, segment_bytes)
 
     def pack(segment: pa.Table) -> pa.Table:
         rows = Block.of_rows(segment, width)
-        shards, sizes = np.unique(rows.positions % n_shards, return_counts=True)
-        packed = [rows.select(rows.positions % n_shards == shard).pack() for shard in shards]
-        columns = {name: [block[name] for block in packed] for name in Block._fields}
-        columns |= {name: segment[name][: len(shards)] for name in _LAYOUT}
-        return pa.table({"shard": shards.astype(np.int32), "n_rows": sizes, **columns})
+        owners = np.int32(rows.positions % n_shards)
+        where = {name: segment[name][0] for name in _LAYOUT}
+        shards = ({"shard": at, **rows.select(owners == at).pack()} for at in np.unique(owners))
+        return pa.Table.from_pylist([shard | where for shard in shards])
 
     placed = numbered.select(
         "split",
@@ -151,10 +164,14 @@ def store_feed(
     )
     blocks = map_groups(placed, _LAYOUT, pack, _STORED)
     path = folders.new_folder(spark, "feed")
-    stored = folders.write_and_reopen(blocks, path, *_LAYOUT)
+    totals = (
+        folders.write_and_reopen(blocks, path, *_LAYOUT)
+        .groupBy("split")
+        .agg(F.sum("n_rows"), F.max("lap") + 1, F.bit_xor("checksum"))
+    )
     cycles = {TRAIN: Cycle(), VAL: Cycle()}
-    for split, total, laps in stored.groupBy("split").agg(F.sum("n_rows"), F.max("lap") + 1).collect():
-        cycles[split] = Cycle(total // laps, laps)
+    for split, n_stored, n_laps, checksum in totals.collect():
+        cycles[split] = Cycle(n_stored // n_laps, n_laps, checksum)
     return Feed(spark, path, width, n_classes, n_shards, per_segment, cycles)
 
 

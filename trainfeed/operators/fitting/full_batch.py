@@ -5,34 +5,33 @@ All functions take sound rows with ``features`` and ``label_index``, in any orde
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainfeed.functions.scalars import div
-from trainfeed.kernels import softmax
-from trainfeed.kernels.arrays import to_matrix
+from trainfeed.kernels import lbfgs, softmax
+from trainfeed.kernels.arrays import buffers, to_matrix
 from trainfeed.kernels.momentum import Descent
 from trainfeed.operators.fitting.sums import sum_vector, task_sums
 from trainfeed.operators.heads import LinearHead, check_head_size
 from trainfeed.runtime import local_table, map_batches, spread
 
-# With only one class the best bias is infinite; this finite one leaves a negligible loss.
-_CERTAIN_BIAS = 30.0
+# Takes a function from features and labels to flat sums, and their length; gives the mean per row.
+_RowMean = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray], int], np.ndarray]
 
 
 def mean_gradient(rows: DataFrame, head: LinearHead) -> DataFrame:
     """The mean loss's gradient by ``class_index`` and ``feature_index``; the last is the bias."""
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
-        features = to_matrix(batch["features"], head.width)
-        return _totals(head.params, features, batch["label_index"].to_numpy())
+        features, labels = to_matrix(batch["features"], head.width), batch["label_index"].to_numpy()
+        return np.append(softmax.totals(head.params, features, labels).gradient, len(batch))
 
     index, row_length = F.col("index"), head.width + 1
     return (
@@ -55,9 +54,59 @@ def fit_full_batch(
     """Descend from zero with the whole table as each step's batch.
 
     Gives the head and a row per step: loss and accuracy before the update, and the norm after it.
-    The rows are read and packed once; every step then scans the cached blocks.
     """
     check_head_size(n_classes * (width + 1))
+    descent, history = Descent.at_zero(n_classes, width), []
+    with _cached(rows, width) as row_mean:
+        for step in range(n_steps):
+            loss, accuracy, gradient = _assess(row_mean, descent.params)
+            descent.update(gradient, rate, momentum)
+            history.append((step, loss, accuracy, np.linalg.norm(descent.params)))
+    columns = "step int, train_loss double, train_acc double, weight_norm double"
+    return LinearHead(descent.params), local_table(rows.sparkSession, history, columns)
+
+
+def fit_converged(
+    rows: DataFrame,
+    width: int,
+    n_classes: int,
+    penalty: float,
+    tolerance: float = 1e-3,
+    max_scans: int = 2_000,
+) -> LinearHead:
+    """Minimise the mean loss plus ``penalty`` times the squared weights; biases are not penalised.
+
+    Scans are the cost, so the first one measures the inputs' second moments, with which L-BFGS
+    needs only a few dozen more. It stops when the gradient puts the objective within about
+    ``tolerance`` of its least value. A class without rows still gets finite values.
+    """
+    if penalty <= 0:
+        raise ValueError("without a positive penalty there may be no best head")
+    check_head_size(max(n_classes, width + 1) * (width + 1))
+    ridge = np.append(np.full(width, 2 * penalty), 0)
+
+    def is_close_enough(gradient: np.ndarray) -> bool:
+        # The penalty's curvature bounds what the weights can still gain. A bias can gain about its
+        # gradient at most, as that of a class without rows does.
+        return np.square(gradient[:, :-1]).sum() / (4 * penalty) <= tolerance and (
+            gradient[:, -1].clip(0).sum() <= tolerance
+        )
+
+    with _cached(rows, width) as row_mean:
+
+        def objective(params: np.ndarray) -> tuple[float, np.ndarray]:
+            loss, _, gradient = _assess(row_mean, params)
+            return loss + np.vdot(params, ridge * params) / 2, gradient + ridge * params
+
+        moments = row_mean(_second_moments, len(ridge) ** 2).reshape(len(ridge), -1)
+        preconditioner = np.linalg.inv(moments / n_classes + np.diag(ridge))
+        start = np.zeros((n_classes, width + 1))
+        return LinearHead(lbfgs.minimise(objective, start, preconditioner, is_close_enough, max_scans))
+
+
+@contextmanager
+def _cached(rows: DataFrame, width: int) -> Iterator[_RowMean]:
+    """Pack the rows once into cached binary blocks, which Spark rebuilds if an executor is lost."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -65,68 +114,40 @@ def fit_full_batch(
             labels = batch["label_index"].to_numpy().astype(np.int32, copy=False)
             yield pa.record_batch({"features": [features.tobytes()], "labels": [labels.tobytes()]})
 
+    def row_mean(sums_of: Callable, length: int) -> np.ndarray:
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            sums = np.zeros(length + 1)
+            for block in buffers(batch):
+                labels = np.frombuffer(block["labels"], np.int32)
+                features = np.frombuffer(block["features"], np.float32).reshape(-1, width)
+                sums += np.append(sums_of(features, labels), len(labels))
+            return sums
+
+        sums = sum_vector(blocks, measure, length + 1, max_tasks=n_blocks)
+        return sums[:-1] / sums[-1]
+
     needed = spread(rows.select("features", "label_index"))
     blocks = map_batches(needed, pack, "features binary, labels binary").persist()
-    descent, history = Descent.at_zero(n_classes, width), []
     try:
         n_blocks = blocks.count()
         if not n_blocks:
             raise ValueError("there are no training rows")
-        for step in range(n_steps):
-            measure = partial(_block_totals, descent.params)
-            sums = sum_vector(blocks, measure, descent.params.size + 3, max_tasks=n_blocks)
-            gradient, (loss, accuracy, _) = np.split(sums / sums[-1], [-3])
-            descent.update(gradient.reshape(descent.params.shape), rate, momentum)
-            history.append((step, loss, accuracy, np.linalg.norm(descent.params)))
+        yield row_mean
     finally:
         blocks.unpersist()
-    columns = "step int, train_loss double, train_acc double, weight_norm double"
-    return LinearHead(descent.params), local_table(rows.sparkSession, history, columns)
 
 
-def fit_converged(
-    rows: DataFrame,
-    width: int,
-    n_classes: int,
-    penalty: float,
-    tolerance: float = 1e-3,
-    max_iterations: int = 500,
-) -> LinearHead:
-    """Minimise the mean loss plus ``penalty`` times the squared weights, with MLlib's L-BFGS.
+def _assess(row_mean: _RowMean, params: np.ndarray) -> tuple[float, float, np.ndarray]:
+    """Mean loss, accuracy and mean gradient, from one scan."""
+    means = row_mean(partial(_flat_totals, params), 2 + params.size)
+    return means[0], means[1], means[2:].reshape(params.shape)
 
-    Biases are not penalised, and a class without rows still gets finite values.
-    """
-    check_head_size(n_classes * (width + 1))
-    if rows.isEmpty():
-        raise ValueError("there are no training rows")
-    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    examples = spread(rows.select("features", "label_index")).select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.col("label_index").cast("double").alias("label", metadata=classes),
-    )
-    model = LogisticRegression(
-        family="multinomial",
-        regParam=2 * penalty,
-        standardization=False,
-        tol=tolerance,
-        maxIter=max_iterations,
-    ).fit(examples)
-    biases = np.nan_to_num(model.interceptVector.toArray(), posinf=_CERTAIN_BIAS)
-    return LinearHead(np.column_stack([model.coefficientMatrix.toArray(), biases]))
-
-
-def _totals(params: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The rows' summed gradient, flat, then their loss, right predictions and count."""
+
+def _flat_totals(params: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    loss, n_correct, gradient = softmax.totals(params, features, labels)
+    return np.append([loss, n_correct], gradient)
+
+
+def _second_moments(features: np.ndarray, _: np.ndarray) -> np.ndarray:
     inputs = softmax.with_bias_input(features)
-    scores = inputs @ params.T
-    gradient = softmax.gradient_sum(scores, inputs, labels)
-    return np.r_[gradient.ravel(), softmax.outcomes(scores, labels).sum(axis=0), len(labels)]
-
-
-def _block_totals(params: np.ndarray, blocks: pa.RecordBatch) -> np.ndarray:
-    sums = np.zeros(params.size + 3)
-    for block in blocks.to_pylist():
-        labels = np.frombuffer(block["labels"], np.int32)
-        features = np.frombuffer(block["features"], np.float32).reshape(len(labels), -1)
-        sums += _totals(params, features, labels)
-    return sums
+    return (inputs.T @ inputs).ravel()

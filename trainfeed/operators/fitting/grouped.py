@@ -15,25 +15,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trainfeed.functions.scalars import div
 from trainfeed.kernels import softmax
 from trainfeed.kernels.arrays import to_matrix
-from trainfeed.kernels.momentum import Descent, Optimizer
-from trainfeed.operators import lookup
+from trainfeed.kernels.momentum import ROWS_PER_CALL, Descent, Optimizer
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting.feeds import SEGMENT_BYTES, Block, segment_rows
 from trainfeed.operators.heads import check_head_size
+from trainfeed.operators.lookup import Lookup
 from trainfeed.operators.positions import in_key_order
 from trainfeed.operators.sampling import TRAIN, VAL
-from trainfeed.runtime import map_cogroups, map_groups
+from trainfeed.runtime import local_table, map_cogroups, map_groups
 from trainfeed.sources import folders
 
 _SUMMARY = "n_train bigint, train_loss double, weight_norm double"
 _SUMMARY_NAMES = ("n_train", "train_loss", "weight_norm")
 _HEAD = f"{_SUMMARY}, weights array<array<double>>, biases array<double>"
-_STEPS_PER_GATHER = 64
 
 
 class GroupFits(NamedTuple):
@@ -72,20 +70,18 @@ def fit_groups(
         "features",
     )
 
-    large = _large_groups(rows, per_segment)
-    n_large, most_segments = large.agg(F.count("*"), F.max("n_segments")).first()
-    large = folders.pin(large, "large-groups") if n_large else large.limit(0)
+    large = Lookup.measure(_large_groups(rows, per_segment), "group")
+    n_waves = large.table.agg(F.max("n_segments")).first()[0] if large.n_rows else 1
 
     def with_sizes(table: DataFrame) -> DataFrame:
-        sized = lookup.lookup(table, large, "group", n_large <= lookup.BROADCAST_ROWS)
-        return sized.fillna(1, ["n_segments", "n_slices"])
+        return large.join_to(table).fillna(1, ["n_segments", "n_slices"])
 
     train = with_sizes(rows.where(F.col("split") == TRAIN))
     heads = _fit_small(train.where("n_segments = 1"), trainer)
     scratch = folders.new_folder(spark, "waves")
     try:
-        if n_large and most_segments > 1:
-            waves = _fit_in_waves(train.where("n_segments > 1"), trainer, most_segments, scratch)
+        if n_waves > 1:
+            waves = _fit_in_waves(train.where("n_segments > 1"), trainer, n_waves, scratch)
             heads = heads.unionByName(waves)
         heads = folders.pin(heads, "group-heads")
     finally:
@@ -122,12 +118,12 @@ def _fit_in_waves(train: DataFrame, trainer: _Trainer, n_waves: int, scratch: st
     spark, stored = train.sparkSession, f"{scratch}/rows"
     segmented = _segmented(train, trainer)
     segmented.repartition("segment", "group").write.partitionBy("segment").parquet(stored)
-    schema = StructType.fromDDL(f"group bigint, {_HEAD}, state binary, lap_done boolean")
+    schema = f"group bigint, {_HEAD}, state binary, lap_done boolean"
 
     def read_models(*paths: str) -> DataFrame:
         return spark.read.schema(schema).parquet(*paths)
 
-    models = spark.createDataFrame([], schema)
+    models = local_table(spark, [], schema)
     for lap in range(trainer.schedule.epochs):
         waves = [f"{scratch}/lap-{lap}-wave-{wave}" for wave in range(n_waves)]
         for segment, path in enumerate(waves):
@@ -197,7 +193,7 @@ class _Trainer:
     per_segment: int
 
     def fit_whole(self, rows: pa.Table) -> pa.Table:
-        model = _Model(len(rows), Descent.at_zero(self.n_classes, self.width))
+        model = self._new_model(len(rows))
         block = Block.of_rows(rows, self.width)._replace(positions=np.arange(len(rows)))
         self._advance(model, block, range(len(rows)))
         return pa.table(self._head_columns(rows, model))
@@ -206,7 +202,7 @@ class _Trainer:
         if len(visitor):
             model = pickle.loads(visitor["state"][0].as_py())
         else:
-            model = _Model(rows["group_size"][0].as_py(), Descent.at_zero(self.n_classes, self.width))
+            model = self._new_model(rows["group_size"][0].as_py())
         first = rows["segment"][0].as_py() * self.per_segment
         is_last = first + 2 * self.per_segment > model.n_train
         starts = range(first, model.n_train if is_last else first + self.per_segment)
@@ -215,26 +211,29 @@ class _Trainer:
         return pa.table(self._head_columns(rows, model) | carried)
 
     def score(self, head: pa.Table, rows: pa.Table) -> pa.Table:
-        inputs = softmax.with_bias_input(to_matrix(rows["features"], self.width))
-        labels, sums = rows["label_index"].to_numpy(), []
-        for record in head.to_pylist():
-            params = np.column_stack([record["weights"], record["biases"]])
-            sums.append(softmax.losses(inputs @ params.T, labels).sum())
+        features, labels = to_matrix(rows["features"], self.width), rows["label_index"].to_numpy()
+        fitted = (np.column_stack([each["weights"], each["biases"]]) for each in head.to_pylist())
+        sums = [softmax.totals(params, features, labels).loss for params in fitted]
         return (
             head.select(["group", *_SUMMARY_NAMES])
             .append_column("n_val", pa.array([len(rows)] * len(head), pa.int64()))
             .append_column("loss_sum", pa.array(sums, pa.float64()))
         )
 
+    def _new_model(self, n_train: int) -> _Model:
+        return _Model(n_train, Descent.at_zero(self.n_classes, self.width))
+
     def _advance(self, model: _Model, block: Block, starts: range) -> None:
         """Take the model's next steps for as long as their batches start in ``starts``."""
         size, epochs = self.schedule.batch_size, self.schedule.epochs
         epoch_steps = self.schedule.steps(TRAIN, model.n_train)
         while model.step < epochs * epoch_steps:
-            (epoch, done), start = divmod(model.step, epoch_steps), model.step * size % model.n_train
+            epoch, done = divmod(model.step, epoch_steps)
+            start = model.step * size % model.n_train
             if start not in starts:
                 break
-            count = min(_STEPS_PER_GATHER, epoch_steps - done, len(range(start, starts.stop, size)))
+            here = len(range(start, min(starts.stop, start + ROWS_PER_CALL), size))
+            count = min(here, epoch_steps - done)
             reads = (start + np.arange(count * size).reshape(count, 1, size)) % model.n_train
             batches = block.select(np.searchsorted(block.positions, reads))
             rate, momentum = self.optimizer.rate_at(epoch), self.optimizer.momentum

@@ -4,26 +4,30 @@ Each step needs the weights of the step before, and a step of 32 rows takes far
 starting a Spark task. So steps run in one of two ways, with the same result:
 
 * Narrow steps run as a relay. The model visits the data: a task takes a few segments of the feed,
-  runs all the steps in them and passes the model on to the next leg. Each rate has its own task.
+  runs all the steps in them and passes the model on to the next leg. Each rate has its own relay.
 * Wide steps, whose rows overflow one leg, are jobs of their own. Each worker is a task that gets
   only its shard's blocks, and the workers' gradients are averaged.
 
-Validation is always a parallel scan. No task holds more than a leg's rows, and each is a pure
-function of stored blocks and the weights that it was sent, so Spark can retry it anywhere.
+Validation is always a parallel scan. Every task is a pure function of stored blocks and of the
+weights that it was sent, so Spark can retry it anywhere.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from trainfeed.kernels import softmax
-from trainfeed.kernels.momentum import Descent, Optimizer
+from trainfeed.kernels.arrays import buffers
+from trainfeed.kernels.momentum import ROWS_PER_CALL, Descent, Optimizer
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting.feeds import Block, Cycle, Feed
 from trainfeed.operators.fitting.progress import Checkpoints, EpochReport, Fit
@@ -33,7 +37,6 @@ from trainfeed.operators.sampling import TRAIN, VAL
 from trainfeed.runtime import map_batches
 
 SEGMENTS_PER_LEG = 4
-_ROWS_PER_GATHER = 2_048
 
 
 def fit_head(
@@ -87,6 +90,7 @@ class _Baton:
     params: dict[int, np.ndarray] = field(default_factory=dict)
 
     def record(self, epoch: int, tally: np.ndarray) -> None:
+        """Add each worker's loss and right predictions, and note the weights after them."""
         self.tallies[epoch] = self.tallies.get(epoch, 0) + tally
         self.params[epoch] = self.descent.params
 
@@ -96,35 +100,31 @@ class _Run:
 
     def __init__(self, feed: Feed, optimizers: Sequence[Optimizer], schedule: Schedule) -> None:
         n_train, n_val = feed.cycles[TRAIN].n_rows, feed.cycles[VAL].n_rows
-        if n_train < schedule.step_rows:
-            raise ValueError(f"{n_train} training rows do not fill a step of {schedule.step_rows}")
-        if n_val < schedule.workers:
-            raise ValueError(f"{n_val} validation rows leave a worker with an empty shard")
+        schedule.check_trainable(n_train, n_val)
         if feed.n_shards % schedule.workers:
             raise ValueError(f"{schedule.workers} workers cannot share {feed.n_shards} shards")
         self.feed, self.optimizers, self.schedule = feed, list(optimizers), schedule
         self.train_steps = schedule.steps(TRAIN, n_train)
         self.val_steps = schedule.steps(VAL, n_val)
+        self.leg_steps = SEGMENTS_PER_LEG * feed.segment_rows // schedule.step_rows
 
     def describe(self) -> str:
         """Everything that must stay the same for a stopped run to go on."""
-        feed, schedule = self.feed, self.schedule
-        return (
-            f"{feed.n_classes} classes, {feed.width} features, {sorted(feed.cycles.items())}, "
-            f"{schedule.workers} x {schedule.batch_size} rows a step, {self.optimizers}"
-        )
+        steps = f"{self.schedule.workers} x {self.schedule.batch_size} rows a step"
+        return f"{self.feed.describe()}, {steps}, {self.optimizers}"
 
     def train(self, fits: Sequence[Fit], epochs: range, task_per_worker: bool) -> None:
         """Take the fits through the given epochs and add their reports."""
         batons = [_Baton(fit.descent) for fit in fits]
         steps = range(epochs.start * self.train_steps, epochs.stop * self.train_steps)
-        leg_steps = SEGMENTS_PER_LEG * self.feed.segment_rows // self.schedule.step_rows
-        if task_per_worker or not leg_steps:
+        if task_per_worker or not self.leg_steps:
             for step in steps:
                 self._wide_step(batons, step)
         else:
-            for first in range(0, len(steps), leg_steps):
-                batons = self._relay_leg(batons, steps[first : first + leg_steps])
+            spark = self.feed.spark
+            with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as threads:
+                relay = inheritable_thread_target(spark)(self._relay)
+                batons = list(threads.map(relay, self.optimizers, batons, repeat(steps)))
 
         train_rows = self.train_steps * self.schedule.batch_size
         for fit, baton, validation in zip(fits, batons, self._validate(batons, epochs)):
@@ -139,15 +139,18 @@ class _Run:
         size = self.schedule.batch_size
         return range(first_step * size, (first_step + n_steps) * size)
 
-    def _relay_leg(self, batons: list[_Baton], steps: range) -> list[_Baton]:
-        runners = list(zip(self.optimizers, batons))
-        leg = _Leg(self.feed.cycles[TRAIN], self.schedule, self.train_steps, steps, runners)
-        reads = self._reads(steps.start, len(steps))
-        blocks = self.feed.blocks(self.feed.segments(TRAIN, reads, self.schedule.workers))
-        copies = blocks.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(batons) - 1))))
-        tasks = copies.repartitionById(len(batons), "fit") if batons[1:] else copies.coalesce(1)
-        passed_on = map_batches(tasks, leg.run, "fit int, baton binary").toArrow().sort_by("fit")
-        return [pickle.loads(baton) for baton in passed_on["baton"].to_pylist()]
+    def _relay(self, optimizer: Optimizer, baton: _Baton, steps: range) -> _Baton:
+        cycle, workers = self.feed.cycles[TRAIN], self.schedule.workers
+        # A feed that fits in one leg need not be fetched again for each pass over it.
+        is_short = cycle.n_laps * cycle.n_rows <= self.leg_steps * self.schedule.step_rows
+        leg_steps = len(steps) if is_short else self.leg_steps
+        for first in range(0, len(steps), leg_steps):
+            stretch = steps[first : first + leg_steps]
+            segments = self.feed.segments(TRAIN, self._reads(stretch.start, len(stretch)), workers)
+            leg = _Leg(cycle, self.schedule, optimizer, stretch, baton)
+            passed_on = map_batches(self.feed.blocks(segments).coalesce(1), leg.run, "baton binary")
+            baton = pickle.loads(passed_on.toArrow()["baton"][0].as_py())
+        return baton
 
     def _wide_step(self, batons: list[_Baton], step: int) -> None:
         epoch, workers = step // self.train_steps, self.schedule.workers
@@ -184,11 +187,25 @@ class _Run:
         return tallies.reshape(len(probes), workers, 2), gradients
 
 
-def _worker_block(record: dict, cycle: Cycle, workers: int) -> tuple[int, Block]:
-    """A stored block's worker, and the block with positions counted along that worker's cycle."""
-    worker, block = record["shard"] % workers, Block.unpack(record)
-    places = record["lap"] * cycle.shard_size(worker, workers) + block.positions // workers
-    return worker, block._replace(positions=places)
+def _worker_blocks(batch: pa.RecordBatch, cycle: Cycle, workers: int) -> Iterator[tuple[int, Block]]:
+    """Each stored block's worker, and the block with positions counted along that worker's cycle."""
+    for record in buffers(batch):
+        worker, block = record["shard"] % workers, Block.unpack(record)
+        places = record["lap"] * cycle.shard_size(worker, workers) + block.positions // workers
+        yield worker, block._replace(positions=places)
+
+
+class _Shard:
+    """The part of one worker's endless cycle that a leg holds."""
+
+    def __init__(self, blocks: list[Block], period: int) -> None:
+        self._rows, self._period = Block(*map(np.concatenate, zip(*blocks))), period
+        self._order = np.argsort(self._rows.positions)
+        self._places = self._rows.positions[self._order]
+
+    def draw(self, reads: np.ndarray) -> Block:
+        """The row that each read gets."""
+        return self._rows.select(self._order[np.searchsorted(self._places, reads % self._period)])
 
 
 @dataclass(frozen=True)
@@ -197,41 +214,31 @@ class _Leg:
 
     cycle: Cycle
     schedule: Schedule
-    epoch_steps: int
+    optimizer: Optimizer
     steps: range
-    runners: list[tuple[Optimizer, _Baton]]
+    baton: _Baton
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = [record for batch in batches for record in batch.to_pylist()]
-        fit, workers = records[0]["fit"], self.schedule.workers
-        (optimizer, baton), shards = self.runners[fit], self._shards(records)
-        step, most = self.steps.start, max(1, _ROWS_PER_GATHER // self.schedule.step_rows)
+        size, workers = self.schedule.batch_size, self.schedule.workers
+        shards, epoch_steps = self._shards(batches), self.schedule.steps(TRAIN, self.cycle.n_rows)
+        step, most = self.steps.start, max(1, ROWS_PER_CALL // self.schedule.step_rows)
         while step < self.steps.stop:
-            epoch = step // self.epoch_steps
-            end = min(step + most, (epoch + 1) * self.epoch_steps, self.steps.stop)
-            rate = optimizer.rate_at(epoch, workers)
-            features, labels = self._gather(shards, step, end)
-            baton.record(epoch, baton.descent.train(features, labels, rate, optimizer.momentum))
+            epoch = step // epoch_steps
+            end = min(step + most, (epoch + 1) * epoch_steps, self.steps.stop)
+            drawn = [shard.draw(np.arange(step * size, end * size).reshape(-1, size)) for shard in shards]
+            _, labels, features = (np.stack(column, axis=1) for column in zip(*drawn))
+            rate, momentum = self.optimizer.rate_at(epoch, workers), self.optimizer.momentum
+            self.baton.record(epoch, self.baton.descent.train(features, labels, rate, momentum))
             step = end
-        yield pa.record_batch({"fit": np.int32([fit]), "baton": [pickle.dumps(baton)]})
-
-    def _shards(self, records: list[dict]) -> list[Block]:
-        held = [[] for _ in range(self.schedule.workers)]
-        for record in records:
-            worker, block = _worker_block(record, self.cycle, self.schedule.workers)
-            held[worker].append(block)
-        joined = (Block(*map(np.concatenate, zip(*blocks))) for blocks in held)
-        return [rows.select(np.argsort(rows.positions)) for rows in joined]
-
-    def _gather(self, shards: list[Block], first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Features and labels by step, worker and row; each worker draws on its own shard alone."""
-        size = self.schedule.batch_size
-        reads, drawn = np.arange(first * size, end * size).reshape(-1, size), []
-        for worker, rows in enumerate(shards):
-            period = self.cycle.n_laps * self.cycle.shard_size(worker, len(shards))
-            drawn.append(rows.select(np.searchsorted(rows.positions, reads % period)))
-        _, labels, features = (np.stack(column, axis=1) for column in zip(*drawn))
-        return features, labels
+        yield pa.record_batch({"baton": [pickle.dumps(self.baton)]})
+
+    def _shards(self, batches: Iterator[pa.RecordBatch]) -> list[_Shard]:
+        workers = self.schedule.workers
+        held = [[] for _ in range(workers)]
+        for batch in batches:
+            for worker, block in _worker_blocks(batch, self.cycle, workers):
+                held[worker].append(block)
+        return [_Shard(held[worker], self.cycle.period(worker, workers)) for worker in range(workers)]
 
 
 @dataclass(frozen=True)
@@ -249,17 +256,13 @@ class _Scan:
 
     def measure(self, batch: pa.RecordBatch) -> np.ndarray:
         sums = np.zeros((len(self.probes), self.n_sums))
-        for record in batch.to_pylist():
-            worker, block = _worker_block(record, self.cycle, self.workers)
-            period = self.cycle.n_laps * self.cycle.shard_size(worker, self.workers)
+        for worker, block in _worker_blocks(batch, self.cycle, self.workers):
+            places, period = block.positions, self.cycle.period(worker, self.workers)
             for own, (params, reads) in zip(sums, self.probes):
-                places = block.positions
                 times = (places - reads.start) // period - (places - reads.stop) // period
                 rows = block.select(np.repeat(np.arange(len(places)), times))
-                inputs = softmax.with_bias_input(rows.features)
-                scores = inputs @ params.T
-                own[2 * worker : 2 * worker + 2] += softmax.outcomes(scores, rows.labels).sum(0)
+                loss, n_correct, gradient = softmax.totals(params, rows.features, rows.labels)
+                own[2 * worker : 2 * worker + 2] += loss, n_correct
                 if self.with_gradient:
-                    gradient = softmax.gradient_sum(scores, inputs, rows.labels)
                     own[2 * self.workers :] += gradient.ravel()
         return sums

@@ -2,47 +2,43 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainfeed.operators import lookup
+from trainfeed.operators.lookup import Lookup, collect_if_small
 from trainfeed.operators.positions import in_sorted_order
 
 NO_LABEL = "no_label"
 UNKNOWN_LABEL = "unknown_label"
 
 
-@dataclass(frozen=True)
-class LabelDictionary:
-    """A table of ``label`` and ``label_index``, with its size. Labels are compared exactly."""
-
-    table: DataFrame
-    n_classes: int
-    fits_broadcast: bool
+class LabelDictionary(Lookup):
+    """A table of ``label`` and ``label_index``, of any size. Labels are compared exactly."""
 
     @classmethod
-    def build(cls, rows: DataFrame) -> LabelDictionary:
+    def build(cls, rows: DataFrame) -> Self:
         """Number the distinct non-null labels from 0, ascending; text goes by code point."""
         labels = labels_of(rows)
-        few = _collect_if_small(labels)
+        few = collect_if_small(labels, "label")
         if few is None:
             index = F.col("position").cast("int").alias("label_index")
             table = in_sorted_order(labels, ["label"]).select("label", index)
-            return cls(table, table.count(), fits_broadcast=False)
+            return cls(table, "label", table.count(), fits_broadcast=False)
         few = few.append_column("label_index", pa.array(range(len(few)), pa.int32()))
-        return cls(rows.sparkSession.createDataFrame(few), len(few), fits_broadcast=True)
+        return cls(rows.sparkSession.createDataFrame(few), "label", len(few), fits_broadcast=True)
 
     @classmethod
-    def of(cls, table: DataFrame) -> LabelDictionary:
+    def of(cls, table: DataFrame) -> Self:
         """Use a stored dictionary, with one row per label, as it is."""
-        table = table.select("label", "label_index")
-        few = _collect_if_small(table)
-        if few is None:
-            return cls(table, table.count(), fits_broadcast=False)
-        return cls(table.sparkSession.createDataFrame(few), len(few), fits_broadcast=True)
+        return cls.measure(table.select("label", "label_index"), "label")
+
+    @property
+    def n_classes(self) -> int:
+        """The number of labels."""
+        return self.n_rows
 
     def encode(self, rows: DataFrame, strict: bool = False) -> DataFrame:
         """Add ``label_index``. A null or unknown label gives null, or fails the job if strict."""
@@ -50,26 +46,15 @@ class LabelDictionary:
         if strict:
             message = F.concat_ws(": ", label_fault(), F.col("label").cast("string"))
             index = F.coalesce(index, F.raise_error(message))
-        matched = lookup.lookup(rows, self.table, "label", self.fits_broadcast)
-        return matched.select(*rows.columns, index.alias("label_index"))
+        return self.join_to(rows).select(*rows.columns, index.alias("label_index"))
 
 
 def labels_of(rows: DataFrame) -> DataFrame:
-    """The distinct non-null values of ``label``. Tasks drop their own repeats before the shuffle."""
+    """The distinct non-null values of ``label``."""
     return rows.select("label").where(F.col("label").isNotNull()).distinct()
 
 
 def label_fault() -> Column:
     """Why an encoded row has no ``label_index``; null if it has one."""
-    return F.when(F.col("label").isNull(), NO_LABEL).when(
-        F.col("label_index").isNull(), UNKNOWN_LABEL
-    )
-
-
-def _collect_if_small(table: DataFrame) -> pa.Table | None:
-    """The table in label order if it can be broadcast. At most that much is ever collected."""
-    label = F.col("label")
-    short = F.when(F.octet_length(label.cast("string")) <= lookup.BROADCAST_KEY_BYTES, label)
-    first = table.withColumn("label", short).orderBy("label").limit(lookup.BROADCAST_ROWS + 1)
-    few = first.toArrow()
-    return few if len(few) <= lookup.BROADCAST_ROWS and not few["label"].null_count else None
+    no_label = F.when(F.col("label").isNull(), NO_LABEL)
+    return no_label.when(F.col("label_index").isNull(), UNKNOWN_LABEL)

@@ -2,38 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from typing import Self
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 65_536
 BROADCAST_KEY_BYTES = 1_024
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str, fits_broadcast: bool) -> DataFrame:
-    """Add the table's other columns to each row, or nulls where it lacks the row's key.
-
-    ``fits_broadcast`` is the caller's finding that the table is within the limits above. Beyond
-    them only the entries of the most frequent keys are broadcast and the other rows are shuffled;
-    no shuffled key then holds more than one in ``BROADCAST_ROWS`` of the rows.
-    """
-    if fits_broadcast:
-        return rows.join(F.broadcast(table), on, "left")
-    if rows.isStreaming:
-        # A stream cannot be counted ahead of time; its trigger size bounds each key's rows.
-        return rows.join(table, on, "left")
-
-    key = F.col(on)
-    frequent = (
-        rows.where(key.isNull() | (F.octet_length(key.cast("string")) <= BROADCAST_KEY_BYTES))
-        .groupBy(on)
-        .count()
-        .orderBy(F.desc("count"), on)
-        .limit(BROADCAST_ROWS)
-        .select(key.alias("_frequent"))
-    )
-
-    def part(side: DataFrame, how: str) -> DataFrame:
-        return side.join(F.broadcast(frequent), key.eqNullSafe(F.col("_frequent")), how)
-
-    common = part(rows, "left_semi").join(F.broadcast(part(table, "left_semi")), on, "left")
-    return common.unionByName(part(rows, "left_anti").join(table, on, "left"))
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per non-null key ``on`` and a few numbers beside it, of known size."""
+
+    table: DataFrame
+    on: str
+    n_rows: int
+    fits_broadcast: bool
+
+    @classmethod
+    def measure(cls, table: DataFrame, on: str) -> Self:
+        """Find the table's size. A small one is computed only this once."""
+        few = collect_if_small(table, on)
+        if few is None:
+            return cls(table, on, table.count(), fits_broadcast=False)
+        return cls(table.sparkSession.createDataFrame(few), on, len(few), fits_broadcast=True)
+
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        """Add the table's other columns to each row, or nulls where it lacks the row's key.
+
+        Of a large table only the entries of the rows' most frequent keys are broadcast. The other
+        rows are shuffled, and none of their keys holds more than one in ``BROADCAST_ROWS`` rows.
+        """
+        table, on, key = self.table, self.on, F.col(self.on)
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(table), on, "left")
+        if rows.isStreaming:
+            # A stream cannot be counted ahead of time; its trigger size bounds each key's rows.
+            return rows.join(table, on, "left")
+
+        frequent = (
+            rows.where(key.isNull() | _is_short(key))
+            .groupBy(on)
+            .count()
+            .orderBy(F.desc("count"), on)
+            .limit(BROADCAST_ROWS)
+            .select(key.alias("_frequent"))
+        )
+
+        def part(side: DataFrame, how: str) -> DataFrame:
+            return side.join(F.broadcast(frequent), key.eqNullSafe(F.col("_frequent")), how)
+
+        common = part(rows, "left_semi").join(F.broadcast(part(table, "left_semi")), on, "left")
+        return common.unionByName(part(rows, "left_anti").join(table, on, "left"))
+
+
+def collect_if_small(table: DataFrame, on: str) -> pa.Table | None:
+    """The whole table in key order if it may be broadcast, else None. No more is ever collected."""
+    key = F.when(_is_short(F.col(on)), F.col(on))
+    few = table.withColumn(on, key).orderBy(on).limit(BROADCAST_ROWS + 1).toArrow()
+    return few if len(few) <= BROADCAST_ROWS and not few[on].null_count else None
+
+
+def _is_short(key: Column) -> Column:
+    return F.octet_length(key.cast("string")) <= BROADCAST_KEY_BYTES

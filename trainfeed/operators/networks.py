@@ -76,6 +76,16 @@ class PatchNetwork:
         arrays = (part for layer in self.layers for part in (layer.weights, layer.bias))
         return hashlib.sha256(b"".join(part.tobytes() for part in arrays)).hexdigest()
 
+    def after_scaling(self, centre: np.ndarray, gain: np.ndarray) -> PatchNetwork:
+        """The network that does to ``x`` what this one does to ``(x - centre) * gain``.
+
+        The first layer is linear and unpadded, so it can absorb the scaling of each channel.
+        """
+        first, *rest = self.layers
+        weights = first.weights * gain.repeat(first.kernel**2)
+        bias = first.bias - weights @ centre.repeat(first.kernel**2)
+        return PatchNetwork((PatchLayer(first.kernel, np.float32(weights), np.float32(bias)), *rest))
+
     def pooled(self, tensor: np.ndarray) -> np.ndarray:
         for layer in self.layers:
             tensor = layer(tensor)
@@ -83,7 +93,7 @@ class PatchNetwork:
 
 
 def _patch_layer(row: dict) -> PatchLayer:
-    """The table stores weights in output channel, kernel row, kernel column, input channel order."""
+    """The table orders weights by output channel, kernel row, kernel column, input channel."""
     k, n_in, n_out = row["kernel"], row["in_channels"], row["out_channels"]
     weights = np.float32(row["weights"]).reshape(n_out, k, k, n_in).transpose(0, 3, 1, 2)
     return PatchLayer(k, weights.reshape(n_out, -1), np.float32(row["bias"]))

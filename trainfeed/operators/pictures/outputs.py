@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
 from trainfeed.kernels.arrays import to_lists
-from trainfeed.operators.networks import Network
+from trainfeed.operators.networks import Network, PatchNetwork
 
 _PARTS = ("r", "g", "b", "top", "left")
 
@@ -23,12 +24,21 @@ class Scaling:
     mean: tuple[float, float, float] = (0.0, 0.0, 0.0)
     std: tuple[float, float, float] = (1.0, 1.0, 1.0)
 
+    @cached_property
+    def centre(self) -> np.ndarray:
+        """Per channel, the level that becomes zero."""
+        return np.multiply(self.mean, self.unit)
+
+    @cached_property
+    def gain(self) -> np.ndarray:
+        """Per channel, how much one level adds."""
+        return 1 / np.multiply(self.std, self.unit)
+
     def __call__(self, planes: np.ndarray) -> np.ndarray:
         # Stored levels are scaled in doubles, so that each gives the float nearest its exact value.
         precision = np.float64 if planes.dtype == np.uint8 else np.float32
-        centre, spread = np.multiply([self.mean, self.std], self.unit)[..., None, None]
-        values = np.subtract(planes, precision(centre), order="C")
-        values *= precision(1 / spread)
+        values = np.subtract(planes, precision(self.centre)[:, None, None], order="C")
+        values *= precision(self.gain)[:, None, None]
         return values.astype(np.float32, copy=False)
 
 
@@ -163,4 +173,11 @@ class PooledFeatures(Output):
     columns = {"features": "array<float>"}
 
     def measure(self, planes):
-        return self.network.pooled(self.scaling(planes)).astype(np.float32, copy=False)
+        return self._pool_levels(planes).astype(np.float32, copy=False)
+
+    @cached_property
+    def _pool_levels(self) -> Callable[[np.ndarray], np.ndarray]:
+        scaling, network = self.scaling, self.network
+        if isinstance(network, PatchNetwork):
+            return network.after_scaling(scaling.centre, scaling.gain).pooled
+        return lambda planes: network.pooled(scaling(planes))

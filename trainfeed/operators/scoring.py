@@ -29,7 +29,7 @@ def with_scores(rows: DataFrame, head: LinearHead) -> DataFrame:
     ship_package(rows.sparkSession)
 
     def scores(features: pa.Array) -> pa.Array:
-        return with_gaps(to_lists(_scores(features.drop_null(), head)), _present(features))
+        return with_gaps(to_lists(_scores(features.drop_null(), head).T), _present(features))
 
     return rows.withColumn("scores", F.arrow_udf(scores, "array<double>")(_if_sound(head)))
 
@@ -53,7 +53,7 @@ def with_predictions(rows: DataFrame, head: LinearHead) -> DataFrame:
 
     def predict(features: pa.Array) -> pa.Array:
         scores = _scores(features.drop_null(), head)
-        best, top = scores.argmax(axis=1).astype(np.int32), scores.max(axis=1)
+        best, top = scores.argmax(axis=0).astype(np.int32), scores.max(axis=0)
         parts = best, labels.take(best), top, np.exp(top - softmax.log_partition(scores))
         return with_gaps(pa.StructArray.from_arrays(parts, fields=kind.fields), _present(features))
 
@@ -71,13 +71,13 @@ def judge(rows: DataFrame, heads: Mapping[str, LinearHead]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch["label_index"].to_numpy()
+            own = softmax.own_cells(batch["label_index"].to_numpy())
             for name, head in heads.items():
                 scores = _scores(batch["features"], head)
                 verdicts = {
                     "head": pa.repeat(name, len(batch)),
-                    "predicted_index": scores.argmax(axis=1).astype(np.int32),
-                    "loss": softmax.losses(scores, labels),
+                    "predicted_index": scores.argmax(axis=0).astype(np.int32),
+                    "loss": softmax.log_partition(scores) - scores.take(own),
                 }
                 yield pa.record_batch({column: batch[column] for column in passed.names} | verdicts)
 
@@ -153,4 +153,4 @@ def _present(values: pa.Array) -> np.ndarray:
 
 
 def _scores(features: pa.Array, head: LinearHead) -> np.ndarray:
-    return softmax.with_bias_input(to_matrix(features, head.width)) @ head.params.T
+    return head.params @ softmax.with_bias_input(to_matrix(features, head.width)).T

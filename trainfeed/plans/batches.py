@@ -112,7 +112,7 @@ def _visits(
 
 
 class _OpenBatch:
-    """A batch whose slots are being filled."""
+    """A batch whose slots are being filled. Its large buffer is reused once it has been sent."""
 
     def __init__(self, size: int, field: Field) -> None:
         self.features = np.empty((size, *field.shape), field.dtype)
@@ -128,18 +128,19 @@ class _BatchMaker:
     listed: pa.Schema
 
     def run(self, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field, unfinished = self.recipe.features_field, {}
+        field, unfinished, spare = self.recipe.features_field, {}, []
         for visit in (visit for table in tables for visit in table.to_pylist()):
             for read, tensor, box in self._tensors(visit):
                 name = visit["split"], read["epoch"], visit["shard"], read["step"]
-                batch = unfinished.pop(name, None) or _OpenBatch(self.batch_size, field)
+                if name not in unfinished:
+                    unfinished[name] = spare.pop() if spare else _OpenBatch(self.batch_size, field)
+                batch = unfinished[name]
                 field.check_batch(tensor[None])
                 batch.features[read["slot"]] = tensor
                 batch.members[read["slot"]] = visit["key"], visit["label_index"], box
                 if len(batch.members) == self.batch_size:
                     yield self._finish(name, batch)
-                else:
-                    unfinished[name] = batch
+                    spare.append(unfinished.pop(name))
         if unfinished:
             raise ValueError(f"the cached sets lack photos of the batches {sorted(unfinished)}")
 
@@ -155,7 +156,7 @@ class _BatchMaker:
             yield read, tensor, box
 
     def _finish(self, name: tuple, batch: _OpenBatch) -> pa.RecordBatch:
-        keys, labels, boxes = zip(*(batch.members[slot] for slot in range(self.batch_size)))
+        keys, labels, boxes = zip(*(batch.members.pop(slot) for slot in range(self.batch_size)))
         lists = {"keys": keys, "label_indexes": labels, "boxes": boxes if boxes[0] else None}
         row = pa.RecordBatch.from_pylist([dict(zip(BATCH_KEYS, name)) | lists], self.listed)
         made = self.consumer.function(batch.features, np.array(labels, LABEL_FIELD.dtype))

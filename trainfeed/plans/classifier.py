@@ -86,6 +86,7 @@ def feature_feed(
     An augmenting recipe stores a fresh version of the training set for each epoch. The files are
     decoded where they are read; only keys and features are shuffled.
     """
+    schedule.check_trainable(len(datasets.train), len(datasets.val))
     key, output = datasets.key, PooledFeatures(recipe.scaling, network)
     width = len(output.measure(np.zeros((3, recipe.side, recipe.side), np.uint8)))
 

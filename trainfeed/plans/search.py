@@ -80,7 +80,7 @@ class Ledger:
         self.feed, self.optimizer, self.schedule = feed, optimizer, schedule
         self.folder = folder or folders.new_folder(feed.spark, "trials")
         self.trials: list[Trial] = []
-        self._settings = f"{sorted(feed.cycles.items())}, {optimizer}, {schedule}"
+        self._settings = f"{feed.describe()}, {optimizer}, {schedule}"
         for path in sorted(folders.finished_folders(feed.spark, self.folder, "wave-")):
             recorded = folders.read_manifest(feed.spark, path)
             if recorded["settings"] != self._settings:
