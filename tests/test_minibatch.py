@@ -99,7 +99,8 @@ def test_a_task_per_worker_and_a_shuffled_sum_give_the_same_fit(spark, monkeypat
 
 def test_a_stretch_of_the_feed_opens_only_its_own_segments(spark):
     with small_feed(spark, segment_rows=10) as feed:
-        names = [Path(path).name for path in feed.segments("train", range(24, 28), workers=2)]
+        visits = feed.visits("train", range(24, 28), workers=2)
+        names = [Path(path).name for path in feed.segments("train", visits)]
     assert names == ["segment=0", "segment=4", "segment=5"]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import pictures
 from tests.support.compare import assert_same_rows, keyed, records, table_records
-from tests.support.photos import decoded, usable
+from tests.support.photos import decoded, labels_of, usable
 from trainfeed.operators.pictures.outputs import Pixels, Size
 from trainfeed.operators.pictures.stage import augmentation_seed, map_pictures
 from trainfeed.operators.pictures.steps import RandomFlip, RandomResizedCrop, Resize
@@ -151,11 +151,12 @@ def test_preprocessing(spark, pictures_dir, query, plain):
 )
 def test_preprocessing_hands_back_tensors_and_quarantine(spark, awkward_dir, recipe, shape, plain):
     photos = inputs.photos(spark, awkward_dir)
-    rows, quarantine = preprocess(photos, "photo_id", recipe)
+    rows, _, labels, quarantine = preprocess(photos, "photo_id", recipe)
+    assert [row.label for row in labels.orderBy("label_index").collect()] == labels_of(awkward_dir)
     assert rows.columns == ["photo_id", "label_index", "features"]
     assert tensor_shape(rows, "features") == shape
     table, expected = rows.toArrow(), usable(awkward_dir)
-    assert len(table) == len(expected) == photos.count() - len(quarantine)
+    assert len(table) == len(expected) == photos.count() - quarantine.count()
     for key, features in zip(table["photo_id"].to_pylist(), table["features"]):
         difference = np.abs(features.values.to_numpy().reshape(shape) - plain(expected[key][1]))
         assert difference.max() < 0.018 and np.median(difference) < 1e-6

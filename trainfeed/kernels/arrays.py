@@ -1,11 +1,13 @@
-"""Conversions between Arrow list columns and NumPy arrays."""
+"""Conversions between Arrow batches and NumPy arrays."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -26,13 +28,19 @@ def to_lists(rows: np.ndarray | Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), values)
 
 
-def buffers(batch: pa.RecordBatch) -> Iterator[dict]:
+def buffers(batch: pa.RecordBatch | pa.Table) -> Iterator[dict]:
     """Each row as a dictionary, with its binary values as views rather than copies."""
     for cells in zip(*batch.columns):
         values = (c.as_buffer() if isinstance(c, pa.BinaryScalar) else c.as_py() for c in cells)
         yield dict(zip(batch.schema.names, values))
 
 
+def split_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever one of the key columns changes its value."""
+    ends = {end for name in keys for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+    return (batch[start:end] for start, end in pairwise([0, *sorted(ends)]))
+
+
 def with_gaps(values: pa.Array, present: np.ndarray) -> pa.Array:
     """Spread ``values`` over the places where ``present`` is true, with nulls between."""
     if present.all():

@@ -8,9 +8,6 @@ import numpy as np
 
 from trainfeed.kernels import softmax
 
-# How many rows to hand to ``Descent.train`` at a time, so that they stay in the processor cache.
-ROWS_PER_CALL = 1_024
-
 
 @dataclass(frozen=True)
 class Optimizer:

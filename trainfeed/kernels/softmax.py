@@ -34,6 +34,12 @@ def log_partition(scores: np.ndarray) -> np.ndarray:
     return top + np.log(np.exp(scores - top).sum(axis=0))
 
 
+def best_class(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each input's best class, ties to the lowest, with its score and its softmax probability."""
+    top = scores.max(axis=0)
+    return scores.argmax(axis=0).astype(np.int32), top, 1 / np.exp(scores - top).sum(axis=0)
+
+
 def own_cells(labels: np.ndarray) -> np.ndarray:
     """Where the score of each input's own class lies among its batch's flattened scores."""
     return labels.astype(np.intp) * labels.shape[-1] + np.arange(labels.shape[-1])
@@ -52,14 +58,18 @@ def errors(scores: np.ndarray, own: np.ndarray, partitions: np.ndarray) -> np.nd
     return slopes
 
 
-def totals(params: np.ndarray, features: np.ndarray, labels: np.ndarray) -> Totals:
+def totals(
+    params: np.ndarray, features: np.ndarray, labels: np.ndarray, with_gradient: bool = True
+) -> Totals:
     """Score any number of rows. Ties between classes go to the lowest."""
     loss, n_correct, gradient = 0.0, 0, np.zeros_like(params)
     for first in range(0, len(labels), _ROWS_IN_CACHE):
         part = slice(first, first + _ROWS_IN_CACHE)
         inputs, own = with_bias_input(features[part]), own_cells(labels[part])
         scores, partitions = params @ inputs.T, np.empty(len(inputs))
-        gradient += errors(scores, own, partitions) @ inputs
+        slopes = errors(scores, own, partitions)
         loss += np.log(partitions).sum() - scores.take(own).sum()
         n_correct += np.count_nonzero(scores.argmax(axis=0) == labels[part])
+        if with_gradient:
+            gradient += slopes @ inputs
     return Totals(loss, n_correct, gradient)

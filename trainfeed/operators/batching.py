@@ -40,6 +40,15 @@ class Schedule:
         """The steps per epoch on a split of ``n_rows`` rows."""
         return max(int(split != TRAIN), n_rows // self.step_rows)
 
+    def steps_in(self, epochs: range, split: str, n_rows: int) -> range:
+        """The steps of consecutive epochs, counted from the start of the run."""
+        per_epoch = self.steps(split, n_rows)
+        return range(epochs.start * per_epoch, epochs.stop * per_epoch)
+
+    def reads(self, steps: range) -> range:
+        """The places along its endless cycle that each worker reads in consecutive steps."""
+        return range(steps.start * self.batch_size, steps.stop * self.batch_size)
+
     def check_trainable(self, n_train: int, n_val: int) -> None:
         """Refuse splits that give no training step, or leave a worker nothing to validate."""
         if n_train < self.step_rows:
@@ -52,6 +61,11 @@ class Schedule:
         return F.greatest((split != TRAIN).cast("long"), div(n_rows, self.step_rows))
 
 
+def shard_size(n_rows: int, shard: int, workers: int) -> int:
+    """How many of ``n_rows`` rows one worker gets when they are dealt in turn."""
+    return len(range(shard, n_rows, workers))
+
+
 def deal(numbered: DataFrame, workers: int) -> DataFrame:
     """Deal rows to the workers in turn. Adds ``shard``, ``local_pos`` and ``shard_size``."""
     if workers < 1:

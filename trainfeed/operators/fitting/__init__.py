@@ -1,6 +1,8 @@
 """Fitting linear heads to feature vectors.
 
-Rows stay on the executors; only parameters and metrics come back. ``minibatch`` and ``grouped``
-take small batches in a fixed order. ``full_batch`` uses the whole cluster in every step and is the
-choice for the largest tables.
+Rows stay on the executors; only parameters and metrics come back.
+
+* ``minibatch`` takes small batches in a fixed order from a stored feed (``feeds``), for one or many
+  workers and rates. ``grouped`` does the same for every group of a table at once.
+* ``full_batch`` uses the whole cluster in every step, and is the choice for the largest tables.
 """

@@ -1,88 +1,49 @@
 """Feature vectors stored in the order in which workers read them.
 
-Rows are packed into binary blocks, one per shard and segment of the order, and each segment has
-its own folder. A job that needs some stretch of the feed opens only that stretch's folders, and
-reading a block is a copy rather than a conversion of each value.
+Each split's order is cut into segments, and each segment has a folder of packed blocks. A job that
+needs some stretch of the feed opens only that stretch's folders.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainfeed.functions.scalars import div
-from trainfeed.kernels.arrays import to_matrix
+from trainfeed.operators.batching import shard_size
+from trainfeed.operators.fitting.blocks import BLOCK_COLUMNS, pack_segments, rows_within
 from trainfeed.operators.heads import check_head_size
-from trainfeed.operators.positions import in_key_order
+from trainfeed.operators.positions import with_key_offsets
 from trainfeed.operators.sampling import TRAIN, VAL
-from trainfeed.runtime import map_groups
 from trainfeed.sources import folders
 
 SEGMENT_BYTES = 16 << 20
 
 _LAYOUT = ("split", "lap", "segment")
-_STORED = """
-    shard int, n_rows bigint, checksum bigint, positions binary, labels binary, features binary,
-    split string, lap int, segment bigint
-"""
-
-
-class Block(NamedTuple):
-    """Rows as arrays, in ascending position."""
-
-    positions: np.ndarray
-    labels: np.ndarray
-    features: np.ndarray
-
-    @classmethod
-    def of_rows(cls, rows: pa.Table, width: int) -> Block:
-        """From ``position``, ``label_index`` and ``features`` columns in any order."""
-        rows = rows.select(["position", "label_index", "features"]).sort_by("position")
-        return cls(
-            rows["position"].to_numpy().astype(np.int64),
-            rows["label_index"].to_numpy().astype(np.int32),
-            to_matrix(rows["features"], width).astype(np.float32, copy=False),
-        )
+_STORED = f"shard int, {BLOCK_COLUMNS}, split string, lap int, segment bigint"
 
-    @classmethod
-    def unpack(cls, record: Mapping) -> Block:
-        """The block that ``pack`` gave."""
-        labels = np.frombuffer(record["labels"], np.int32)
-        features = np.frombuffer(record["features"], np.float32).reshape(len(labels), -1)
-        return cls(np.frombuffer(record["positions"], np.int64), labels, features)
 
-    def pack(self) -> dict:
-        """The arrays as bytes, with the row count and a checksum of the labels in their order."""
-        packed = {name: values.tobytes() for name, values in self._asdict().items()}
-        return {"n_rows": len(self.labels), "checksum": zlib.crc32(packed["labels"]), **packed}
-
-    def select(self, rows: np.ndarray) -> Block:
-        """The rows picked by a mask or by indexes."""
-        return Block(*(values[rows] for values in self))
-
-
-@dataclass(frozen=True)
-class Cycle:
+class Cycle(NamedTuple):
     """One stored split. An augmented one has several laps, each with a version of every row."""
 
     n_rows: int = 0
     n_laps: int = 1
     checksum: int = 0
 
-    def shard_size(self, shard: int, workers: int) -> int:
-        """The rows that one worker holds."""
-        return len(range(shard, self.n_rows, workers))
 
-    def period(self, shard: int, workers: int) -> int:
-        """The reads after which that worker's cycle starts again."""
-        return self.n_laps * self.shard_size(shard, workers)
+class Visit(NamedTuple):
+    """One segment of a split, in one of the workers' passes over that split."""
+
+    lap: int
+    segment: int
+
+    def stored_as(self, cycle: Cycle) -> Visit:
+        """Where its rows lie: once the stored laps run out, they are read again."""
+        return Visit(self.lap % cycle.n_laps, self.segment)
 
 
 @dataclass(frozen=True)
@@ -110,26 +71,28 @@ class Feed:
         """Tells this feed's content from any other's, so that saved progress is not misapplied."""
         return f"{self.n_classes} classes, {self.width} features, {sorted(self.cycles.items())}"
 
-    def segments(self, split: str, reads: range, workers: int) -> list[str]:
-        """The folders with the rows that the workers get in the given reads of their cycles."""
-        cycle, needed = self.cycles[split], set()
-        for size in {cycle.shard_size(shard, workers) for shard in (0, workers - 1)}:
-            for lap in range(reads.start // size, -(-reads.stop // size))[: cycle.n_laps + 1]:
-                first = max(0, reads.start - lap * size) * workers
-                last = min(cycle.n_rows, (reads.stop - lap * size) * workers) - 1
-                stretch = range(first // self.segment_rows, last // self.segment_rows + 1)
-                needed.update((lap % cycle.n_laps, segment) for segment in stretch)
-        return [f"{self.path}/split={split}/lap={lap}/segment={at}" for lap, at in sorted(needed)]
+    def visits(self, split: str, reads: range, workers: int) -> list[Visit]:
+        """In order, the segments from which the workers get the given reads of their cycles."""
+        n_rows = self.cycles[split].n_rows
+        n_segments = math.ceil(n_rows / self.segment_rows)
 
-    def blocks(self, segments: list[str]) -> DataFrame:
-        """The packed blocks in those folders, each with its ``lap`` and ``shard``."""
-        stored = self.spark.read.schema(_STORED).option("basePath", self.path).parquet(*segments)
-        return stored.select("lap", "shard", *Block._fields)
+        def visit_number(read: int, worker: int) -> int:
+            lap, place = divmod(read, shard_size(n_rows, worker, workers))
+            return lap * n_segments + place * workers // self.segment_rows
 
+        # The first worker has the longest shard and so lags; the last has the shortest and leads.
+        first, last = visit_number(reads[0], 0), visit_number(reads[-1], workers - 1)
+        return [Visit(*divmod(number, n_segments)) for number in range(first, last + 1)]
 
-def segment_rows(width: int, segment_bytes: int) -> int:
-    """The rows of ``width`` features that fit in one segment."""
-    return max(1, segment_bytes // (4 * width + 12))
+    def segments(self, split: str, visits: Iterable[Visit]) -> list[str]:
+        """The folders that those visits read."""
+        stored = sorted({visit.stored_as(self.cycles[split]) for visit in visits})
+        return [f"{self.path}/split={split}/lap={lap}/segment={at}" for lap, at in stored]
+
+    def blocks(self, segments: list[str]) -> DataFrame:
+        """The packed blocks in those folders, each with its ``lap``, ``segment`` and ``shard``."""
+        stored = self.spark.read.schema(_STORED).option("basePath", self.path).parquet(*segments)
+        return stored.drop("split", "n_rows", "checksum")
 
 
 def store_feed(
@@ -144,35 +107,8 @@ def store_feed(
     With a ``lap`` column, each lap of a split must hold every position. Features are kept as
     32-bit floats.
     """
-    check_head_size(n_classes * (width + 1))
-    spark, per_segment = numbered.sparkSession, segment_rows(width, segment_bytes)
-
-    def pack(segment: pa.Table) -> pa.Table:
-        rows = Block.of_rows(segment, width)
-        owners = np.int32(rows.positions % n_shards)
-        where = {name: segment[name][0] for name in _LAYOUT}
-        shards = ({"shard": at, **rows.select(owners == at).pack()} for at in np.unique(owners))
-        return pa.Table.from_pylist([shard | where for shard in shards])
-
-    placed = numbered.select(
-        "split",
-        F.col("lap") if "lap" in numbered.columns else F.lit(0).alias("lap"),
-        div(F.col("position"), per_segment).alias("segment"),
-        "position",
-        "label_index",
-        "features",
-    )
-    blocks = map_groups(placed, _LAYOUT, pack, _STORED)
-    path = folders.new_folder(spark, "feed")
-    totals = (
-        folders.write_and_reopen(blocks, path, *_LAYOUT)
-        .groupBy("split")
-        .agg(F.sum("n_rows"), F.max("lap") + 1, F.bit_xor("checksum"))
-    )
-    cycles = {TRAIN: Cycle(), VAL: Cycle()}
-    for split, n_stored, n_laps, checksum in totals.collect():
-        cycles[split] = Cycle(n_stored // n_laps, n_laps, checksum)
-    return Feed(spark, path, width, n_classes, n_shards, per_segment, cycles)
+    placed = numbered.withColumns({"key": F.col("position"), "offset": F.col("position")})
+    return _store(placed, width, n_classes, n_shards, rows_within(segment_bytes, width))
 
 
 def store_in_key_order(
@@ -185,7 +121,26 @@ def store_in_key_order(
 ) -> Feed:
     """Store the sound training and validation rows so that each split is read in ``key`` order."""
     wanted = rows.where(F.col("split").isin(TRAIN, VAL)).select(
-        key, "split", "label_index", "features"
+        F.col(key).alias("key"), "split", "label_index", "features"
+    )
+    segment_rows = rows_within(segment_bytes, width)
+    placed = with_key_offsets(wanted, "key", ["split"], segment_rows)
+    return _store(placed, width, n_classes, n_shards, segment_rows)
+
+
+def _store(placed: DataFrame, width: int, n_classes: int, n_shards: int, segment_rows: int) -> Feed:
+    check_head_size(n_classes * (width + 1))
+    spark, path = placed.sparkSession, folders.new_folder(placed.sparkSession, "feed")
+    segment_rows = n_shards * math.ceil(segment_rows / n_shards)
+    if "lap" not in placed.columns:
+        placed = placed.withColumn("lap", F.lit(0))
+    blocks = pack_segments(placed, ["split", "lap"], width, segment_rows, n_shards)
+    totals = (
+        folders.write_and_reopen(blocks, path, *_LAYOUT)
+        .groupBy("split")
+        .agg(F.sum("n_rows"), F.max("lap") + 1, F.bit_xor("checksum"))
     )
-    numbered = in_key_order(wanted, key, ["split"])
-    return store_feed(numbered, width, n_classes, n_shards, segment_bytes)
+    cycles = {TRAIN: Cycle(), VAL: Cycle()}
+    for split, n_stored, n_laps, checksum in totals.collect():
+        cycles[split] = Cycle(n_stored // n_laps, n_laps, checksum)
+    return Feed(spark, path, width, n_classes, n_shards, segment_rows, cycles)

@@ -18,9 +18,13 @@ from trainfeed.functions.scalars import div
 from trainfeed.kernels import lbfgs, softmax
 from trainfeed.kernels.arrays import buffers, to_matrix
 from trainfeed.kernels.momentum import Descent
+from trainfeed.operators.fitting.blocks import BLOCK_COLUMNS, CACHED_BLOCK_SETTINGS, Block
 from trainfeed.operators.fitting.sums import sum_vector, task_sums
 from trainfeed.operators.heads import LinearHead, check_head_size
-from trainfeed.runtime import local_table, map_batches, spread
+from trainfeed.runtime import default_settings, expected_bytes, local_table, map_batches, spread
+
+# Below this size, a step takes less time than starting more tasks for it.
+_WORTH_SPREADING_BYTES = 4 << 20
 
 # Takes a function from features and labels to flat sums, and their length; gives the mean per row.
 _RowMean = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray], int], np.ndarray]
@@ -109,32 +113,30 @@ def _cached(rows: DataFrame, width: int) -> Iterator[_RowMean]:
     """Pack the rows once into cached binary blocks, which Spark rebuilds if an executor is lost."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            features = to_matrix(batch["features"], width).astype(np.float32, copy=False)
-            labels = batch["label_index"].to_numpy().astype(np.int32, copy=False)
-            yield pa.record_batch({"features": [features.tobytes()], "labels": [labels.tobytes()]})
+        for batch in batches:
+            for piece in Block.of_rows(batch, width).pieces():
+                yield pa.RecordBatch.from_pylist([piece.pack()])
 
     def row_mean(sums_of: Callable, length: int) -> np.ndarray:
         def measure(batch: pa.RecordBatch) -> np.ndarray:
-            sums = np.zeros(length + 1)
-            for block in buffers(batch):
-                labels = np.frombuffer(block["labels"], np.int32)
-                features = np.frombuffer(block["features"], np.float32).reshape(-1, width)
-                sums += np.append(sums_of(features, labels), len(labels))
-            return sums
-
-        sums = sum_vector(blocks, measure, length + 1, max_tasks=n_blocks)
-        return sums[:-1] / sums[-1]
-
-    needed = spread(rows.select("features", "label_index"))
-    blocks = map_batches(needed, pack, "features binary, labels binary").persist()
-    try:
-        n_blocks = blocks.count()
-        if not n_blocks:
-            raise ValueError("there are no training rows")
-        yield row_mean
-    finally:
-        blocks.unpersist()
+            unpacked = map(Block.unpack, buffers(batch))
+            return sum(sums_of(block.features, block.labels) for block in unpacked)
+
+        return sum_vector(blocks, measure, length, n_tasks) / n_rows
+
+    needed = rows.select("features", "label_index")
+    if expected_bytes(needed) > _WORTH_SPREADING_BYTES:
+        needed = spread(needed)
+    with default_settings(rows.sparkSession, CACHED_BLOCK_SETTINGS):
+        blocks = map_batches(needed, pack, BLOCK_COLUMNS).persist()
+        try:
+            sizes = blocks.select("n_rows", F.spark_partition_id().alias("task"))
+            n_rows, n_tasks = sizes.agg(F.sum("n_rows"), F.max("task") + 1).first()
+            if not n_rows:
+                raise ValueError("there are no training rows")
+            yield row_mean
+        finally:
+            blocks.unpersist()
 
 
 def _assess(row_mean: _RowMean, params: np.ndarray) -> tuple[float, float, np.ndarray]:

@@ -1,44 +1,68 @@
 """A separate head for every group of a table, all fitted at once.
 
-A group that fits in a task is fitted there in one go. Larger groups are cut into segments and
-fitted in waves: in each wave, every such group's model visits its next segment, in parallel with
-the other groups' models. So no task holds more than two segments' rows, whatever the skew.
+A group that fits in a task is fitted and validated there in one go. Larger groups are cut into
+segments and fitted in waves: in each wave, every such group's model visits its next segment, in
+parallel with the other groups' models. So no task holds more than a segment, whatever the skew.
 """
 
 from __future__ import annotations
 
-import pickle
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainfeed.functions.scalars import div
 from trainfeed.kernels import softmax
-from trainfeed.kernels.arrays import to_matrix
-from trainfeed.kernels.momentum import ROWS_PER_CALL, Descent, Optimizer
+from trainfeed.kernels.arrays import buffers, to_lists
+from trainfeed.kernels.momentum import Descent, Optimizer
 from trainfeed.operators.batching import Schedule
-from trainfeed.operators.fitting.feeds import SEGMENT_BYTES, Block, segment_rows
+from trainfeed.operators.fitting.blocks import (
+    STORED_BLOCK_SETTINGS,
+    Block,
+    in_reading_order,
+    pack_segments,
+    rows_within,
+)
+from trainfeed.operators.fitting.learner import Learner
 from trainfeed.operators.heads import check_head_size
 from trainfeed.operators.lookup import Lookup
-from trainfeed.operators.positions import in_key_order
+from trainfeed.operators.positions import with_key_offsets
 from trainfeed.operators.sampling import TRAIN, VAL
-from trainfeed.runtime import local_table, map_cogroups, map_groups
+from trainfeed.runtime import default_settings, local_table, map_cogroups, map_groups
 from trainfeed.sources import folders
 
-_SUMMARY = "n_train bigint, train_loss double, weight_norm double"
-_SUMMARY_NAMES = ("n_train", "train_loss", "weight_norm")
-_HEAD = f"{_SUMMARY}, weights array<array<double>>, biases array<double>"
+SEGMENT_BYTES = 64 << 20
+
+_SUMMARY = ("n_train", "n_val", "train_loss", "val_loss", "weight_norm")
+_FITTED = """
+    group bigint, n_train bigint, n_val bigint, train_loss double, val_loss_sum double,
+    weight_norm double, weights array<array<double>>, biases array<double>
+"""
+_CARRIED = "group bigint, learner binary, lap_done boolean"
 
 
 class GroupFits(NamedTuple):
-    """Per group: its ``weights`` and ``biases`` by class, and its sizes, losses and weight norm."""
+    """A row per group: its sizes, losses, weight norm, and ``weights`` and ``biases`` by class.
+
+    Small groups are fitted when the table is read, so write it once if it is needed twice.
+    """
+
+    table: DataFrame
 
-    heads: DataFrame
-    summary: DataFrame
+    @property
+    def heads(self) -> DataFrame:
+        """Each group's ``weights`` and ``biases``."""
+        return self.table.drop(*_SUMMARY)
+
+    @property
+    def summary(self) -> DataFrame:
+        """Each group's sizes, last training loss, validation loss and weight norm."""
+        return self.table.drop("weights", "biases")
 
 
 def fit_groups(
@@ -59,129 +83,94 @@ def fit_groups(
     if schedule.workers != 1:
         raise ValueError("each group is fitted by one worker")
     check_head_size(n_classes * (width + 1))
-    spark = rows.sparkSession
-    per_segment = max(schedule.batch_size, segment_rows(width, segment_bytes))
-    trainer = _Trainer(width, n_classes, optimizer, schedule, per_segment)
+    trainer = _Trainer(width, n_classes, optimizer, schedule, rows_within(segment_bytes, width))
     rows = rows.where(F.col(group).isNotNull() & F.col("split").isin(TRAIN, VAL)).select(
         F.col(group).cast("long").alias("group"),
         F.col(key).alias("key"),
-        "split",
+        (F.col("split") == VAL).alias("is_val"),
         "label_index",
         "features",
     )
 
-    large = Lookup.measure(_large_groups(rows, per_segment), "group")
-    n_waves = large.table.agg(F.max("n_segments")).first()[0] if large.n_rows else 1
-
-    def with_sizes(table: DataFrame) -> DataFrame:
-        return large.join_to(table).fillna(1, ["n_segments", "n_slices"])
-
-    train = with_sizes(rows.where(F.col("split") == TRAIN))
-    heads = _fit_small(train.where("n_segments = 1"), trainer)
-    scratch = folders.new_folder(spark, "waves")
-    try:
-        if n_waves > 1:
-            waves = _fit_in_waves(train.where("n_segments > 1"), trainer, n_waves, scratch)
-            heads = heads.unionByName(waves)
-        heads = folders.pin(heads, "group-heads")
-    finally:
-        folders.remove_own_folder(spark, scratch)
-
-    summary = _validate(with_sizes(heads), with_sizes(rows.where(F.col("split") == VAL)), trainer)
-    return GroupFits(
-        heads.select(F.col("group").alias(group), "weights", "biases"),
-        summary.withColumnRenamed("group", group),
+    sizes = rows.groupBy("group").agg(F.count("*").alias("n"), F.count_if("is_val").alias("n_val"))
+    large = Lookup.measure(sizes.where(F.col("n") > trainer.segment_rows), "group")
+    if large.n_rows:
+        rows = large.join_to(rows)
+        fitted = _fit_small(rows.where("n is null"), trainer)
+        fitted = fitted.unionByName(_fit_large(rows, large.table, trainer))
+    else:
+        fitted = _fit_small(rows, trainer)
+    fitted = fitted.withColumn("val_loss", F.try_divide("val_loss_sum", "n_val"))
+    return GroupFits(fitted.select(F.col("group").alias(group), *_SUMMARY, "weights", "biases"))
+
+
+def _fit_small(rows: DataFrame, trainer: _Trainer) -> DataFrame:
+    """Groups too small to fit, of which there may be very many, never reach Python."""
+    n_train = F.count_if(~F.col("is_val")).over(Window.partitionBy("group"))
+    trainable = rows.withColumn("n_train", n_train).where(
+        F.col("n_train") >= trainer.schedule.batch_size
     )
+    return map_groups(trainable, ["group"], trainer.fit_whole, _FITTED)
 
 
-def _large_groups(rows: DataFrame, per_segment: int) -> DataFrame:
-    """The groups that need several training segments or validation slices."""
-    parts = [
-        F.greatest(F.lit(1), div(F.count_if(F.col("split") == split), per_segment)).alias(name)
-        for split, name in ((TRAIN, "n_segments"), (VAL, "n_slices"))
-    ]
-    return rows.groupBy("group").agg(*parts).where("n_segments > 1 or n_slices > 1")
-
-
-def _fit_small(train: DataFrame, trainer: _Trainer) -> DataFrame:
-    size = F.count("*").over(Window.partitionBy("group"))
-    trainable = (
-        train.select("group", F.col("key").alias("position"), "label_index", "features")
-        .withColumn("size", size)
-        .where(F.col("size") >= trainer.schedule.batch_size)
-    )
-    return map_groups(trainable, ["group"], trainer.fit_whole, f"group bigint, {_HEAD}")
+def _fit_large(rows: DataFrame, sizes: DataFrame, trainer: _Trainer) -> DataFrame:
+    """Fit the groups in ``sizes``. Both tables have each group's row counts ``n`` and ``n_val``."""
+    spark, n_train = rows.sparkSession, F.col("n") - F.col("n_val")
+    rows, sizes = (table.where(n_train >= trainer.schedule.batch_size) for table in (rows, sizes))
+    (longest,) = sizes.agg(F.max(n_train)).first()
+    if longest is None:
+        return local_table(spark, [], _FITTED)
+    with folders.scratch_folder(spark, "waves") as scratch:
+        n_waves = len(range(0, longest, trainer.segment_rows))
+        learners = _fit_in_waves(rows.where("not is_val"), trainer, n_waves, scratch)
+        fitted = _validate_in_slices(learners.join(sizes, "group"), rows.where("is_val"), trainer)
+        return folders.pin(fitted, "group-heads")
 
 
 def _fit_in_waves(train: DataFrame, trainer: _Trainer, n_waves: int, scratch: str) -> DataFrame:
-    """Carry the large groups' models through their segments, one lap for each epoch."""
-    spark, stored = train.sparkSession, f"{scratch}/rows"
-    segmented = _segmented(train, trainer)
-    segmented.repartition("segment", "group").write.partitionBy("segment").parquet(stored)
-    schema = f"group bigint, {_HEAD}, state binary, lap_done boolean"
-
-    def read_models(*paths: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(*paths)
-
-    models = local_table(spark, [], schema)
-    for lap in range(trainer.schedule.epochs):
-        waves = [f"{scratch}/lap-{lap}-wave-{wave}" for wave in range(n_waves)]
-        for segment, path in enumerate(waves):
-            reader = spark.read.schema(segmented.schema).option("basePath", stored)
-            visited = reader.parquet(f"{stored}/segment={segment}")
-            visitors = models.select("group", "state")
-            map_cogroups(visited, visitors, ["group"], trainer.visit, schema).write.parquet(path)
-            models = read_models(path).where("not lap_done")
-        models = read_models(*waves).where("lap_done")
-    return models.drop("state", "lap_done")
-
-
-def _segmented(train: DataFrame, trainer: _Trainer) -> DataFrame:
-    """Cut groups into segments; the last takes the remainder.
-
-    A segment's first rows are copied to the segment before it, which so holds the whole of every
-    batch that starts in it.
-    """
-    position, n_segments = F.col("position"), F.col("n_segments")
-    own = F.least(div(position, trainer.per_segment), n_segments - 1)
-    opens_segment = position - own * trainer.per_segment < trainer.schedule.batch_size
-    homes = F.when(opens_segment, F.array(own, F.pmod(own - 1, n_segments))).otherwise(F.array(own))
-    return in_key_order(train, "key", ["group"]).select(
-        "group",
-        "position",
-        "group_size",
-        "label_index",
-        "features",
-        F.explode(homes).alias("segment"),
-    )
-
-
-def _validate(heads: DataFrame, val: DataFrame, trainer: _Trainer) -> DataFrame:
+    """Carry the groups' learners through their segments, one lap for each epoch."""
+    spark, stored = train.sparkSession, f"{scratch}/blocks"
+    placed = with_key_offsets(train, "key", ["group"], trainer.segment_rows)
+    blocks = pack_segments(placed, ["group", "group_size"], trainer.width, trainer.segment_rows)
+    folders.write_table(blocks, stored, "segment")
+
+    def read_learners(*paths: str) -> DataFrame:
+        return spark.read.schema(_CARRIED).parquet(*paths)
+
+    def visit(segment: int, lap: int, learners: DataFrame) -> DataFrame:
+        reader = spark.read.schema(blocks.schema).option("basePath", stored)
+        visited = reader.parquet(f"{stored}/segment={segment}").withColumn("lap", F.lit(lap))
+        return map_cogroups(visited, learners, ["group"], trainer.visit, _CARRIED)
+
+    learners = local_table(spark, [], _CARRIED)
+    with default_settings(spark, STORED_BLOCK_SETTINGS):
+        for lap in range(trainer.schedule.epochs):
+            waves = [f"{scratch}/lap-{lap}-wave-{wave}" for wave in range(n_waves)]
+            for segment, path in enumerate(waves):
+                folders.write_table(visit(segment, lap, learners), path)
+                learners = read_learners(path).where("not lap_done")
+            learners = read_learners(*waves).where("lap_done")
+    return learners
+
+
+def _validate_in_slices(learners: DataFrame, val: DataFrame, trainer: _Trainer) -> DataFrame:
     """Score each slice of a group's validation rows with its own copy of the group's head."""
-    copies = heads.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    slices = val.select(
-        "group", F.pmod(F.xxhash64("key"), "n_slices").alias("slice"), "label_index", "features"
+    n_slices = div(F.col("n_val"), trainer.segment_rows) + 1
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice")
+    own_slice = F.pmod(F.xxhash64("key"), n_slices).alias("slice")
+    scored = map_cogroups(
+        learners.select("group", "learner", every_slice),
+        val.select("group", "label_index", "features", own_slice),
+        ["group", "slice"],
+        trainer.validate,
+        _FITTED,
     )
-    scored = f"group bigint, {_SUMMARY}, n_val bigint, loss_sum double"
-    return (
-        map_cogroups(copies, slices, ["group", "slice"], trainer.score, scored)
-        .groupBy("group", *_SUMMARY_NAMES)
-        .agg(
-            F.sum("n_val").alias("n_val"),
-            F.try_divide(F.sum("loss_sum"), F.sum("n_val")).alias("val_loss"),
-        )
-        .select("group", "n_train", "n_val", "train_loss", "val_loss", "weight_norm")
+    summed = ("n_val", "val_loss_sum")
+    return scored.groupBy("group").agg(
+        *((F.sum if name in summed else F.first)(name).alias(name) for name in scored.columns[1:])
     )
 
 
-@dataclass
-class _Model:
-    n_train: int
-    descent: Descent
-    step: int = 0
-    last_epoch_loss: float = 0.0
-
-
 @dataclass(frozen=True)
 class _Trainer:
     """The functions that run in tasks."""
@@ -190,65 +179,53 @@ class _Trainer:
     n_classes: int
     optimizer: Optimizer
     schedule: Schedule
-    per_segment: int
-
-    def fit_whole(self, rows: pa.Table) -> pa.Table:
-        model = self._new_model(len(rows))
-        block = Block.of_rows(rows, self.width)._replace(positions=np.arange(len(rows)))
-        self._advance(model, block, range(len(rows)))
-        return pa.table(self._head_columns(rows, model))
-
-    def visit(self, rows: pa.Table, visitor: pa.Table) -> pa.Table:
+    segment_rows: int
+
+    def fit_whole(self, group: pa.Table) -> pa.Table:
+        """Fit and validate a group whose rows are all here."""
+        order = pc.sort_indices(group, [("is_val", "ascending"), ("key", "ascending")])
+        rows = Block.of_rows(group.select(["label_index", "features"]).take(order), self.width)
+        learner = self._new_learner(group["n_train"][0].as_py())
+        for lap in range(self.schedule.epochs):
+            for piece in rows[: learner.n_rows].pieces():
+                learner.read(lap, piece)
+        return self._report(group, learner, rows[learner.n_rows :])
+
+    def visit(self, blocks: pa.Table, visitor: pa.Table) -> pa.Table:
+        """Take a group's learner through one segment; the first segment starts a new learner."""
+        records = list(buffers(blocks))
         if len(visitor):
-            model = pickle.loads(visitor["state"][0].as_py())
+            learner = Learner.from_bytes(visitor["learner"][0].as_py())
         else:
-            model = self._new_model(rows["group_size"][0].as_py())
-        first = rows["segment"][0].as_py() * self.per_segment
-        is_last = first + 2 * self.per_segment > model.n_train
-        starts = range(first, model.n_train if is_last else first + self.per_segment)
-        self._advance(model, Block.of_rows(rows, self.width), starts)
-        carried = {"state": [pickle.dumps(model)], "lap_done": [is_last]}
-        return pa.table(self._head_columns(rows, model) | carried)
-
-    def score(self, head: pa.Table, rows: pa.Table) -> pa.Table:
-        features, labels = to_matrix(rows["features"], self.width), rows["label_index"].to_numpy()
-        fitted = (np.column_stack([each["weights"], each["biases"]]) for each in head.to_pylist())
-        sums = [softmax.totals(params, features, labels).loss for params in fitted]
-        return (
-            head.select(["group", *_SUMMARY_NAMES])
-            .append_column("n_val", pa.array([len(rows)] * len(head), pa.int64()))
-            .append_column("loss_sum", pa.array(sums, pa.float64()))
-        )
-
-    def _new_model(self, n_train: int) -> _Model:
-        return _Model(n_train, Descent.at_zero(self.n_classes, self.width))
-
-    def _advance(self, model: _Model, block: Block, starts: range) -> None:
-        """Take the model's next steps for as long as their batches start in ``starts``."""
-        size, epochs = self.schedule.batch_size, self.schedule.epochs
-        epoch_steps = self.schedule.steps(TRAIN, model.n_train)
-        while model.step < epochs * epoch_steps:
-            epoch, done = divmod(model.step, epoch_steps)
-            start = model.step * size % model.n_train
-            if start not in starts:
-                break
-            here = len(range(start, min(starts.stop, start + ROWS_PER_CALL), size))
-            count = min(here, epoch_steps - done)
-            reads = (start + np.arange(count * size).reshape(count, 1, size)) % model.n_train
-            batches = block.select(np.searchsorted(block.positions, reads))
-            rate, momentum = self.optimizer.rate_at(epoch), self.optimizer.momentum
-            ((loss, _),) = model.descent.train(batches.features, batches.labels, rate, momentum)
-            if epoch == epochs - 1:
-                model.last_epoch_loss += loss / (epoch_steps * size)
-            model.step += count
-
-    def _head_columns(self, rows: pa.Table, model: _Model) -> dict:
-        params = model.descent.params
-        return {
-            "group": rows["group"][:1],
-            "n_train": [model.n_train],
-            "train_loss": [model.last_epoch_loss],
-            "weight_norm": [np.linalg.norm(params)],
-            "weights": [list(params[:, :-1])],
-            "biases": [params[:, -1]],
+            learner = self._new_learner(records[0]["group_size"])
+        for rows in in_reading_order(map(Block.unpack, records)):
+            learner.read(records[0]["lap"], rows)
+        lap_done = (records[0]["segment"] + 1) * self.segment_rows >= learner.n_rows
+        carried = {"learner": [learner.to_bytes()], "lap_done": [lap_done]}
+        return pa.table({"group": blocks["group"][:1], **carried})
+
+    def validate(self, copy: pa.Table, rows: pa.Table) -> pa.Table:
+        """Score one slice of a group's validation rows."""
+        learner = Learner.from_bytes(copy["learner"][0].as_py())
+        return self._report(copy, learner, Block.of_rows(rows, self.width))
+
+    def _new_learner(self, n_train: int) -> Learner:
+        steps = self.schedule.steps_in(range(self.schedule.epochs), TRAIN, n_train)
+        start = Descent.at_zero(self.n_classes, self.width)
+        return Learner(self.optimizer, self.schedule, n_train, start, steps)
+
+    def _report(self, group: pa.Table, learner: Learner, val: Block) -> pa.Table:
+        params = learner.descent.params
+        losses, _ = learner.means(self.schedule.epochs - 1)
+        totals = softmax.totals(params, val.features, val.labels, with_gradient=False)
+        columns = {
+            "group": group["group"][:1],
+            "n_train": np.int64([learner.n_rows]),
+            "n_val": np.int64([len(val)]),
+            "train_loss": losses,
+            "val_loss_sum": np.float64([totals.loss]),
+            "weight_norm": np.float64([np.linalg.norm(params)]),
+            "weights": pa.ListArray.from_arrays([0, len(params)], to_lists(params[:, :-1])),
+            "biases": to_lists(params[None, :, -1]),
         }
+        return pa.table(columns)

@@ -14,11 +14,11 @@ weights that it was sent, so Spark can retry it anywhere.
 
 from __future__ import annotations
 
-import pickle
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from itertools import repeat
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +27,25 @@ from pyspark.sql import functions as F
 
 from trainfeed.kernels import softmax
 from trainfeed.kernels.arrays import buffers
-from trainfeed.kernels.momentum import ROWS_PER_CALL, Descent, Optimizer
-from trainfeed.operators.batching import Schedule
-from trainfeed.operators.fitting.feeds import Block, Cycle, Feed
+from trainfeed.kernels.momentum import Descent, Optimizer
+from trainfeed.operators.batching import Schedule, shard_size
+from trainfeed.operators.fitting.blocks import STORED_BLOCK_SETTINGS, Block, in_reading_order
+from trainfeed.operators.fitting.feeds import Cycle, Feed, Visit
+from trainfeed.operators.fitting.learner import Learner
 from trainfeed.operators.fitting.progress import Checkpoints, EpochReport, Fit
 from trainfeed.operators.fitting.sums import sum_vector
 from trainfeed.operators.heads import MAX_PARAMETERS, check_head_size
 from trainfeed.operators.sampling import TRAIN, VAL
-from trainfeed.runtime import map_batches
+from trainfeed.runtime import default_settings, map_batches
 
-SEGMENTS_PER_LEG = 4
+SEGMENTS_PER_LEG = 5
+
+
+class _Probe(NamedTuple):
+    """Weights, and the reads of every worker's cycle to score under them."""
+
+    params: np.ndarray
+    reads: range
 
 
 def fit_head(
@@ -63,206 +72,131 @@ def fit_heads(
     ``checkpoint_dir``, every epoch is saved there and a rerun starts after the last saved one.
     ``task_per_worker`` runs even narrow steps as jobs of their own.
     """
-    run = _Run(feed, optimizers, schedule)
+    schedule.check_trainable(feed.cycles[TRAIN].n_rows, feed.cycles[VAL].n_rows)
+    if feed.n_shards % schedule.workers:
+        raise ValueError(f"{schedule.workers} workers cannot share {feed.n_shards} shards")
     n_parameters = len(optimizers) * feed.n_classes * (feed.width + 1)
     check_head_size(n_parameters)
-    fits, checkpoints = None, None
+
+    fits = [Fit(each, Descent.at_zero(feed.n_classes, feed.width)) for each in optimizers]
+    checkpoints = None
     if checkpoint_dir is not None:
-        checkpoints = Checkpoints(feed.spark, checkpoint_dir, run.describe())
-        fits = checkpoints.restore(optimizers, schedule.epochs)
-    fits = fits or [Fit(each, Descent.at_zero(feed.n_classes, feed.width)) for each in optimizers]
+        run = f"{feed.describe()}, {schedule.workers} x {schedule.batch_size}, {list(optimizers)}"
+        checkpoints = Checkpoints(feed.spark, checkpoint_dir, run)
+        fits = checkpoints.restore(optimizers, schedule.epochs) or fits
 
     # Without checkpoints, the weights of several epochs are validated in one scan.
     at_once = 1 if checkpoints else MAX_PARAMETERS // max(1, n_parameters)
-    while fits and (done := len(fits[0].epochs)) < schedule.epochs:
-        run.train(fits, range(done, min(done + at_once, schedule.epochs)), task_per_worker)
-        if checkpoints:
-            checkpoints.save(fits)
+    with default_settings(feed.spark, STORED_BLOCK_SETTINGS):
+        while fits and (done := len(fits[0].epochs)) < schedule.epochs:
+            epochs = range(done, min(done + at_once, schedule.epochs))
+            _run_epochs(feed, fits, schedule, epochs, task_per_worker)
+            if checkpoints:
+                checkpoints.save(fits)
     return fits
 
 
-@dataclass
-class _Baton:
-    """What one fit carries from step to step: its state, and each epoch's results so far."""
-
-    descent: Descent
-    tallies: dict[int, np.ndarray] = field(default_factory=dict)
-    params: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def record(self, epoch: int, tally: np.ndarray) -> None:
-        """Add each worker's loss and right predictions, and note the weights after them."""
-        self.tallies[epoch] = self.tallies.get(epoch, 0) + tally
-        self.params[epoch] = self.descent.params
-
-
-class _Run:
-    """The Spark jobs of one call of ``fit_heads``."""
-
-    def __init__(self, feed: Feed, optimizers: Sequence[Optimizer], schedule: Schedule) -> None:
-        n_train, n_val = feed.cycles[TRAIN].n_rows, feed.cycles[VAL].n_rows
-        schedule.check_trainable(n_train, n_val)
-        if feed.n_shards % schedule.workers:
-            raise ValueError(f"{schedule.workers} workers cannot share {feed.n_shards} shards")
-        self.feed, self.optimizers, self.schedule = feed, list(optimizers), schedule
-        self.train_steps = schedule.steps(TRAIN, n_train)
-        self.val_steps = schedule.steps(VAL, n_val)
-        self.leg_steps = SEGMENTS_PER_LEG * feed.segment_rows // schedule.step_rows
-
-    def describe(self) -> str:
-        """Everything that must stay the same for a stopped run to go on."""
-        steps = f"{self.schedule.workers} x {self.schedule.batch_size} rows a step"
-        return f"{self.feed.describe()}, {steps}, {self.optimizers}"
-
-    def train(self, fits: Sequence[Fit], epochs: range, task_per_worker: bool) -> None:
-        """Take the fits through the given epochs and add their reports."""
-        batons = [_Baton(fit.descent) for fit in fits]
-        steps = range(epochs.start * self.train_steps, epochs.stop * self.train_steps)
-        if task_per_worker or not self.leg_steps:
-            for step in steps:
-                self._wide_step(batons, step)
-        else:
-            spark = self.feed.spark
-            with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as threads:
-                relay = inheritable_thread_target(spark)(self._relay)
-                batons = list(threads.map(relay, self.optimizers, batons, repeat(steps)))
-
-        train_rows = self.train_steps * self.schedule.batch_size
-        for fit, baton, validation in zip(fits, batons, self._validate(batons, epochs)):
-            fit.descent = baton.descent
-            for epoch, val_metrics in zip(epochs, validation.tolist()):
-                rate = fit.optimizer.rate_at(epoch, self.schedule.workers)
-                train_metrics = (baton.tallies[epoch].T / train_rows).tolist()
-                norm = float(np.hypot.reduce(baton.params[epoch].ravel()))
-                fit.epochs.append(EpochReport(epoch, rate, *train_metrics, *val_metrics, norm))
-
-    def _reads(self, first_step: int, n_steps: int) -> range:
-        size = self.schedule.batch_size
-        return range(first_step * size, (first_step + n_steps) * size)
-
-    def _relay(self, optimizer: Optimizer, baton: _Baton, steps: range) -> _Baton:
-        cycle, workers = self.feed.cycles[TRAIN], self.schedule.workers
-        # A feed that fits in one leg need not be fetched again for each pass over it.
-        is_short = cycle.n_laps * cycle.n_rows <= self.leg_steps * self.schedule.step_rows
-        leg_steps = len(steps) if is_short else self.leg_steps
-        for first in range(0, len(steps), leg_steps):
-            stretch = steps[first : first + leg_steps]
-            segments = self.feed.segments(TRAIN, self._reads(stretch.start, len(stretch)), workers)
-            leg = _Leg(cycle, self.schedule, optimizer, stretch, baton)
-            passed_on = map_batches(self.feed.blocks(segments).coalesce(1), leg.run, "baton binary")
-            baton = pickle.loads(passed_on.toArrow()["baton"][0].as_py())
-        return baton
-
-    def _wide_step(self, batons: list[_Baton], step: int) -> None:
-        epoch, workers = step // self.train_steps, self.schedule.workers
-        probes = [(baton.descent.params, self._reads(step, 1)) for baton in batons]
-        tallies, gradients = self._scan(TRAIN, probes)
-        with np.errstate(over="ignore", invalid="ignore"):
-            for optimizer, baton, tally, total in zip(self.optimizers, batons, tallies, gradients):
-                mean = total.reshape(baton.descent.params.shape) / self.schedule.step_rows
-                baton.descent.update(mean, optimizer.rate_at(epoch, workers), optimizer.momentum)
-                baton.record(epoch, tally)
-
-    def _validate(self, batons: list[_Baton], epochs: range) -> np.ndarray:
-        """Loss and accuracy by fit and epoch, each a plain mean over the workers."""
-        probes = [
-            (baton.params[epoch], self._reads(epoch * self.val_steps, self.val_steps))
-            for baton in batons
-            for epoch in epochs
-        ]
-        tallies, _ = self._scan(VAL, probes)
-        means = tallies.mean(axis=1) / (self.val_steps * self.schedule.batch_size)
-        return means.reshape(len(batons), len(epochs), 2)
-
-    def _scan(self, split: str, probes: list[tuple[np.ndarray, range]]) -> tuple:
-        """Per pair of weights and reads: each worker's tally and, in training, the gradient."""
-        workers = self.schedule.workers
-        reads = range(min(r.start for _, r in probes), max(r.stop for _, r in probes))
-        segments = self.feed.segments(split, reads, workers)
-        blocks, max_tasks = self.feed.blocks(segments), len(segments) * self.feed.n_shards
-        if split == TRAIN:
-            blocks, max_tasks = blocks.repartitionById(workers, F.col("shard") % workers), workers
-        scan = _Scan(self.feed.cycles[split], workers, probes, with_gradient=split == TRAIN)
-        sums = sum_vector(blocks, scan.measure, len(probes) * scan.n_sums, max_tasks)
-        tallies, gradients = np.hsplit(sums.reshape(len(probes), -1), [2 * workers])
-        return tallies.reshape(len(probes), workers, 2), gradients
-
-
-def _worker_blocks(batch: pa.RecordBatch, cycle: Cycle, workers: int) -> Iterator[tuple[int, Block]]:
-    """Each stored block's worker, and the block with positions counted along that worker's cycle."""
+def _run_epochs(
+    feed: Feed, fits: Sequence[Fit], schedule: Schedule, epochs: range, task_per_worker: bool
+) -> None:
+    """Take the fits through the given epochs and add their reports."""
+    spark, n_train = feed.spark, feed.cycles[TRAIN].n_rows
+    steps = schedule.steps_in(epochs, TRAIN, n_train)
+    learners = [Learner(fit.optimizer, schedule, n_train, fit.descent, steps) for fit in fits]
+    if task_per_worker or schedule.step_rows > SEGMENTS_PER_LEG * feed.segment_rows:
+        for step in steps:
+            _wide_step(feed, learners, schedule, step)
+    else:
+        with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as threads:
+            relay = inheritable_thread_target(spark)(partial(_relay, feed))
+            learners = list(threads.map(relay, learners))
+
+    validations = _validate(feed, learners, schedule, epochs)
+    for fit, learner, validation in zip(fits, learners, validations):
+        fit.descent = learner.descent
+        for epoch, val_metrics in zip(epochs, validation.tolist()):
+            rate = fit.optimizer.rate_at(epoch, schedule.workers)
+            train_metrics = learner.means(epoch).tolist()
+            norm = float(np.hypot.reduce(learner.params[epoch].ravel()))
+            fit.epochs.append(EpochReport(epoch, rate, *train_metrics, *val_metrics, norm))
+
+
+def _relay(feed: Feed, learner: Learner) -> Learner:
+    """Run a learner's steps as a chain of tasks, each holding a few segments."""
+    schedule = learner.schedule
+    visits = feed.visits(TRAIN, schedule.reads(learner.steps), schedule.workers)
+    # A feed that fits in one leg need not be fetched again for each pass over it.
+    is_short = len(feed.segments(TRAIN, visits)) <= SEGMENTS_PER_LEG
+    per_leg = len(visits) if is_short else SEGMENTS_PER_LEG
+    for first in range(0, len(visits), per_leg):
+        leg = visits[first : first + per_leg]
+        blocks = feed.blocks(feed.segments(TRAIN, leg)).coalesce(1)
+        run = partial(_run_leg, learner, feed.cycles[TRAIN], leg)
+        (passed_on,) = map_batches(blocks, run, "learner binary").collect()
+        learner = Learner.from_bytes(passed_on.learner)
+    return learner
+
+
+def _run_leg(
+    learner: Learner, cycle: Cycle, leg: Sequence[Visit], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    held = defaultdict(list)
+    for record in (record for batch in batches for record in buffers(batch)):
+        held[Visit(record["lap"], record["segment"])].append(Block.unpack(record))
+    for visit in leg:
+        for rows in in_reading_order(held[visit.stored_as(cycle)]):
+            learner.read(visit.lap, rows)
+    yield pa.record_batch({"learner": [learner.to_bytes()]})
+
+
+def _wide_step(feed: Feed, learners: Sequence[Learner], schedule: Schedule, step: int) -> None:
+    reads = schedule.reads(range(step, step + 1))
+    probes = [_Probe(learner.descent.params, reads) for learner in learners]
+    for learner, tally, gradient in zip(learners, *_scan(feed, TRAIN, probes, schedule.workers)):
+        learner.apply(gradient, tally)
+
+
+def _validate(
+    feed: Feed, learners: Sequence[Learner], schedule: Schedule, epochs: range
+) -> np.ndarray:
+    """Loss and accuracy by learner and epoch, each a plain mean over the workers."""
+    n_val = feed.cycles[VAL].n_rows
+    reads = {e: schedule.reads(schedule.steps_in(range(e, e + 1), VAL, n_val)) for e in epochs}
+    probes = [_Probe(learner.params[e], reads[e]) for learner in learners for e in epochs]
+    tallies, _ = _scan(feed, VAL, probes, schedule.workers)
+    return (tallies.mean(axis=1) / len(probes[0].reads)).reshape(len(learners), len(epochs), 2)
+
+
+def _scan(
+    feed: Feed, split: str, probes: Sequence[_Probe], workers: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """By probe: each worker's total loss and right predictions and, in training, the gradient."""
+    reads = range(min(p.reads.start for p in probes), max(p.reads.stop for p in probes))
+    segments = feed.segments(split, feed.visits(split, reads, workers))
+    blocks, n_gradients = feed.blocks(segments), 0
+    if split == TRAIN:
+        blocks = blocks.repartitionById(workers, F.col("shard") % workers)
+        n_gradients = probes[0].params.size
+    measure = partial(_score_blocks, feed.cycles[split], probes, workers, n_gradients)
+    n_tasks = workers if split == TRAIN else len(blocks.inputFiles())
+    sums = sum_vector(blocks, measure, len(probes) * (2 * workers + n_gradients), n_tasks)
+    tallies, gradients = np.hsplit(sums.reshape(len(probes), -1), [2 * workers])
+    return tallies.reshape(len(probes), workers, 2), gradients
+
+
+def _score_blocks(
+    cycle: Cycle, probes: Sequence[_Probe], workers: int, n_gradients: int, batch: pa.RecordBatch
+) -> np.ndarray:
+    """One task's part of ``_scan``. A row counts as often as the probe's reads come round to it."""
+    tallies, gradients = np.zeros((len(probes), workers, 2)), np.zeros((len(probes), n_gradients))
     for record in buffers(batch):
         worker, block = record["shard"] % workers, Block.unpack(record)
-        places = record["lap"] * cycle.shard_size(worker, workers) + block.positions // workers
-        yield worker, block._replace(positions=places)
-
-
-class _Shard:
-    """The part of one worker's endless cycle that a leg holds."""
-
-    def __init__(self, blocks: list[Block], period: int) -> None:
-        self._rows, self._period = Block(*map(np.concatenate, zip(*blocks))), period
-        self._order = np.argsort(self._rows.positions)
-        self._places = self._rows.positions[self._order]
-
-    def draw(self, reads: np.ndarray) -> Block:
-        """The row that each read gets."""
-        return self._rows.select(self._order[np.searchsorted(self._places, reads % self._period)])
-
-
-@dataclass(frozen=True)
-class _Leg:
-    """The task that runs one fit through a stretch of narrow steps."""
-
-    cycle: Cycle
-    schedule: Schedule
-    optimizer: Optimizer
-    steps: range
-    baton: _Baton
-
-    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, workers = self.schedule.batch_size, self.schedule.workers
-        shards, epoch_steps = self._shards(batches), self.schedule.steps(TRAIN, self.cycle.n_rows)
-        step, most = self.steps.start, max(1, ROWS_PER_CALL // self.schedule.step_rows)
-        while step < self.steps.stop:
-            epoch = step // epoch_steps
-            end = min(step + most, (epoch + 1) * epoch_steps, self.steps.stop)
-            drawn = [shard.draw(np.arange(step * size, end * size).reshape(-1, size)) for shard in shards]
-            _, labels, features = (np.stack(column, axis=1) for column in zip(*drawn))
-            rate, momentum = self.optimizer.rate_at(epoch, workers), self.optimizer.momentum
-            self.baton.record(epoch, self.baton.descent.train(features, labels, rate, momentum))
-            step = end
-        yield pa.record_batch({"baton": [pickle.dumps(self.baton)]})
-
-    def _shards(self, batches: Iterator[pa.RecordBatch]) -> list[_Shard]:
-        workers = self.schedule.workers
-        held = [[] for _ in range(workers)]
-        for batch in batches:
-            for worker, block in _worker_blocks(batch, self.cycle, workers):
-                held[worker].append(block)
-        return [_Shard(held[worker], self.cycle.period(worker, workers)) for worker in range(workers)]
-
-
-@dataclass(frozen=True)
-class _Scan:
-    """The task that scores its blocks under fixed weights, each row as often as it is read."""
-
-    cycle: Cycle
-    workers: int
-    probes: list[tuple[np.ndarray, range]]
-    with_gradient: bool
-
-    @property
-    def n_sums(self) -> int:
-        return 2 * self.workers + self.with_gradient * self.probes[0][0].size
-
-    def measure(self, batch: pa.RecordBatch) -> np.ndarray:
-        sums = np.zeros((len(self.probes), self.n_sums))
-        for worker, block in _worker_blocks(batch, self.cycle, self.workers):
-            places, period = block.positions, self.cycle.period(worker, self.workers)
-            for own, (params, reads) in zip(sums, self.probes):
-                times = (places - reads.start) // period - (places - reads.stop) // period
-                rows = block.select(np.repeat(np.arange(len(places)), times))
-                loss, n_correct, gradient = softmax.totals(params, rows.features, rows.labels)
-                own[2 * worker : 2 * worker + 2] += loss, n_correct
-                if self.with_gradient:
-                    own[2 * self.workers :] += gradient.ravel()
-        return sums
+        size = shard_size(cycle.n_rows, worker, workers)
+        places, period = record["lap"] * size + block.positions // workers, cycle.n_laps * size
+        for index, (params, reads) in enumerate(probes):
+            times = (places - reads.start) // period - (places - reads.stop) // period
+            rows = block[np.repeat(np.arange(len(block)), times)]
+            totals = softmax.totals(params, rows.features, rows.labels, n_gradients > 0)
+            tallies[index, worker] += totals.loss, totals.n_correct
+            gradients[index] += totals.gradient.ravel()[:n_gradients]
+    return np.hstack([tallies.reshape(len(probes), -1), gradients])

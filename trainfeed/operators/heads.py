@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainfeed.kernels import softmax
 from trainfeed.kernels.arrays import to_lists, to_matrix
 
 # Heads travel to every task. This allows 128 MB, such as 13,000 classes of 1,280 features.
@@ -24,7 +26,7 @@ def check_head_size(n_parameters: int) -> None:
 
 @dataclass(frozen=True, eq=False)
 class LinearHead:
-    """``params`` has one row per class: its weights, then its bias. ``labels`` names the classes."""
+    """``params`` has a row per class: its weights, then its bias. ``labels`` names the classes."""
 
     params: np.ndarray
     labels: tuple | None = None
@@ -39,6 +41,17 @@ class LinearHead:
         """The number of features that the head takes."""
         return self.params.shape[1] - 1
 
+    @cached_property
+    def names(self) -> pa.Array:
+        """The classes' labels, or their indexes if they have none."""
+        return pa.array(self.labels or range(self.n_classes))
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """A row per class and a column per feature vector."""
+        if features.shape[1] != self.width:
+            raise ValueError(f"the head takes {self.width} features, not {features.shape[1]}")
+        return self.params @ softmax.with_bias_input(features).T
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """``class_index``, ``label`` if the classes have names, ``weights`` and ``bias``."""
         columns = {

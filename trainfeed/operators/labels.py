@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from trainfeed.operators.lookup import Lookup, collect_if_small
 from trainfeed.operators.positions import in_sorted_order
+from trainfeed.sources import folders
+from trainfeed.sources.cache import CachedDataset
 
 NO_LABEL = "no_label"
 UNKNOWN_LABEL = "unknown_label"
@@ -40,6 +42,12 @@ class LabelDictionary(Lookup):
         """The number of labels."""
         return self.n_rows
 
+    def write(self, path: str) -> CachedDataset:
+        """Store the dictionary under a new path."""
+        table = self.table.coalesce(1) if self.fits_broadcast else self.table
+        folders.write_table(table, path)
+        return CachedDataset(path, table.schema, self.n_rows).mark_finished(table.sparkSession)
+
     def encode(self, rows: DataFrame, strict: bool = False) -> DataFrame:
         """Add ``label_index``. A null or unknown label gives null, or fails the job if strict."""
         index = F.col("label_index")

@@ -59,11 +59,15 @@ class Lookup:
         return common.unionByName(part(rows, "left_anti").join(table, on, "left"))
 
 
-def collect_if_small(table: DataFrame, on: str) -> pa.Table | None:
-    """The whole table in key order if it may be broadcast, else None. No more is ever collected."""
-    key = F.when(_is_short(F.col(on)), F.col(on))
-    few = table.withColumn(on, key).orderBy(on).limit(BROADCAST_ROWS + 1).toArrow()
-    return few if len(few) <= BROADCAST_ROWS and not few[on].null_count else None
+def collect_if_small(table: DataFrame, *keys: str) -> pa.Table | None:
+    """The whole table in key order if it may be broadcast, else None. No more is ever collected.
+
+    Its other columns must be numbers. A null key or a very long one also gives None.
+    """
+    short = {name: F.when(_is_short(F.col(name)), F.col(name)) for name in keys}
+    few = table.withColumns(short).orderBy(*keys).limit(BROADCAST_ROWS + 1).toArrow()
+    is_whole = len(few) <= BROADCAST_ROWS and not any(few[name].null_count for name in keys)
+    return few if is_whole else None
 
 
 def _is_short(key: Column) -> Column:

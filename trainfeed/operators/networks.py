@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 MAX_LAYERS = 64
 MAX_LAYER_WEIGHTS = 1 << 20
 
+# A layer works through a picture in bands of this many values, which stay in the processor cache.
+_VALUES_IN_CACHE = 1 << 15
+
 
 class Network(Protocol):
     """Any picklable object with these members can serve as the frozen network."""
@@ -43,7 +46,12 @@ class PatchLayer:
         k = self.kernel
         depth, rows, columns = len(planes), planes.shape[1] // k, planes.shape[2] // k
         tiles = planes[:, : rows * k, : columns * k].reshape(depth, rows, k, columns, k)
-        values = self.weights @ tiles.transpose(0, 2, 4, 1, 3).reshape(depth * k * k, -1)
+        patches = tiles.transpose(0, 2, 4, 1, 3)
+        values = np.empty((len(self.bias), rows * columns), np.float32)
+        band = max(1, _VALUES_IN_CACHE // (depth * k * k * columns))
+        for top in range(0, rows, band):
+            inputs = patches[:, :, :, top : top + band].reshape(depth * k * k, -1)
+            np.matmul(self.weights, inputs, out=values[:, top * columns : (top + band) * columns])
         values += self.bias[:, None]
         return values.clip(0, np.inf, out=values).reshape(-1, rows, columns)
 

@@ -1,4 +1,4 @@
-"""What a picture stage hands back to Spark: pixels, tensors, features or summaries of them."""
+"""What a picture stage hands back to Spark: pixels, tensors, features, labels or summaries."""
 
 from __future__ import annotations
 
@@ -9,8 +9,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_type
 
+from trainfeed.kernels import softmax
 from trainfeed.kernels.arrays import to_lists
+from trainfeed.operators.heads import LinearHead
 from trainfeed.operators.networks import Network, PatchNetwork
 
 _PARTS = ("r", "g", "b", "top", "left")
@@ -37,7 +40,8 @@ class Scaling:
     def __call__(self, planes: np.ndarray) -> np.ndarray:
         # Stored levels are scaled in doubles, so that each gives the float nearest its exact value.
         precision = np.float64 if planes.dtype == np.uint8 else np.float32
-        values = np.subtract(planes, precision(self.centre)[:, None, None], order="C")
+        values = planes.astype(precision, order="C")
+        values -= precision(self.centre)[:, None, None]
         values *= precision(self.gain)[:, None, None]
         return values.astype(np.float32, copy=False)
 
@@ -105,8 +109,26 @@ class Tensor(Output):
         return (3, height, width) if self.channels_first else (height, width, 3)
 
     def measure(self, planes):
-        values = self.scaling(planes)
-        return values if self.channels_first else np.stack(values, axis=-1)
+        return self._arranged(self.scaling(planes))
+
+    def levels(self, planes: np.ndarray) -> np.ndarray:
+        """The picture as bytes in the tensor's order, which take a quarter of the tensor's room."""
+        return self._arranged(planes.astype(np.uint8, order="C"))
+
+    def fill(self, tensor: np.ndarray, levels: np.ndarray) -> None:
+        """Write the scaled values of such levels into a contiguous array of the tensor's shape."""
+        tensor[...] = levels
+        centre, gain = np.float32(self.scaling.centre), np.float32(self.scaling.gain)
+        if self.channels_first:
+            lines, centre, gain = tensor.reshape(3, -1), centre[:, None], gain[:, None]
+        else:
+            lines = tensor.reshape(len(tensor), -1)
+            centre, gain = np.tile([centre, gain], tensor.shape[1])
+        lines -= centre
+        lines *= gain
+
+    def _arranged(self, planes: np.ndarray) -> np.ndarray:
+        return planes if self.channels_first else np.stack(planes, axis=-1)
 
 
 @dataclass(frozen=True)
@@ -181,3 +203,23 @@ class PooledFeatures(Output):
         if isinstance(network, PatchNetwork):
             return network.after_scaling(scaling.centre, scaling.gain).pooled
         return lambda planes: network.pooled(scaling(planes))
+
+
+@dataclass(frozen=True)
+class Prediction(Output):
+    """A head's best label for a picture's features, and that label's softmax probability."""
+
+    features: PooledFeatures
+    head: LinearHead
+
+    @property
+    def columns(self):
+        label_type = from_arrow_type(self.head.names.type).simpleString()
+        return {"predicted_label": label_type, "confidence": "double"}
+
+    def measure(self, planes):
+        return self.features.measure(planes)
+
+    def gather(self, measured):
+        best, _, confidence = softmax.best_class(self.head.scores(np.stack(measured)))
+        return [self.head.names.take(best), pa.array(confidence)]

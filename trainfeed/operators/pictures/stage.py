@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from random import Random
 from typing import Literal, NamedTuple
 
@@ -25,8 +24,9 @@ from trainfeed.runtime import map_batches
 OnError = Literal["skip", "keep", "fail"]
 
 # Results are handed back whenever they reach this size, however many rows came in.
-_HAND_BACK_BYTES = 8 << 20
+_HAND_BACK_BYTES = 2 << 20
 _RAW_COLUMNS = ("height", "width", "pixels")
+_REJECT_COLUMNS = StructType().add("reason", "string").add("content", "binary")
 
 
 def augmentation_seed(key: str, lap: Column | int = 0, seed: int = DEFAULT_SEED) -> Column:
@@ -52,30 +52,33 @@ def map_pictures(
     outputs: Sequence[Output],
     *,
     codec: Codec | None = PNG,
-    seed: Column | None = None,
+    seed: Column | list[Column] | None = None,
     on_error: OnError = "skip",
 ) -> DataFrame:
     """Replace each picture by the columns that the steps report and the outputs compute.
 
     Pictures are files in ``content``; with no codec they are sound ``height``, ``width`` and
-    ``pixels`` columns instead. All other columns pass through. Random steps need a ``seed``.
+    ``pixels`` columns instead. All other columns pass through.
 
-    A bad file gives no row ("skip"), fails the job ("fail") or is kept ("keep") with null results.
-    Keeping adds ``reason`` and ``content``, both null for good rows, so that one pass yields
-    results and quarantine. Rows that already have a ``reason`` are then checked but not rendered.
+    Random steps need a ``seed``. With a list of seeds, a picture is decoded once and gives one row
+    for each, numbered by ``lap``.
+
+    A bad file gives no row ("skip"), fails the job ("fail") or gives one row with null results
+    ("keep"). Keeping adds ``reason`` and ``content``, both null for good rows, so that one pass
+    yields results and quarantine. Rows that already have a ``reason`` are checked but not rendered.
     """
     if on_error not in ("skip", "keep", "fail") or (on_error == "keep" and codec is None):
         raise ValueError(f"on_error={on_error!r} is not possible here")
-    if any(step.is_random for step in steps):
-        if seed is None:
-            raise ValueError("random steps need a seed column")
-        pictures = pictures.withColumn("_seed", seed)
+    is_random, has_laps = any(step.is_random for step in steps), isinstance(seed, list)
+    if is_random and seed is None:
+        raise ValueError("random steps need a seed column")
 
-    added = {name: kind for step in steps for name, kind in step.reports.items()}
+    added = {"lap": "int"} if has_laps else {}
+    added |= {name: kind for step in steps for name, kind in step.reports.items()}
     added |= {name: kind for output in outputs for name, kind in output.columns.items()}
     results = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))
-    rejects = StructType.fromDDL("reason string, content binary") if on_error == "keep" else []
-    used = {"_seed", *(_RAW_COLUMNS if codec is None else ["content"]), *(c.name for c in rejects)}
+    rejects = _REJECT_COLUMNS if on_error == "keep" else StructType()
+    used = {*(_RAW_COLUMNS if codec is None else ["content"]), *rejects.names}
     passed = [field for field in pictures.schema if field.name not in used]
     stage = _Stage(
         codec,
@@ -85,10 +88,14 @@ def map_pictures(
         passed=[field.name for field in passed],
         results=pa.schema({field.name: to_arrow_type(field.dataType) for field in results}),
     )
+    if is_random or has_laps:
+        pictures = pictures.withColumn("_seeds", F.array(seed))
     return map_batches(pictures, stage.run, StructType([*passed, *results, *rejects]))
 
 
 class _Outcome(NamedTuple):
+    """One output row: the input row that it comes from, and either a reason or the results."""
+
     row: int
     reason: str | None
     reported: dict | None = None
@@ -105,43 +112,45 @@ class _Stage:
     results: pa.Schema
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The passes over one photo arrive side by side, so its file is decoded once for all.
-        open_file = self.codec and lru_cache(maxsize=1)(self.codec.open)
         for batch in batches:
             pending, n_bytes = [], 0
-            for row, source in enumerate(batch.drop_columns(self.passed).to_pylist()):
-                outcome = self._render(row, source, open_file)
-                if outcome.reason and self.on_error == "fail":
-                    (where,) = batch.select(self.passed).slice(row, 1).to_pylist() or [{}]
-                    raise ValueError(f"bad picture ({outcome.reason}): {where}")
-                if not outcome.reason or self.on_error == "keep":
-                    pending.append(outcome)
-                    n_bytes += sum(value.nbytes for value in outcome.measured)
+            for outcome in self._outcomes(batch):
+                pending.append(outcome)
+                n_bytes += sum(value.nbytes for value in outcome.measured)
                 if n_bytes >= _HAND_BACK_BYTES:
                     yield self._assemble(batch, pending)
                     pending, n_bytes = [], 0
             if pending:
                 yield self._assemble(batch, pending)
 
-    def _render(self, row: int, source: dict, open_file: Callable | None) -> _Outcome:
+    def _outcomes(self, batch: pa.RecordBatch) -> Iterator[_Outcome]:
+        for row, source in enumerate(batch.drop_columns(self.passed).to_pylist()):
+            picture, reason = self._open(source)
+            if not reason:
+                for lap, seed in enumerate(source.get("_seeds", [None])):
+                    planes, reported = apply_steps(picture, self.steps, seed)
+                    measured = [output.measure(planes) for output in self.outputs]
+                    yield _Outcome(row, None, reported | {"lap": lap}, measured)
+            elif self.on_error == "keep":
+                yield _Outcome(row, reason)
+            elif self.on_error == "fail":
+                where = {name: batch[name][row].as_py() for name in self.passed}
+                raise ValueError(f"bad picture ({reason}): {where}")
+
+    def _open(self, source: dict) -> tuple[np.ndarray | None, str | None]:
         if self.codec is None:
             shape = source["height"], source["width"], 3
-            picture, reason = np.frombuffer(source["pixels"], np.uint8).reshape(shape), None
-        elif source.get("reason"):
-            picture, reason = None, self.codec.fault(source["content"]) or source["reason"]
-        else:
-            picture, reason = open_file(source["content"])
-        if reason:
-            return _Outcome(row, reason)
-        planes, reported = apply_steps(picture, self.steps, source.get("_seed"))
-        return _Outcome(row, None, reported, [output.measure(planes) for output in self.outputs])
+            return np.frombuffer(source["pixels"], np.uint8).reshape(shape), None
+        if source.get("reason"):
+            return None, self.codec.fault(source["content"]) or source["reason"]
+        return self.codec.open(source["content"])
 
     def _assemble(self, batch: pa.RecordBatch, outcomes: list[_Outcome]) -> pa.RecordBatch:
         rows = np.array([outcome.row for outcome in outcomes])
         is_good = np.array([not outcome.reason for outcome in outcomes])
         columns = {name: batch[name].take(rows) for name in self.passed}
         good = [outcome for outcome in outcomes if not outcome.reason]
-        for name, values in zip(self.results.names, self._result_arrays(good)):
+        for name, values in zip(self.results.names, self._result_arrays(good), strict=True):
             columns[name] = with_gaps(values, is_good)
         if self.on_error == "keep":
             columns["reason"] = pa.array([outcome.reason for outcome in outcomes], pa.string())
@@ -151,8 +160,11 @@ class _Stage:
     def _result_arrays(self, good: list[_Outcome]) -> list[pa.Array]:
         if not good:
             return [pa.array([], kind) for kind in self.results.types]
-        reported = zip(*(outcome.reported.values() for outcome in good))
-        arrays = [pa.array(values, kind) for values, kind in zip(reported, self.results.types)]
-        for output, measured in zip(self.outputs, zip(*(outcome.measured for outcome in good))):
-            arrays += output.gather(measured)
+        arrays = [
+            pa.array([outcome.reported[field.name] for outcome in good], field.type)
+            for field in self.results
+            if field.name in good[0].reported
+        ]
+        for index, output in enumerate(self.outputs):
+            arrays += output.gather([outcome.measured[index] for outcome in good])
         return arrays

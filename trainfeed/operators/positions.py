@@ -1,38 +1,47 @@
 """Exact row numbers without sending a table, or a group, through one task.
 
-Rows are numbered inside small buckets of the order. Running sums of the bucket sizes, themselves
-taken level by level, then give each bucket its offset. Every function adds two columns:
-``position``, counted from 0 within the row's group, and ``group_size``.
+The order is cut into buckets of bounded size. A first job counts each bucket's rows; running sums
+of those counts give each bucket its offset, and rows are then ranked inside their bucket only.
+
+The ``in_*_order`` functions add ``position``, counted from 0 within the row's group, and
+``group_size``. Groups are whole numbers or short names. A null key or group fails the job.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainfeed.functions.draws import random_bits
+from trainfeed.operators.lookup import collect_if_small
 from trainfeed.sources import folders
 
-# A 64-bit key is cut into 16 + 24 + 24 bits. As keys are unique, a window sees at most 2^16 rows
-# or 2^24 bucket sizes, however the keys are spread.
-_ROW_BITS = 16
+BUCKET_ROWS = 1 << 16
+
+_KEY_BITS = 64
+# Buckets too many to collect are summed level by level, each window seeing at most 2^24 counts.
 _LEVEL_BITS = 24
-_RANDOM_BUCKET_BITS = 16
 
 
 def in_key_order(rows: DataFrame, key: str, groups: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows by ``key``, a whole number that is unique within the group."""
-    bucket = F.shiftright(F.col(key).cast("long"), _ROW_BITS)
-    return _numbered(rows, groups, bucket, [F.col(key)], levels=2)
+    return _ranked(with_key_offsets(rows, key, groups), groups, [F.col(key)])
 
 
-def in_random_order(rows: DataFrame, key: str, seed: int, groups: Sequence[str] = ()) -> DataFrame:
-    """Number each group's rows in a shuffled order that depends only on ``key`` and the seed."""
-    bits = random_bits("order", seed, key)
-    bucket = F.when(F.col(key).isNotNull(), F.shiftright(bits, 64 - _RANDOM_BUCKET_BITS))
-    return _numbered(rows, groups, bucket, [bits, F.col(key)], levels=1)
+def in_random_order(
+    rows: DataFrame, key: str, seed: int, groups: Sequence[str] = (), n_rows: int = 1 << 30
+) -> DataFrame:
+    """Number each group's rows in a shuffled order that depends only on ``key`` and the seed.
+
+    ``n_rows``, the table's rough size, sets the number of buckets and has no effect on the order.
+    """
+    bits, bucket_bits = random_bits("order", seed, key), 1 + (n_rows // BUCKET_ROWS).bit_length()
+    bucket = F.when(F.col(key).isNotNull(), F.shiftright(bits, _KEY_BITS - bucket_bits))
+    return _ranked(_with_offsets(rows, groups, bucket, bucket_bits), groups, [bits, F.col(key)])
 
 
 def in_sorted_order(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -45,23 +54,58 @@ def in_sorted_order(rows: DataFrame, order: Sequence[str], groups: Sequence[str]
     return in_key_order(folders.pin(ordered, "sorted"), "_ordinal", groups).drop("_ordinal")
 
 
-def _numbered(
-    rows: DataFrame, groups: Sequence[str], bucket: Column, order: list[Column], levels: int
+def with_key_offsets(
+    rows: DataFrame, key: str, groups: Sequence[str] = (), bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
-    keys = [*groups, "_bucket"]
-    bucketed = rows.withColumn("_bucket", bucket)
-    offsets = _offsets(bucketed.groupBy(*keys).agg(F.count("*").alias("_size")), groups, levels)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    offset = F.coalesce("_offset", F.raise_error(F.lit("cannot number a null key or group")))
-    return (
-        bucketed.withColumn("_rank", rank)
-        .join(offsets, keys, "left")
-        .select(*rows.columns, (offset + F.col("_rank") - 1).alias("position"), "group_size")
+    """Add ``group_size``, and ``offset``: the position in key order at which the row's bucket starts.
+
+    A bucket spans at most ``bucket_rows`` keys, and so as many rows. This is the first half of
+    ``in_key_order``, for callers that shuffle and sort the rows themselves anyway.
+    """
+    row_bits = bucket_rows.bit_length() - 1
+    bucket = F.shiftright(F.col(key).cast("long"), row_bits)
+    return _with_offsets(rows, groups, bucket, _KEY_BITS - row_bits)
+
+
+def _ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*groups, "offset").orderBy(*order))
+    return rows.withColumn("offset", F.col("offset") + rank - 1).withColumnRenamed(
+        "offset", "position"
     )
 
 
-def _offsets(sizes: DataFrame, groups: Sequence[str], levels: int) -> DataFrame:
+def _with_offsets(
+    rows: DataFrame, groups: Sequence[str], bucket: Column, bucket_bits: int
+) -> DataFrame:
+    keys, bucketed = [*groups, "_bucket"], rows.withColumn("_bucket", bucket)
+    sizes = bucketed.groupBy(*keys).agg(F.count("*").alias("_size")).persist()
+    try:
+        few = collect_if_small(sizes, *keys)
+        if few is None:
+            levels = math.ceil(bucket_bits / _LEVEL_BITS)
+            offsets = folders.pin(_offsets_by_level(sizes, groups, levels), "offsets")
+        else:
+            offsets = F.broadcast(rows.sparkSession.createDataFrame(_few_offsets(few, groups)))
+    finally:
+        sizes.unpersist()
+    offset = F.expr("coalesce(_offset, raise_error('cannot number a null key or group')) AS offset")
+    return bucketed.join(offsets, keys, "left").select(*rows.columns, offset, "group_size")
+
+
+def _few_offsets(sizes: pa.Table, groups: Sequence[str]) -> pa.Table:
     """For each bucket, the rows of its group in earlier buckets, and in the whole group."""
+    counts = sizes.to_pandas().assign(_all=0)
+    by_group = counts.groupby(["_all", *groups])["_size"]
+    before, total = by_group.cumsum() - counts["_size"], by_group.transform("sum")
+    return (
+        sizes.drop_columns("_size")
+        .append_column("_offset", pa.array(before, pa.int64()))
+        .append_column("group_size", pa.array(total, pa.int64()))
+    )
+
+
+def _offsets_by_level(sizes: DataFrame, groups: Sequence[str], levels: int) -> DataFrame:
+    """``_few_offsets`` for any number of buckets."""
 
     def before(*scope: str) -> Column:
         return F.sum("_size").over(Window.partitionBy(*scope).orderBy("_bucket")) - F.col("_size")
@@ -75,10 +119,10 @@ def _offsets(sizes: DataFrame, groups: Sequence[str], levels: int) -> DataFrame:
     parent_sizes = sizes.groupBy(*groups, F.col("_parent").alias("_bucket")).agg(
         F.sum("_size").alias("_size")
     )
-    parents = _offsets(parent_sizes, groups, levels - 1).withColumnRenamed("_bucket", "_parent")
+    parents = _offsets_by_level(parent_sizes, groups, levels - 1)
     return (
         sizes.withColumn("_within", before(*scope))
-        .join(parents, scope, "left")
+        .join(parents.withColumnRenamed("_bucket", "_parent"), scope, "left")
         .withColumn("_offset", F.col("_offset") + F.col("_within"))
         .select(*groups, "_bucket", "_offset", "group_size")
     )

@@ -41,20 +41,18 @@ def with_predictions(rows: DataFrame, head: LinearHead) -> DataFrame:
     four are null unless ``features`` is a sound vector.
     """
     ship_package(rows.sparkSession)
-    labels = pa.array(head.labels or range(head.n_classes))
     kind = pa.struct(
         {
             "predicted_index": pa.int32(),
-            "predicted_label": labels.type,
+            "predicted_label": head.names.type,
             "top_score": pa.float64(),
             "confidence": pa.float64(),
         }
     )
 
     def predict(features: pa.Array) -> pa.Array:
-        scores = _scores(features.drop_null(), head)
-        best, top = scores.argmax(axis=0).astype(np.int32), scores.max(axis=0)
-        parts = best, labels.take(best), top, np.exp(top - softmax.log_partition(scores))
+        best, top, confidence = softmax.best_class(_scores(features.drop_null(), head))
+        parts = best, head.names.take(best), top, confidence
         return with_gaps(pa.StructArray.from_arrays(parts, fields=kind.fields), _present(features))
 
     prediction = F.arrow_udf(predict, from_arrow_type(kind))(_if_sound(head))
@@ -153,4 +151,4 @@ def _present(values: pa.Array) -> np.ndarray:
 
 
 def _scores(features: pa.Array, head: LinearHead) -> np.ndarray:
-    return head.params @ softmax.with_bias_input(to_matrix(features, head.width)).T
+    return head.scores(to_matrix(features, head.width))

@@ -1,13 +1,15 @@
 """Each worker's batches of tensors, for a caller's own model.
 
-A task takes one stretch of a shard and makes, for all epochs, the batches that start in it. So a
-file is not shuffled once per epoch: it reaches its task once, still encoded, and is decoded once.
+A task takes one stretch of a shard and makes, for all epochs, the batches that start in it. So the
+cost of moving and decoding a file does not grow with the epochs, and files only move encoded.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -111,12 +113,13 @@ def _visits(
     )
 
 
-class _OpenBatch:
-    """A batch whose slots are being filled. Its large buffer is reused once it has been sent."""
+class _Member(NamedTuple):
+    """A photo waiting in an unfinished batch, as bytes rather than floats."""
 
-    def __init__(self, size: int, field: Field) -> None:
-        self.features = np.empty((size, *field.shape), field.dtype)
-        self.members: dict[int, tuple] = {}
+    key: object
+    label_index: int
+    levels: np.ndarray
+    box: list[int] | None
 
 
 @dataclass(frozen=True)
@@ -128,38 +131,38 @@ class _BatchMaker:
     listed: pa.Schema
 
     def run(self, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field, unfinished, spare = self.recipe.features_field, {}, []
+        unfinished = defaultdict(dict)
         for visit in (visit for table in tables for visit in table.to_pylist()):
-            for read, tensor, box in self._tensors(visit):
+            for read, member in zip(visit["reads"], self._members(visit)):
                 name = visit["split"], read["epoch"], visit["shard"], read["step"]
-                if name not in unfinished:
-                    unfinished[name] = spare.pop() if spare else _OpenBatch(self.batch_size, field)
-                batch = unfinished[name]
-                field.check_batch(tensor[None])
-                batch.features[read["slot"]] = tensor
-                batch.members[read["slot"]] = visit["key"], visit["label_index"], box
-                if len(batch.members) == self.batch_size:
-                    yield self._finish(name, batch)
-                    spare.append(unfinished.pop(name))
+                unfinished[name][read["slot"]] = member
+                if len(unfinished[name]) == self.batch_size:
+                    yield self._finish(name, unfinished.pop(name))
         if unfinished:
             raise ValueError(f"the cached sets lack photos of the batches {sorted(unfinished)}")
 
-    def _tensors(self, visit: dict) -> Iterator[tuple[dict, np.ndarray, list | None]]:
-        """Each read with its tensor and crop box. Without random steps, one tensor serves all."""
+    def _members(self, visit: dict) -> Iterator[_Member]:
+        """The photo as each of its reads sees it. Without random steps, one version serves all."""
         steps = self.recipe.steps(visit["split"])
-        picture, tensor, box = self.codec.decode(visit["content"]), None, None
+        picture, member = self.codec.decode(visit["content"]), None
         for read in visit["reads"]:
-            if tensor is None or any(step.is_random for step in steps):
+            if member is None or any(step.is_random for step in steps):
                 planes, reported = apply_steps(picture, steps, read["seed"])
-                tensor = self.recipe.tensor.measure(planes)
                 box = [reported[name] for name in BOX_COLUMNS] if "box_width" in reported else None
-            yield read, tensor, box
+                levels = self.recipe.tensor.levels(planes)
+                member = _Member(visit["key"], visit["label_index"], levels, box)
+            yield member
+
+    def _finish(self, name: tuple, members: dict[int, _Member]) -> pa.RecordBatch:
+        keys, labels, levels, boxes = zip(*(members[slot] for slot in range(self.batch_size)))
+        features = np.empty((self.batch_size, *levels[0].shape), np.float32)
+        self.recipe.features_field.check_batch(features)
+        for tensor, own_levels in zip(features, levels):
+            self.recipe.tensor.fill(tensor, own_levels)
+        made = self.consumer.function(features, np.array(labels, LABEL_FIELD.dtype))
 
-    def _finish(self, name: tuple, batch: _OpenBatch) -> pa.RecordBatch:
-        keys, labels, boxes = zip(*(batch.members.pop(slot) for slot in range(self.batch_size)))
         lists = {"keys": keys, "label_indexes": labels, "boxes": boxes if boxes[0] else None}
         row = pa.RecordBatch.from_pylist([dict(zip(BATCH_KEYS, name)) | lists], self.listed)
-        made = self.consumer.function(batch.features, np.array(labels, LABEL_FIELD.dtype))
         for output, value in zip(self.consumer.fields, made, strict=True):
             values = np.asarray(value, output.dtype)[None]
             output.check_batch(values)

@@ -19,10 +19,9 @@ from trainfeed.operators.fitting.progress import Fit
 from trainfeed.operators.heads import LinearHead, check_head_size
 from trainfeed.operators.networks import Network
 from trainfeed.operators.pictures.codecs import PNG, Codec
-from trainfeed.operators.pictures.outputs import PooledFeatures
+from trainfeed.operators.pictures.outputs import PooledFeatures, Prediction
 from trainfeed.operators.pictures.stage import augmentation_seed, map_pictures
 from trainfeed.operators.sampling import TRAIN, VAL
-from trainfeed.operators.scoring import with_predictions
 from trainfeed.plans.datasets import Datasets
 from trainfeed.plans.recipes import RECIPES, Recipe
 from trainfeed.sources import folders
@@ -42,21 +41,20 @@ class Classifier:
         A bad file is not scored and gets nulls. Nothing is shuffled, and a stream works too.
         """
         kept = pictures.drop("content").columns
-        features = map_pictures(
+        predicted = map_pictures(
             pictures.select(F.struct(*kept).alias("kept"), "content"),
             self.recipe.eval_steps,
-            [PooledFeatures(self.recipe.scaling, self.network)],
+            [Prediction(PooledFeatures(self.recipe.scaling, self.network), self.head)],
             codec=codec,
             on_error="keep",
         )
-        scored = F.col("predicted_index").isNotNull().alias("scored")
-        predicted = with_predictions(features, self.head)
+        scored = F.col("reason").isNull().alias("scored")
         return predicted.select("kept.*", scored, "predicted_label", "confidence")
 
     def save(self, spark: SparkSession, output_dir: str) -> str:
         """Write the head and its labels to a new folder under ``output_dir``, and give its path."""
         path = folders.new_folder(spark, "model", output_dir)
-        self.head.to_table(spark).coalesce(1).write.parquet(path)
+        folders.write_table(self.head.to_table(spark).coalesce(1), path)
         manifest = {"recipe": self.recipe.name, "network": self.network.fingerprint}
         folders.write_manifest(spark, path, manifest)
         return path
@@ -65,7 +63,7 @@ class Classifier:
     def load(
         cls, spark: SparkSession, path: str, network: Network, recipe: Recipe | None = None
     ) -> Classifier:
-        """Read a saved head for use with the network, and any custom recipe, it was trained with."""
+        """Read a saved head, given the network and any custom recipe that it was trained with."""
         manifest = folders.read_manifest(spark, path)
         recipe = recipe or RECIPES.get(manifest["recipe"])
         if recipe is None or manifest != {"recipe": recipe.name, "network": network.fingerprint}:
@@ -91,10 +89,11 @@ def feature_feed(
     width = len(output.measure(np.zeros((3, recipe.side, recipe.side), np.uint8)))
 
     def features(split: str, n_laps: int) -> DataFrame:
-        laps = F.explode(F.sequence(F.lit(0), F.lit(n_laps - 1)))
-        photos = datasets.read(spark, split).drop("split").withColumn("lap", laps)
-        seed = augmentation_seed(key, F.col("lap"), datasets.seed)
-        made = map_pictures(photos, recipe.steps(split), [output], codec=codec, seed=seed)
+        photos = datasets.read(spark, split).drop("split")
+        seeds = [augmentation_seed(key, lap, datasets.seed) for lap in range(n_laps)]
+        made = map_pictures(
+            photos, recipe.steps(split), [output], codec=codec, seed=seeds, on_error="fail"
+        )
         return made.select(key, "lap", "label_index", "features")
 
     rows = features(TRAIN, schedule.epochs if recipe.augments else 1).unionByName(features(VAL, 1))

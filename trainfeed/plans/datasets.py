@@ -15,7 +15,7 @@ from trainfeed.operators.positions import in_random_order
 from trainfeed.operators.sampling import DEFAULT_WEIGHTS, TRAIN, VAL, draw_split
 from trainfeed.runtime import spread
 from trainfeed.sources import folders
-from trainfeed.sources.cache import CachedDataset, cache_dataset, cache_splits
+from trainfeed.sources.cache import CachedDataset, cache_splits
 from trainfeed.sources.tables import select_labelled
 
 QUARANTINE = "quarantine"
@@ -64,7 +64,8 @@ class Datasets:
     def reading_order(self, spark: SparkSession) -> DataFrame:
         """Each photo's ``split``, key and shuffled ``position``. Only the keys are read."""
         both = self.read(spark, TRAIN).unionByName(self.read(spark, VAL))
-        return in_random_order(both.select("split", self.key), self.key, self.seed, ["split"])
+        keys = both.select("split", self.key)
+        return in_random_order(keys, self.key, self.seed, ["split"], self.n_rows)
 
     def delete(self, spark: SparkSession) -> None:
         """Remove all four sets. Only the run that wrote them may do so."""
@@ -94,7 +95,7 @@ def prepare_datasets(
     dictionary = LabelDictionary.build(photos)
     screened = screen(dictionary.encode(spread(photos, at_least=workers)), codec)
     parts = cache_splits(screened.withColumn("split", home), [TRAIN, VAL, QUARANTINE], path)
-    parts["labels"] = cache_dataset(dictionary.table, path, "labels")
+    parts["labels"] = dictionary.write(folders.subfolder(path, "labels"))
 
     places = {name: part.path.removeprefix(f"{path}/") for name, part in parts.items()}
     folders.write_manifest(spark, path, {"key": key, "seed": seed, **places})

@@ -1,4 +1,7 @@
-"""From labelled files to tensors or stored network features, with bad photos set aside."""
+"""From labelled files to tensors or stored network features, with bad photos set aside.
+
+Each job reads the files once: its results and its quarantine come from the same pass.
+"""
 
 from __future__ import annotations
 
@@ -12,14 +15,14 @@ from trainfeed.functions.draws import DEFAULT_SEED
 from trainfeed.operators.labels import LabelDictionary, label_fault
 from trainfeed.operators.networks import Network
 from trainfeed.operators.pictures.codecs import PNG, Codec, screen
-from trainfeed.operators.pictures.outputs import Output, PooledFeatures
+from trainfeed.operators.pictures.outputs import PooledFeatures, Profile
 from trainfeed.operators.pictures.stage import augmentation_seed, map_pictures
 from trainfeed.operators.sampling import TRAIN, VAL
 from trainfeed.plans.datasets import QUARANTINE
 from trainfeed.plans.recipes import LABEL_FIELD, Recipe
 from trainfeed.runtime import spread
 from trainfeed.sources import folders
-from trainfeed.sources.cache import CachedDataset, cache_dataset, cache_splits
+from trainfeed.sources.cache import CachedDataset, cache_splits
 from trainfeed.sources.tables import select_labelled
 
 USABLE = "usable"
@@ -33,10 +36,15 @@ class Validated(NamedTuple):
 
 
 class Preprocessed(NamedTuple):
-    """The prepared rows, and the written photos that gave none."""
+    """The usable photos' tensors and their written profiles, the dictionary, and the other photos.
 
-    rows: DataFrame
-    quarantine: CachedDataset
+    Tensors are far larger than the files, so they are not stored but made when they are read.
+    """
+
+    tensors: DataFrame
+    profiles: DataFrame
+    labels: DataFrame
+    quarantine: DataFrame
 
 
 class StoredFeatures(NamedTuple):
@@ -54,7 +62,8 @@ def validate(
     """Sort photos into usable and quarantined ones, in one pass that no bad file can stop."""
     screened = screen(spread(select_labelled(table, key)), codec)
     home = F.when(F.col("reason").isNull(), USABLE).otherwise(QUARANTINE)
-    return Validated(**cache_splits(screened.withColumn("split", home), Validated._fields, output_dir))
+    sets = cache_splits(screened.withColumn("split", home), [USABLE, QUARANTINE], output_dir)
+    return Validated(**sets)
 
 
 def preprocess(
@@ -66,31 +75,25 @@ def preprocess(
     codec: Codec = PNG,
     lap: int = 0,
     seed: int = DEFAULT_SEED,
-    outputs: Sequence[Output] | None = None,
-    quarantine_dir: str | None = None,
+    statistic: str = "rms",
+    output_dir: str | None = None,
 ) -> Preprocessed:
-    """Each usable photo's key, ``label_index`` and ``features``, as the recipe makes them.
+    """Give each usable photo's key, ``label_index`` and ``features``, as the recipe makes them.
 
-    Tensors are far larger than the files, so they are not stored: ``rows`` makes them when it is
-    read. ``outputs`` asks for something else in their place, such as a summary. Another ``lap`` or
-    ``seed`` gives other augmentations.
+    Every tensor is made once now, to find the bad files and to record its ``Profile`` under the
+    given ``statistic``. Another ``lap`` or ``seed`` gives other augmentations.
     """
-    photos = select_labelled(table, key)
-    dictionary, photos = LabelDictionary.build(photos), spread(photos)
-    unusable = screen(photos, codec).where(F.col("reason").isNotNull())
-    quarantine = cache_dataset(unusable, quarantine_dir, QUARANTINE)
-
-    labelled = dictionary.encode(photos.where(F.col("label").isNotNull())).drop("label")
-    rows = map_pictures(
-        labelled,
-        recipe.steps(split),
-        outputs or [recipe.tensor],
-        codec=codec,
-        seed=augmentation_seed(key, lap, seed),
-    )
-    for field in [LABEL_FIELD] if outputs else [LABEL_FIELD, recipe.features_field]:
-        rows = rows.withMetadata(field.name, field.struct_field().metadata)
-    return Preprocessed(rows, quarantine)
+    dictionary, photos = _encoded(table, key)
+    steps, options = recipe.steps(split), {"codec": codec, "seed": augmentation_seed(key, lap, seed)}
+    profile = Profile(statistic, recipe.scaling)
+    profiled = map_pictures(photos, steps, [profile], on_error="keep", **options)
+    _, *stored = _store(profiled, key, dictionary, output_dir, {"recipe": recipe.name})
+
+    labelled = photos.where("reason is null").drop("label", "reason")
+    tensors = map_pictures(labelled, steps, [recipe.tensor], **options)
+    for field in (LABEL_FIELD, recipe.features_field):
+        tensors = tensors.withMetadata(field.name, field.struct_field().metadata)
+    return Preprocessed(tensors, *stored)
 
 
 def store_features(
@@ -107,35 +110,45 @@ def store_features(
     """Run a frozen network over every usable photo and write its pooled features.
 
     With ``augmented_epochs``, each photo is decoded once and augmented afresh for each ``epoch``,
-    and every epoch gets its own folder. Features and quarantine come from the same single pass.
+    and every epoch gets its own folder.
     """
-    spark, photos = table.sparkSession, select_labelled(table, key)
-    dictionary = LabelDictionary.build(photos)
-    epochs = F.sequence(F.lit(0), F.lit(max(1, augmented_epochs) - 1))
-    passes = dictionary.encode(spread(photos)).withColumns(
-        {"reason": label_fault(), "epoch": F.explode(epochs)}
-    )
-    results = map_pictures(
-        passes,
+    dictionary, photos = _encoded(table, key)
+    features = map_pictures(
+        photos,
         recipe.steps(TRAIN if augmented_epochs else VAL),
         [PooledFeatures(recipe.scaling, network)],
         codec=codec,
-        seed=augmentation_seed(key, F.col("epoch"), seed),
+        seed=[augmentation_seed(key, epoch, seed) for epoch in range(augmented_epochs)] or None,
         on_error="keep",
-    )
-    is_usable = F.col("reason").isNull()
-    routed = results.where(is_usable | (F.col("epoch") == 0)).withColumn(
-        "part", F.when(is_usable, USABLE).otherwise(QUARANTINE)
-    )
-
-    path = folders.new_folder(spark, "features", output_dir or folders.cache_root(spark))
-    written = folders.write_and_reopen(routed, f"{path}/photos", "part", "epoch")
-    labels = folders.write_and_reopen(dictionary.table, f"{path}/labels")
-    folders.write_manifest(spark, path, {"recipe": recipe.name, "network": network.fingerprint})
-    features = written.where(F.col("part") == USABLE).drop("part", "label", "reason", "content")
-    return StoredFeatures(
-        path,
-        features if augmented_epochs else features.drop("epoch"),
-        labels,
-        written.where(F.col("part") == QUARANTINE).select(key, "content", "label", "reason"),
-    )
+    ).withColumnRenamed("lap", "epoch")
+    manifest = {"recipe": recipe.name, "network": network.fingerprint}
+    layout = ["epoch"] if augmented_epochs else []
+    return StoredFeatures(*_store(features, key, dictionary, output_dir, manifest, layout))
+
+
+def _encoded(table: DataFrame, key: str) -> tuple[LabelDictionary, DataFrame]:
+    """The table's dictionary, and its photos with a ``label_index`` or else a ``reason``."""
+    photos = select_labelled(table, key)
+    dictionary = LabelDictionary.build(photos)
+    return dictionary, dictionary.encode(spread(photos)).withColumn("reason", label_fault())
+
+
+def _store(
+    results: DataFrame,
+    key: str,
+    dictionary: LabelDictionary,
+    output_dir: str | None,
+    manifest: dict,
+    layout: Sequence[str] = (),
+) -> tuple[str, DataFrame, DataFrame, DataFrame]:
+    """Write a pass's rows. Gives the path, the usable rows, the dictionary and the quarantine."""
+    spark = results.sparkSession
+    path = folders.new_folder(spark, "prepared", output_dir or folders.cache_root(spark))
+    part = F.when(F.col("reason").isNull(), USABLE).otherwise(QUARANTINE)
+    routed = results.withColumn("part", part)
+    written = folders.write_and_reopen(routed, f"{path}/photos", "part", *layout)
+    labels = dictionary.write(f"{path}/labels")
+    folders.write_manifest(spark, path, manifest)
+    usable = written.where(F.col("part") == USABLE).drop("part", "label", "reason", "content")
+    quarantine = written.where(F.col("part") == QUARANTINE)
+    return path, usable, labels.read(spark), quarantine.select(key, "content", "label", "reason")

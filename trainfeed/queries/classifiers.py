@@ -87,7 +87,7 @@ def train_and_classify_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     trained, _ = train_classifier(spark, _photo_sets(spark, sf_dir), CHANNEL_LAST, network)
     model = Classifier.load(spark, trained.save(spark, folders.cache_root(spark)), network)
     uploads = inputs.table(spark, sf_dir, "photo_uploads").select("upload_id", "label", "content")
-    fresh = spread(uploads, by="upload_id").dropDuplicates(["upload_id"])
+    fresh = spread(uploads.distinct())
     return model.classify(fresh).where("scored").drop("scored")
 
 

@@ -1,7 +1,7 @@
 """Decoding, resizing, augmenting and scaling every picture of a table.
 
-Jobs that make 224-pixel pictures report a ``Profile`` of each. The same calls give the pictures
-themselves when asked for ``Pixels`` or a ``Tensor``.
+Jobs that make 224-pixel pictures report a ``Profile`` of each. For the pictures themselves, ask
+``map_pictures`` for ``Pixels`` or a ``Tensor``, or take the ``tensors`` that ``preprocess`` gives.
 """
 
 from __future__ import annotations
@@ -117,8 +117,8 @@ def preprocess_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def preprocess_jpeg(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Usable camera shots as resized tensors from -1 to 1 with label indexes."""
-    shots, means = inputs.table(spark, sf_dir, "camera_photos"), Profile("mean", SYMMETRIC)
-    return preprocess(shots, "shot_id", CHANNEL_LAST, codec=JPEG, outputs=[means]).rows
+    shots = inputs.table(spark, sf_dir, "camera_photos")
+    return preprocess(shots, "shot_id", CHANNEL_LAST, codec=JPEG, statistic="mean").profiles
 
 
 def normalized_channel_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -141,7 +141,8 @@ def normalized_channel_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.max("of.highs").alias("high"),
         )
     )
-    mean, std = (F.lit(list(each))[F.col("channel")] for each in (STANDARDISED.mean, STANDARDISED.std))
+    mean = F.lit(list(STANDARDISED.mean))[F.col("channel")]
+    std = F.lit(list(STANDARDISED.std))[F.col("channel")]
 
     def standardised(level: Column) -> Column:
         return (level / STANDARDISED.unit - mean) / std
@@ -174,5 +175,4 @@ def _decoded_or_null(files: DataFrame, key: str, codec: Codec, outputs: list[Out
 
 
 def _profiled(spark: SparkSession, sf_dir: str, recipe: Recipe, split: str) -> DataFrame:
-    profile = Profile("rms", recipe.scaling)
-    return preprocess(inputs.photos(spark, sf_dir), "photo_id", recipe, split, outputs=[profile]).rows
+    return preprocess(inputs.photos(spark, sf_dir), "photo_id", recipe, split).profiles

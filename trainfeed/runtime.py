@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trainfeed.kernels.arrays import split_runs
 from trainfeed.sources import folders
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -39,6 +42,19 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run a block's jobs with these SQL settings, except where the session has set its own."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` with a function that uses this package."""
     ship_package(rows.sparkSession)
@@ -54,12 +70,29 @@ def map_groups(
     """``applyInArrow`` with a function that uses this package. The caller bounds the groups."""
     ship_package(rows.sparkSession)
 
+    # Spark tells the kind of function from its signature, and misreads that of a bound method.
     def apply(group: pa.Table) -> pa.Table:
         return function(group)
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def map_sorted_groups(
+    rows: DataFrame, keys: Sequence[str], order: str, function: BatchFunction, schema: StructType
+) -> DataFrame:
+    """Call ``function`` once per group, with the group's rows as a stream of batches in ``order``.
+
+    Spark does the sorting and can spill, so a group never has to fit in a Python worker's memory.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in split_runs(batch, keys))
+        for _, group in groupby(parts, lambda part: [part[name][0] for name in keys]):
+            yield from function(group)
+
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, order), run, schema)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
@@ -76,17 +109,19 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
 
-def spread(rows: DataFrame, at_least: int = 1, by: str | None = None) -> DataFrame:
+def expected_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size. It may guide parallelism, but bounds nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, at_least: int = 1) -> DataFrame:
     """Give every core an even share of a small table before costly work on each row.
 
     A table that Spark expects to be large enough to fill the cluster is returned as it is, so large
-    inputs are never shuffled. Rows that are equal in ``by`` stay together.
+    inputs are never shuffled.
     """
     tasks = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
-    expected_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if expected_bytes >= tasks * _FULL_TASK_BYTES:
-        return rows
-    return rows.repartition(tasks) if by is None else rows.repartition(tasks, by)
+    return rows if expected_bytes(rows) >= tasks * _FULL_TASK_BYTES else rows.repartition(tasks)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -42,6 +42,12 @@ class CachedDataset:
         schema = StructType.fromJson(manifest["schema"])
         return cls(path, schema, manifest["n_rows"], manifest["n_shards"])
 
+    def mark_finished(self, spark: SparkSession) -> CachedDataset:
+        """Record that all rows are written. Until then, the folder cannot be opened."""
+        sizes = {"n_rows": self.n_rows, "n_shards": self.n_shards}
+        folders.write_manifest(spark, self.path, {"schema": self.schema.jsonValue(), **sizes})
+        return self
+
     def read(self, spark: SparkSession, shard: int | None = None) -> DataFrame:
         """All rows, or those of one shard, whose files alone are then read."""
         rows = spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
@@ -71,7 +77,7 @@ def cache_dataset(
     spark = rows.sparkSession
     path = folders.new_folder(spark, name, cache_dir or folders.cache_root(spark))
     n_rows = folders.write_and_reopen(rows, path).count()
-    return _finish(spark, CachedDataset(path, rows.schema, n_rows))
+    return CachedDataset(path, rows.schema, n_rows).mark_finished(spark)
 
 
 def cache_splits(
@@ -91,16 +97,6 @@ def cache_splits(
     schema = rows.drop("split").schema
     paths = {split: folders.subfolder(folder, f"split={split}") for split in splits}
     return {
-        split: _finish(spark, CachedDataset(path, schema, sizes.get(split, 0), n_shards))
+        split: CachedDataset(path, schema, sizes.get(split, 0), n_shards).mark_finished(spark)
         for split, path in paths.items()
     }
-
-
-def _finish(spark: SparkSession, dataset: CachedDataset) -> CachedDataset:
-    manifest = {
-        "schema": dataset.schema.jsonValue(),
-        "n_rows": dataset.n_rows,
-        "n_shards": dataset.n_shards,
-    }
-    folders.write_manifest(spark, dataset.path, manifest)
-    return dataset

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 CACHE_DIR_SETTING = "spark.trainfeed.cacheDir"
 
 _MANIFEST = "_manifest.json"
+# Parquet otherwise measures a page only after 100 rows, which of pictures is far too many.
+_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 _made_in_this_run: set[str] = set()
 
 
@@ -73,18 +75,23 @@ def pin(rows: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def pinned(rows: DataFrame, name: str) -> Iterator[DataFrame]:
-    """``pin`` for the length of a block, after which the written rows are removed."""
-    path = new_folder(rows.sparkSession, name)
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new path in the shared folder for the length of a block, after which it is removed."""
+    path = new_folder(spark, name)
     try:
-        yield write_and_reopen(rows, path)
+        yield path
     finally:
-        remove_own_folder(rows.sparkSession, path)
+        remove_own_folder(spark, path)
+
+
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new Parquet table; the path must not exist yet."""
+    rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
 
 
 def write_and_reopen(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and read it back with the same columns, even if it is empty."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    write_table(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -95,7 +95,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
         folder = folders.new_folder(self.spark, f"v{version:012d}", self.path)
         stamped = rows.withColumn("_version", F.lit(version).cast("long"))
-        stamped.write.parquet(folder)
+        folders.write_table(stamped, folder)
         schema = stamped.schema.jsonValue()
         manifest = {"version": version, "is_snapshot": is_snapshot, "schema": schema}
         folders.write_manifest(self.spark, folder, manifest)

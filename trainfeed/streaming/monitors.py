@@ -94,7 +94,8 @@ class SearchMonitor:
         if not table.exists():
             table.upsert(_with_running_values(changed))
             return
-        with folders.pinned(changed, "changed-days") as days:
+        with folders.scratch_folder(changed.sparkSession, "changed-days") as scratch:
+            days = folders.write_and_reopen(changed, scratch)
             other_days = (
                 table.read()
                 .select(*days.columns)
