@@ -29,17 +29,20 @@ _RAW_COLUMNS = ("height", "width", "pixels")
 _REJECT_COLUMNS = StructType().add("reason", "string").add("content", "binary")
 
 
-def augmentation_seed(key: str, lap: Column | int = 0, seed: int = DEFAULT_SEED) -> Column:
-    """The seed of one picture's random steps in one pass over the data."""
-    return random_bits("augment", seed, key, F.lit(lap).cast("int"))
+def augmentation_seed(key: str, lap: int = 0, seed: int = DEFAULT_SEED) -> Column:
+    """The seed of one picture's random steps in one pass over the data.
+
+    Successive laps have successive seeds, so a task can work out later laps from the first.
+    """
+    return F.shiftrightunsigned(random_bits("augment", seed, key), 2) + lap
 
 
 def apply_steps(
-    picture: np.ndarray, steps: Sequence[Step], seed: int | None
+    picture: np.ndarray, steps: Sequence[Step], seed: int | None, lap: int = 0
 ) -> tuple[np.ndarray, dict]:
     """The planes of a ``(height, width, 3)`` picture after the steps, and what they reported."""
     planes, reported = picture.transpose(2, 0, 1), {}
-    draws = None if seed is None else Random(seed)
+    draws = None if seed is None else Random(seed + lap)
     for step in steps:
         planes, values = step(planes, draws)
         reported.update(zip(step.reports, values))
@@ -52,7 +55,8 @@ def map_pictures(
     outputs: Sequence[Output],
     *,
     codec: Codec | None = PNG,
-    seed: Column | list[Column] | None = None,
+    seed: Column | None = None,
+    n_laps: int | None = None,
     on_error: OnError = "skip",
 ) -> DataFrame:
     """Replace each picture by the columns that the steps report and the outputs compute.
@@ -60,8 +64,8 @@ def map_pictures(
     Pictures are files in ``content``; with no codec they are sound ``height``, ``width`` and
     ``pixels`` columns instead. All other columns pass through.
 
-    Random steps need a ``seed``. With a list of seeds, a picture is decoded once and gives one row
-    for each, numbered by ``lap``.
+    Random steps need a ``seed``. With ``n_laps``, a picture is decoded once and gives a row for each
+    ``lap``, augmented afresh.
 
     A bad file gives no row ("skip"), fails the job ("fail") or gives one row with null results
     ("keep"). Keeping adds ``reason`` and ``content``, both null for good rows, so that one pass
@@ -69,11 +73,11 @@ def map_pictures(
     """
     if on_error not in ("skip", "keep", "fail") or (on_error == "keep" and codec is None):
         raise ValueError(f"on_error={on_error!r} is not possible here")
-    is_random, has_laps = any(step.is_random for step in steps), isinstance(seed, list)
+    is_random = any(step.is_random for step in steps)
     if is_random and seed is None:
         raise ValueError("random steps need a seed column")
 
-    added = {"lap": "int"} if has_laps else {}
+    added = {"lap": "int"} if n_laps else {}
     added |= {name: kind for step in steps for name, kind in step.reports.items()}
     added |= {name: kind for output in outputs for name, kind in output.columns.items()}
     results = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))
@@ -84,12 +88,13 @@ def map_pictures(
         codec,
         tuple(steps),
         tuple(outputs),
+        n_laps or 1,
         on_error,
         passed=[field.name for field in passed],
         results=pa.schema({field.name: to_arrow_type(field.dataType) for field in results}),
     )
-    if is_random or has_laps:
-        pictures = pictures.withColumn("_seeds", F.array(seed))
+    if is_random:
+        pictures = pictures.withColumn("_seed", seed)
     return map_batches(pictures, stage.run, StructType([*passed, *results, *rejects]))
 
 
@@ -107,6 +112,7 @@ class _Stage:
     codec: Codec | None
     steps: tuple[Step, ...]
     outputs: tuple[Output, ...]
+    n_laps: int
     on_error: OnError
     passed: list[str]
     results: pa.Schema
@@ -127,8 +133,8 @@ class _Stage:
         for row, source in enumerate(batch.drop_columns(self.passed).to_pylist()):
             picture, reason = self._open(source)
             if not reason:
-                for lap, seed in enumerate(source.get("_seeds", [None])):
-                    planes, reported = apply_steps(picture, self.steps, seed)
+                for lap in range(self.n_laps):
+                    planes, reported = apply_steps(picture, self.steps, source.get("_seed"), lap)
                     measured = [output.measure(planes) for output in self.outputs]
                     yield _Outcome(row, None, reported | {"lap": lap}, measured)
             elif self.on_error == "keep":

@@ -43,6 +43,10 @@ class Field:
         """The column's entry in a schema, with its shape."""
         return StructField(self.name, self.spark_type, metadata={"shape": list(self.shape)})
 
+    def declare(self, rows: DataFrame) -> DataFrame:
+        """Record this field's shape on its column, where ``tensor_shape`` finds it."""
+        return rows.withMetadata(self.name, self.struct_field().metadata)
+
     def fault(self) -> Column:
         """How a row breaks this declaration, or null if it does not."""
         value = F.col(self.name)

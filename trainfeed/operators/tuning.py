@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from trainfeed.functions.draws import DEFAULT_SEED, uniform
 from trainfeed.functions.vectors import is_finite
+from trainfeed.operators.lookup import Lookup
 from trainfeed.operators.positions import in_sorted_order
 
 OK, FAILED = "ok", "failed"
+MAX_WINDOW_TRIALS = 1 << 16
 
+_RANK_ORDER = ("loss", "trial_id")
 _TIED_RATIO = 0.999999
 
 
@@ -83,15 +86,10 @@ def draw_rates(
     ).withColumn("lr", F.exp(space.low + (space.high - space.low) * draw))
 
 
-def rank_successes(trials: DataFrame) -> DataFrame:
-    """Number each search's successful trials by loss, however many one search has."""
-    successes = trials.where(is_successful()).select("search_id", "trial_id", "lr", "loss")
-    return in_sorted_order(successes, ["loss", "trial_id"], ["search_id"])
-
-
 def candidate_ratios(ranked: DataFrame, parzen: Parzen = Parzen()) -> DataFrame:
-    """Every candidate's ``next_lr`` and ``density_ratio``, for searches with two ranked trials.
+    """Every candidate's ``next_lr`` and ``density_ratio``, for searches with two successes or more.
 
+    Each successful trial comes with its ``position`` by loss and its search's ``group_size``.
     The bumps are summed on the map side, so a search sends one row per candidate and task.
     """
     low, span = parzen.space.low, parzen.space.high - parzen.space.low
@@ -120,12 +118,39 @@ def candidate_ratios(ranked: DataFrame, parzen: Parzen = Parzen()) -> DataFrame:
     )
 
 
-def propose_rates(trials: DataFrame, parzen: Parzen = Parzen()) -> DataFrame:
-    """Each search's most promising candidate. Of nearly equal ones, the lowest rate wins."""
+def propose_rates(reports: DataFrame, parzen: Parzen = Parzen()) -> DataFrame:
+    """Each search's most promising candidate. Of nearly equal ones, the lowest rate wins.
+
+    A search of ordinary size is ranked and judged inside one task. The trials of a very large one
+    are ranked by a sort that spans the cluster.
+    """
+    successes = reports.where(is_successful())
+    sizes = successes.groupBy("search_id").count()
+    large = Lookup.measure(sizes.where(F.col("count") > MAX_WINDOW_TRIALS), "search_id")
+    if not large.n_rows:
+        return _best_candidates(_ranked_by_window(successes), parzen)
+
+    marked = large.join_to(successes)
+    ordinary = _ranked_by_window(marked.where(F.col("count").isNull()))
+    many = distinct_trials(marked.where(F.col("count").isNotNull()))
+    ranked = in_sorted_order(many, _RANK_ORDER, ["search_id"])
+    return _best_candidates(ordinary, parzen).unionByName(_best_candidates(ranked, parzen))
+
+
+def _ranked_by_window(reports: DataFrame) -> DataFrame:
+    """Everything that follows is keyed by search too, so this is the only shuffle."""
     search = Window.partitionBy("search_id")
+    ranks = {
+        "position": F.row_number().over(search.orderBy(*_RANK_ORDER)) - 1,
+        "group_size": F.count("*").over(search),
+    }
+    return distinct_trials(reports.repartition("search_id")).withColumns(ranks)
+
+
+def _best_candidates(ranked: DataFrame, parzen: Parzen) -> DataFrame:
     return (
-        candidate_ratios(rank_successes(trials), parzen)
-        .withColumn("highest", F.max("density_ratio").over(search))
+        candidate_ratios(ranked, parzen)
+        .withColumn("highest", F.max("density_ratio").over(Window.partitionBy("search_id")))
         .where(F.col("density_ratio") >= _TIED_RATIO * F.col("highest"))
         .groupBy("search_id", "n_ok", "n_good")
         .agg(

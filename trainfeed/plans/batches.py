@@ -1,26 +1,29 @@
 """Each worker's batches of tensors, for a caller's own model.
 
-A task takes one stretch of a shard and makes, for all epochs, the batches that start in it. So the
-cost of moving and decoding a file does not grow with the epochs, and files only move encoded.
+Every shard is cut into equal stretches. A task takes one stretch and makes, for several epochs at
+once, the batches that start in it. So files move only while encoded, and a photo is decoded once
+for all of those epochs.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trainfeed.functions.scalars import div
 from trainfeed.kernels.arrays import to_lists
-from trainfeed.operators.batching import BATCH_KEYS, Schedule, deal, with_reads
+from trainfeed.operators.batching import BATCH_KEYS, Schedule, deal
 from trainfeed.operators.pictures.codecs import PNG, Codec
 from trainfeed.operators.pictures.stage import apply_steps, augmentation_seed
 from trainfeed.operators.pictures.steps import BOX_COLUMNS
@@ -31,16 +34,17 @@ from trainfeed.plans.recipes import LABEL_FIELD, Recipe
 from trainfeed.runtime import map_batches
 from trainfeed.sources.cache import check_shard
 
-_PHOTOS_PER_TASK = 4_096
-# A task fills up to two batches per epoch at once, so long runs are made a few epochs at a time.
-_EPOCHS_PER_SWEEP = 5
+PHOTOS_PER_TASK = 4_096
+# A task fills one batch per epoch at the same time, so long runs are made in several sweeps.
+EPOCHS_PER_SWEEP = 10
 
 
 @dataclass(frozen=True)
 class Consumer:
     """A function of a batch's ``(features, label_index)`` arrays, and the fields that it returns.
 
-    It runs in the task that made the batch, so the tensors never leave that task.
+    It runs in the task that made the batch, so the tensors never leave that task. The next batch
+    reuses the ``features`` array.
     """
 
     function: Callable[[np.ndarray, np.ndarray], Sequence]
@@ -63,20 +67,23 @@ def tensor_batches(
     crops), and either its stacked ``features`` or what the consumer made of them. A training
     photo is augmented afresh on each read.
     """
-    dealt = deal(datasets.reading_order(spark), schedule.workers)
+    key, dealt = datasets.key, deal(datasets.reading_order(spark), schedule.workers)
     if shard is not None:
         check_shard(shard, schedule.workers)
         dealt = dealt.where(F.col("shard") == shard)
-    files = datasets.read(spark, TRAIN).unionByName(datasets.read(spark, VAL)).drop("split")
-    n_tasks = max(spark.sparkContext.defaultParallelism, datasets.n_rows // _PHOTOS_PER_TASK)
     n_shards = schedule.workers if shard is None else 1
-    visits = (
-        _visits(dealt, datasets, schedule, n_shards, n_tasks)
-        .hint("merge")
-        .join(files, datasets.key)
-        .withColumnRenamed(datasets.key, "key")
-        .repartitionById(n_tasks, "task")
-        .sortWithinPartitions("split", "shard", "sweep", "local_pos")
+    n_stretches = max(
+        math.ceil(spark.sparkContext.defaultParallelism / n_shards),
+        math.ceil(datasets.n_rows / schedule.workers / PHOTOS_PER_TASK),
+    )
+    files = datasets.read(spark, TRAIN).unionByName(datasets.read(spark, VAL)).drop("split")
+    photos = dealt.hint("merge").join(files, key).withColumnRenamed(key, "key")
+    task = (F.col("shard") % n_shards * n_stretches + F.col("stretch")).cast("int")
+    copies = (
+        _copy_to_stretches(photos, schedule, n_stretches)
+        .withColumn("seed", augmentation_seed("key", seed=datasets.seed))
+        .repartitionById(n_shards * n_stretches, task)
+        .sortWithinPartitions("split", "sweep", "place")
     )
 
     if consumer is None:
@@ -84,32 +91,32 @@ def tensor_batches(
         consumer = Consumer(lambda features, _: [features], [Field("features", np.float32, shape)])
     listed = StructType.fromDDL(f"""
         split string, epoch int, shard int, step bigint,
-        keys array<{visits.schema["key"].dataType.simpleString()}>,
+        keys array<{files.schema[key].dataType.simpleString()}>,
         label_indexes array<int>, boxes array<array<int>>
     """)
-    maker = _BatchMaker(recipe, codec, schedule.batch_size, consumer, to_arrow_schema(listed))
+    maker = _BatchMaker(recipe, codec, schedule, n_stretches, consumer, to_arrow_schema(listed))
     schema = StructType([*listed, *(field.struct_field() for field in consumer.fields)])
-    return map_batches(visits, maker.run, schema)
+    return map_batches(copies, maker.run, schema)
 
 
-def _visits(
-    dealt: DataFrame, datasets: Datasets, schedule: Schedule, n_shards: int, n_tasks: int
-) -> DataFrame:
-    """Each photo's ``reads``, gathered by the task and the sweep that make their batches."""
-    batch_start = F.pmod(F.col("local_pos") - F.col("slot"), F.col("shard_size"))
-    progress = (F.col("shard") % n_shards + batch_start / F.col("shard_size")) / n_shards
-    seed = augmentation_seed(datasets.key, F.col("lap"), datasets.seed)
+def _copy_to_stretches(photos: DataFrame, schedule: Schedule, n_stretches: int) -> DataFrame:
+    """Give each photo, in each sweep, to every stretch in which a batch that holds it may start.
+
+    That is its own stretch and, near a border, the one before. A batch may run past the end of its
+    shard, so the shard's first photos get a second ``place`` there.
+    """
+    place, size, overhang = F.col("place"), F.col("shard_size"), schedule.batch_size - 1
+
+    def stretch_of(start: Column) -> Column:
+        return div(F.least(F.greatest(start, F.lit(0)), size - 1) * n_stretches, size)
+
+    places = F.sequence("local_pos", size - 1 + overhang, size)
+    stretches = F.sequence(stretch_of(place - overhang), stretch_of(place))
+    sweeps = F.sequence(F.lit(0), F.lit((schedule.epochs - 1) // EPOCHS_PER_SWEEP))
     return (
-        with_reads(dealt, schedule)
-        .groupBy(
-            datasets.key,
-            "split",
-            "shard",
-            "local_pos",
-            F.floor(progress * n_tasks).cast("int").alias("task"),
-            div(F.col("epoch"), _EPOCHS_PER_SWEEP).alias("sweep"),
-        )
-        .agg(F.collect_list(F.struct("epoch", "step", "slot", seed.alias("seed"))).alias("reads"))
+        photos.withColumn("place", F.explode(places))
+        .withColumn("stretch", F.explode(stretches))
+        .withColumn("sweep", F.explode(sweeps))
     )
 
 
@@ -126,40 +133,56 @@ class _Member(NamedTuple):
 class _BatchMaker:
     recipe: Recipe
     codec: Codec
-    batch_size: int
+    schedule: Schedule
+    n_stretches: int
     consumer: Consumer
     listed: pa.Schema
 
     def run(self, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = defaultdict(dict)
-        for visit in (visit for table in tables for visit in table.to_pylist()):
-            for read, member in zip(visit["reads"], self._members(visit)):
-                name = visit["split"], read["epoch"], visit["shard"], read["step"]
-                unfinished[name][read["slot"]] = member
-                if len(unfinished[name]) == self.batch_size:
+        unfinished = defaultdict(list)
+        for photo in (photo for table in tables for photo in table.to_pylist()):
+            reads = list(self._reads(photo))
+            for (name, _), member in zip(reads, self._versions(photo, [lap for _, lap in reads])):
+                unfinished[name].append(member)
+                if len(unfinished[name]) == self.schedule.batch_size:
                     yield self._finish(name, unfinished.pop(name))
         if unfinished:
             raise ValueError(f"the cached sets lack photos of the batches {sorted(unfinished)}")
 
-    def _members(self, visit: dict) -> Iterator[_Member]:
-        """The photo as each of its reads sees it. Without random steps, one version serves all."""
-        steps = self.recipe.steps(visit["split"])
-        picture, member = self.codec.decode(visit["content"]), None
-        for read in visit["reads"]:
+    def _reads(self, photo: dict) -> Iterator[tuple[tuple, int]]:
+        """The batches of this stretch and sweep that hold the photo, each with the photo's lap."""
+        size, batch_size = photo["shard_size"], self.schedule.batch_size
+        epoch_steps = self.schedule.steps(photo["split"], photo["group_size"])
+        for read in range(photo["place"], self.schedule.epochs * epoch_steps * batch_size, size):
+            epoch, step = divmod(read // batch_size, epoch_steps)
+            stretch = (photo["place"] - read % batch_size) * self.n_stretches // size
+            if (stretch, epoch // EPOCHS_PER_SWEEP) == (photo["stretch"], photo["sweep"]):
+                yield (photo["split"], epoch, photo["shard"], step), read // size
+
+    def _versions(self, photo: dict, laps: list[int]) -> Iterator[_Member]:
+        """The photo as each lap sees it. Without random steps, one version serves all."""
+        steps = self.recipe.steps(photo["split"])
+        picture, member = self.codec.decode(photo["content"]), None
+        for lap in laps:
             if member is None or any(step.is_random for step in steps):
-                planes, reported = apply_steps(picture, steps, read["seed"])
+                planes, reported = apply_steps(picture, steps, photo["seed"], lap)
                 box = [reported[name] for name in BOX_COLUMNS] if "box_width" in reported else None
                 levels = self.recipe.tensor.levels(planes)
-                member = _Member(visit["key"], visit["label_index"], levels, box)
+                member = _Member(photo["key"], photo["label_index"], levels, box)
             yield member
 
-    def _finish(self, name: tuple, members: dict[int, _Member]) -> pa.RecordBatch:
-        keys, labels, levels, boxes = zip(*(members[slot] for slot in range(self.batch_size)))
-        features = np.empty((self.batch_size, *levels[0].shape), np.float32)
-        self.recipe.features_field.check_batch(features)
-        for tensor, own_levels in zip(features, levels):
-            self.recipe.tensor.fill(tensor, own_levels)
-        made = self.consumer.function(features, np.array(labels, LABEL_FIELD.dtype))
+    @cached_property
+    def _features(self) -> np.ndarray:
+        field = self.recipe.features_field
+        return np.empty((self.schedule.batch_size, *field.shape), field.dtype)
+
+    def _finish(self, name: tuple, members: list[_Member]) -> pa.RecordBatch:
+        keys, labels, pictures, boxes = zip(*members)
+        for tensor, levels in zip(self._features, pictures):
+            if levels.shape != tensor.shape:
+                raise ValueError(f"features is declared as {tensor.shape} but is {levels.shape}")
+            self.recipe.tensor.fill(tensor, levels)
+        made = self.consumer.function(self._features, np.array(labels, LABEL_FIELD.dtype))
 
         lists = {"keys": keys, "label_indexes": labels, "boxes": boxes if boxes[0] else None}
         row = pa.RecordBatch.from_pylist([dict(zip(BATCH_KEYS, name)) | lists], self.listed)

@@ -89,10 +89,14 @@ def feature_feed(
     width = len(output.measure(np.zeros((3, recipe.side, recipe.side), np.uint8)))
 
     def features(split: str, n_laps: int) -> DataFrame:
-        photos = datasets.read(spark, split).drop("split")
-        seeds = [augmentation_seed(key, lap, datasets.seed) for lap in range(n_laps)]
         made = map_pictures(
-            photos, recipe.steps(split), [output], codec=codec, seed=seeds, on_error="fail"
+            datasets.read(spark, split).drop("split"),
+            recipe.steps(split),
+            [output],
+            codec=codec,
+            seed=augmentation_seed(key, seed=datasets.seed),
+            n_laps=n_laps,
+            on_error="fail",
         )
         return made.select(key, "lap", "label_index", "features")
 

@@ -84,16 +84,14 @@ def preprocess(
     given ``statistic``. Another ``lap`` or ``seed`` gives other augmentations.
     """
     dictionary, photos = _encoded(table, key)
-    steps, options = recipe.steps(split), {"codec": codec, "seed": augmentation_seed(key, lap, seed)}
-    profile = Profile(statistic, recipe.scaling)
+    steps, profile = recipe.steps(split), Profile(statistic, recipe.scaling)
+    options = {"codec": codec, "seed": augmentation_seed(key, lap, seed)}
     profiled = map_pictures(photos, steps, [profile], on_error="keep", **options)
     _, *stored = _store(profiled, key, dictionary, output_dir, {"recipe": recipe.name})
 
     labelled = photos.where("reason is null").drop("label", "reason")
     tensors = map_pictures(labelled, steps, [recipe.tensor], **options)
-    for field in (LABEL_FIELD, recipe.features_field):
-        tensors = tensors.withMetadata(field.name, field.struct_field().metadata)
-    return Preprocessed(tensors, *stored)
+    return Preprocessed(recipe.features_field.declare(LABEL_FIELD.declare(tensors)), *stored)
 
 
 def store_features(
@@ -118,7 +116,8 @@ def store_features(
         recipe.steps(TRAIN if augmented_epochs else VAL),
         [PooledFeatures(recipe.scaling, network)],
         codec=codec,
-        seed=[augmentation_seed(key, epoch, seed) for epoch in range(augmented_epochs)] or None,
+        seed=augmentation_seed(key, seed=seed),
+        n_laps=augmented_epochs,
         on_error="keep",
     ).withColumnRenamed("lap", "epoch")
     manifest = {"recipe": recipe.name, "network": network.fingerprint}

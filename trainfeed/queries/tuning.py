@@ -69,7 +69,7 @@ PROPOSE_NEXT_RATES_SQL = f"""
 
 def propose_next_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each search's next rate, by a tree-structured Parzen estimator over its earlier losses."""
-    return tuning.propose_rates(tuning.distinct_trials(inputs.table(spark, sf_dir, "trials")))
+    return tuning.propose_rates(inputs.table(spark, sf_dir, "trials"))
 
 
 def tune_trials(spark: SparkSession, sf_dir: str) -> DataFrame:

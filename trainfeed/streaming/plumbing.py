@@ -1,7 +1,8 @@
 """Sources, sinks and triggers shared by the streaming jobs.
 
 Rows may be repeated or late by any amount, so the jobs set no watermark: they keep the keys they
-have seen in the state store. On a cluster, use the RocksDB provider to keep that state off the heap.
+have seen in the state store. Unless the session chooses otherwise, that state lives in RocksDB, off
+the heap, and only its changes are written to the checkpoint after each batch.
 """
 
 from __future__ import annotations
@@ -13,9 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trainfeed.runtime import map_batches
+from trainfeed.runtime import default_settings, map_batches
 from trainfeed.sources import folders
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -48,11 +57,11 @@ def once_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def start_appending(
-    rows: DataFrame, path: str, checkpoint: str, partition: str, every: str | None, **options: int
+    rows: DataFrame, path: str, checkpoint: str, partition: str, every: str | None
 ) -> StreamingQuery:
     """Append to a Parquet table. The sink's own log hides the files of unfinished batches."""
-    writer = rows.writeStream.format("parquet").options(path=path, **options)
-    return _start(writer.partitionBy(partition), checkpoint, every)
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return _start(rows.sparkSession, writer.partitionBy(partition), checkpoint, every)
 
 
 def start_updating(
@@ -63,10 +72,17 @@ def start_updating(
     A batch is repeated after a stop with the same values, so an upsert of them is safe.
     """
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))
-    return _start(writer, checkpoint, every)
+    return _start(totals.sparkSession, writer, checkpoint, every)
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Run at the interval ``every``, such as "1 minute"; without one, catch up and stop."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    settings = dict(_STATE_SETTINGS)
+    if folders.is_local(spark):
+        # Streams do not merge small partitions, and one machine has no use for 200 state stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

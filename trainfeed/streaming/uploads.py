@@ -16,7 +16,7 @@ from trainfeed.functions.draws import DEFAULT_SEED
 from trainfeed.functions.scalars import utc_date
 from trainfeed.operators.labels import NO_LABEL, UNKNOWN_LABEL, LabelDictionary, label_fault
 from trainfeed.operators.pictures.codecs import PNG, Codec, screen
-from trainfeed.operators.pictures.outputs import Pixels, Profile, Size
+from trainfeed.operators.pictures.outputs import Output, Profile
 from trainfeed.operators.pictures.stage import map_pictures
 from trainfeed.operators.sampling import draw_split
 from trainfeed.plans.classifier import Classifier
@@ -31,9 +31,6 @@ UPLOAD_COLUMNS = """
 """
 ACCEPTED, BAD_CONTENT = "ok", "bad_content"
 
-# Spark reads thousands of rows of a file at a time, which is too many decoded pictures.
-_PICTURES_PER_FILE = 512
-
 
 @dataclass(frozen=True)
 class UploadCache:
@@ -70,10 +67,10 @@ class UploadCache:
 
 @dataclass(frozen=True)
 class UploadTensors:
-    """Uploads decoded, resized and labelled as they arrive.
+    """Uploads turned into labelled tensors as they arrive.
 
-    The resized levels are stored rather than floats. They take a quarter of the room and give the
-    same tensor, as only a fixed scaling remains.
+    ``stream`` hands the tensors to a caller's own sink. ``start`` keeps a table instead. Tensors are
+    far larger than files, so that table holds each upload's file, status and tensor profile.
     """
 
     spark: SparkSession
@@ -81,30 +78,18 @@ class UploadTensors:
     recipe: Recipe
     codec: Codec = PNG
 
+    def stream(self, uploads: DataFrame, dictionary: LabelDictionary) -> DataFrame:
+        """Every upload's ``status`` and, if it is accepted, its ``label_index`` and ``features``."""
+        return self._declared(self._prepared(self._fresh(uploads), dictionary, self.recipe.tensor))
+
     def start(
         self, uploads: DataFrame, dictionary: LabelDictionary, every: str | None = None
     ) -> StreamingQuery:
         """Accept the uploads with a sound picture and a label that the dictionary knows."""
-        fresh = once_per_key(uploads.select("upload_id", "label", "content"), ["upload_id"])
-        prepared = map_pictures(
-            dictionary.encode(fresh).withColumn("reason", label_fault()),
-            self.recipe.eval_steps,
-            self._outputs,
-            codec=self.codec,
-            on_error="keep",
-        )
-        reason = F.col("reason")
-        status = F.when(reason.isNull(), ACCEPTED).when(reason.isin(NO_LABEL, UNKNOWN_LABEL), reason)
-        routed = prepared.withColumns(
-            {
-                "label_index": F.when(reason.isNull(), F.col("label_index")),
-                "status": status.otherwise(BAD_CONTENT),
-            }
-        )
-        checkpoint = f"{self.folder}/checkpoint"
-        return start_appending(
-            routed, self._path, checkpoint, "status", every, maxRecordsPerFile=_PICTURES_PER_FILE
-        )
+        fresh = self._fresh(uploads).withColumn("file", F.col("content"))
+        profiled = self._prepared(fresh, dictionary, self._profile)
+        rows = profiled.drop("content").withColumnRenamed("file", "content")
+        return start_appending(rows, self._path, f"{self.folder}/checkpoint", "status", every)
 
     def report(self) -> DataFrame:
         """Every upload's ``status`` and, if accepted, its label index and its tensor's profile."""
@@ -113,10 +98,9 @@ class UploadTensors:
     def tensors(self) -> DataFrame:
         """The ``label_index`` and ``features`` of every accepted upload."""
         accepted = self._stored().where(F.col("status") == ACCEPTED)
-        levels = accepted.select("upload_id", "label_index", "height", "width", "pixels")
-        field = self.recipe.features_field.struct_field()
-        tensors = map_pictures(levels, [], [self.recipe.tensor], codec=None)
-        return tensors.withMetadata(field.name, field.metadata)
+        files = accepted.select("upload_id", "label_index", "content")
+        steps, tensor = self.recipe.eval_steps, self.recipe.tensor
+        return self._declared(map_pictures(files, steps, [tensor], codec=self.codec))
 
     def quarantine(self) -> DataFrame:
         """The other uploads, with their bytes, ``status`` and a more exact ``reason``."""
@@ -131,14 +115,33 @@ class UploadTensors:
     def _profile(self) -> Profile:
         return Profile("rms", self.recipe.scaling)
 
-    @property
-    def _outputs(self) -> list:
-        return [Size(), Pixels(), self._profile]
+    def _fresh(self, uploads: DataFrame) -> DataFrame:
+        return once_per_key(uploads.select("upload_id", "label", "content"), ["upload_id"])
+
+    def _prepared(self, fresh: DataFrame, dictionary: LabelDictionary, output: Output) -> DataFrame:
+        prepared = map_pictures(
+            dictionary.encode(fresh).withColumn("reason", label_fault()),
+            self.recipe.eval_steps,
+            [output],
+            codec=self.codec,
+            on_error="keep",
+        )
+        reason = F.col("reason")
+        refusal = F.when(reason.isin(NO_LABEL, UNKNOWN_LABEL), reason).otherwise(BAD_CONTENT)
+        return prepared.withColumns(
+            {
+                "label_index": F.when(reason.isNull(), F.col("label_index")),
+                "status": F.when(reason.isNull(), ACCEPTED).otherwise(refusal),
+            }
+        )
+
+    def _declared(self, tensors: DataFrame) -> DataFrame:
+        return self.recipe.features_field.declare(tensors)
 
     def _stored(self) -> DataFrame:
-        made = ", ".join(f"{c} {kind}" for o in self._outputs for c, kind in o.columns.items())
+        profile = ", ".join(f"{name} {kind}" for name, kind in self._profile.columns.items())
         columns = f"""
-            upload_id bigint, label string, label_index int, {made},
+            upload_id bigint, label string, label_index int, {profile},
             reason string, content binary, status string
         """
         return self.spark.read.schema(columns).parquet(self._path)
