@@ -1,5 +1,7 @@
 """The decoder against the JVM's codec. The broken files here are made up for the tests."""
 
+import sys
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from tests.support import pictures
 from tests.support.compare import assert_same_rows, records, table_records
 from tests.support.jpegs import decode_jpeg, encode_jpeg
 from trainfeed.kernels import jpeg
-from trainfeed.operators.pictures.codecs import JPEG, PNG_OR_JPEG
+from trainfeed.operators.pictures.codecs import JPEG, PILLOW, PNG_OR_JPEG
 from trainfeed.queries.pictures import image_decode_jpeg, preprocess_jpeg
 
 
@@ -60,6 +62,19 @@ def test_one_codec_reads_both_formats(spark):
     assert PNG_OR_JPEG.fault(b"GIF89a") == "not_picture"
 
 
+def test_the_optional_codec_agrees_with_the_built_in_ones(spark):
+    pytest.importorskip("PIL")
+    for content in (encode_jpeg(spark, ramps(9, 12)), pictures.encode_png(ramps(9, 12))):
+        np.testing.assert_allclose(PILLOW.open(content)[0], PNG_OR_JPEG.open(content)[0], atol=4)
+        assert PILLOW.fault(content[: len(content) // 2]) == "corrupt"
+
+
+def test_a_missing_codec_package_is_not_mistaken_for_a_bad_file(monkeypatch):
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    with pytest.raises(ImportError, match="Pillow"):
+        PILLOW.open(b"GIF89a")
+
+
 def test_camera_shots_are_decoded_and_preprocessed(spark, medium_dir):
     shots = table_records(medium_dir, "camera_photos")
     labels = sorted({shot["label"] for shot in shots} - {None})

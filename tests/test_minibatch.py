@@ -16,6 +16,7 @@ from trainfeed.operators.fitting import sums
 from trainfeed.operators.fitting.feeds import store_feed, store_in_key_order
 from trainfeed.operators.fitting.minibatch import fit_head, fit_heads
 from trainfeed.queries import fitting
+from trainfeed.runtime import default_settings
 
 TRAIN, VAL = descent.blobs(53, "train"), descent.blobs(17, "val", seed=1, first_id=1)
 ROW_BYTES = 32
@@ -140,6 +141,15 @@ def test_a_rerun_starts_from_the_last_complete_checkpoint(spark, tmp_path):
             fit_head(feed, Optimizer(0.2), SCHEDULE, str(tmp_path))
 
 
+def test_a_fit_resumes_on_a_feed_whose_blocks_were_cut_elsewhere(spark, tmp_path):
+    with small_feed(spark) as feed:
+        fit_head(feed, Optimizer(0.1), Schedule(2, 4, 2), str(tmp_path))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        recut = small_feed(spark, segment_rows=8)
+    with recut as feed:
+        assert_matches_loop(fit_head(feed, Optimizer(0.1), SCHEDULE, str(tmp_path)), SCHEDULE)
+
+
 def test_a_diverging_fit_does_not_disturb_the_others(spark):
     with small_feed(spark) as feed:
         diverged, sound = fit_heads(feed, [Optimizer(math.inf), Optimizer(0.1)], SCHEDULE)

@@ -4,6 +4,7 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
+from trainfeed.operators import lookup, positions
 from trainfeed.operators.positions import in_key_order, in_random_order, in_sorted_order
 
 DRAWS = Random(1)
@@ -15,6 +16,12 @@ KEYS = [
 ROWS = [(DRAWS.choice("aaabc"), key, DRAWS.choice([0.5, 0.5, -1.0, DRAWS.random()])) for key in KEYS]
 
 
+@pytest.fixture(params=["few buckets", "too many buckets to collect"], autouse=True)
+def buckets(request, monkeypatch):
+    if request.param != "few buckets":
+        monkeypatch.setattr(lookup, "BROADCAST_ROWS", 1)
+
+
 @pytest.fixture
 def rows(spark):
     return spark.createDataFrame(ROWS, "team string, key bigint, loss double")
@@ -54,6 +61,12 @@ def test_random_order_is_a_permutation_that_only_the_seed_changes(rows):
     assert len(as_set(in_random_order(rows, "key", 2, ["team"])) & first) < 15
 
 
+def test_the_number_of_buckets_does_not_change_the_random_order(rows, monkeypatch):
+    in_one_bucket = as_set(in_random_order(rows, "key", 1, ["team"]))
+    monkeypatch.setattr(positions, "BUCKET_ROWS", 16)
+    assert as_set(in_random_order(rows, "key", 1, ["team"])) == in_one_bucket
+
+
 @pytest.mark.parametrize("odd_row", [(None, 1), ("a", None)])
 def test_a_null_key_or_group_fails_rather_than_losing_the_row(spark, odd_row):
     rows = spark.createDataFrame([("a", 2), odd_row], "team string, key bigint")

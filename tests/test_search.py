@@ -3,11 +3,11 @@ import math
 import pytest
 
 from tests.support import descent
-from tests.support.compare import assert_same_rows, records
+from tests.support.compare import assert_same_rows, records, run_sql
 from trainfeed.kernels.momentum import Optimizer
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting.feeds import store_in_key_order
-from trainfeed.operators.tuning import propose_rates
+from trainfeed.operators.tuning import best_trials, propose_rates, run_trials
 from trainfeed.plans.search import Ledger, Search, search_rate, trial_table
 from trainfeed.queries import tuning
 
@@ -72,6 +72,21 @@ def test_a_stopped_search_goes_on_from_its_recorded_waves(feed, tmp_path):
         Ledger(feed, Optimizer(), Schedule(epochs=1), str(tmp_path))
 
 
+def test_searches_too_large_for_a_window_get_the_same_proposals(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("trainfeed.operators.tuning.MAX_WINDOW_TRIALS", 5)
+    expected = run_sql(awkward_dir, tuning.PROPOSE_NEXT_RATES_SQL).to_pylist()
+    assert_same_rows(records(tuning.propose_next_rates(spark, awkward_dir)), expected)
+
+
+def test_a_callers_objective_may_fail_without_stopping_the_other_trials(spark):
+    rates = [(1, at, rate) for at, rate in enumerate([0.0, math.inf, 0.5, 0.001])]
+    candidates = spark.createDataFrame(rates, "search_id bigint, trial_id bigint, lr double")
+    trials = run_trials(candidates, lambda rate: (math.log(rate) + 7) ** 2, parallelism=2)
+    found = [(row.status, row.loss is None, bool(row.error)) for row in trials.sort("lr").collect()]
+    assert found == [("failed", True, True), *[("ok", False, False)] * 2, ("failed", True, True)]
+    assert best_trials(trials).first().lr == 0.001
+
+
 def test_the_estimator_proposes_a_rate_near_the_best_losses(spark):
     logs = [-10 + 6 * at / 39 for at in range(40)]
     rows = [(1, at, math.exp(log), (log + 7) ** 2, "ok") for at, log in enumerate(logs)]

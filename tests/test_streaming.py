@@ -10,6 +10,7 @@ from tests.support import descent, pictures
 from tests.support.compare import assert_same_rows, keyed, records, run_sql, table_records
 from tests.support.photos import TINY_LAST, decoded, labels_of
 from tests.support.tables import awkward_rows, write_part
+from trainfeed.operators import lookup
 from trainfeed.operators.labels import LabelDictionary
 from trainfeed.operators.transforms import tensor_shape
 from trainfeed.queries import inputs, streams
@@ -113,6 +114,22 @@ def test_upload_tensors_survive_restarts(spark, awkward_dir, tmp_path, deliver):
         np.testing.assert_allclose(row["features"], expected.ravel(), atol=0.008)
 
 
+@pytest.mark.parametrize("broadcast_rows", [lookup.BROADCAST_ROWS, 3])
+def test_tensors_stream_to_a_callers_sink(spark, awkward_dir, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", broadcast_rows)
+    dictionary, received = LabelDictionary.build(inputs.photos(spark, awkward_dir)), []
+    uploads = read_stream(spark, inputs.table_path(awkward_dir, "photo_uploads"), UPLOAD_COLUMNS)
+    tensors = UploadTensors(spark, str(tmp_path), TINY_LAST).stream(uploads, dictionary)
+    sink = tensors.writeStream.foreachBatch(lambda rows, _: received.extend(records(rows)))
+    sink.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+
+    statuses = sorted((row["upload_id"], row["status"]) for row in received)
+    assert statuses == sorted(upload_statuses(awkward_dir).items())
+    for row in (row for row in received if row["status"] == "ok"):
+        assert len(row["features"]) == 8 * 8 * 3
+        assert row["label_index"] == labels_of(awkward_dir).index(row["label"])
+
+
 def test_predictions_and_daily_totals_survive_restarts(spark, awkward_dir, tmp_path, deliver):
     job, model = UploadPredictions(spark, f"{tmp_path}/job"), inputs.saved_classifier(spark, awkward_dir)
 

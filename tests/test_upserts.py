@@ -6,10 +6,13 @@ from tests.support.compare import assert_same_rows, records, run_sql
 from trainfeed.plans.refresh import create_photo_cache, merge_uploads, open_photo_cache
 from trainfeed.queries import inputs
 from trainfeed.queries.datasets import REFRESH_CACHE_SQL
+from trainfeed.sources import upserts
 from trainfeed.sources.upserts import KeyedTable
 
 
-def test_upserts_overlay_older_rows_through_compactions(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [upserts.MAX_BROADCAST_KEYS, 0])
+def test_upserts_overlay_older_rows_through_compactions(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(upserts, "MAX_BROADCAST_KEYS", broadcast_keys)
     table, expected = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2), {}
     assert not table.exists()
     for version in range(8):

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.networks import Network, OnnxNetwork, PatchNetwork
-from trainfeed.operators.pictures.codecs import JPEG, PNG, PNG_OR_JPEG
+from trainfeed.operators.pictures.codecs import JPEG, PILLOW, PNG, PNG_OR_JPEG
 from trainfeed.plans.classifier import Classifier
 from trainfeed.plans.datasets import prepare_datasets
 from trainfeed.plans.preprocess import store_features
@@ -19,7 +19,7 @@ from trainfeed.plans.workflow import Settings, run_workflow
 from trainfeed.runtime import spread
 from trainfeed.sources.tables import read_table
 
-CODECS = {"png": PNG, "jpeg": JPEG, "any": PNG_OR_JPEG}
+CODECS = {"png": PNG, "jpeg": JPEG, "any": PNG_OR_JPEG, "pillow": PILLOW}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,16 +28,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(SparkSession.builder.appName("trainfeed").getOrCreate(), options)
 
 
-def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+def _prepare(spark: SparkSession, options: Namespace) -> None:
     """Cache a label dictionary and training and validation sets."""
     table = read_table(spark, options.table, options.format)
     sets = prepare_datasets(table, options.key, options.output, CODECS[options.files])
-    print(f"{len(sets.train)} training, {len(sets.val)} validation photos in {sets.n_classes} classes")
-    print(f"{len(sets.quarantine)} quarantined")
+    print(f"photos: {len(sets.train)} train, {len(sets.val)} val, {len(sets.quarantine)} set aside")
+    print(f"classes: {sets.n_classes}")
     print(f"datasets: {sets.path}")
 
 
-def _features(spark: SparkSession, options: argparse.Namespace) -> None:
+def _features(spark: SparkSession, options: Namespace) -> None:
     """Store a frozen network's pooled features of every usable photo."""
     stored = store_features(
         read_table(spark, options.table, options.format),
@@ -50,7 +50,7 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"features: {stored.path}")
 
 
-def _workflow(spark: SparkSession, options: argparse.Namespace) -> None:
+def _workflow(spark: SparkSession, options: Namespace) -> None:
     """Cache, train, tune and train on several workers. A rerun skips finished stages."""
     settings = Settings(
         RECIPES[options.recipe],
@@ -67,7 +67,7 @@ def _workflow(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"model: {outcome.model_path}")
 
 
-def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
+def _classify(spark: SparkSession, options: Namespace) -> None:
     """Write a saved model's label and confidence for every picture."""
     model = Classifier.load(spark, options.model, _network(spark, options), RECIPES[options.recipe])
     files = read_table(spark, options.table, options.format).select(options.key, "content")
@@ -75,28 +75,29 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"predictions: {options.output}")
 
 
-def _network(spark: SparkSession, options: argparse.Namespace) -> Network:
+def _network(spark: SparkSession, options: Namespace) -> Network:
     if options.network.endswith(".onnx"):
-        return OnnxNetwork.load(spark, options.network, RECIPES[options.recipe].tensor.channels_first)
+        channels_first = RECIPES[options.recipe].tensor.channels_first
+        return OnnxNetwork.load(spark, options.network, channels_first)
     return PatchNetwork.load(read_table(spark, options.network), options.recipe)
 
 
-def _parser() -> argparse.ArgumentParser:
-    table = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    table = ArgumentParser(add_help=False)
     table.add_argument("table", help="path of a table with a key, content and label")
     table.add_argument("output", help="folder for the results")
     table.add_argument("--format", default="parquet", help='a Spark source, or "versioned"')
     table.add_argument("--key", default="photo_id", help="a column that is unique and never null")
     table.add_argument("--files", choices=CODECS, default="any", help="accepted picture formats")
 
-    model = argparse.ArgumentParser(add_help=False, parents=[table])
+    model = ArgumentParser(add_help=False, parents=[table])
     model.add_argument("--recipe", choices=RECIPES, required=True)
     model.add_argument("--network", required=True, help="an .onnx file, or a table of layers")
 
-    parser = argparse.ArgumentParser(prog="trainfeed")
+    parser = ArgumentParser(prog="trainfeed")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run, parent: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, parent: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=[parent], help=run.__doc__)
         added.set_defaults(run=run)
         return added

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import struct
 from functools import lru_cache
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -112,27 +113,32 @@ def _enlarged(plane: np.ndarray, size: tuple[int, int], taller: int, wider: int)
 def _coefficients(coded: bytes, unit: list, n_units: int) -> np.ndarray:
     """Huffman-decode ``n_units`` groups of blocks to ``(n_units, blocks, 64)`` in zigzag order."""
     data = coded.replace(b"\xff\x00", b"\xff")
-    n_bits, data = 8 * len(data), data + bytes(5)
-    if 2 * n_units * len(unit) > n_bits:
+    if 2 * n_units * len(unit) > 8 * len(data):
         raise ValueError("the pixel data is cut short")
-    blocks = np.zeros((n_units * len(unit), 64), np.float32)
-    at, averages = 0, [0] * len(unit)
-    for block, (owner, table, later_table) in zip(blocks, unit * n_units):
-        index = 0
+    blocks = np.zeros((n_units, len(unit), 64), np.int32)
+    cells, ahead, at = memoryview(blocks.ravel()), _next_16_bits(data), 0
+    averages = [0] * len(unit)
+    for start, (owner, table, later_table) in zip(range(0, blocks.size, 64), cycle(unit)):
+        block, index = cells[start : start + 64], 0
         while index < 64:
-            ahead = int.from_bytes(data[at >> 3 : (at >> 3) + 5], "big") >> (8 - (at & 7))
-            length, zeros, bits = table[(ahead >> 16) & 0xFFFF]
+            length, zeros, bits = table[ahead[at]]
             at += length + bits
             if bits:
-                value = (ahead >> (32 - length - bits)) & ((1 << bits) - 1)
+                value = ahead[at - bits] >> (16 - bits)
                 block[index + zeros] = value if value >> (bits - 1) else value - (1 << bits) + 1
             elif index and zeros < 15:
                 break
             index, table = index + zeros + 1, later_table
         block[0] = averages[owner] = averages[owner] + block[0]
-        if at > n_bits:
-            raise ValueError("the pixel data is cut short")
-    return blocks.reshape(n_units, len(unit), 64)
+    if at > 8 * len(data):
+        raise ValueError("the pixel data is cut short")
+    return blocks.astype(np.float32)
+
+
+def _next_16_bits(data: bytes) -> memoryview:
+    """For every bit position of the data, the 16 bits that start there."""
+    words = np.ndarray(len(data), ">u4", data + bytes(3), strides=1)
+    return memoryview((words[:, None] >> np.uint32(range(16, 8, -1))).astype(np.uint16).ravel())
 
 
 @lru_cache(maxsize=32)

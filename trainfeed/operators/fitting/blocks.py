@@ -5,7 +5,6 @@ Handing a block to a task is a copy, whereas Spark converts an array column valu
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +26,7 @@ STORED_BLOCK_SETTINGS = _SMALL_BATCHES | {"spark.sql.parquet.columnarReaderBatch
 CACHED_BLOCK_SETTINGS = _SMALL_BATCHES | {"spark.sql.inMemoryColumnarStorage.batchSize": "1"}
 
 _BLOCK_BYTES = 256 << 10
+_LARGE_ODD_NUMBER = 3**39
 
 
 @dataclass(frozen=True)
@@ -66,13 +66,17 @@ class Block:
         return cls(np.frombuffer(record["positions"], np.int64), labels, features)
 
     def pack(self) -> dict:
-        """A row of ``BLOCK_COLUMNS``. The checksum covers the labels in their order."""
-        labels = self.labels.tobytes()
+        """A row of ``BLOCK_COLUMNS``.
+
+        The checksums of any blocks combine by exclusive or, into a value that depends on which
+        label is in which position but not on where the blocks were cut.
+        """
+        scrambled = (self.positions + 1) * (2 * self.labels + 1) * _LARGE_ODD_NUMBER
         return {
             "n_rows": len(self),
-            "checksum": zlib.crc32(labels),
+            "checksum": np.bitwise_xor.reduce(scrambled),
             "positions": self.positions.tobytes(),
-            "labels": labels,
+            "labels": self.labels.tobytes(),
             "features": self.features.tobytes(),
         }
 

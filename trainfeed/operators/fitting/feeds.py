@@ -7,7 +7,7 @@ needs some stretch of the feed opens only that stretch's folders.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -71,10 +71,13 @@ class Feed:
         """Tells this feed's content from any other's, so that saved progress is not misapplied."""
         return f"{self.n_classes} classes, {self.width} features, {sorted(self.cycles.items())}"
 
-    def visits(self, split: str, reads: range, workers: int) -> list[Visit]:
+    def n_segments(self, split: str) -> int:
+        """The segments in one lap of a split."""
+        return len(range(0, self.cycles[split].n_rows, self.segment_rows))
+
+    def visits(self, split: str, reads: range, workers: int) -> Iterator[Visit]:
         """In order, the segments from which the workers get the given reads of their cycles."""
-        n_rows = self.cycles[split].n_rows
-        n_segments = math.ceil(n_rows / self.segment_rows)
+        n_rows, n_segments = self.cycles[split].n_rows, self.n_segments(split)
 
         def visit_number(read: int, worker: int) -> int:
             lap, place = divmod(read, shard_size(n_rows, worker, workers))
@@ -82,7 +85,7 @@ class Feed:
 
         # The first worker has the longest shard and so lags; the last has the shortest and leads.
         first, last = visit_number(reads[0], 0), visit_number(reads[-1], workers - 1)
-        return [Visit(*divmod(number, n_segments)) for number in range(first, last + 1)]
+        return (Visit(*divmod(number, n_segments)) for number in range(first, last + 1))
 
     def segments(self, split: str, visits: Iterable[Visit]) -> list[str]:
         """The folders that those visits read."""

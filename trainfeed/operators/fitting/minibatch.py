@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -123,15 +124,13 @@ def _run_epochs(
 
 def _relay(feed: Feed, learner: Learner) -> Learner:
     """Run a learner's steps as a chain of tasks, each holding a few segments."""
-    schedule = learner.schedule
+    schedule, cycle = learner.schedule, feed.cycles[TRAIN]
     visits = feed.visits(TRAIN, schedule.reads(learner.steps), schedule.workers)
     # A feed that fits in one leg need not be fetched again for each pass over it.
-    is_short = len(feed.segments(TRAIN, visits)) <= SEGMENTS_PER_LEG
-    per_leg = len(visits) if is_short else SEGMENTS_PER_LEG
-    for first in range(0, len(visits), per_leg):
-        leg = visits[first : first + per_leg]
+    is_short = cycle.n_laps * feed.n_segments(TRAIN) <= SEGMENTS_PER_LEG
+    while leg := list(visits if is_short else islice(visits, SEGMENTS_PER_LEG)):
         blocks = feed.blocks(feed.segments(TRAIN, leg)).coalesce(1)
-        run = partial(_run_leg, learner, feed.cycles[TRAIN], leg)
+        run = partial(_run_leg, learner, cycle, leg)
         (passed_on,) = map_batches(blocks, run, "learner binary").collect()
         learner = Learner.from_bytes(passed_on.learner)
     return learner

@@ -81,7 +81,11 @@ def load_head(table: DataFrame, name: str) -> LinearHead:
 
 
 def _collect_checked(table: DataFrame) -> pa.Table:
-    check_head_size(table.agg(F.sum(F.size("weights") + 1)).first()[0] or 0)
+    """The whole table, once its size is known. Eight bytes of a label count as one parameter."""
+    size = F.size("weights") + 1
+    if "label" in table.columns:
+        size += F.floor(F.octet_length(F.concat_ws("", "label")) / 8)
+    check_head_size(table.agg(F.sum(size)).first()[0] or 0)
     return table.toArrow()
 
 

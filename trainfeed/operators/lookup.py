@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 65_536
 BROADCAST_KEY_BYTES = 1_024
 
+_STREAM_SALTS = 64
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -40,8 +42,7 @@ class Lookup:
         if self.fits_broadcast:
             return rows.join(F.broadcast(table), on, "left")
         if rows.isStreaming:
-            # A stream cannot be counted ahead of time; its trigger size bounds each key's rows.
-            return rows.join(table, on, "left")
+            return self._salted_join(rows)
 
         frequent = (
             rows.where(key.isNull() | _is_short(key))
@@ -58,6 +59,13 @@ class Lookup:
         common = part(rows, "left_semi").join(F.broadcast(part(table, "left_semi")), on, "left")
         return common.unionByName(part(rows, "left_anti").join(table, on, "left"))
 
+    def _salted_join(self, stream: DataFrame) -> DataFrame:
+        """A stream cannot be counted ahead of time, so each key's rows are split at random."""
+        salts = F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1)))
+        salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(_STREAM_SALTS)))
+        copies = self.table.withColumn("_salt", salts)
+        return salted.join(copies, [self.on, "_salt"], "left").drop("_salt")
+
 
 def collect_if_small(table: DataFrame, *keys: str) -> pa.Table | None:
     """The whole table in key order if it may be broadcast, else None. No more is ever collected.

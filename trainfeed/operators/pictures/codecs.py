@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -53,9 +54,23 @@ def _decode_either(content: bytes) -> np.ndarray:
     return png.decode(content) if content.startswith(png.SIGNATURE) else jpeg.decode(content)
 
 
+def _decode_with_pillow(content: bytes) -> np.ndarray:
+    try:
+        from PIL import Image
+    except ImportError as error:
+        raise ImportError("this codec needs the Pillow package on every executor") from error
+    try:
+        with Image.open(io.BytesIO(content)) as picture:
+            return np.asarray(picture.convert("RGB"))
+    except (OSError, SyntaxError, Image.DecompressionBombError) as error:
+        raise ValueError("not a complete picture") from error
+
+
 PNG = Codec("png", png.SIGNATURE, png.decode, png.verify)
 JPEG = Codec("jpeg", jpeg.SIGNATURE, jpeg.decode)
 PNG_OR_JPEG = Codec("picture", (png.SIGNATURE, jpeg.SIGNATURE), _decode_either)
+# Reads many more formats, and large JPEG files much faster, where the package is installed.
+PILLOW = Codec("picture", b"", _decode_with_pillow)
 
 
 def screen(photos: DataFrame, codec: Codec | None) -> DataFrame:

@@ -4,7 +4,7 @@ The order is cut into buckets of bounded size. A first job counts each bucket's
 of those counts give each bucket its offset, and rows are then ranked inside their bucket only.
 
 The ``in_*_order`` functions add ``position``, counted from 0 within the row's group, and
-``group_size``. Groups are whole numbers or short names. A null key or group fails the job.
+``group_size``. Keys and groups must not be null.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from trainfeed.sources import folders
 
 BUCKET_ROWS = 1 << 16
 
+_NULL = "cannot number a null key or group"
 _KEY_BITS = 64
 # Buckets too many to collect are summed level by level, each window seeing at most 2^24 counts.
 _LEVEL_BITS = 24
@@ -33,15 +34,20 @@ def in_key_order(rows: DataFrame, key: str, groups: Sequence[str] = ()) -> DataF
 
 
 def in_random_order(
-    rows: DataFrame, key: str, seed: int, groups: Sequence[str] = (), n_rows: int = 1 << 30
+    rows: DataFrame, key: str, seed: int, groups: Sequence[str] = (), n_rows: int | None = None
 ) -> DataFrame:
     """Number each group's rows in a shuffled order that depends only on ``key`` and the seed.
 
-    ``n_rows``, the table's rough size, sets the number of buckets and has no effect on the order.
+    ``n_rows``, the table's row count if it is already known, only sets the number of buckets.
     """
-    bits, bucket_bits = random_bits("order", seed, key), 1 + (n_rows // BUCKET_ROWS).bit_length()
-    bucket = F.when(F.col(key).isNotNull(), F.shiftright(bits, _KEY_BITS - bucket_bits))
-    return _ranked(_with_offsets(rows, groups, bucket, bucket_bits), groups, [bits, F.col(key)])
+    bits = random_bits("order", seed, F.coalesce(key, F.raise_error(_NULL)))
+    bucket_bits = ((rows.count() if n_rows is None else n_rows) // BUCKET_ROWS).bit_length()
+    if bucket_bits:
+        rows = _with_offsets(rows, groups, F.shiftright(bits, _KEY_BITS - bucket_bits), bucket_bits)
+    else:
+        size = F.count("*").over(Window.partitionBy(*groups))
+        rows = rows.withColumns({"offset": F.lit(0).cast("long"), "group_size": size})
+    return _ranked(rows, groups, [bits, F.col(key)])
 
 
 def in_sorted_order(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +63,7 @@ def in_sorted_order(rows: DataFrame, order: Sequence[str], groups: Sequence[str]
 def with_key_offsets(
     rows: DataFrame, key: str, groups: Sequence[str] = (), bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
-    """Add ``group_size``, and ``offset``: the position in key order at which the row's bucket starts.
+    """Add ``group_size``, and ``offset``: the position in key order where the row's bucket starts.
 
     A bucket spans at most ``bucket_rows`` keys, and so as many rows. This is the first half of
     ``in_key_order``, for callers that shuffle and sort the rows themselves anyway.
@@ -69,9 +75,8 @@ def with_key_offsets(
 
 def _ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*groups, "offset").orderBy(*order))
-    return rows.withColumn("offset", F.col("offset") + rank - 1).withColumnRenamed(
-        "offset", "position"
-    )
+    ranked = rows.withColumn("offset", F.col("offset") + rank - 1)
+    return ranked.withColumnRenamed("offset", "position")
 
 
 def _with_offsets(
@@ -88,7 +93,7 @@ def _with_offsets(
             offsets = F.broadcast(rows.sparkSession.createDataFrame(_few_offsets(few, groups)))
     finally:
         sizes.unpersist()
-    offset = F.expr("coalesce(_offset, raise_error('cannot number a null key or group')) AS offset")
+    offset = F.coalesce("_offset", F.raise_error(_NULL)).alias("offset")
     return bucketed.join(offsets, keys, "left").select(*rows.columns, offset, "group_size")
 
 

@@ -41,8 +41,12 @@ def sample_by_key(rows: DataFrame, key: str, share: float, seed: int = DEFAULT_S
 
 
 def first_rows(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """A small trial set: the rows with the lowest keys. Each task passes on at most ``n_rows``."""
-    return rows.orderBy(key).limit(n_rows)
+    """A small trial set: the ``n_rows`` rows with the lowest values of a unique key.
+
+    The keys alone are ranked first, so that the scan of the other columns can skip row groups.
+    """
+    (last,) = rows.select(key).orderBy(key).limit(n_rows).agg(F.max(key)).first()
+    return rows.where(F.col(key) <= F.lit(last))
 
 
 def partition_splits(

@@ -6,19 +6,26 @@ Trials are rows of ``search_id``, ``trial_id``, ``lr``, ``loss`` and ``status``.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from trainfeed.functions.draws import DEFAULT_SEED, uniform
 from trainfeed.functions.vectors import is_finite
 from trainfeed.operators.lookup import Lookup
 from trainfeed.operators.positions import in_sorted_order
+from trainfeed.runtime import map_batches
+from trainfeed.sources import folders
 
 OK, FAILED = "ok", "failed"
 MAX_WINDOW_TRIALS = 1 << 16
 
+_OUTCOME = pa.struct({"loss": pa.float64(), "status": pa.string(), "error": pa.string()})
 _RANK_ORDER = ("loss", "trial_id")
 _TIED_RATIO = 0.999999
 
@@ -86,6 +93,35 @@ def draw_rates(
     ).withColumn("lr", F.exp(space.low + (space.high - space.low) * draw))
 
 
+def run_trials(
+    candidates: DataFrame, objective: Callable[[float], float], parallelism: int
+) -> DataFrame:
+    """Add ``loss`` and ``status`` by running a caller's own objective on each row's ``lr``.
+
+    The trials run now, in ``parallelism`` tasks. One that raises, or whose loss is not finite, gets
+    a null loss and an ``error``, and does not stop the others. An objective can read its data
+    through a ``CachedDataset`` handle.
+    """
+
+    def attempt(rate: float) -> dict:
+        try:
+            loss = float(objective(rate))
+        except Exception as error:
+            return {"status": FAILED, "error": repr(error)}
+        if not math.isfinite(loss):
+            return {"status": FAILED, "error": f"the loss is {loss}"}
+        return {"loss": loss, "status": OK}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outcomes = pa.array(map(attempt, batch["lr"].to_pylist()), _OUTCOME)
+            yield batch.append_column("outcome", outcomes)
+
+    schema = StructType([*candidates.schema]).add("outcome", from_arrow_type(_OUTCOME))
+    tried = map_batches(candidates.repartition(parallelism), run, schema)
+    return folders.pin(tried.select(*candidates.columns, "outcome.*"), "trials")
+
+
 def candidate_ratios(ranked: DataFrame, parzen: Parzen = Parzen()) -> DataFrame:
     """Every candidate's ``next_lr`` and ``density_ratio``, for searches with two successes or more.
 

@@ -91,14 +91,15 @@ class Ledger:
         """Fit one head per rate, all at the same time, and record the results."""
         spark, wave = self.feed.spark, self.trials[-1].wave + 1 if self.trials else 0
         optimizers = [replace(self.optimizer, rate=rate) for rate in rates]
-        trials = []
-        for number, fit in enumerate(fit_heads(self.feed, optimizers, self.schedule), len(self.trials)):
+        fits, trials = fit_heads(self.feed, optimizers, self.schedule), []
+        for number, fit in enumerate(fits, len(self.trials)):
             last = fit.epochs[-1]
             loss = last.val_loss if math.isfinite(last.val_loss) else None
             status = tuning.FAILED if loss is None else tuning.OK
             trials.append(Trial(number, wave, fit.optimizer.rate, loss, last.val_acc, status))
         record = {"settings": self._settings, "trials": [trial._asdict() for trial in trials]}
-        folders.write_manifest(spark, folders.new_folder(spark, f"wave-{wave:06d}", self.folder), record)
+        path = folders.new_folder(spark, f"wave-{wave:06d}", self.folder)
+        folders.write_manifest(spark, path, record)
         self.trials += trials
         return trials
 

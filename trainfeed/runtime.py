@@ -19,7 +19,8 @@ from trainfeed.sources import folders
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-_FULL_TASK_BYTES = 128 << 20
+FULL_TASK_BYTES = 128 << 20
+
 _PACKAGE = Path(__file__).parent
 _shipped_to: set[str] = set()
 
@@ -121,7 +122,7 @@ def spread(rows: DataFrame, at_least: int = 1) -> DataFrame:
     inputs are never shuffled.
     """
     tasks = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows if expected_bytes(rows) >= tasks * _FULL_TASK_BYTES else rows.repartition(tasks)
+    return rows if expected_bytes(rows) >= tasks * FULL_TASK_BYTES else rows.repartition(tasks)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

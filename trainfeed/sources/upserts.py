@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from trainfeed.sources import folders
 
+# Up to this many changed keys, a read does not shuffle the snapshot.
+MAX_BROADCAST_KEYS = 1 << 20
+
 
 class _Commit(NamedTuple):
     folder: str
@@ -26,7 +29,7 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per value of ``key``, whose columns are never null. One writer at a time.
+    """One row per value of ``key``, whose columns are short and never null. One writer at a time.
 
     After ``compact_after`` upserts, the next one also writes a fresh snapshot.
     """
@@ -86,7 +89,10 @@ class KeyedTable:
         if not upserts:
             return rows
         changed = reader.parquet(*(commit.folder for commit in upserts))
-        unchanged = rows.join(changed.select(*self.key).distinct(), list(self.key), "left_anti")
+        keys = changed.select(*self.key)
+        if keys.count() <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        unchanged = rows.join(keys, list(self.key), "left_anti")
         if len(upserts) > 1:
             newest = F.max_by(F.struct(*rows.columns), "_version")
             changed = changed.groupBy(*self.key).agg(newest.alias("row")).select("row.*")

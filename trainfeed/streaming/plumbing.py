@@ -29,9 +29,14 @@ _STATE_SETTINGS = {
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder of Parquet files, or read a single file, as a stream."""
+    """Follow a folder of Parquet files, or read a single file, as a stream.
+
+    A backlog is worked off in batches of ``files_per_batch`` files, by default of a gigabyte a core.
+    """
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism << 30)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if folders.is_file(spark, path):
         # The file source wants a folder or a pattern; this pattern matches only the one file.
