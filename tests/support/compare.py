@@ -34,9 +34,11 @@ def run_sql(folder, sql):
 
 def is_close(left, right, tolerance):
     if isinstance(left, dict) and isinstance(right, dict):
-        return left.keys() == right.keys() and all(is_close(left[k], right[k], tolerance) for k in left)
+        pairs = ((left[name], right[name]) for name in left)
+        return left.keys() == right.keys() and all(is_close(*pair, tolerance) for pair in pairs)
     if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(is_close(*pair, tolerance) for pair in zip(left, right))
+        pairs = zip(left, right)
+        return len(left) == len(right) and all(is_close(*pair, tolerance) for pair in pairs)
     if isinstance(left, float) and isinstance(right, (float, int, np.number)):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
@@ -47,8 +49,8 @@ def assert_same_rows(found, expected, tolerance=1e-9):
     """Rows are paired by their whole-number, text and date columns."""
 
     def identity(row):
-        exact = {name: value for name, value in row.items() if value is not None}
-        return str(sorted((k, str(v)) for k, v in exact.items() if not isinstance(v, (float, list, dict))))
+        inexact = (float, list, dict, type(None))
+        return str(sorted((k, str(v)) for k, v in row.items() if not isinstance(v, inexact)))
 
     assert len(found) == len(expected)
     for left, right in zip(sorted(found, key=identity), sorted(expected, key=identity)):

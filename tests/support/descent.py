@@ -15,13 +15,15 @@ def sound_rows(folder, split=None):
         return len(values) == len(finite) == 64 and row["label_index"] in range(30)
 
     rows = filter(is_sound, table_records(folder, "feature_vectors"))
-    return sorted((row for row in rows if split in (None, row["split"])), key=lambda r: r["sample_id"])
+    wanted = (row for row in rows if split in (None, row["split"]))
+    return sorted(wanted, key=lambda row: row["sample_id"])
 
 
 def saved_head(folder, name):
     rows = [row for row in table_records(folder, "classifier_heads") if row["head"] == name]
     rows.sort(key=lambda row: row["class_index"])
-    return np.array([[*row["weights"], row["bias"]] for row in rows]), [row["label"] for row in rows]
+    params = np.array([[*row["weights"], row["bias"]] for row in rows])
+    return params, [row["label"] for row in rows]
 
 
 def row_losses(params, rows):
@@ -40,11 +42,18 @@ def assess(params, rows):
     return row_losses(params, rows).mean(), np.mean(scores.argmax(axis=1) == labels), gradient
 
 
-def fit(train, val, rate=0.001, epochs=5, workers=1, batch=32, n_classes=30, decay_every=None, laps=None):
-    """The final parameters and each epoch's metrics. ``laps`` lists versions of the training rows."""
+def fit_archive(folder, **options):
+    return fit(sound_rows(folder, "train"), sound_rows(folder, "val"), **options)
+
+
+def fit(
+    train, val, rate=0.001, epochs=5, workers=1, batch=32, n_classes=30, decay_every=None, laps=None
+):
+    """The final parameters and each epoch's metrics. ``laps`` lists versions of ``train``."""
     params = np.zeros((n_classes, len(train[0]["features"]) + 1))
     velocity, history = np.zeros_like(params), []
-    train_feeds = [cycle([row for lap in laps or [train] for row in lap[w::workers]]) for w in range(workers)]
+    versions = laps or [train]
+    train_feeds = [cycle([r for lap in versions for r in lap[w::workers]]) for w in range(workers)]
     val_feeds = [cycle(val[w::workers]) for w in range(workers)]
     for epoch in range(epochs):
         lr = rate * workers * (0.1 ** (epoch // decay_every) if decay_every else 1)
@@ -83,8 +92,8 @@ def blobs(n_rows, split, seed=0, width=5, n_classes=3, first_id=0, **extra):
     labels = draws.integers(n_classes, size=n_rows)
     features = np.float32(draws.normal(size=(n_rows, width)) + 2 * np.eye(width)[labels])
     return [
-        {"sample_id": first_id + 3 * at, "split": split, "label_index": int(label), "features": values, **extra}
-        for at, (label, values) in enumerate(zip(labels, features.tolist()))
+        dict(extra, sample_id=first_id + 3 * at, split=split, label_index=label, features=values)
+        for at, (label, values) in enumerate(zip(labels.tolist(), features.tolist()))
     ]
 
 

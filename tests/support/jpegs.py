@@ -1,7 +1,5 @@
 """JPEG files written and read by the JVM's own codec."""
 
-import numpy as np
-
 from tests.support.pictures import decode_png, encode_png
 
 _METADATA_FORMAT = "javax_imageio_jpeg_image_1.0"
@@ -52,7 +50,8 @@ def _call(spark, owner, target, name, *arguments):
     """Call through the public base class, as the codec's own classes are closed to reflection."""
     jvm = spark._jvm
     methods = jvm.java.lang.Class.forName(f"javax.imageio.{owner}").getMethods()
-    (method,) = (m for m in methods if m.getName() == name and m.getParameterCount() == len(arguments))
+    named = (method for method in methods if method.getName() == name)
+    (method,) = (method for method in named if method.getParameterCount() == len(arguments))
     values = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(arguments))
     for index, argument in enumerate(arguments):
         values[index] = argument

@@ -4,7 +4,12 @@ from dataclasses import dataclass, replace
 
 from tests.support.compare import table_records
 from tests.support.pictures import decode_png
-from trainfeed.operators.pictures.steps import RandomFlip, RandomResizedCrop, Resize, ResizeShortSide
+from trainfeed.operators.pictures.steps import (
+    RandomFlip,
+    RandomResizedCrop,
+    Resize,
+    ResizeShortSide,
+)
 from trainfeed.plans.recipes import CHANNEL_FIRST, CHANNEL_LAST
 
 TINY_FIRST = replace(

@@ -26,7 +26,8 @@ def wrap_png(height, width, colour, raw, palette=None, chunk_bytes=1 << 20):
     parts = [chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0))]
     parts += [chunk(b"tEXt", b"Title\0a flower")]
     parts += [] if palette is None else [chunk(b"PLTE", np.uint8(palette).tobytes())]
-    parts += [chunk(b"IDAT", packed[at : at + chunk_bytes]) for at in range(0, len(packed), chunk_bytes)]
+    for at in range(0, len(packed), chunk_bytes):
+        parts.append(chunk(b"IDAT", packed[at : at + chunk_bytes]))
     return SIGNATURE + b"".join(parts) + chunk(b"IEND", b"")
 
 
@@ -37,7 +38,8 @@ def encode_png(samples, colour=2, filters=(0,), **options):
         kind, row = filters[y % len(filters)], [0] * depth + samples[y].ravel().tolist()
         raw.append(kind)
         for at in range(depth, len(row)):
-            raw.append((row[at] - predict(kind, row[at - depth], above[at], above[at - depth])) % 256)
+            guess = predict(kind, row[at - depth], above[at], above[at - depth])
+            raw.append((row[at] - guess) % 256)
         above = row
     return wrap_png(height, width, colour, bytes(raw), **options)
 
@@ -90,7 +92,8 @@ def cubic(t, a=-0.5):
 @cache
 def axis_weights(old, new, kernel):
     r = old / new
-    weights = [[kernel((j + 0.5 - (i + 0.5) * r) / max(1, r)) for j in range(old)] for i in range(new)]
+    centres = [(i + 0.5) * r for i in range(new)]
+    weights = [[kernel((j + 0.5 - centre) / max(1, r)) for j in range(old)] for centre in centres]
     return np.array(weights) / np.sum(weights, axis=1, keepdims=True)
 
 
@@ -147,7 +150,8 @@ def profile(values, statistic, extra=0):
 
 
 def pooled_features(tensor, layer_rows, network):
-    for layer in sorted((row for row in layer_rows if row["network"] == network), key=lambda r: r["layer"]):
+    layers = (row for row in layer_rows if row["network"] == network)
+    for layer in sorted(layers, key=lambda row: row["layer"]):
         k = layer["kernel"]
         weights = np.reshape(layer["weights"], (layer["out_channels"], k, k, layer["in_channels"]))
         total = sum(tensor[i::k, j::k] @ weights[:, i, j].T for i in range(k) for j in range(k))

@@ -34,7 +34,13 @@ SCHEMAS = {
         "label_index": INT,
         "features": FLOATS,
     },
-    "feature_maps": {"map_id": LONG, "height": INT, "width": INT, "channels": INT, "activations": FLOATS},
+    "feature_maps": {
+        "map_id": LONG,
+        "height": INT,
+        "width": INT,
+        "channels": INT,
+        "activations": FLOATS,
+    },
     "backbone_layers": {
         "network": TEXT,
         "layer": INT,
@@ -51,7 +57,13 @@ SCHEMAS = {
         "weights": pa.list_(DOUBLE),
         "bias": DOUBLE,
     },
-    "training_runs": {"run_id": LONG, "recipe": TEXT, "base_lr": DOUBLE, "workers": INT, "batch_size": INT},
+    "training_runs": {
+        "run_id": LONG,
+        "recipe": TEXT,
+        "base_lr": DOUBLE,
+        "workers": INT,
+        "batch_size": INT,
+    },
     "step_log": {
         "run_id": LONG,
         "epoch": INT,
@@ -72,7 +84,8 @@ SCHEMAS = {
         "reported_at": INSTANT,
     },
 }
-LABELS = ["rose"] * 6 + ["Rose", "rose ", "", "10", "2", "e\u0301", "\u00e9", "\uff57", "\U0001f33c", None]
+RARE_LABELS = ["Rose", "rose ", "", "10", "2", "é", "é", "ｗ", "\U0001f33c", None]
+LABELS = ["rose"] * 6 + RARE_LABELS
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
 
@@ -80,7 +93,8 @@ def write_part(folder, name, rows, part):
     """Add one file of rows, given as tuples, to a table. A stream sees it whole or not at all."""
     schema, path = pa.schema(SCHEMAS[name]), folder / f"{name}.parquet"
     path.mkdir(exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(named, schema)
     pq.write_table(table, path / "_arriving")
     (path / "_arriving").rename(path / f"part-{part}.parquet")
 
@@ -102,7 +116,11 @@ def awkward_rows():
         "feature_maps": _maps(draws),
         "backbone_layers": _layers(draws),
         "classifier_heads": _heads(draws),
-        "training_runs": [(1, "chw", 0.01, 3, 32), (2, "hwc", None, 1, 2**31 - 1), (3, "hwc", 0.1, 2, 8)],
+        "training_runs": [
+            (1, "chw", 0.01, 3, 32),
+            (2, "hwc", None, 1, 2**31 - 1),
+            (3, "hwc", 0.1, 2, 8),
+        ],
         "step_log": _with_repeats(_log(draws)),
         "trials": _with_repeats(_trials(draws)),
     }
@@ -132,18 +150,21 @@ def _files():
         colour = list(SAMPLES)[at % 5]
         samples = noise.integers(40 if colour == 3 else 256, size=(*size, SAMPLES[colour]))
         palette = noise.integers(256, size=(40, 3)) if colour == 3 else None
-        files.append(encode_png(samples, colour, range(at % 6, -1, -1)[-5:], palette=palette, chunk_bytes=99))
+        filters = range(at % 6, -1, -1)[-5:]
+        files.append(encode_png(samples, colour, filters, palette=palette, chunk_bytes=99))
     good = files[5]
     damaged = good[:70] + bytes([good[70] ^ 1]) + good[71:]
-    broken = [None, b"", b"<html>404</html>", good[:8], good[:-1], damaged, wrap_png(2, 2, 0, bytes(5))]
+    too_few_pixels = wrap_png(2, 2, 0, bytes(5))
+    broken = [None, b"", b"<html>404</html>", good[:8], good[:-1], damaged, too_few_pixels]
     return files + [good] * 10 + broken
 
 
 def _uploads(draws, photo_ids, files):
     targets = [photo_ids[0]] * 8 + photo_ids[:8] + list(range(100, 108))
     moments = [None, START, START, _moment(draws), _moment(draws)]
+    pick = draws.choice
     return [
-        (i, draws.choice(targets), draws.choice(moments), _moment(draws), draws.choice(LABELS), file)
+        (i, pick(targets), pick(moments), _moment(draws), pick(LABELS), file)
         for i, file in zip(_ids(draws, len(files)), files)
     ]
 
@@ -154,7 +175,8 @@ def _values(draws, count, scale=1.0):
 
 def _vectors(draws):
     rows, zeros = [], [0.0] * 63
-    odd = [None, [], zeros, zeros + [0.0, 0.0], *(zeros + [x] for x in (0.0, 9.0, None, nan, inf, -inf))]
+    odd = [None, [], zeros, zeros + [0.0, 0.0]]
+    odd += [zeros + [last] for last in (0.0, 9.0, None, nan, inf, -inf)]
     for at, sample_id in enumerate(_ids(draws, 420)):
         label = draws.choice([0] * 14 + list(range(28)) + [None, -1, 30])
         features = odd[at // 10 % len(odd)] if at % 10 == 0 else _values(draws, 64, 3.0)
@@ -174,8 +196,11 @@ def _maps(draws):
 
 
 def _layers(draws):
+    def parameters(k, n_in, n_out):
+        return _values(draws, k * k * n_in * n_out, 0.2), _values(draws, n_out)
+
     return [
-        (network, at, k, n_in, n_out, _values(draws, k * k * n_in * n_out, 0.2), _values(draws, n_out))
+        (network, at, k, n_in, n_out, *parameters(k, n_in, n_out))
         for network in ("chw", "hwc")
         for at, (k, n_in, n_out) in enumerate([(8, 3, 5), (2, 5, 6), (2, 6, 64)])
     ]
@@ -206,7 +231,8 @@ def _log(draws):
 def _trials(draws):
     rows = []
     for at, trial_id in enumerate(_ids(draws, 150)):
-        loss = draws.choice([draws.random()] * 6 + [0.5, 0.5, 0.0, -0.0, -1.0, None, nan, inf, -inf])
+        odd_losses = [0.5, 0.5, 0.0, -0.0, -1.0, None, nan, inf, -inf]
+        loss = draws.choice([draws.random()] * 6 + odd_losses)
         status = draws.choice(["ok"] * 8 + ["OK", "failed", "running", None])
         search = draws.choice([-9, at % 7, 100 + at // 4])
         rows.append((trial_id, search, exp(draws.uniform(-10, -4)), loss, status, _moment(draws)))

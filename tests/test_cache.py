@@ -1,5 +1,6 @@
 import pickle
 from dataclasses import replace
+from operator import itemgetter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -27,9 +28,11 @@ def handles(spark, tmp_path):
 
 
 def test_handles_know_their_length_and_reopen_without_the_source(spark, handles):
-    assert {name: len(handle) for name, handle in handles.items()} == {"train": 7, "val": 2, "test": 0}
+    sizes = {name: len(handle) for name, handle in handles.items()}
+    assert sizes == {"train": 7, "val": 2, "test": 0}
     for handle in handles.values():
-        assert CachedDataset.open(spark, handle.path) == pickle.loads(pickle.dumps(handle)) == handle
+        assert CachedDataset.open(spark, handle.path) == handle
+        assert pickle.loads(pickle.dumps(handle)) == handle
         assert handle.read(spark).count() == len(handle)
 
 
@@ -46,7 +49,8 @@ def test_workers_read_their_shards_through_a_handle(spark, handles):
     train = handles["train"]
 
     def own_ids(shard):
-        return sorted(key for batch in train.read_batches(2, shard) for key in batch["id"].to_pylist())
+        batches = train.read_batches(2, shard)
+        return sorted(key for batch in batches for key in batch["id"].to_pylist())
 
     ship_package(spark)
     assert spark.sparkContext.range(2).map(own_ids).collect() == [[0, 2, 4, 6], [1, 3, 5]]
@@ -88,11 +92,11 @@ def test_every_photo_lands_in_exactly_one_prepared_set(spark, pictures_dir, tmp_
     assert sets == written
     assert sets.n_rows == len(usable(pictures_dir))
     assert len(sets.train.read(spark).inputFiles()) >= 2
-    stored = [row for part in (sets.train, sets.val, sets.quarantine) for row in records(part.read(spark))]
+    parts = sets.train, sets.val, sets.quarantine
+    stored = [row for part in parts for row in records(part.read(spark))]
     assert sum(row["reason"] is not None for row in stored) == len(sets.quarantine)
-    assert sorted((row["photo_id"], row["content"], row["label"]) for row in stored) == sorted(
-        (row["photo_id"], row["content"], row["label"]) for row in table_records(pictures_dir, "photos")
-    )
+    photo = itemgetter("photo_id", "content", "label")
+    assert sorted(map(photo, stored)) == sorted(map(photo, table_records(pictures_dir, "photos")))
     sets.delete(spark)
     assert list(tmp_path.iterdir()) == []
 

@@ -48,26 +48,31 @@ def test_stored_features_of_augmented_passes(spark, pictures_dir):
         index, levels = photos[row["photo_id"]]
         tensor = pictures.train_tensor(levels, pictures.box_of(row), row["flipped"])
         assert row["label_index"] == index
-        np.testing.assert_allclose(row["features"], pictures.pooled_features(tensor, layers, "chw"), atol=0.01)
+        expected = pictures.pooled_features(tensor, layers, "chw")
+        np.testing.assert_allclose(row["features"], expected, atol=0.01)
 
 
 def test_features_are_written_by_epoch_with_dictionary_and_quarantine(spark, awkward_dir):
     photos = inputs.photos(spark, awkward_dir)
     stored = store_features(photos, "photo_id", TINY_FIRST, MeanColour(), augmented_epochs=2)
-    assert [row.label for row in stored.labels.orderBy("label_index").collect()] == labels_of(awkward_dir)
+    labels = [row.label for row in stored.labels.orderBy("label_index").collect()]
+    assert labels == labels_of(awkward_dir)
     one_epoch = keyed(spark.read.parquet(f"{stored.path}/photos/part=usable/epoch=1"), "photo_id")
     assert one_epoch.keys() == usable(awkward_dir).keys()
     left_out = [row for row in records(photos) if row["photo_id"] not in one_epoch]
-    assert_same_rows(records(stored.quarantine.where("reason is not null").drop("reason")), left_out)
+    explained = stored.quarantine.where("reason is not null").drop("reason")
+    assert_same_rows(records(explained), left_out)
 
 
 def test_classifying_with_the_saved_model(spark, pictures_dir):
     layers, photos = table_records(pictures_dir, "backbone_layers"), decoded(pictures_dir)
     head, expected = descent.saved_head(pictures_dir, "current"), []
     for key in (row["photo_id"] for row in table_records(pictures_dir, "photos")):
-        label, confidence = pictures.classify(photos[key][1], layers, *head) if key in photos else (None, None)
+        label = confidence = None
+        if scored := key in photos:
+            label, confidence = pictures.classify(photos[key][1], layers, *head)
         expected.append(
-            {"photo_id": key, "scored": key in photos, "predicted_label": label, "confidence": confidence}
+            {"photo_id": key, "scored": scored, "predicted_label": label, "confidence": confidence}
         )
     assert_same_rows(records(classifiers.classify_photos(spark, pictures_dir)), expected, 2e-3)
 
@@ -85,7 +90,8 @@ def test_training_learns_the_photos(spark, medium_dir, query, workers, least_acc
     epochs = records(query(spark, medium_dir).orderBy("epoch"))
     first, last = epochs[0], epochs[-1]
     assert {row["epoch"] for row in epochs} == set(range(5))
-    assert (last["n_rows"], last["n_classes"]) == (len(usable(medium_dir)), len(labels_of(medium_dir)))
+    assert last["n_rows"] == len(usable(medium_dir))
+    assert last["n_classes"] == len(labels_of(medium_dir))
     assert last["lr"] == 0.001 * workers
     assert last["train_steps"] == last["n_train"] // (32 * workers)
     assert last["val_steps"] == max(1, (last["n_rows"] - last["n_train"]) // (32 * workers))
@@ -93,7 +99,9 @@ def test_training_learns_the_photos(spark, medium_dir, query, workers, least_acc
     assert last["val_acc"] >= least_accuracy
 
 
-@pytest.mark.parametrize("query", [classifiers.tune_classifier_chw, classifiers.tune_classifier_hwc])
+@pytest.mark.parametrize(
+    "query", [classifiers.tune_classifier_chw, classifiers.tune_classifier_hwc]
+)
 def test_each_trial_trains_at_its_own_rate(spark, medium_dir, query):
     better, worse = records(query(spark, medium_dir).orderBy("loss"))
     assert all(math.exp(-10) <= trial["lr"] <= math.exp(-4) for trial in (better, worse))
@@ -104,13 +112,16 @@ def test_each_trial_trains_at_its_own_rate(spark, medium_dir, query):
 def test_a_saved_model_labels_new_uploads(spark, medium_dir):
     found = keyed(classifiers.train_and_classify_uploads(spark, medium_dir), "upload_id")
     uploads = decoded(medium_dir, "photo_uploads", "upload_id")
-    assert {key: row["label"] for key, row in found.items()} == {k: v[0] for k, v in uploads.items()}
+    own_labels = {key: label for key, (label, _) in uploads.items()}
+    assert {key: row["label"] for key, row in found.items()} == own_labels
     assert np.mean([row["predicted_label"] == row["label"] for row in found.values()]) >= 0.25
 
 
 def test_training_sees_exactly_the_batches_that_a_worker_would_be_fed(spark, sets):
-    pooled = Consumer(lambda features, _: [features.mean(axis=(2, 3))], [Field("x", np.float32, (4, 3))])
-    batches = tensor_batches(spark, sets, TINY_FIRST, SCHEDULE, consumer=pooled).where("split = 'train'")
+    colours = Field("x", np.float32, (4, 3))
+    pooled = Consumer(lambda features, _: [features.mean(axis=(2, 3))], [colours])
+    batches = tensor_batches(spark, sets, TINY_FIRST, SCHEDULE, consumer=pooled)
+    batches = batches.where("split = 'train'")
     rows = [
         {"features": features, "label_index": label}
         for batch in records(batches.orderBy("epoch", "step"))
@@ -137,7 +148,7 @@ def test_training_repeats_under_another_layout_and_failing_tasks(spark, small_di
     np.testing.assert_array_equal(first.head.params, second.head.params)
 
 
-def test_a_model_is_read_back_only_with_its_own_network_and_recipe(spark, small_dir, sets, tmp_path):
+def test_a_saved_model_needs_its_own_network_and_recipe(spark, small_dir, sets, tmp_path):
     model, _ = train_classifier(spark, sets, TINY_LAST, MeanColour(), SCHEDULE)
     path = model.save(spark, str(tmp_path))
     loaded = Classifier.load(spark, path, MeanColour(), TINY_LAST)
@@ -180,4 +191,5 @@ def test_an_onnx_file_serves_as_the_network(spark, awkward_dir, tmp_path, channe
     found = keyed(stored.features, "photo_id")
     for key, (_, levels) in usable(awkward_dir).items():
         tensor = pictures.resize(levels, 8, 8, pictures.cubic) / 127.5 - 1
-        np.testing.assert_allclose(found[key]["features"], tensor.clip(0).mean(axis=(0, 1)), atol=1e-3)
+        expected = tensor.clip(0).mean(axis=(0, 1))
+        np.testing.assert_allclose(found[key]["features"], expected, atol=1e-3)

@@ -35,9 +35,11 @@ def test_groups_larger_than_a_task_are_fitted_in_waves(spark, monkeypatch, broad
     rows = []
     for group, sizes in enumerate([(39, 45), (20, 0), (31, 3), (19, 25), (4, 1), (3, 30), (0, 2)]):
         for split, size in zip(("train", "val"), sizes):
-            rows += descent.blobs(size, split, len(rows), first_id=10 * len(rows), collection_id=group)
+            seed = len(rows)
+            rows += descent.blobs(size, split, seed, first_id=10 * seed, collection_id=group)
     frame = descent.as_frame(spark, rows, ", collection_id bigint")
-    fits = fit_groups(frame, "collection_id", "sample_id", 5, 3, Optimizer(0.1), Schedule(3, 4), 320)
+    settings = {"optimizer": Optimizer(0.1), "schedule": Schedule(3, 4), "segment_bytes": 320}
+    fits = fit_groups(frame, "collection_id", "sample_id", 5, 3, **settings)
 
     heads, expected = fit_one_by_one(rows, batch=4, rate=0.1, epochs=3, n_classes=3)
     assert_same_rows(records(fits.summary), expected)

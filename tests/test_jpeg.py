@@ -52,7 +52,8 @@ def test_damage_never_escapes_as_another_error(spark):
     content = encode_jpeg(spark, ramps(9, 9))
     for at in range(3, len(content)):
         for value in (0x00, 0xFF):
-            assert JPEG.fault(content[:at] + bytes([value]) + content[at + 1 :]) in (None, "corrupt")
+            damaged = content[:at] + bytes([value]) + content[at + 1 :]
+            assert JPEG.fault(damaged) in (None, "corrupt")
 
 
 def test_one_codec_reads_both_formats(spark):

@@ -16,7 +16,7 @@ def encoded(dictionary, rows, **options):
 
 
 @pytest.mark.parametrize("broadcast_rows", [lookup.BROADCAST_ROWS, 3])
-def test_labels_are_numbered_by_code_point_with_or_without_a_broadcast(spark, monkeypatch, broadcast_rows):
+def test_labels_are_numbered_by_code_point_at_any_size(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", broadcast_rows)
     labels = ORDERED[::-1] + ["b"] * 20 + [None] * 5
     rows = labelled(spark, labels)
@@ -24,7 +24,8 @@ def test_labels_are_numbered_by_code_point_with_or_without_a_broadcast(spark, mo
     for dictionary in (built, LabelDictionary.of(built.table)):
         assert dictionary.n_classes == len(ORDERED)
         assert dictionary.fits_broadcast == (broadcast_rows > 3)
-        assert encoded(dictionary, rows) == [ORDERED.index(x) if x in ORDERED else None for x in labels]
+        expected = [None if label is None else ORDERED.index(label) for label in labels]
+        assert encoded(dictionary, rows) == expected
 
 
 def test_a_very_long_label_is_kept_whole_and_not_broadcast(spark):

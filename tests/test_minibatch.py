@@ -48,7 +48,8 @@ def assert_matches_loop(fit, schedule, **options):
 def test_two_steps_give_known_weights():
     model, features = Descent.at_zero(2, 2), np.eye(2)[None, None]
     losses = [model.train(features, np.array([[[0, 1]]]), 0.1, 0.9)[0, 0] / 2 for _ in range(2)]
-    np.testing.assert_allclose([*losses, model.params[0, 0]], [0.693147, 0.668460, 0.071875], atol=1e-6)
+    np.testing.assert_allclose(losses, [0.693147, 0.668460], atol=1e-6)
+    np.testing.assert_allclose(model.params[0, 0], 0.071875, atol=1e-6)
 
 
 @pytest.mark.parametrize(
@@ -60,13 +61,13 @@ def test_two_steps_give_known_weights():
     ],
 )
 def test_archive_fits(spark, tables_dir, query, options):
-    _, history = descent.fit(*(descent.sound_rows(tables_dir, s) for s in ("train", "val")), **options)
+    _, history = descent.fit_archive(tables_dir, **options)
     result = query(spark, tables_dir)
     assert_same_rows(records(result), descent.only(history, result.columns))
 
 
 def test_a_resumed_archive_fit_equals_an_unbroken_one(spark, tables_dir):
-    params, _ = descent.fit(*(descent.sound_rows(tables_dir, s) for s in ("train", "val")), workers=2)
+    params, _ = descent.fit_archive(tables_dir, workers=2)
     expected = [
         {"class_index": k, "feature_index": j, "weight": weight}
         for (k, j), weight in np.ndenumerate(params)
@@ -108,7 +109,9 @@ def test_a_stretch_of_the_feed_opens_only_its_own_segments(spark):
 @pytest.mark.parametrize("segment_rows", [9, 1000])
 def test_each_lap_of_an_augmented_feed_reads_its_own_version(spark, segment_rows):
     laps = [descent.blobs(53, "train", seed=10 + lap) for lap in range(3)]
-    rows = [row | {"lap": lap, "position": at} for lap in range(3) for at, row in enumerate(laps[lap])]
+    rows = []
+    for lap, version in enumerate(laps):
+        rows += [row | {"lap": lap, "position": at} for at, row in enumerate(version)]
     rows += [row | {"lap": 0, "position": at} for at, row in enumerate(VAL)]
     frame = descent.as_frame(spark, rows, ", lap int, position bigint")
     with store_feed(frame, 5, 3, 2, segment_rows * ROW_BYTES) as feed:
@@ -135,7 +138,8 @@ def test_a_rerun_starts_from_the_last_complete_checkpoint(spark, tmp_path):
         (unfinished / "state.npy").write_bytes(b"")
         for schedule in (SCHEDULE, SCHEDULE, Schedule(1, 4, 2)):
             assert_matches_loop(fit_head(feed, Optimizer(0.1), schedule, str(tmp_path)), schedule)
-        epochs = sorted(path.name.split("-")[1] for path in tmp_path.iterdir() if path != unfinished)
+        finished = set(tmp_path.iterdir()) - {unfinished}
+        epochs = sorted(path.name.split("-")[1] for path in finished)
         assert epochs == ["000001", "000002", "000003"]
         with pytest.raises(ValueError, match="another run"):
             fit_head(feed, Optimizer(0.2), SCHEDULE, str(tmp_path))

@@ -78,7 +78,7 @@ def test_geometry(spark, pictures_dir, query, plain):
     [
         (queries.image_to_chw, lambda levels: np.moveaxis(levels / 255, 2, 0)),
         (queries.image_to_hwc, lambda levels: levels),
-        (queries.normalize_channels, lambda levels: np.moveaxis(pictures.standardise(levels), 2, 0)),
+        (queries.normalize_channels, lambda rgb: pictures.standardise(rgb).transpose(2, 0, 1)),
         (queries.scale_symmetric, lambda levels: levels / 127.5 - 1),
     ],
 )
@@ -93,7 +93,8 @@ def test_tensors_at_own_size(spark, pictures_dir, query, plain):
 def test_decoding_keeps_a_row_for_every_photo(spark, pictures_dir):
     expected = []
     for row in table_records(pictures_dir, "photos"):
-        levels, found = pictures.decode_png(row["content"]), dict.fromkeys(["height", "width", "pixels"])
+        levels = pictures.decode_png(row["content"])
+        found = dict.fromkeys(["height", "width", "pixels"])
         if levels is not None:
             found = size_of(levels) | {"pixels": levels.tobytes()}
         expected.append({"photo_id": row["photo_id"], "decoded": levels is not None} | found)
@@ -145,7 +146,7 @@ def test_preprocessing(spark, pictures_dir, query, plain):
 @pytest.mark.parametrize(
     ("recipe", "shape", "plain"),
     [
-        (CHANNEL_FIRST, (3, 224, 224), lambda levels: np.moveaxis(pictures.eval_tensor(levels), 2, 0)),
+        (CHANNEL_FIRST, (3, 224, 224), lambda rgb: pictures.eval_tensor(rgb).transpose(2, 0, 1)),
         (CHANNEL_LAST, (224, 224, 3), pictures.hwc_tensor),
     ],
 )

@@ -21,7 +21,8 @@ SIZES = st.tuples(st.integers(1, 130), st.integers(1, 130))
 
 
 def noise(height, width):
-    return np.random.default_rng(height * width).integers(256, size=(height, width, 3), dtype=np.uint8)
+    draws = np.random.default_rng(height * width)
+    return draws.integers(256, size=(height, width, 3), dtype=np.uint8)
 
 
 def after(levels, *steps, seed=0):

@@ -13,7 +13,9 @@ KEYS = [
     *range(-70_000, 140_000, 997),
     *(DRAWS.getrandbits(64) - 2**63 for _ in range(100)),
 ]
-ROWS = [(DRAWS.choice("aaabc"), key, DRAWS.choice([0.5, 0.5, -1.0, DRAWS.random()])) for key in KEYS]
+ROWS = [
+    (DRAWS.choice("aaabc"), key, DRAWS.choice([0.5, 0.5, -1.0, DRAWS.random()])) for key in KEYS
+]
 
 
 @pytest.fixture(params=["few buckets", "too many buckets to collect"], autouse=True)
@@ -29,7 +31,8 @@ def rows(spark):
 
 def numbered(order):
     expected = set()
-    for _, members in groupby(sorted(ROWS, key=lambda row: (row[0], order(row))), lambda row: row[0]):
+    ordered = sorted(ROWS, key=lambda row: (row[0], order(row)))
+    for _, members in groupby(ordered, lambda row: row[0]):
         members = list(members)
         expected |= {(*row, position, len(members)) for position, row in enumerate(members)}
     return expected

@@ -13,7 +13,7 @@ from trainfeed.queries import tuning
 
 
 def loss_at(folder, rate):
-    _, history = descent.fit(*(descent.sound_rows(folder, s) for s in ("train", "val")), rate)
+    _, history = descent.fit_archive(folder, rate=rate)
     return history[-1]["val_loss"]
 
 
@@ -46,7 +46,7 @@ def test_grid_trials_and_the_refit_match_plain_loops(spark, tables_dir):
 
 
 def test_the_adaptive_search_reports_true_losses_and_finds_a_good_rate(spark, tables_dir):
-    trials = sorted(records(tuning.tune_adaptive(spark, tables_dir)), key=lambda row: row["trial_id"])
+    trials = records(tuning.tune_adaptive(spark, tables_dir).orderBy("trial_id"))
     assert [(row["trial_id"], row["wave"]) for row in trials] == [(at, at // 2) for at in range(12)]
     assert len({row["lr"] for row in trials}) == 12
     for at, row in enumerate(trials):
@@ -58,8 +58,12 @@ def test_the_adaptive_search_reports_true_losses_and_finds_a_good_rate(spark, ta
 
 def test_a_failed_trial_is_recorded_and_never_wins(spark, feed):
     table = trial_table(spark, Ledger(feed).run_wave([math.inf, 0.01, 0.01])).orderBy("trial_id")
-    found = [(row.status, row.loss is None, row.best_loss is None, row.is_best) for row in table.collect()]
-    assert found == [("failed", True, True, False), ("ok", False, False, True), ("ok", False, False, False)]
+    found = table.selectExpr("status", "loss is null", "best_loss is null", "is_best").collect()
+    assert found == [
+        ("failed", True, True, False),
+        ("ok", False, False, True),
+        ("ok", False, False, False),
+    ]
 
 
 def test_a_stopped_search_goes_on_from_its_recorded_waves(feed, tmp_path):

@@ -14,9 +14,19 @@ from trainfeed.operators import lookup
 from trainfeed.operators.labels import LabelDictionary
 from trainfeed.operators.transforms import tensor_shape
 from trainfeed.queries import inputs, streams
-from trainfeed.streaming.monitors import STEP_LOG_COLUMNS, TRIAL_COLUMNS, EpochMonitor, SearchMonitor
+from trainfeed.streaming.monitors import (
+    STEP_LOG_COLUMNS,
+    TRIAL_COLUMNS,
+    EpochMonitor,
+    SearchMonitor,
+)
 from trainfeed.streaming.plumbing import read_stream
-from trainfeed.streaming.uploads import UPLOAD_COLUMNS, UploadCache, UploadPredictions, UploadTensors
+from trainfeed.streaming.uploads import (
+    UPLOAD_COLUMNS,
+    UploadCache,
+    UploadPredictions,
+    UploadTensors,
+)
 
 
 @pytest.fixture
@@ -28,7 +38,8 @@ def deliver(spark, tmp_path):
         for parts in ([0], [1, 2], [3]):
             for part in parts:
                 write_part(tmp_path, name, rows[part::4], part)
-            catch_up(read_stream(spark, inputs.table_path(str(tmp_path), name), columns, files_per_batch=1))
+            path = inputs.table_path(str(tmp_path), name)
+            catch_up(read_stream(spark, path, columns, files_per_batch=1))
             for commits in (tmp_path / "job").rglob("commits") if parts == [1, 2] else ():
                 forget_last_commit(commits)
 
@@ -58,12 +69,14 @@ def upload_statuses(folder):
 
 
 def daily_totals(folder):
-    sound, layers = decoded(folder, "photo_uploads", "upload_id"), table_records(folder, "backbone_layers")
+    sound = decoded(folder, "photo_uploads", "upload_id")
+    layers = table_records(folder, "backbone_layers")
     head, days, totals = descent.saved_head(folder, "current"), defaultdict(list), []
     for key, row in distinct_uploads(folder).items():
         days[(row["sent_at"] or row["received_at"]).date()].append(key)
     for day, keys in days.items():
-        scored = [(sound[k][0], *pictures.classify(sound[k][1], layers, *head)) for k in keys if k in sound]
+        photos = [sound[key] for key in keys if key in sound]
+        scored = [(label, *pictures.classify(levels, layers, *head)) for label, levels in photos]
         totals.append(
             {
                 "upload_day": day,
@@ -80,9 +93,10 @@ def daily_totals(folder):
 @pytest.mark.parametrize(
     ("monitor_type", "name", "columns", "sql"),
     [
-        pytest.param(EpochMonitor, "step_log", STEP_LOG_COLUMNS, streams.STREAM_EPOCH_METRICS_SQL, id="epochs"),
-        pytest.param(SearchMonitor, "trials", TRIAL_COLUMNS, streams.STREAM_BEST_TRIAL_SQL, id="searches"),
+        (EpochMonitor, "step_log", STEP_LOG_COLUMNS, streams.STREAM_EPOCH_METRICS_SQL),
+        (SearchMonitor, "trials", TRIAL_COLUMNS, streams.STREAM_BEST_TRIAL_SQL),
     ],
+    ids=["epochs", "searches"],
 )
 def test_monitors_survive_restarts(spark, tmp_path, deliver, monitor_type, name, columns, sql):
     monitor = monitor_type(spark, f"{tmp_path}/job")
@@ -93,17 +107,22 @@ def test_monitors_survive_restarts(spark, tmp_path, deliver, monitor_type, name,
 def test_the_upload_cache_survives_restarts(spark, tmp_path, deliver):
     cache = UploadCache(spark, f"{tmp_path}/job")
     deliver("photo_uploads", UPLOAD_COLUMNS, lambda stream: cache.start(stream).awaitTermination())
-    listed = cache.read().selectExpr("upload_id", "photo_id", "label", "length(content) n_bytes", "split")
-    assert_same_rows(records(listed), run_sql(tmp_path, streams.STREAM_CACHE_UPLOADS_SQL).to_pylist())
-    refused = [row for row in distinct_uploads(tmp_path).values() if None in (row["label"], row["content"])]
+    columns = "upload_id", "photo_id", "label", "length(content) n_bytes", "split"
+    expected = run_sql(tmp_path, streams.STREAM_CACHE_UPLOADS_SQL).to_pylist()
+    assert_same_rows(records(cache.read().selectExpr(*columns)), expected)
+    uploads = distinct_uploads(tmp_path).values()
+    refused = [row for row in uploads if None in (row["label"], row["content"])]
     assert_same_rows(records(cache.quarantine().drop("reason")), refused)
 
 
 def test_upload_tensors_survive_restarts(spark, awkward_dir, tmp_path, deliver):
     job = UploadTensors(spark, f"{tmp_path}/job", TINY_LAST)
     dictionary = LabelDictionary.build(inputs.photos(spark, awkward_dir))
-    deliver("photo_uploads", UPLOAD_COLUMNS, lambda rows: job.start(rows, dictionary).awaitTermination())
 
+    def catch_up(stream):
+        job.start(stream, dictionary).awaitTermination()
+
+    deliver("photo_uploads", UPLOAD_COLUMNS, catch_up)
     tensors, refused = keyed(job.tensors(), "upload_id"), keyed(job.quarantine(), "upload_id")
     statuses = dict.fromkeys(tensors, "ok") | {key: row["status"] for key, row in refused.items()}
     assert statuses == upload_statuses(awkward_dir)
@@ -115,7 +134,7 @@ def test_upload_tensors_survive_restarts(spark, awkward_dir, tmp_path, deliver):
 
 
 @pytest.mark.parametrize("broadcast_rows", [lookup.BROADCAST_ROWS, 3])
-def test_tensors_stream_to_a_callers_sink(spark, awkward_dir, tmp_path, monkeypatch, broadcast_rows):
+def test_tensors_stream_to_any_sink(spark, awkward_dir, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", broadcast_rows)
     dictionary, received = LabelDictionary.build(inputs.photos(spark, awkward_dir)), []
     uploads = read_stream(spark, inputs.table_path(awkward_dir, "photo_uploads"), UPLOAD_COLUMNS)
@@ -131,7 +150,8 @@ def test_tensors_stream_to_a_callers_sink(spark, awkward_dir, tmp_path, monkeypa
 
 
 def test_predictions_and_daily_totals_survive_restarts(spark, awkward_dir, tmp_path, deliver):
-    job, model = UploadPredictions(spark, f"{tmp_path}/job"), inputs.saved_classifier(spark, awkward_dir)
+    job = UploadPredictions(spark, f"{tmp_path}/job")
+    model = inputs.saved_classifier(spark, awkward_dir)
 
     def catch_up(stream):
         job.start_classifying(stream, model).awaitTermination()
@@ -150,13 +170,15 @@ def test_preprocessed_uploads_match_plain_arithmetic(spark, pictures_dir):
         row = dict.fromkeys(result.columns) | {"upload_id": key, "status": status}
         if status == "ok":
             label, levels = sound[key]
-            row |= {"label_index": labels.index(label)} | pictures.profile(pictures.hwc_tensor(levels), "rms")
+            row["label_index"] = labels.index(label)
+            row |= pictures.profile(pictures.hwc_tensor(levels), "rms")
         expected.append(row)
     assert_same_rows(records(result), expected, 1e-3)
 
 
 def test_daily_totals_match_plain_arithmetic(spark, small_dir):
-    assert_same_rows(records(streams.stream_classify_uploads(spark, small_dir)), daily_totals(small_dir), 2e-3)
+    found = records(streams.stream_classify_uploads(spark, small_dir))
+    assert_same_rows(found, daily_totals(small_dir), 2e-3)
 
 
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
@@ -170,4 +192,5 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(records(monitor.read()), run_sql(tmp_path, streams.STREAM_EPOCH_METRICS_SQL).to_pylist())
+    expected = run_sql(tmp_path, streams.STREAM_EPOCH_METRICS_SQL).to_pylist()
+    assert_same_rows(records(monitor.read()), expected)

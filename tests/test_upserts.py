@@ -11,7 +11,7 @@ from trainfeed.sources.upserts import KeyedTable
 
 
 @pytest.mark.parametrize("broadcast_keys", [upserts.MAX_BROADCAST_KEYS, 0])
-def test_upserts_overlay_older_rows_through_compactions(spark, tmp_path, monkeypatch, broadcast_keys):
+def test_upserts_overlay_rows_through_compactions(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr(upserts, "MAX_BROADCAST_KEYS", broadcast_keys)
     table, expected = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2), {}
     assert not table.exists()
@@ -28,16 +28,19 @@ def test_a_stopped_upsert_leaves_the_old_table_and_can_be_rerun(spark, tmp_path)
     failing = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise("new")
     with pytest.raises(PySparkException, match="stopped"):
         table.upsert(rows.withColumn("value", failing))
-    rows.withColumn("value", F.lit("never finished")).write.parquet(f"{tmp_path}/v999999999999-left")
+    unfinished = f"{tmp_path}/v999999999999-left"
+    rows.withColumn("value", F.lit("never finished")).write.parquet(unfinished)
     assert [row.value for row in table.read().collect()] == ["old"] * 4
     table.upsert(rows.withColumn("value", F.lit("new")))
     assert [row.value for row in table.read().collect()] == ["new"] * 4
 
 
 def test_uploads_merge_alike_in_any_order_and_however_often(spark, awkward_dir, tmp_path):
-    photos, uploads = inputs.photos(spark, awkward_dir), inputs.table(spark, awkward_dir, "photo_uploads")
+    photos = inputs.photos(spark, awkward_dir)
+    uploads = inputs.table(spark, awkward_dir, "photo_uploads")
     expected = run_sql(awkward_dir, REFRESH_CACHE_SQL).to_pylist()
     for part in (2, 0, 1, 0):
         cache = create_photo_cache(photos, str(tmp_path))
         merge_uploads(cache, uploads.where(F.pmod("upload_id", F.lit(3)) == part))
-    assert_same_rows(records(open_photo_cache(spark, str(tmp_path)).read().drop("sent_at")), expected)
+    reopened = open_photo_cache(spark, str(tmp_path))
+    assert_same_rows(records(reopened.read().drop("sent_at")), expected)

@@ -40,16 +40,16 @@ def test_all_stages_share_one_split_and_learn(spark, medium_dir, query, least_ac
     assert [name for name, stage in stages.items() if stage["is_best"]] == [best]
 
 
-def test_a_restart_skips_finished_stages_and_gives_the_same_rows(spark, small_dir, run, monkeypatch):
+def test_a_restart_skips_finished_stages_and_ends_the_same(spark, small_dir, run, monkeypatch):
     unbroken = records(run("unbroken").stages)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Classifier, "save", stop)
         run()
-    for finished in ("prepare_datasets", "search_rate"):
+    for finished in ("prepare_datasets", "feature_feed", "search_rate"):
         monkeypatch.setattr(workflow, finished, stop)
     assert_same_rows(records(run().stages), unbroken)
 
-    monkeypatch.setattr(workflow, "feature_feed", stop)
+    monkeypatch.setattr(workflow, "fit_head", stop)
     outcome = run()
     assert_same_rows(records(outcome.stages), unbroken)
     model = Classifier.load(spark, outcome.model_path, MeanColour(), TINY_FIRST)

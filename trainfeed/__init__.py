@@ -1,3 +1,3 @@
-"""Turn labelled picture tables into training batches, and fit, tune and apply classifiers on Spark."""
+"""Training batches and transfer learning for tables of labelled pictures, on Spark."""
 
 __version__ = "0.1.0"

@@ -48,7 +48,7 @@ class Visit(NamedTuple):
 
 @dataclass(frozen=True)
 class Feed:
-    """A stored feed. Use it as a context manager to remove its files afterwards.
+    """A stored feed. The run that wrote it can use it as a context manager, to remove it after.
 
     It serves any number of workers that divides ``n_shards``, and any number of fits.
     """
@@ -61,6 +61,13 @@ class Feed:
     segment_rows: int
     cycles: Mapping[str, Cycle]
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Feed:
+        """A feed that any run has finished writing."""
+        shape = folders.read_manifest(spark, path)
+        cycles = {split: Cycle(*cycle) for split, cycle in shape.pop("cycles").items()}
+        return cls(spark, path, cycles=cycles, **shape)
+
     def __enter__(self) -> Feed:
         return self
 
@@ -104,6 +111,7 @@ def store_feed(
     n_classes: int,
     n_shards: int = 1,
     segment_bytes: int = SEGMENT_BYTES,
+    cache_dir: str | None = None,
 ) -> Feed:
     """Store sound rows that have ``split``, ``position``, ``label_index`` and ``features``.
 
@@ -111,7 +119,7 @@ def store_feed(
     32-bit floats.
     """
     placed = numbered.withColumns({"key": F.col("position"), "offset": F.col("position")})
-    return _store(placed, width, n_classes, n_shards, rows_within(segment_bytes, width))
+    return _store(placed, width, n_classes, n_shards, rows_within(segment_bytes, width), cache_dir)
 
 
 def store_in_key_order(
@@ -131,9 +139,17 @@ def store_in_key_order(
     return _store(placed, width, n_classes, n_shards, segment_rows)
 
 
-def _store(placed: DataFrame, width: int, n_classes: int, n_shards: int, segment_rows: int) -> Feed:
+def _store(
+    placed: DataFrame,
+    width: int,
+    n_classes: int,
+    n_shards: int,
+    segment_rows: int,
+    cache_dir: str | None = None,
+) -> Feed:
     check_head_size(n_classes * (width + 1))
-    spark, path = placed.sparkSession, folders.new_folder(placed.sparkSession, "feed")
+    spark = placed.sparkSession
+    path = folders.new_folder(spark, "feed", cache_dir)
     segment_rows = n_shards * math.ceil(segment_rows / n_shards)
     if "lap" not in placed.columns:
         placed = placed.withColumn("lap", F.lit(0))
@@ -146,4 +162,7 @@ def _store(placed: DataFrame, width: int, n_classes: int, n_shards: int, segment
     cycles = {TRAIN: Cycle(), VAL: Cycle()}
     for split, n_stored, n_laps, checksum in totals.collect():
         cycles[split] = Cycle(n_stored // n_laps, n_laps, checksum)
-    return Feed(spark, path, width, n_classes, n_shards, segment_rows, cycles)
+    shape = {"width": width, "n_classes": n_classes, "n_shards": n_shards}
+    shape |= {"segment_rows": segment_rows, "cycles": cycles}
+    folders.write_manifest(spark, path, shape)
+    return Feed(spark, path, **shape)

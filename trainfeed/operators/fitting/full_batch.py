@@ -105,7 +105,8 @@ def fit_converged(
         moments = row_mean(_second_moments, len(ridge) ** 2).reshape(len(ridge), -1)
         preconditioner = np.linalg.inv(moments / n_classes + np.diag(ridge))
         start = np.zeros((n_classes, width + 1))
-        return LinearHead(lbfgs.minimise(objective, start, preconditioner, is_close_enough, max_scans))
+        best = lbfgs.minimise(objective, start, preconditioner, is_close_enough, max_scans)
+    return LinearHead(best)
 
 
 @contextmanager

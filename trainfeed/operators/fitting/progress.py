@@ -14,7 +14,9 @@ from trainfeed.operators.heads import LinearHead
 from trainfeed.runtime import local_table
 from trainfeed.sources import folders
 
-_METRICS = "train_loss double, train_acc double, val_loss double, val_acc double, weight_norm double"
+_METRICS = """
+    train_loss double, train_acc double, val_loss double, val_acc double, weight_norm double
+"""
 
 
 @dataclass(frozen=True)

@@ -92,7 +92,8 @@ class PatchNetwork:
         first, *rest = self.layers
         weights = first.weights * gain.repeat(first.kernel**2)
         bias = first.bias - weights @ centre.repeat(first.kernel**2)
-        return PatchNetwork((PatchLayer(first.kernel, np.float32(weights), np.float32(bias)), *rest))
+        absorbed = PatchLayer(first.kernel, np.float32(weights), np.float32(bias))
+        return PatchNetwork((absorbed, *rest))
 
     def pooled(self, tensor: np.ndarray) -> np.ndarray:
         for layer in self.layers:

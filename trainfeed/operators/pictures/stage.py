@@ -64,8 +64,8 @@ def map_pictures(
     Pictures are files in ``content``; with no codec they are sound ``height``, ``width`` and
     ``pixels`` columns instead. All other columns pass through.
 
-    Random steps need a ``seed``. With ``n_laps``, a picture is decoded once and gives a row for each
-    ``lap``, augmented afresh.
+    Random steps need a ``seed``. With ``n_laps``, a picture is decoded once and gives a row for
+    each ``lap``, augmented afresh.
 
     A bad file gives no row ("skip"), fails the job ("fail") or gives one row with null results
     ("keep"). Keeping adds ``reason`` and ``content``, both null for good rows, so that one pass

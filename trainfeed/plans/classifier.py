@@ -78,6 +78,7 @@ def feature_feed(
     network: Network,
     schedule: Schedule,
     codec: Codec = PNG,
+    cache_dir: str | None = None,
 ) -> Feed:
     """Store the network's features of the cached photos in reading order.
 
@@ -102,7 +103,7 @@ def feature_feed(
 
     rows = features(TRAIN, schedule.epochs if recipe.augments else 1).unionByName(features(VAL, 1))
     numbered = rows.join(datasets.reading_order(spark).hint("merge"), key)
-    return store_feed(numbered, width, datasets.n_classes, schedule.workers)
+    return store_feed(numbered, width, datasets.n_classes, schedule.workers, cache_dir=cache_dir)
 
 
 def named_head(spark: SparkSession, fit: Fit, datasets: Datasets) -> LinearHead:

@@ -1,15 +1,14 @@
 """The whole job from one restartable entry point: cache, train, tune, train on several workers.
 
 The output folder gets one finished folder per stage. A rerun reads the stages that are there and
-runs only the others.
+runs only the others. The network's features, the costliest part, are a stage of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,8 +69,7 @@ def run_workflow(
     spark: SparkSession, table_path: str, cache_dir: str, output_dir: str, settings: Settings
 ) -> Outcome:
     """Run, or finish, all stages on one split of the table."""
-    with ExitStack() as cleanup:
-        return _Workflow(spark, table_path, cache_dir, output_dir, settings, cleanup).run()
+    return _Workflow(spark, table_path, cache_dir, output_dir, settings).run()
 
 
 @dataclass
@@ -81,25 +79,22 @@ class _Workflow:
     cache_dir: str
     output_dir: str
     settings: Settings
-    cleanup: ExitStack
 
     def run(self) -> Outcome:
         sizes = self.cache["n_rows"], self.cache["n_classes"], self.cache["n_train"]
         first = self._stage("train", self._train)
         trials = [Trial(*trial) for trial in self._stage("tune", self._tune)["trials"]]
         best = best_of(trials)
-        final = self._stage("distributed", lambda folder: self._train_distributed(folder, best))
-        rows = [
-            ("train", 1, *sizes, *first["metrics"], False),
-            *((f"trial_{t.trial_id}", 1, *sizes, t.lr, t.loss, t.accuracy, t == best) for t in trials),
-            ("distributed", self.settings.schedule.workers, *sizes, *final["metrics"], False),
-        ]
-
-        def report(folder: str) -> dict:
-            local_table(self.spark, rows, _RESULT_COLUMNS).coalesce(1).write.parquet(folder)
-            return {"path": folder}
-
-        stages = self.spark.read.schema(_RESULT_COLUMNS).parquet(self._stage("results", report)["path"])
+        final = self._stage("distributed", partial(self._train_distributed, best))
+
+        rows = [("train", 1, *sizes, *first["metrics"], False)]
+        for trial in trials:
+            metrics = trial.lr, trial.loss, trial.accuracy
+            rows.append((f"trial_{trial.trial_id}", 1, *sizes, *metrics, trial == best))
+        workers = self.settings.schedule.workers
+        rows.append(("distributed", workers, *sizes, *final["metrics"], False))
+        report = self._stage("results", partial(self._report, rows))
+        stages = self.spark.read.schema(_RESULT_COLUMNS).parquet(report["path"])
         return Outcome(stages, final["model"], self.cache["path"])
 
     def _stage(self, name: str, work: Callable[[str], dict]) -> dict:
@@ -125,40 +120,56 @@ class _Workflow:
 
     @cached_property
     def feed(self) -> Feed:
-        """The features that all fits share, made only when a stage still has to fit."""
-        s = self.settings
-        feed = feature_feed(self.spark, self.datasets, s.recipe, s.network, s.schedule, s.codec)
-        return self.cleanup.enter_context(feed)
+        """The features that all fits share, opened only when a stage still has to fit."""
+        return Feed.open(self.spark, self._stage("features", self._extract)["path"])
 
     @property
     def one_worker(self) -> Schedule:
         return replace(self.settings.schedule, workers=1)
 
     def _cache(self, _: str) -> dict:
-        s = self.settings
-        table = read_labelled(self.spark, self.table_path, s.key, s.table_format)
+        settings = self.settings
         sets = prepare_datasets(
-            table, s.key, self.cache_dir, s.codec, seed=s.seed, workers=s.schedule.workers
+            read_labelled(self.spark, self.table_path, settings.key, settings.table_format),
+            settings.key,
+            self.cache_dir,
+            settings.codec,
+            seed=settings.seed,
+            workers=settings.schedule.workers,
         )
         sizes = {"n_rows": sets.n_rows, "n_classes": sets.n_classes, "n_train": len(sets.train)}
         return {"path": sets.path, **sizes}
 
+    def _extract(self, _: str) -> dict:
+        settings = self.settings
+        how = settings.recipe, settings.network, settings.schedule, settings.codec
+        return {"path": feature_feed(self.spark, self.datasets, *how, self.cache_dir).path}
+
     def _train(self, _: str) -> dict:
-        last = fit_head(self.feed, self.settings.recipe.optimizer, self.one_worker).epochs[-1]
-        return {"metrics": [last.lr, last.val_loss, last.val_acc]}
+        fit = fit_head(self.feed, self.settings.recipe.optimizer, self.one_worker)
+        return {"metrics": _last_metrics(fit)}
 
     def _tune(self, _: str) -> dict:
         optimizer, folder = self.settings.recipe.optimizer, f"{self.output_dir}/trials"
         ledger = Ledger(self.feed, optimizer, self.one_worker, folder)
         return {"trials": search_rate(ledger, self.settings.search)}
 
-    def _train_distributed(self, folder: str, best: Trial | None) -> dict:
-        s, optimizer = self.settings, self.settings.recipe.optimizer
-        if s.use_best_rate:
+    def _train_distributed(self, best: Trial | None, folder: str) -> dict:
+        settings, optimizer = self.settings, self.settings.recipe.optimizer
+        if settings.use_best_rate:
             if best is None:
                 raise ValueError("every trial failed, so there is no best rate")
             optimizer = replace(optimizer, rate=best.lr)
-        fit = fit_head(self.feed, optimizer, s.schedule)
-        model = Classifier(s.recipe, s.network, named_head(self.spark, fit, self.datasets))
-        last = fit.epochs[-1]
-        return {"metrics": [last.lr, last.val_loss, last.val_acc], "model": model.save(self.spark, folder)}
+        fit = fit_head(self.feed, optimizer, settings.schedule)
+        head = named_head(self.spark, fit, self.datasets)
+        model_path = Classifier(settings.recipe, settings.network, head).save(self.spark, folder)
+        return {"metrics": _last_metrics(fit), "model": model_path}
+
+    def _report(self, rows: list[tuple], folder: str) -> dict:
+        folders.write_table(local_table(self.spark, rows, _RESULT_COLUMNS).coalesce(1), folder)
+        return {"path": folder}
+
+
+def _last_metrics(fit: Fit) -> list[float]:
+    last = fit.epochs[-1]
+    return [last.lr, last.val_loss, last.val_acc]

@@ -117,7 +117,8 @@ def _training_report(
     ]
     metrics = ["train_loss", "train_acc", "val_loss", "val_acc"]
     if by_worker:
-        return fit.worker_history(spark).select("epoch", "shard", "lr", *sizes, *metrics, "weight_norm")
+        columns = "epoch", "shard", "lr", *sizes, *metrics, "weight_norm"
+        return fit.worker_history(spark).select(*columns)
     return fit.history(spark).select("epoch", "lr", *sizes, *metrics)
 
 

@@ -182,8 +182,9 @@ def repartition_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spread each split over one partition per worker, and report where each row lies."""
     vectors = inputs.table(spark, sf_dir, "feature_vectors")
     vectors = vectors.withColumn("n_values", F.array_size("features"))
+    partition = F.spark_partition_id().alias("partition_index")
     located = (
-        part.select("sample_id", "split", "n_values", F.spark_partition_id().alias("partition_index"))
+        part.select("sample_id", "split", "n_values", partition)
         for part in partition_splits(vectors, [TRAIN, VAL], inputs.WORKERS).values()
     )
     return reduce(DataFrame.unionByName, located)

@@ -53,7 +53,8 @@ def saved_head(spark: SparkSession, sf_dir: str, name: str = CURRENT_HEAD) -> Li
 
 def saved_classifier(spark: SparkSession, sf_dir: str) -> Classifier:
     """The current head on top of the channel-first network."""
-    return Classifier(CHANNEL_FIRST, network(spark, sf_dir, CHANNEL_FIRST), saved_head(spark, sf_dir))
+    frozen = network(spark, sf_dir, CHANNEL_FIRST)
+    return Classifier(CHANNEL_FIRST, frozen, saved_head(spark, sf_dir))
 
 
 def uniform_sql(purpose: str, *key: str) -> str:

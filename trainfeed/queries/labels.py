@@ -44,7 +44,9 @@ def label_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dictionary.table.withColumn("n_classes", F.lit(dictionary.n_classes))
 
 
-ENCODE_LABELS_SQL = f"SELECT photo_id, label_index FROM photos JOIN ({DICTIONARY_SQL}) USING (label)"
+ENCODE_LABELS_SQL = f"""
+    SELECT photo_id, label_index FROM photos JOIN ({DICTIONARY_SQL}) USING (label)
+"""
 
 
 def encode_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,9 +68,11 @@ ENCODE_LABELS_SAVED_SQL = """
 
 def encode_labels_saved(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode uploads with the current head's dictionary, and quarantine the labels it lacks."""
-    saved = inputs.table(spark, sf_dir, "classifier_heads").where(F.col("head") == inputs.CURRENT_HEAD)
+    heads = inputs.table(spark, sf_dir, "classifier_heads")
+    saved = heads.where(F.col("head") == inputs.CURRENT_HEAD)
     dictionary = LabelDictionary.of(saved.withColumnRenamed("class_index", "label_index"))
     uploads = inputs.table(spark, sf_dir, "photo_uploads").select("upload_id", "label").distinct()
     encoded = dictionary.encode(uploads).withColumn("reason", label_fault())
     cache_dataset(encoded.where(F.col("reason").isNotNull()).drop("label_index"), name=QUARANTINE)
-    return encoded.select("upload_id", F.coalesce("reason", F.lit("ok")).alias("status"), "label_index")
+    status = F.coalesce("reason", F.lit("ok")).alias("status")
+    return encoded.select("upload_id", status, "label_index")

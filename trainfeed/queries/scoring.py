@@ -49,14 +49,15 @@ _JUDGED_SQL = f"""
 LINEAR_LOGITS_SQL = f"""
     SELECT sample_id, scores
     FROM feature_vectors
-    LEFT JOIN (SELECT sample_id, scores FROM ({_SCORED_SQL}) WHERE head = 'current') USING (sample_id)
+    LEFT JOIN (SELECT * FROM ({_SCORED_SQL}) WHERE head = 'current') USING (sample_id)
 """
 
 
 def linear_logits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All class scores of the current head for every vector; null for an unsound vector."""
     vectors = inputs.table(spark, sf_dir, "feature_vectors")
-    return scoring.with_scores(vectors, inputs.saved_head(spark, sf_dir)).select("sample_id", "scores")
+    scored = scoring.with_scores(vectors, inputs.saved_head(spark, sf_dir))
+    return scored.select("sample_id", "scores")
 
 
 PREDICT_CLASS_SQL = f"""
@@ -83,7 +84,8 @@ def cross_entropy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sound row's softmax loss under each head; a negligible loss is given as 0."""
     rows = inputs.sound_rows(spark, sf_dir).select("sample_id", "label_index", "features")
     loss = F.when(F.col("loss") < NEGLIGIBLE_LOSS, 0.0).otherwise(F.col("loss"))
-    return scoring.judge(rows, _heads(spark, sf_dir)).select("head", "sample_id", loss.alias("loss"))
+    judged = scoring.judge(rows, _heads(spark, sf_dir))
+    return judged.select("head", "sample_id", loss.alias("loss"))
 
 
 EVALUATE_HEADS_SQL = f"""
@@ -122,7 +124,7 @@ EVALUATE_SHARDED_SQL = f"""
 
 def evaluate_sharded(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate each head as a training run would, on one worker and on two."""
-    rows = inputs.sound_rows(spark, sf_dir, VAL).select("split", "sample_id", "label_index", "features")
+    rows = inputs.sound_rows(spark, sf_dir, VAL).drop("collection_id")
     numbered = in_key_order(rows, "sample_id", ["split"]).drop("split", "sample_id")
     schedules = [Schedule(workers=1), Schedule(workers=inputs.WORKERS)]
     judged = scoring.judge(numbered, _heads(spark, sf_dir))

@@ -10,9 +10,19 @@ from trainfeed.plans.recipes import CHANNEL_LAST
 from trainfeed.queries import inputs
 from trainfeed.queries.inputs import SPLIT_SQL
 from trainfeed.sources import folders
-from trainfeed.streaming.monitors import STEP_LOG_COLUMNS, TRIAL_COLUMNS, EpochMonitor, SearchMonitor
+from trainfeed.streaming.monitors import (
+    STEP_LOG_COLUMNS,
+    TRIAL_COLUMNS,
+    EpochMonitor,
+    SearchMonitor,
+)
 from trainfeed.streaming.plumbing import read_stream
-from trainfeed.streaming.uploads import UPLOAD_COLUMNS, UploadCache, UploadPredictions, UploadTensors
+from trainfeed.streaming.uploads import (
+    UPLOAD_COLUMNS,
+    UploadCache,
+    UploadPredictions,
+    UploadTensors,
+)
 
 STREAM_CACHE_UPLOADS_SQL = f"""
     SELECT DISTINCT upload_id, photo_id, label, octet_length(content) AS n_bytes,
@@ -38,7 +48,7 @@ def stream_preprocess_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_classify_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Classify each upload once with the saved model, and give its daily accuracy and confidence."""
+    """Classify each upload once with the saved model; give the daily accuracy and confidence."""
     job = UploadPredictions(spark, _job_folder(spark, "upload-predictions"))
     model = inputs.saved_classifier(spark, sf_dir)
     job.start_classifying(_uploads(spark, sf_dir), model).awaitTermination()

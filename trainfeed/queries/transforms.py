@@ -35,8 +35,9 @@ def cap_and_scale(batch: pd.DataFrame, cap: float) -> pd.DataFrame:
 
 def transform_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run a batch function with a bound argument over the archive, dropping the raw vectors."""
+    vectors = inputs.table(spark, sf_dir, "feature_vectors")
     return apply_to_batches(
-        inputs.table(spark, sf_dir, "feature_vectors").select("sample_id", "features", "label_index"),
+        vectors.select("sample_id", "features", "label_index"),
         cap_and_scale,
         fields=[
             Field("scaled", np.float32, (WIDTH,), nullable=True),
@@ -87,7 +88,7 @@ GLOBAL_AVERAGE_POOL_SQL = """
 
 
 def global_average_pool(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One mean per channel for each feature map that fills its declared shape with finite values."""
+    """One mean per channel for each feature map whose finite values fill its declared shape."""
     values, channels = F.col("activations"), F.col("channels")
     return (
         inputs.table(spark, sf_dir, "feature_maps")

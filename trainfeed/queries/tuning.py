@@ -83,7 +83,7 @@ def tune_adaptive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twelve trials in waves of two; after two random waves, rates follow from earlier losses."""
     with archive_feed(spark, sf_dir) as feed:
         trials = search_rate(Ledger(feed), Search(n_trials=12, parallelism=2, n_random=4))
-    return trial_table(spark, trials).select("trial_id", "wave", "lr", "loss", "status", "best_loss")
+    return trial_table(spark, trials).drop("accuracy", "is_best")
 
 
 def tune_then_fit(spark: SparkSession, sf_dir: str) -> DataFrame:

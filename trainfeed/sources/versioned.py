@@ -7,6 +7,7 @@ reads the log as a table and keeps the files whose last action added them.
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 from collections import defaultdict
 from functools import reduce
@@ -64,7 +65,7 @@ def read_snapshot(spark: SparkSession, path: str, version: int | None = None) ->
     names = [unquote(name) for name in live["path"].to_pylist()]
     if not names:
         return spark.createDataFrame([], schema)
-    files = [name if urlparse(name).scheme or name[0] == "/" else f"{path}/{name}" for name in names]
+    files = [name if urlparse(name).scheme else posixpath.join(path, name) for name in names]
 
     reader = spark.read.schema(schema)
     for column in settings.metaData.partitionColumns or ():

@@ -31,7 +31,7 @@ def read_stream(
 ) -> DataFrame:
     """Follow a folder of Parquet files, or read a single file, as a stream.
 
-    A backlog is worked off in batches of ``files_per_batch`` files, by default of a gigabyte a core.
+    A backlog is worked off in batches of ``files_per_batch`` files, or else of a gigabyte a core.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch is None:

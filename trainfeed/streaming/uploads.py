@@ -69,8 +69,8 @@ class UploadCache:
 class UploadTensors:
     """Uploads turned into labelled tensors as they arrive.
 
-    ``stream`` hands the tensors to a caller's own sink. ``start`` keeps a table instead. Tensors are
-    far larger than files, so that table holds each upload's file, status and tensor profile.
+    ``stream`` hands the tensors to a caller's own sink. ``start`` keeps a table instead. Tensors
+    are far larger than files, so that table holds each upload's file, status and tensor profile.
     """
 
     spark: SparkSession
@@ -79,7 +79,7 @@ class UploadTensors:
     codec: Codec = PNG
 
     def stream(self, uploads: DataFrame, dictionary: LabelDictionary) -> DataFrame:
-        """Every upload's ``status`` and, if it is accepted, its ``label_index`` and ``features``."""
+        """Every upload's ``status`` and, if accepted, its ``label_index`` and ``features``."""
         return self._declared(self._prepared(self._fresh(uploads), dictionary, self.recipe.tensor))
 
     def start(
@@ -170,7 +170,8 @@ class UploadPredictions:
         day = utc_date(F.coalesce("sent_at", "received_at")).alias("upload_day")
         fresh = once_per_key(uploads.select("upload_id", "label", day, "content"), ["upload_id"])
         checkpoint = f"{self.folder}/checkpoint/predictions"
-        return start_appending(model.classify(fresh, codec), self._path, checkpoint, "scored", every)
+        predictions = model.classify(fresh, codec)
+        return start_appending(predictions, self._path, checkpoint, "scored", every)
 
     def start_totalling(self, every: str | None = None) -> StreamingQuery:
         """Start this after ``start_classifying``, which creates the table that it follows."""
