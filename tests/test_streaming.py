@@ -14,19 +14,10 @@ from trainfeed.operators import lookup
 from trainfeed.operators.labels import LabelDictionary
 from trainfeed.operators.transforms import tensor_shape
 from trainfeed.queries import inputs, streams
-from trainfeed.streaming.monitors import (
-    STEP_LOG_COLUMNS,
-    TRIAL_COLUMNS,
-    EpochMonitor,
-    SearchMonitor,
-)
+from trainfeed.sources.schemas import PHOTO_UPLOADS, STEP_LOG, TRIALS
+from trainfeed.streaming.monitors import EpochMonitor, SearchMonitor
 from trainfeed.streaming.plumbing import read_stream
-from trainfeed.streaming.uploads import (
-    UPLOAD_COLUMNS,
-    UploadCache,
-    UploadPredictions,
-    UploadTensors,
-)
+from trainfeed.streaming.uploads import UploadCache, UploadPredictions, UploadTensors
 
 
 @pytest.fixture
@@ -93,8 +84,8 @@ def daily_totals(folder):
 @pytest.mark.parametrize(
     ("monitor_type", "name", "columns", "sql"),
     [
-        (EpochMonitor, "step_log", STEP_LOG_COLUMNS, streams.STREAM_EPOCH_METRICS_SQL),
-        (SearchMonitor, "trials", TRIAL_COLUMNS, streams.STREAM_BEST_TRIAL_SQL),
+        (EpochMonitor, "step_log", STEP_LOG, streams.STREAM_EPOCH_METRICS_SQL),
+        (SearchMonitor, "trials", TRIALS, streams.STREAM_BEST_TRIAL_SQL),
     ],
     ids=["epochs", "searches"],
 )
@@ -106,7 +97,7 @@ def test_monitors_survive_restarts(spark, tmp_path, deliver, monitor_type, name,
 
 def test_the_upload_cache_survives_restarts(spark, tmp_path, deliver):
     cache = UploadCache(spark, f"{tmp_path}/job")
-    deliver("photo_uploads", UPLOAD_COLUMNS, lambda stream: cache.start(stream).awaitTermination())
+    deliver("photo_uploads", PHOTO_UPLOADS, lambda stream: cache.start(stream).awaitTermination())
     columns = "upload_id", "photo_id", "label", "length(content) n_bytes", "split"
     expected = run_sql(tmp_path, streams.STREAM_CACHE_UPLOADS_SQL).to_pylist()
     assert_same_rows(records(cache.read().selectExpr(*columns)), expected)
@@ -122,7 +113,7 @@ def test_upload_tensors_survive_restarts(spark, awkward_dir, tmp_path, deliver):
     def catch_up(stream):
         job.start(stream, dictionary).awaitTermination()
 
-    deliver("photo_uploads", UPLOAD_COLUMNS, catch_up)
+    deliver("photo_uploads", PHOTO_UPLOADS, catch_up)
     tensors, refused = keyed(job.tensors(), "upload_id"), keyed(job.quarantine(), "upload_id")
     statuses = dict.fromkeys(tensors, "ok") | {key: row["status"] for key, row in refused.items()}
     assert statuses == upload_statuses(awkward_dir)
@@ -137,7 +128,7 @@ def test_upload_tensors_survive_restarts(spark, awkward_dir, tmp_path, deliver):
 def test_tensors_stream_to_any_sink(spark, awkward_dir, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", broadcast_rows)
     dictionary, received = LabelDictionary.build(inputs.photos(spark, awkward_dir)), []
-    uploads = read_stream(spark, inputs.table_path(awkward_dir, "photo_uploads"), UPLOAD_COLUMNS)
+    uploads = read_stream(spark, inputs.table_path(awkward_dir, "photo_uploads"), PHOTO_UPLOADS)
     tensors = UploadTensors(spark, str(tmp_path), TINY_LAST).stream(uploads, dictionary)
     sink = tensors.writeStream.foreachBatch(lambda rows, _: received.extend(records(rows)))
     sink.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
@@ -157,7 +148,7 @@ def test_predictions_and_daily_totals_survive_restarts(spark, awkward_dir, tmp_p
         job.start_classifying(stream, model).awaitTermination()
         job.start_totalling().awaitTermination()
 
-    deliver("photo_uploads", UPLOAD_COLUMNS, catch_up)
+    deliver("photo_uploads", PHOTO_UPLOADS, catch_up)
     sound = decoded(awkward_dir, "photo_uploads", "upload_id")
     assert keyed(job.predictions(), "upload_id").keys() == sound.keys()
     assert_same_rows(records(job.daily_totals()), daily_totals(awkward_dir), 2e-3)
@@ -184,7 +175,7 @@ def test_daily_totals_match_plain_arithmetic(spark, small_dir):
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     rows, monitor = awkward_rows()["step_log"], EpochMonitor(spark, f"{tmp_path}/job")
     write_part(tmp_path, "step_log", rows[::2], 0)
-    log = read_stream(spark, inputs.table_path(str(tmp_path), "step_log"), STEP_LOG_COLUMNS)
+    log = read_stream(spark, inputs.table_path(str(tmp_path), "step_log"), STEP_LOG)
     query = monitor.start(log, every="100 milliseconds")
     try:
         query.processAllAvailable()

@@ -17,6 +17,7 @@ from trainfeed.operators.heads import LinearHead
 from trainfeed.operators.networks import Network, PatchNetwork
 
 _PARTS = ("r", "g", "b", "top", "left")
+_PIXELS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -153,11 +154,15 @@ class Profile(Output):
         return {f"{self.statistic}_{part}": "double" for part in _PARTS}
 
     def measure(self, planes):
-        values = self.scaling(planes)
-        _, height, width = values.shape
+        _, height, width = planes.shape
         top, left = (height + self.with_middle) // 2, (width + self.with_middle) // 2
-        on_left = self._row_sums(values[:, :, :left])
-        rows = on_left + self._row_sums(values[:, :, left:])
+        on_left, on_right = np.empty((2, 3, height))
+        band = max(1, _PIXELS_AT_ONCE // width)
+        for first in range(0, height, band):
+            values = self.scaling(planes[:, first : first + band])
+            on_left[:, first : first + band] = self._row_sums(values[:, :, :left])
+            on_right[:, first : first + band] = self._row_sums(values[:, :, left:])
+        rows = on_left + on_right
         sums = np.r_[rows.sum(axis=1), rows[:, :top].sum(), on_left.sum()]
         with np.errstate(invalid="ignore"):
             means = sums / [*[height * width] * 3, 3 * top * width, 3 * height * left]
@@ -168,8 +173,8 @@ class Profile(Output):
 
     def _row_sums(self, values: np.ndarray) -> np.ndarray:
         if self.statistic == "rms":
-            return np.einsum("cyx,cyx->cy", values, values).astype(np.float64)
-        return np.einsum("cyx->cy", values).astype(np.float64)
+            return np.einsum("cyx,cyx->cy", values, values)
+        return np.einsum("cyx->cy", values)
 
 
 @dataclass(frozen=True)

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from trainfeed.functions.draws import random_bits
 from trainfeed.operators.lookup import collect_if_small
+from trainfeed.runtime import default_settings
 from trainfeed.sources import folders
 
 BUCKET_ROWS = 1 << 16
 
 _NULL = "cannot number a null key or group"
+_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _KEY_BITS = 64
 # Buckets too many to collect are summed level by level, each window seeing at most 2^24 counts.
 _LEVEL_BITS = 24
@@ -83,7 +85,8 @@ def _with_offsets(
     rows: DataFrame, groups: Sequence[str], bucket: Column, bucket_bits: int
 ) -> DataFrame:
     keys, bucketed = [*groups, "_bucket"], rows.withColumn("_bucket", bucket)
-    sizes = bucketed.groupBy(*keys).agg(F.count("*").alias("_size")).persist()
+    with default_settings(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
+        sizes = bucketed.groupBy(*keys).agg(F.count("*").alias("_size")).persist()
     try:
         few = collect_if_small(sizes, *keys)
         if few is None:

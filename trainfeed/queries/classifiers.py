@@ -21,20 +21,29 @@ from trainfeed.sources import folders
 
 
 def extract_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the channel-last network's pooled features of every usable photo, and their norm."""
+    """Store the channel-last network's pooled features of every usable photo, and give their norm.
+
+    The network is frozen, so this one pass serves every later fit.
+    """
     stored = _stored_features(spark, sf_dir, CHANNEL_LAST, augmented_epochs=0)
     squares = F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value)
     return stored.select("photo_id", "label_index", "features", F.sqrt(squares).alias("norm"))
 
 
 def extract_features_augmented(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the channel-first network's features of five augmented passes, one for each epoch."""
+    """Store the channel-first network's features of five augmented passes, one for each epoch.
+
+    Later fits so see fresh crops in every epoch without running the network again.
+    """
     stored = _stored_features(spark, sf_dir, CHANNEL_FIRST, Schedule().epochs)
     return stored.select("photo_id", "epoch", "label_index", *BOX_COLUMNS, "flipped", "features")
 
 
 def classify_photos(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the saved model's label and confidence for every photo."""
+    """Write the saved model's label and its probability for every photo, labelled or not.
+
+    A photo whose file is bad keeps its row, with ``scored`` false.
+    """
     files = spread(inputs.photos(spark, sf_dir).drop("label"))
     predictions = inputs.saved_classifier(spark, sf_dir).classify(files)
     path = folders.new_folder(spark, "predictions", folders.cache_root(spark))
@@ -42,47 +51,65 @@ def classify_photos(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_classifier_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train on augmented channel-first photos; one row of sizes and metrics per epoch."""
+    """Train a linear head over the frozen channel-first network, on freshly augmented photos.
+
+    The usable photos are split 90/10 and cached. Each of five epochs gets a row with the sizes, the
+    rate, and the loss and accuracy in training and in validation.
+    """
     return _training_report(spark, sf_dir, CHANNEL_FIRST, Schedule())
 
 
 def train_classifier_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train on resized channel-last photos; one row of sizes and metrics per epoch."""
+    """Like ``train_classifier_chw``, with the channel-last network and no augmentation."""
     return _training_report(spark, sf_dir, CHANNEL_LAST, Schedule())
 
 
 def train_distributed_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train on augmented photos with two workers; one row per epoch and worker."""
+    """Like ``train_classifier_chw``, with two workers' gradients averaged and twice the rate.
+
+    Each epoch gets a row per worker, with that worker's own training metrics.
+    """
     return _training_report(spark, sf_dir, CHANNEL_FIRST, Schedule(workers=WORKERS), by_worker=True)
 
 
 def train_distributed_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train on resized photos with two workers; one row per epoch, averaged over the workers."""
+    """Like ``train_classifier_hwc`` on two workers, with all metrics averaged over them."""
     return _training_report(spark, sf_dir, CHANNEL_LAST, Schedule(workers=WORKERS))
 
 
 def tune_classifier_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Try two random rates at once on the channel-first classifier, and mark the better."""
+    """Train the channel-first classifier at two random rates at once, and mark the better.
+
+    Both trials share one split and one set of features, and are judged by their last epoch's
+    validation loss.
+    """
     return _tuning_report(spark, sf_dir, CHANNEL_FIRST)
 
 
 def tune_classifier_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Try two random rates at once on the channel-last classifier, and mark the better."""
+    """Like ``tune_classifier_chw``, for the channel-last classifier."""
     return _tuning_report(spark, sf_dir, CHANNEL_LAST)
 
 
 def workflow_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cache, train, tune and train on two workers with the channel-first recipe."""
+    """The whole channel-first workflow: cache, train, tune, train on two workers and save.
+
+    Each fit gets a row with its rate and its last validation metrics. To make the run restartable,
+    call ``run_workflow`` with an output folder of your own.
+    """
     return _workflow_report(spark, sf_dir, CHANNEL_FIRST)
 
 
 def workflow_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cache, train, tune and train on two workers with the channel-last recipe."""
+    """Like ``workflow_chw``, with the channel-last recipe."""
     return _workflow_report(spark, sf_dir, CHANNEL_LAST)
 
 
 def train_and_classify_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train on the photos, save the model, load it again and label each sound upload once."""
+    """Train on the photos, save the model, load it again and label each sound upload once.
+
+    The uploads play no part in training, so their own labels show how well the model generalises.
+    """
     network = inputs.network(spark, sf_dir, CHANNEL_LAST)
     trained, _ = train_classifier(spark, _photo_sets(spark, sf_dir), CHANNEL_LAST, network)
     model = Classifier.load(spark, trained.save(spark, folders.cache_root(spark)), network)

@@ -23,7 +23,10 @@ SCAN_TABLE_SQL = "SELECT photo_id, content, label FROM photos"
 
 
 def scan_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The key, file bytes and label of every photo, unchanged."""
+    """The key, file bytes and label of every photo, unchanged.
+
+    This is what every photo job starts from. It fails early on a table that lacks those columns.
+    """
     return read_labelled(spark, inputs.table_path(sf_dir, "photos"), "photo_id", "parquet")
 
 
@@ -36,7 +39,11 @@ def select_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_photos(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the usable photos and quarantine the others; report on each photo as written."""
+    """Find the photos that would break training, before any time is spent on it.
+
+    The usable photos and a quarantine are both written. Each photo gets a row with the state of its
+    file (ok, missing, empty, not_png or corrupt), whether it has a label, and whether it is usable.
+    """
     usable, quarantine = preprocess.validate(inputs.photos(spark, sf_dir), "photo_id")
     reason = F.col("reason")
     return (
@@ -62,7 +69,11 @@ PREPARE_DATASETS_SQL = f"""
 
 
 def prepare_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cache the dictionary and a 90/10 split of the photos, and count what each label got."""
+    """Cache the label dictionary and a 90/10 split of the photos, for later jobs to open.
+
+    Files are not decoded; only photos without a label or content are set aside. The result counts
+    the written photos and bytes of each label, and so shows classes that a split lacks.
+    """
     sets = datasets.prepare_datasets(inputs.photos(spark, sf_dir), "photo_id", codec=None)
     counts = (
         sets.read(spark, TRAIN)
@@ -85,7 +96,10 @@ MATERIALIZE_SQL = """
 
 
 def materialize(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cache the training and validation vectors, and read both back through their handles."""
+    """Cache the training and validation vectors, and read both back through their handles.
+
+    Values come back unchanged, dirty ones too, each beside the length that its handle reports.
+    """
     columns = ["sample_id", "split", "label_index", "features"]
     vectors = inputs.table(spark, sf_dir, "feature_vectors").select(*columns)
     reopened = (
@@ -113,7 +127,11 @@ REFRESH_CACHE_SQL = """
 
 
 def refresh_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cache the photos, merge each photo's latest upload into the cache, and read it back."""
+    """Cache the photos, merge each photo's latest upload into the cache, and read it back.
+
+    The version sent last wins, or of equal ones the highest upload id, so arrival order does not
+    matter. ``origin`` says whether a photo was kept, replaced or added.
+    """
     path = folders.new_folder(spark, "photos", folders.cache_root(spark))
     cache = refresh.create_photo_cache(inputs.photos(spark, sf_dir), path)
     refresh.merge_uploads(cache, inputs.table(spark, sf_dir, "photo_uploads"))
@@ -139,7 +157,10 @@ LIMIT_ROWS_SQL = " UNION ALL ".join(
 
 
 def limit_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Trial sets of the first 1,000 and 100 photos, numbered by the whole table's dictionary."""
+    """Trial sets of the first 1,000 and 100 photos by id, for quick experiments.
+
+    Labels are numbered over the whole table, so a trial's classes match those of a full run.
+    """
     photos = inputs.photos(spark, sf_dir)
     sized = photos.select("photo_id", "label", F.length("content").cast("long").alias("n_bytes"))
     trial_sets = (

@@ -26,22 +26,30 @@ def archive_feed(spark: SparkSession, sf_dir: str, n_shards: int = 1) -> Feed:
 
 
 def fit_head(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five epochs of mini-batch descent with momentum; one row of metrics per epoch."""
+    """Five epochs of mini-batch descent: batches of 32, a rate of 0.001 and momentum 0.9.
+
+    Each epoch gets a row with its training metrics, taken before each update, its validation
+    metrics, and the norm of the weights at its end.
+    """
     return _fit(spark, sf_dir, Optimizer(), Schedule()).history(spark).drop("lr")
 
 
 def fit_step_decay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten epochs, with the rate cut to a tenth after seven."""
+    """Like ``fit_head`` for ten epochs, cutting the rate to a tenth after the seventh."""
     return _fit(spark, sf_dir, Optimizer(decay_every=7), Schedule(epochs=10)).history(spark)
 
 
 def fit_data_parallel(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five epochs on two workers: own shards, averaged gradients and twice the rate."""
+    """Like ``fit_head`` on two workers: own shards, averaged gradients and twice the rate."""
     return _fit(spark, sf_dir, Optimizer(), Schedule(workers=WORKERS)).history(spark).drop("lr")
 
 
 def resume_training(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop a two-worker fit after two epochs, finish it in a new run, and list its parameters."""
+    """Stop a two-worker fit after two epochs, and finish it in a new run from its checkpoints.
+
+    The result lists the final parameters, which equal those of a fit that never stopped. The last
+    feature index stands for the bias.
+    """
     checkpoint_dir, schedule = folders.new_folder(spark, "epochs"), Schedule(workers=WORKERS)
     _fit(spark, sf_dir, Optimizer(), replace(schedule, epochs=2), checkpoint_dir)
     head = _fit(spark, sf_dir, Optimizer(), schedule, checkpoint_dir).head
@@ -50,20 +58,30 @@ def resume_training(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_full_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Twenty steps, each over the whole training set; one row of metrics per step."""
+    """Twenty steps with momentum, each a parallel scan of the whole training set.
+
+    Each step gets a row with the loss and accuracy before it, and the norm of the weights after it.
+    """
     rows = inputs.sound_rows(spark, sf_dir, TRAIN)
     _, history = full_batch.fit_full_batch(rows, WIDTH, N_CLASSES, n_steps=20, rate=0.01)
     return history
 
 
 def fit_head_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The head that minimises the training loss plus a small penalty on its weights."""
+    """The head that minimises the training loss plus a small penalty on its weights, by class.
+
+    Use this when the archive is too large to go through in small sequential batches.
+    """
     rows = inputs.sound_rows(spark, sf_dir, TRAIN)
     return full_batch.fit_converged(rows, WIDTH, N_CLASSES, penalty=0.005).to_table(spark)
 
 
 def fit_per_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fit a head for every collection at once, and validate each on its own rows."""
+    """Fit a separate head for every collection that fills a batch, each as in ``fit_head``.
+
+    A collection's row has its sizes, its last training loss and its own validation loss.
+    The heads themselves are in the ``heads`` of the same call.
+    """
     rows = inputs.sound_rows(spark, sf_dir)
     return fit_groups(rows, "collection_id", "sample_id", WIDTH, N_CLASSES).summary
 

@@ -10,7 +10,8 @@ from trainfeed.operators.heads import LinearHead, load_head
 from trainfeed.operators.networks import PatchNetwork
 from trainfeed.plans.classifier import Classifier
 from trainfeed.plans.recipes import CHANNEL_FIRST, Recipe
-from trainfeed.sources.tables import read_table, select_labelled
+from trainfeed.sources import schemas
+from trainfeed.sources.tables import read_labelled
 
 # The shape of the feature archive: values per vector, and classes.
 WIDTH = 64
@@ -20,8 +21,8 @@ CURRENT_HEAD = "current"
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
-    return read_table(spark, table_path(sf_dir, name))
+    """One table of the folder, with its declared columns."""
+    return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(sf_dir, name))
 
 
 def table_path(sf_dir: str, name: str) -> str:
@@ -30,12 +31,15 @@ def table_path(sf_dir: str, name: str) -> str:
 
 
 def photos(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ``photo_id``, ``content`` and ``label`` of the photo table."""
-    return select_labelled(table(spark, sf_dir, "photos"), "photo_id")
+    """The ``photo_id``, ``content`` and ``label`` of the photo table, checked to be there."""
+    return read_labelled(spark, table_path(sf_dir, "photos"), "photo_id")
 
 
 def sound_rows(spark: SparkSession, sf_dir: str, *splits: str) -> DataFrame:
-    """The archived vectors that can be learned from, of the given splits or of all."""
+    """The archived rows that can be learned from, of the given splits or of all.
+
+    A sound vector has ``WIDTH`` finite values, and a sound row also has one of the ``N_CLASSES``.
+    """
     rows = table(spark, sf_dir, "feature_vectors")
     rows = rows.where(F.col("split").isin(*splits)) if splits else rows
     return rows.where(is_sound_row(WIDTH, N_CLASSES))

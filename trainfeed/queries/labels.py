@@ -39,7 +39,11 @@ LABEL_DICTIONARY_SQL = f"SELECT *, (count(*) OVER ())::int AS n_classes FROM ({D
 
 
 def label_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The photos' distinct labels, numbered in code point order, and how many there are."""
+    """The photos' distinct labels, numbered from 0 in code point order, and how many there are.
+
+    A label's number is the position of its score in a classifier's output. It does not depend on
+    how often the label occurs.
+    """
     dictionary = LabelDictionary.build(inputs.photos(spark, sf_dir))
     return dictionary.table.withColumn("n_classes", F.lit(dictionary.n_classes))
 
@@ -67,7 +71,11 @@ ENCODE_LABELS_SAVED_SQL = """
 
 
 def encode_labels_saved(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Encode uploads with the current head's dictionary, and quarantine the labels it lacks."""
+    """Encode uploads with the current head's dictionary, and quarantine the labels it lacks.
+
+    A saved model's classes cannot grow, so each upload is ok, no_label or unknown_label. To fail on
+    the last two instead, use ``LabelDictionary.encode`` with ``strict``.
+    """
     heads = inputs.table(spark, sf_dir, "classifier_heads")
     saved = heads.where(F.col("head") == inputs.CURRENT_HEAD)
     dictionary = LabelDictionary.of(saved.withColumnRenamed("class_index", "label_index"))

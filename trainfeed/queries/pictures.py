@@ -41,7 +41,10 @@ from trainfeed.runtime import spread
 
 
 def image_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every photo's size and RGB pixels; a file that is not a valid PNG gets nulls."""
+    """Every photo's size and RGB pixels, one byte per level in row, column, channel order.
+
+    A file that is not a valid PNG keeps its row, with ``decoded`` false and nulls.
+    """
     files = inputs.photos(spark, sf_dir).drop("label")
     return _decoded_or_null(files, "photo_id", PNG, [Size(), Pixels()])
 
@@ -53,12 +56,12 @@ def image_decode_jpeg(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def image_resize(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Resize every picture bicubically to 224x224."""
+    """Resize every picture bicubically to the 224x224 that a network takes, whatever its shape."""
     return _each_picture(spark, sf_dir, [Resize(SIDE, SIDE)], [Profile("rms")])
 
 
 def image_resize_short_side(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Resize every picture bilinearly so that its shorter side is 256."""
+    """Resize every picture bilinearly so that its shorter side is 256, keeping its proportions."""
     return _each_picture(spark, sf_dir, [ResizeShortSide(SHORT_SIDE)], [Size(), Profile("rms")])
 
 
@@ -70,53 +73,63 @@ def image_center_crop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def image_random_resized_crop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cut a random box from every picture and resize it to 224x224."""
+    """Augment every picture: cut a random box of 8% to 100% of its area and resize it to 224x224.
+
+    The box is reported, and is the same whenever the job is run.
+    """
     return _each_picture(spark, sf_dir, [RandomResizedCrop(SIDE)], [Profile("rms")])
 
 
 def image_random_flip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mirror about half of the pictures left to right."""
+    """Augment the pictures by mirroring about half of them left to right, repeatably."""
     flipped = _each_picture(spark, sf_dir, [RandomFlip()], [Size(), Pixels()])
     return flipped.select("photo_id", "height", "width", "flipped", "pixels")
 
 
 def image_to_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every picture as a channel-first tensor from 0 to 1."""
+    """Every picture at its own size, as a flat channel-first tensor from 0 to 1."""
     return _each_picture(spark, sf_dir, [], [Size(), Tensor(ZERO_TO_ONE, channels_first=True)])
 
 
 def image_to_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every picture as a channel-last tensor of its levels."""
+    """Every picture at its own size, as a flat channel-last tensor of levels from 0 to 255."""
     return _each_picture(spark, sf_dir, [], [Size(), Tensor(LEVELS, channels_first=False)])
 
 
 def normalize_channels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every picture as a channel-first tensor, standardised with fixed means and deviations."""
+    """Every picture as a channel-first tensor, standardised channel by channel.
+
+    The means and deviations are those that the frozen network expects, not the table's own.
+    """
     return _each_picture(spark, sf_dir, [], [Size(), Tensor(STANDARDISED, channels_first=True)])
 
 
 def scale_symmetric(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every picture as a channel-last tensor from -1 to 1."""
+    """Every picture as a channel-last tensor from -1 to 1, as the channel-last network expects."""
     return _each_picture(spark, sf_dir, [], [Size(), Tensor(SYMMETRIC, channels_first=False)])
 
 
 def preprocess_train(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Usable photos as randomly cropped, mirrored and standardised tensors with label indexes."""
+    """Make each usable photo's channel-first training tensor: cropped, mirrored and standardised.
+
+    A row has the photo's label index, its random draws and its tensor's profile. Photos without a
+    label or a sound file are quarantined, here and in the next three jobs.
+    """
     return _profiled(spark, sf_dir, CHANNEL_FIRST, TRAIN)
 
 
 def preprocess_eval(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Usable photos as centre-cropped, standardised tensors with label indexes."""
+    """Make each usable photo's channel-first validation tensor: centre-cropped and standardised."""
     return _profiled(spark, sf_dir, CHANNEL_FIRST, VAL)
 
 
 def preprocess_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Usable photos as resized tensors from -1 to 1 with label indexes."""
+    """Make each usable photo's channel-last tensor: resized, and scaled from -1 to 1."""
     return _profiled(spark, sf_dir, CHANNEL_LAST, VAL)
 
 
 def preprocess_jpeg(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Usable camera shots as resized tensors from -1 to 1 with label indexes."""
+    """Make each usable camera shot's channel-last tensor, and report its mean values."""
     shots = inputs.table(spark, sf_dir, "camera_photos")
     return preprocess(shots, "shot_id", CHANNEL_LAST, codec=JPEG, statistic="mean").profiles
 

@@ -39,7 +39,11 @@ TRAIN_METRICS_SQL = f"SELECT * EXCLUDE (phase) FROM ({_WORKER_METRICS_SQL}) WHER
 
 
 def train_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each worker's training loss and accuracy per epoch."""
+    """Each worker's training loss and accuracy per epoch.
+
+    They are given both as a training loop prints them, taking every batch to be full, and exactly.
+    A loss is null if the run diverged.
+    """
     return _per_worker(spark, sf_dir).where(F.col("phase") == TRAIN).select(*_WORKER_COLUMNS)
 
 
@@ -49,7 +53,7 @@ VALIDATION_METRICS_SQL = f"""
 
 
 def validation_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each worker's validation loss and accuracy per epoch."""
+    """Like ``train_metrics`` for validation, where a loop weighs all batches' losses the same."""
     return _per_worker(spark, sf_dir).where(F.col("phase") == VAL).select(*_WORKER_COLUMNS)
 
 
@@ -78,7 +82,10 @@ TRAINING_HISTORY_SQL = f"""
 
 
 def training_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every run's effective rate and its training and validation metrics, epoch by epoch."""
+    """Every run's learning curve: its training and validation metrics, epoch by epoch.
+
+    ``lr`` is the rate really used, after scaling by the workers and any decay.
+    """
     optimizer = CHANNEL_FIRST.optimizer
     decayed = run_metrics.decay_factor(F.col("epoch"), optimizer.decay_every, optimizer.decay)
     factor = F.when(F.col("recipe") == CHANNEL_FIRST.name, decayed).otherwise(1.0)

@@ -96,7 +96,7 @@ EVALUATE_HEADS_SQL = f"""
 
 
 def evaluate_heads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Loss and accuracy of each head on each split, scoring every sound row once."""
+    """Compare the saved heads by loss and accuracy on each split, scoring every sound row once."""
     rows = inputs.sound_rows(spark, sf_dir).select("split", "label_index", "features")
     judged = scoring.judge(rows.where(F.col("split").isNotNull()), _heads(spark, sf_dir))
     return scoring.evaluate(judged, ["head", "split"])
@@ -123,7 +123,10 @@ EVALUATE_SHARDED_SQL = f"""
 
 
 def evaluate_sharded(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Validate each head as a training run would, on one worker and on two."""
+    """Validate each head as a training run would, on one worker and on two.
+
+    A run reads only whole batches, so these are the figures to compare with a run's own log.
+    """
     rows = inputs.sound_rows(spark, sf_dir, VAL).drop("collection_id")
     numbered = in_key_order(rows, "sample_id", ["split"]).drop("split", "sample_id")
     schedules = [Schedule(workers=1), Schedule(workers=inputs.WORKERS)]
@@ -142,7 +145,11 @@ CONFUSION_MATRIX_SQL = f"""
 
 
 def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which classes the current head confuses on the validation set."""
+    """Which classes the current head confuses on the validation set.
+
+    Each pair of true and predicted class gets its count and its share of the true class. Where the
+    two are the same, that share is the class's accuracy.
+    """
     head = inputs.saved_head(spark, sf_dir)
     predicted = scoring.with_predictions(inputs.sound_rows(spark, sf_dir, VAL), head)
     return scoring.confusions(predicted, head)
@@ -160,7 +167,7 @@ APPROX_VALIDATION_SQL = f"""
 
 
 def approx_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each head's accuracy on one shared, repeatable random tenth of the sound rows."""
+    """Estimate each head's accuracy cheaply, on one shared random tenth of the sound rows."""
     heads = _heads(spark, sf_dir)
     sample = sample_by_key(inputs.sound_rows(spark, sf_dir), "sample_id", SAMPLE_SHARE)
     judged = scoring.judge(sample.select("label_index", "features"), heads)
@@ -173,7 +180,10 @@ def approx_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_loss_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Percentiles of each head's loss per row, from mergeable sketches rather than a sort."""
+    """Percentiles of each head's loss per row, to show the tail that the mean hides.
+
+    They come from mergeable sketches rather than a sort, and are within 0.01% of the rows in rank.
+    """
     rows = inputs.sound_rows(spark, sf_dir).select("label_index", "features")
     losses = F.percentile_approx("loss", [pct / 100 for pct in PERCENTILES], accuracy=10_000)
     return (
@@ -206,7 +216,10 @@ HEAD_GRADIENT_SQL = f"""
 
 
 def head_gradient(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The previous head's mean loss gradient over the whole training set."""
+    """The previous head's mean loss gradient over the training set: one step of a full-batch fit.
+
+    There is a row per class and feature, and the last feature index stands for the bias.
+    """
     head = inputs.saved_head(spark, sf_dir, "previous")
     return mean_gradient(inputs.sound_rows(spark, sf_dir, TRAIN), head)
 

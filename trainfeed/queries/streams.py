@@ -9,20 +9,10 @@ from trainfeed.operators.labels import LabelDictionary
 from trainfeed.plans.recipes import CHANNEL_LAST
 from trainfeed.queries import inputs
 from trainfeed.queries.inputs import SPLIT_SQL
-from trainfeed.sources import folders
-from trainfeed.streaming.monitors import (
-    STEP_LOG_COLUMNS,
-    TRIAL_COLUMNS,
-    EpochMonitor,
-    SearchMonitor,
-)
+from trainfeed.sources import folders, schemas
+from trainfeed.streaming.monitors import EpochMonitor, SearchMonitor
 from trainfeed.streaming.plumbing import read_stream
-from trainfeed.streaming.uploads import (
-    UPLOAD_COLUMNS,
-    UploadCache,
-    UploadPredictions,
-    UploadTensors,
-)
+from trainfeed.streaming.uploads import UploadCache, UploadPredictions, UploadTensors
 
 STREAM_CACHE_UPLOADS_SQL = f"""
     SELECT DISTINCT upload_id, photo_id, label, octet_length(content) AS n_bytes,
@@ -32,7 +22,10 @@ STREAM_CACHE_UPLOADS_SQL = f"""
 
 
 def stream_cache_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append each upload once to the cached training or validation set, and list the cache."""
+    """Append each upload once to the cached training or validation set, and list the cache.
+
+    All versions of a photo share a split, so none leaks from training into validation.
+    """
     cache = UploadCache(spark, _job_folder(spark, "upload-cache"))
     cache.start(_uploads(spark, sf_dir)).awaitTermination()
     n_bytes = F.length("content").cast("long").alias("n_bytes")
@@ -40,7 +33,11 @@ def stream_cache_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_preprocess_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Prepare each upload once under the photo table's dictionary, and report on it."""
+    """Turn each upload once into a channel-last tensor, under the photo table's dictionary.
+
+    Its status is ok, bad_content, no_label or unknown_label. Accepted uploads also get their label
+    index and their tensor's profile.
+    """
     tensors = UploadTensors(spark, _job_folder(spark, "upload-tensors"), CHANNEL_LAST)
     dictionary = LabelDictionary.build(inputs.photos(spark, sf_dir))
     tensors.start(_uploads(spark, sf_dir), dictionary).awaitTermination()
@@ -48,7 +45,10 @@ def stream_preprocess_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_classify_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Classify each upload once with the saved model; give the daily accuracy and confidence."""
+    """Classify each upload once with the saved model, and total the results by UTC day.
+
+    Falling accuracy or confidence from day to day shows that the model needs training again.
+    """
     job = UploadPredictions(spark, _job_folder(spark, "upload-predictions"))
     model = inputs.saved_classifier(spark, sf_dir)
     job.start_classifying(_uploads(spark, sf_dir), model).awaitTermination()
@@ -68,10 +68,12 @@ STREAM_EPOCH_METRICS_SQL = """
 
 
 def stream_epoch_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Follow the batch log, and give each run's loss and accuracy by epoch and phase."""
+    """Follow the batch log, and give each run's loss and accuracy by epoch and phase.
+
+    Unfinished epochs are included, so a diverging run can be seen and stopped early.
+    """
     monitor = EpochMonitor(spark, _job_folder(spark, "epoch-monitor"))
-    log = read_stream(spark, inputs.table_path(sf_dir, "step_log"), STEP_LOG_COLUMNS)
-    monitor.start(log).awaitTermination()
+    monitor.start(_stream(spark, sf_dir, "step_log")).awaitTermination()
     return monitor.read()
 
 
@@ -94,15 +96,21 @@ STREAM_BEST_TRIAL_SQL = """
 
 
 def stream_best_trial(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Follow the trial reports, and give each search's best trial so far, day by day."""
+    """Follow the trial reports, and give each search's best trial so far, day by day.
+
+    A report that arrives late also corrects the days after its own.
+    """
     monitor = SearchMonitor(spark, _job_folder(spark, "search-monitor"))
-    reports = read_stream(spark, inputs.table_path(sf_dir, "trials"), TRIAL_COLUMNS)
-    monitor.start(reports).awaitTermination()
+    monitor.start(_stream(spark, sf_dir, "trials")).awaitTermination()
     return monitor.read()
 
 
 def _uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_stream(spark, inputs.table_path(sf_dir, "photo_uploads"), UPLOAD_COLUMNS)
+    return _stream(spark, sf_dir, "photo_uploads")
+
+
+def _stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return read_stream(spark, inputs.table_path(sf_dir, name), schemas.BY_TABLE[name])
 
 
 def _job_folder(spark: SparkSession, name: str) -> str:

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainfeed.functions.vectors import channel_means, is_sound_map
+from trainfeed.operators.pooling import pool_maps
 from trainfeed.operators.transforms import Field, apply_to_batches, conform
 from trainfeed.queries import inputs
 from trainfeed.queries.inputs import SOUND_ROWS_SQL, SOUND_VECTOR_SQL, WIDTH
@@ -34,7 +34,10 @@ def cap_and_scale(batch: pd.DataFrame, cap: float) -> pd.DataFrame:
 
 
 def transform_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run a batch function with a bound argument over the archive, dropping the raw vectors."""
+    """Run a caller's pandas function, here ``cap_and_scale`` with a cap of 6, over the archive.
+
+    Every row is kept. The raw vector is dropped, and an unsound one gives nulls.
+    """
     vectors = inputs.table(spark, sf_dir, "feature_vectors")
     return apply_to_batches(
         vectors.select("sample_id", "features", "label_index"),
@@ -62,7 +65,10 @@ TRANSFORM_SCHEMA_SQL = """
 
 
 def transform_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hold the archive to a 4x4x4 float tensor and an integer label, neither null."""
+    """Hold the archive to a 4x4x4 float tensor and an integer label, neither null.
+
+    A model needs exact shapes, so a row that breaks them gets nulls and a ``status`` that says how.
+    """
     checked = conform(
         inputs.table(spark, sf_dir, "feature_vectors"),
         fields=[Field("features", np.float32, (4, 4, 4)), Field("label_index", np.int32)],
@@ -89,13 +95,8 @@ GLOBAL_AVERAGE_POOL_SQL = """
 
 def global_average_pool(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One mean per channel for each feature map whose finite values fill its declared shape."""
-    values, channels = F.col("activations"), F.col("channels")
-    return (
-        inputs.table(spark, sf_dir, "feature_maps")
-        .withColumn("valid", is_sound_map(values, F.col("height"), F.col("width"), channels))
-        .withColumn("pooled", F.when(F.col("valid"), channel_means(values, channels)))
-        .select("map_id", "valid", "pooled")
-    )
+    pooled = pool_maps(inputs.table(spark, sf_dir, "feature_maps"))
+    return pooled.select("map_id", "valid", "pooled")
 
 
 DROP_COLUMNS_SQL = f"""
@@ -106,13 +107,9 @@ DROP_COLUMNS_SQL = f"""
 
 def drop_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sound feature maps as a table of pooled features, with the raw columns dropped."""
-    values, channels = F.col("activations"), F.col("channels")
-    return (
-        inputs.table(spark, sf_dir, "feature_maps")
-        .where(is_sound_map(values, F.col("height"), F.col("width"), channels))
-        .withColumn("features", channel_means(values, channels))
-        .drop("height", "width", "activations")
-    )
+    pooled = pool_maps(inputs.table(spark, sf_dir, "feature_maps")).where("valid")
+    features = pooled.withColumnRenamed("pooled", "features")
+    return features.drop("height", "width", "activations", "valid")
 
 
 FEATURE_LABEL_PAIRS_SQL = f"""

@@ -32,7 +32,10 @@ BEST_TRIAL_SQL = f"""
 
 
 def best_trial(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each search's successful trial with the least loss."""
+    """Each search's best learning rate: that of its successful trial with the least loss.
+
+    A trial succeeds only with status ok and a finite loss. A search without one gets nulls.
+    """
     return tuning.best_trials(tuning.distinct_trials(inputs.table(spark, sf_dir, "trials")))
 
 
@@ -43,7 +46,7 @@ TUNE_CANDIDATES_SQL = f"""
 
 
 def tune_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Two fresh log-uniform rates for every search."""
+    """Two fresh rates for every search to try, drawn log-uniformly from e^-10 to e^-4."""
     searches = inputs.table(spark, sf_dir, "trials").select("search_id").distinct()
     return tuning.draw_rates(searches, n_rates=2)
 
@@ -68,26 +71,36 @@ PROPOSE_NEXT_RATES_SQL = f"""
 
 
 def propose_next_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each search's next rate, by a tree-structured Parzen estimator over its earlier losses."""
+    """The rate that each search should try next, judged from its earlier losses.
+
+    It is the candidate that looks most like the search's best quarter of trials and least like the
+    rest (see ``Parzen``). A search needs two successful trials to get a row.
+    """
     return tuning.propose_rates(inputs.table(spark, sf_dir, "trials"))
 
 
 def tune_trials(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fit a head at each of seven rates in parallel, and mark the one with the least loss."""
+    """Fit a head at each of seven rates in parallel, and mark the least final validation loss."""
     with archive_feed(spark, sf_dir) as feed:
         trials = Ledger(feed).run_wave(GRID_RATES)
     return trial_table(spark, trials).select("trial_id", "lr", "loss", "status", "is_best")
 
 
 def tune_adaptive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Twelve trials in waves of two; after two random waves, rates follow from earlier losses."""
+    """Twelve trials in waves of two; after two random waves, rates follow from earlier losses.
+
+    ``best_loss`` shows how the search improves from trial to trial.
+    """
     with archive_feed(spark, sf_dir) as feed:
         trials = search_rate(Ledger(feed), Search(n_trials=12, parallelism=2, n_random=4))
     return trial_table(spark, trials).drop("accuracy", "is_best")
 
 
 def tune_then_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tune the rate, refit on two workers with the winner, and score every split, test included."""
+    """Tune the rate, refit on two workers with the winner, and score every split with that head.
+
+    The test split influences neither choice, so its row is an unbiased measure of the result.
+    """
     with archive_feed(spark, sf_dir, WORKERS) as feed:
         best = best_of(Ledger(feed).run_wave(GRID_RATES))
         if best is None:

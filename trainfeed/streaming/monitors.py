@@ -19,14 +19,6 @@ from trainfeed.sources import folders
 from trainfeed.sources.upserts import KeyedTable
 from trainfeed.streaming.plumbing import once_per_key, start_updating
 
-STEP_LOG_COLUMNS = """
-    run_id bigint, epoch int, phase string, shard int, step bigint,
-    batch_rows int, mean_loss double, n_correct int, logged_at timestamp
-"""
-TRIAL_COLUMNS = """
-    trial_id bigint, search_id bigint, lr double, loss double, status string, reported_at timestamp
-"""
-
 
 @dataclass(frozen=True)
 class EpochMonitor:

@@ -22,13 +22,10 @@ from trainfeed.operators.sampling import draw_split
 from trainfeed.plans.classifier import Classifier
 from trainfeed.plans.datasets import QUARANTINE
 from trainfeed.plans.recipes import Recipe
+from trainfeed.sources.schemas import PHOTO_UPLOADS
 from trainfeed.sources.upserts import KeyedTable
 from trainfeed.streaming.plumbing import once_per_key, read_stream, start_appending, start_updating
 
-UPLOAD_COLUMNS = """
-    upload_id bigint, photo_id bigint, sent_at timestamp, received_at timestamp,
-    label string, content binary
-"""
 ACCEPTED, BAD_CONTENT = "ok", "bad_content"
 
 
@@ -61,7 +58,7 @@ class UploadCache:
         return f"{self.folder}/uploads"
 
     def _stored(self) -> DataFrame:
-        columns = f"{UPLOAD_COLUMNS}, reason string, split string"
+        columns = f"{PHOTO_UPLOADS}, reason string, split string"
         return self.spark.read.schema(columns).parquet(self._path)
 
 
