@@ -109,6 +109,12 @@ def test_each_trial_trains_at_its_own_rate(spark, medium_dir, query):
     assert (better["is_best"], worse["is_best"]) == (True, False)
 
 
+def test_training_to_convergence_classifies_held_out_photos(spark, medium_dir):
+    splits = keyed(classifiers.train_classifier_converged(spark, medium_dir), "split")
+    assert splits["train"]["n_rows"] + splits["val"]["n_rows"] == len(usable(medium_dir))
+    assert splits["val"]["accuracy"] >= 0.85
+
+
 def test_a_saved_model_labels_new_uploads(spark, medium_dir):
     found = keyed(classifiers.train_and_classify_uploads(spark, medium_dir), "upload_id")
     uploads = decoded(medium_dir, "photo_uploads", "upload_id")

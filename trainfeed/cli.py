@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.networks import Network, OnnxNetwork, PatchNetwork
 from trainfeed.operators.pictures.codecs import JPEG, PILLOW, PNG, PNG_OR_JPEG
-from trainfeed.plans.classifier import Classifier
+from trainfeed.plans.classifier import Classifier, train_to_convergence
 from trainfeed.plans.datasets import prepare_datasets
 from trainfeed.plans.preprocess import store_features
 from trainfeed.plans.recipes import RECIPES
@@ -50,6 +50,16 @@ def _features(spark: SparkSession, options: Namespace) -> None:
     print(f"features: {stored.path}")
 
 
+def _converge(spark: SparkSession, options: Namespace) -> None:
+    """Train and save a model with every step spread over the cluster, for the largest tables."""
+    table, codec = read_table(spark, options.table, options.format), CODECS[options.files]
+    sets = prepare_datasets(table, options.key, options.output, codec)
+    recipe, network = RECIPES[options.recipe], _network(spark, options)
+    model, metrics = train_to_convergence(spark, sets, recipe, network, codec=codec)
+    metrics.show()
+    print(f"model: {model.save(spark, options.output)}")
+
+
 def _workflow(spark: SparkSession, options: Namespace) -> None:
     """Cache, train, tune and train on several workers. A rerun skips finished stages."""
     settings = Settings(
@@ -104,6 +114,7 @@ def _parser() -> ArgumentParser:
 
     command("prepare", _prepare, table)
     command("features", _features, model)
+    command("converge", _converge, model)
     command("classify", _classify, model).add_argument("--model", required=True)
     workflow = command("workflow", _workflow, model)
     workflow.add_argument("--cache", required=True, help="folder for the cached sets")

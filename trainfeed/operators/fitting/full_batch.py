@@ -23,6 +23,8 @@ from trainfeed.operators.fitting.sums import sum_vector, task_sums
 from trainfeed.operators.heads import LinearHead, check_head_size
 from trainfeed.runtime import default_settings, expected_bytes, local_table, map_batches, spread
 
+DEFAULT_PENALTY = 0.005
+
 # Below this size, a step takes less time than starting more tasks for it.
 _WORTH_SPREADING_BYTES = 4 << 20
 
@@ -74,7 +76,7 @@ def fit_converged(
     rows: DataFrame,
     width: int,
     n_classes: int,
-    penalty: float,
+    penalty: float = DEFAULT_PENALTY,
     tolerance: float = 1e-3,
     max_scans: int = 2_000,
 ) -> LinearHead:

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting.feeds import Feed, store_feed
+from trainfeed.operators.fitting.full_batch import DEFAULT_PENALTY, fit_converged
 from trainfeed.operators.fitting.minibatch import fit_head
 from trainfeed.operators.fitting.progress import Fit
-from trainfeed.operators.heads import LinearHead, check_head_size
+from trainfeed.operators.heads import LinearHead
 from trainfeed.operators.networks import Network
 from trainfeed.operators.pictures.codecs import PNG, Codec
 from trainfeed.operators.pictures.outputs import PooledFeatures, Prediction
 from trainfeed.operators.pictures.stage import augmentation_seed, map_pictures
 from trainfeed.operators.sampling import TRAIN, VAL
+from trainfeed.operators.scoring import evaluate, judge
 from trainfeed.plans.datasets import Datasets
 from trainfeed.plans.recipes import RECIPES, Recipe
 from trainfeed.sources import folders
@@ -86,31 +88,19 @@ def feature_feed(
     decoded where they are read; only keys and features are shuffled.
     """
     schedule.check_trainable(len(datasets.train), len(datasets.val))
-    key, output = datasets.key, PooledFeatures(recipe.scaling, network)
-    width = len(output.measure(np.zeros((3, recipe.side, recipe.side), np.uint8)))
-
-    def features(split: str, n_laps: int) -> DataFrame:
-        made = map_pictures(
-            datasets.read(spark, split).drop("split"),
-            recipe.steps(split),
-            [output],
-            codec=codec,
-            seed=augmentation_seed(key, seed=datasets.seed),
-            n_laps=n_laps,
-            on_error="fail",
-        )
-        return made.select(key, "lap", "label_index", "features")
-
-    rows = features(TRAIN, schedule.epochs if recipe.augments else 1).unionByName(features(VAL, 1))
-    numbered = rows.join(datasets.reading_order(spark).hint("merge"), key)
+    rows = _features(spark, datasets, recipe, network, schedule.epochs, codec).drop("split")
+    # Spark cannot know that features may outweigh the files, so it must not broadcast either side.
+    numbered = rows.join(datasets.reading_order(spark).hint("merge"), datasets.key)
+    width = _width(recipe, network)
     return store_feed(numbered, width, datasets.n_classes, schedule.workers, cache_dir=cache_dir)
 
 
-def named_head(spark: SparkSession, fit: Fit, datasets: Datasets) -> LinearHead:
+def named_head(spark: SparkSession, head: LinearHead, datasets: Datasets) -> LinearHead:
     """A fitted head with the labels of the sets that it was trained on."""
-    check_head_size(fit.head.params.size)
+    if head.n_classes != datasets.n_classes:
+        raise ValueError(f"the head has {head.n_classes} classes, the sets {datasets.n_classes}")
     labels = datasets.labels.read(spark).toArrow().sort_by("label_index")["label"]
-    return LinearHead(fit.head.params, tuple(labels.to_pylist()))
+    return LinearHead(head.params, tuple(labels.to_pylist()))
 
 
 def train_classifier(
@@ -125,4 +115,60 @@ def train_classifier(
     """Train on the cached sets, validating after every epoch. Gives the model and its history."""
     with feature_feed(spark, datasets, recipe, network, schedule, codec) as feed:
         fit = fit_head(feed, recipe.optimizer, schedule, checkpoint_dir)
-    return Classifier(recipe, network, named_head(spark, fit, datasets)), fit
+    return Classifier(recipe, network, named_head(spark, fit.head, datasets)), fit
+
+
+def train_to_convergence(
+    spark: SparkSession,
+    datasets: Datasets,
+    recipe: Recipe,
+    network: Network,
+    penalty: float = DEFAULT_PENALTY,
+    n_laps: int = 1,
+    codec: Codec = PNG,
+) -> tuple[Classifier, DataFrame]:
+    """Train with no sequential part and no rate to tune: every step scans all features in parallel.
+
+    An augmenting recipe learns from ``n_laps`` versions of each photo. Gives the model, and the
+    ``n_rows``, ``loss`` and ``accuracy`` of each ``split`` under it.
+    """
+    features = _features(spark, datasets, recipe, network, n_laps, codec)
+    with folders.scratch_folder(spark, "features") as path:
+        rows = folders.write_and_reopen(features.select("split", "label_index", "features"), path)
+        train = rows.where(F.col("split") == TRAIN)
+        head = fit_converged(train, _width(recipe, network), datasets.n_classes, penalty)
+        by_split = evaluate(judge(rows, {"fitted": head}), ["split"])
+        metrics = by_split.select("split", "n_rows", "loss", "accuracy").toArrow()
+    model = Classifier(recipe, network, named_head(spark, head, datasets))
+    return model, spark.createDataFrame(metrics)
+
+
+def _features(
+    spark: SparkSession,
+    datasets: Datasets,
+    recipe: Recipe,
+    network: Network,
+    n_laps: int,
+    codec: Codec,
+) -> DataFrame:
+    """The cached photos' features; if the recipe augments, ``n_laps`` per training photo."""
+
+    def of_split(split: str, n_laps: int) -> DataFrame:
+        made = map_pictures(
+            datasets.read(spark, split),
+            recipe.steps(split),
+            [PooledFeatures(recipe.scaling, network)],
+            codec=codec,
+            seed=augmentation_seed(datasets.key, seed=datasets.seed),
+            n_laps=n_laps,
+            on_error="fail",
+        )
+        return made.select("split", datasets.key, "lap", "label_index", "features")
+
+    return of_split(TRAIN, n_laps if recipe.augments else 1).unionByName(of_split(VAL, 1))
+
+
+def _width(recipe: Recipe, network: Network) -> int:
+    """The number of features, found by showing the network a black picture."""
+    black = np.zeros((3, recipe.side, recipe.side), np.uint8)
+    return len(PooledFeatures(recipe.scaling, network).measure(black))

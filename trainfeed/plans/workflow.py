@@ -161,7 +161,7 @@ class _Workflow:
                 raise ValueError("every trial failed, so there is no best rate")
             optimizer = replace(optimizer, rate=best.lr)
         fit = fit_head(self.feed, optimizer, settings.schedule)
-        head = named_head(self.spark, fit, self.datasets)
+        head = named_head(self.spark, fit.head, self.datasets)
         model_path = Classifier(settings.recipe, settings.network, head).save(self.spark, folder)
         return {"metrics": _last_metrics(fit), "model": model_path}
 

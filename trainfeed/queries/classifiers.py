@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.pictures.steps import BOX_COLUMNS
 from trainfeed.operators.sampling import TRAIN, VAL
-from trainfeed.plans.classifier import Classifier, feature_feed, train_classifier
+from trainfeed.plans.classifier import (
+    Classifier,
+    feature_feed,
+    train_classifier,
+    train_to_convergence,
+)
 from trainfeed.plans.datasets import Datasets, prepare_datasets
 from trainfeed.plans.preprocess import store_features
 from trainfeed.plans.recipes import CHANNEL_FIRST, CHANNEL_LAST, Recipe
@@ -64,6 +69,17 @@ def train_classifier_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _training_report(spark, sf_dir, CHANNEL_LAST, Schedule())
 
 
+def train_classifier_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the channel-last classifier to convergence, with every step spread over the cluster.
+
+    This is the way to train on a table too large for small sequential batches. Each split gets a
+    row with its loss and accuracy under the final head.
+    """
+    sets, network = _photo_sets(spark, sf_dir), inputs.network(spark, sf_dir, CHANNEL_LAST)
+    _, metrics = train_to_convergence(spark, sets, CHANNEL_LAST, network)
+    return metrics
+
+
 def train_distributed_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Like ``train_classifier_chw``, with two workers' gradients averaged and twice the rate.
 
