@@ -16,7 +16,7 @@ from trainfeed.operators.fitting import sums
 from trainfeed.operators.fitting.feeds import store_feed, store_in_key_order
 from trainfeed.operators.fitting.minibatch import fit_head, fit_heads
 from trainfeed.queries import fitting
-from trainfeed.runtime import default_settings
+from trainfeed.settings import default_settings
 
 TRAIN, VAL = descent.blobs(53, "train"), descent.blobs(17, "val", seed=1, first_id=1)
 ROW_BYTES = 32

@@ -9,7 +9,7 @@ from trainfeed import runtime
 from trainfeed.plans.preprocess import preprocess
 from trainfeed.plans.recipes import CHANNEL_FIRST
 from trainfeed.queries import batching, datasets, inputs, labels, pictures, runs, scoring, tuning
-from trainfeed.runtime import default_settings
+from trainfeed.settings import default_settings
 
 
 @pytest.fixture(autouse=True)

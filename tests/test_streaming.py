@@ -14,9 +14,10 @@ from trainfeed.operators import lookup
 from trainfeed.operators.labels import LabelDictionary
 from trainfeed.operators.transforms import tensor_shape
 from trainfeed.queries import inputs, streams
+from trainfeed.settings import default_settings
 from trainfeed.sources.schemas import PHOTO_UPLOADS, STEP_LOG, TRIALS
 from trainfeed.streaming.monitors import EpochMonitor, SearchMonitor
-from trainfeed.streaming.plumbing import read_stream
+from trainfeed.streaming.plumbing import once_per_key, read_stream, start_appending
 from trainfeed.streaming.uploads import UploadCache, UploadPredictions, UploadTensors
 
 
@@ -91,7 +92,9 @@ def daily_totals(folder):
 )
 def test_monitors_survive_restarts(spark, tmp_path, deliver, monitor_type, name, columns, sql):
     monitor = monitor_type(spark, f"{tmp_path}/job")
+    before = monitor.read()
     deliver(name, columns, lambda stream: monitor.start(stream).awaitTermination())
+    assert before.isEmpty() and before.dtypes == monitor.read().dtypes
     assert_same_rows(records(monitor.read()), run_sql(tmp_path, sql).to_pylist())
 
 
@@ -148,7 +151,11 @@ def test_predictions_and_daily_totals_survive_restarts(spark, awkward_dir, tmp_p
         job.start_classifying(stream, model).awaitTermination()
         job.start_totalling().awaitTermination()
 
+    write_part(tmp_path, "photo_uploads", [], "empty")
+    catch_up(read_stream(spark, inputs.table_path(str(tmp_path), "photo_uploads"), PHOTO_UPLOADS))
+    before = job.daily_totals()
     deliver("photo_uploads", PHOTO_UPLOADS, catch_up)
+    assert before.isEmpty() and before.dtypes == job.daily_totals().dtypes
     sound = decoded(awkward_dir, "photo_uploads", "upload_id")
     assert keyed(job.predictions(), "upload_id").keys() == sound.keys()
     assert_same_rows(records(job.daily_totals()), daily_totals(awkward_dir), 2e-3)
@@ -172,6 +179,19 @@ def test_daily_totals_match_plain_arithmetic(spark, small_dir):
     assert_same_rows(found, daily_totals(small_dir), 2e-3)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path):
+    first, *others = dict.fromkeys(awkward_rows()["trials"])
+    write_part(tmp_path, "trials", [row for other in others for row in (first, other)], 0)
+    reports = read_stream(spark, inputs.table_path(str(tmp_path), "trials"), TRIALS)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "6"}):
+        fresh, path = once_per_key(reports, ["trial_id"]), f"{tmp_path}/fresh"
+        query = start_appending(fresh, path, f"{tmp_path}/checkpoint", "status", every=None)
+    query.awaitTermination()
+    assert spark.read.parquet(path).count() == 1 + len(others)
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     rows, monitor = awkward_rows()["step_log"], EpochMonitor(spark, f"{tmp_path}/job")
     write_part(tmp_path, "step_log", rows[::2], 0)

@@ -17,13 +17,13 @@ from pyspark.sql.types import StructType
 from trainfeed.functions.scalars import div
 from trainfeed.kernels.arrays import to_matrix
 from trainfeed.runtime import map_sorted_groups
+from trainfeed.settings import SMALL_ARROW_BATCHES
 
 BLOCK_COLUMNS = "n_rows bigint, checksum bigint, positions binary, labels binary, features binary"
 
 # By default Spark moves thousands of rows at a time, which for blocks is far too much memory.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
-STORED_BLOCK_SETTINGS = _SMALL_BATCHES | {"spark.sql.parquet.columnarReaderBatchSize": "4"}
-CACHED_BLOCK_SETTINGS = _SMALL_BATCHES | {"spark.sql.inMemoryColumnarStorage.batchSize": "1"}
+STORED_BLOCK_SETTINGS = SMALL_ARROW_BATCHES | {"spark.sql.parquet.columnarReaderBatchSize": "4"}
+CACHED_BLOCK_SETTINGS = SMALL_ARROW_BATCHES | {"spark.sql.inMemoryColumnarStorage.batchSize": "1"}
 
 _BLOCK_BYTES = 256 << 10
 _LARGE_ODD_NUMBER = 3**39

@@ -21,7 +21,8 @@ from trainfeed.kernels.momentum import Descent
 from trainfeed.operators.fitting.blocks import BLOCK_COLUMNS, CACHED_BLOCK_SETTINGS, Block
 from trainfeed.operators.fitting.sums import sum_vector, task_sums
 from trainfeed.operators.heads import LinearHead, check_head_size
-from trainfeed.runtime import default_settings, expected_bytes, local_table, map_batches, spread
+from trainfeed.runtime import expected_bytes, local_table, map_batches, spread
+from trainfeed.settings import default_settings
 
 DEFAULT_PENALTY = 0.005
 

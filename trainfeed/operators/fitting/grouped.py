@@ -33,7 +33,8 @@ from trainfeed.operators.heads import check_head_size
 from trainfeed.operators.lookup import Lookup
 from trainfeed.operators.positions import with_key_offsets
 from trainfeed.operators.sampling import TRAIN, VAL
-from trainfeed.runtime import default_settings, local_table, map_cogroups, map_groups
+from trainfeed.runtime import local_table, map_cogroups, map_groups
+from trainfeed.settings import default_settings
 from trainfeed.sources import folders
 
 SEGMENT_BYTES = 64 << 20

@@ -37,7 +37,8 @@ from trainfeed.operators.fitting.progress import Checkpoints, EpochReport, Fit
 from trainfeed.operators.fitting.sums import sum_vector
 from trainfeed.operators.heads import MAX_PARAMETERS, check_head_size
 from trainfeed.operators.sampling import TRAIN, VAL
-from trainfeed.runtime import default_settings, map_batches
+from trainfeed.runtime import map_batches
+from trainfeed.settings import default_settings
 
 SEGMENTS_PER_LEG = 5
 

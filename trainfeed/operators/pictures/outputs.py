@@ -38,6 +38,11 @@ class Scaling:
         """Per channel, how much one level adds."""
         return 1 / np.multiply(self.std, self.unit)
 
+    @property
+    def treats_channels_alike(self) -> bool:
+        """Whether a value's channel makes no difference."""
+        return len({*zip(self.mean, self.std)}) == 1
+
     def __call__(self, planes: np.ndarray) -> np.ndarray:
         # Stored levels are scaled in doubles, so that each gives the float nearest its exact value.
         precision = np.float64 if planes.dtype == np.uint8 else np.float32
@@ -120,7 +125,7 @@ class Tensor(Output):
         """Write the scaled values of such levels into a contiguous array of the tensor's shape."""
         tensor[...] = levels
         centre, gain = np.float32(self.scaling.centre), np.float32(self.scaling.gain)
-        if self.channels_first:
+        if self.channels_first or self.scaling.treats_channels_alike:
             lines, centre, gain = tensor.reshape(3, -1), centre[:, None], gain[:, None]
         else:
             lines = tensor.reshape(len(tensor), -1)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trainfeed.functions.draws import random_bits
 from trainfeed.operators.lookup import collect_if_small
-from trainfeed.runtime import default_settings
+from trainfeed.settings import default_settings
 from trainfeed.sources import folders
 
 BUCKET_ROWS = 1 << 16

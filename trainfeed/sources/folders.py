@@ -14,6 +14,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trainfeed.settings import SMALL_ARROW_BATCHES, default_settings, is_local
+
 CACHE_DIR_SETTING = "spark.trainfeed.cacheDir"
 
 _MANIFEST = "_manifest.json"
@@ -22,11 +24,6 @@ _WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 _made_in_this_run: set[str] = set()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without it."""
     context = spark.sparkContext
@@ -91,7 +88,8 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new Parquet table; the path must not exist yet."""
-    rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    with default_settings(rows.sparkSession, SMALL_ARROW_BATCHES):
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
 
 
 def write_and_reopen(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -43,12 +43,13 @@ class KeyedTable:
         """Whether any write has finished."""
         return any(folders.finished_folders(self.spark, self.path, "v"))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        commits = self._current_commits()
-        if not commits:
+    def read(self, empty_columns: str | None = None) -> DataFrame:
+        """The current rows. Before the first write: no rows of ``empty_columns``, or an error."""
+        if commits := self._current_commits():
+            return self._overlay(commits)
+        if empty_columns is None:
             raise FileNotFoundError(f"no finished table lies under {self.path}")
-        return self._overlay(commits)
+        return self.spark.createDataFrame([], empty_columns)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, at most one per key. Doing it twice equals doing it once."""

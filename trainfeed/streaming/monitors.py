@@ -19,6 +19,15 @@ from trainfeed.sources import folders
 from trainfeed.sources.upserts import KeyedTable
 from trainfeed.streaming.plumbing import once_per_key, start_updating
 
+_EPOCH_COLUMNS = """
+    run_id bigint, epoch int, phase string, n_batches bigint, n_rows bigint,
+    loss double, accuracy double, last_logged_at timestamp
+"""
+_SEARCH_COLUMNS = """
+    search_id bigint, report_day date, n_trials bigint, n_ok bigint,
+    best_trial_id bigint, best_lr double, best_loss double
+"""
+
 
 @dataclass(frozen=True)
 class EpochMonitor:
@@ -46,7 +55,7 @@ class EpochMonitor:
 
     def read(self) -> DataFrame:
         """The metrics so far, unfinished epochs included."""
-        return self._table.read()
+        return self._table.read(_EPOCH_COLUMNS)
 
     @property
     def _table(self) -> KeyedTable:
@@ -75,7 +84,8 @@ class SearchMonitor:
 
     def read(self) -> DataFrame:
         """The totals and the best trial among those reported on or before each day."""
-        return self._table(self.spark).read().drop("day_trials", "day_ok", "day_best")
+        days = self._table(self.spark).read(_SEARCH_COLUMNS)
+        return days.drop("day_trials", "day_ok", "day_best")
 
     def _table(self, spark: SparkSession) -> KeyedTable:
         return KeyedTable(spark, f"{self.folder}/searches", ["search_id", "report_day"])

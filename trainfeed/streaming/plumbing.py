@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trainfeed.runtime import default_settings, map_batches
+from trainfeed.runtime import map_batches
+from trainfeed.settings import SMALL_ARROW_BATCHES, default_settings, is_local
 from trainfeed.sources import folders
 
+_RECENT_KEYS = 256
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,16 +51,23 @@ def once_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row of each key that the stream ever delivers.
 
     Spark shuffles every row of a stream to look it up in the state store, so a flood of copies of
-    one row would all reach one task. The tasks that read them therefore thin them out first.
+    one row would all reach one task. The tasks that read them therefore thin them out first, by
+    dropping the rows whose key they have just seen.
     """
+    key = list(key)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = []
         for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
+            keys = pa.concat_batches([*recent, batch.select(key)])
+            # The rows of earlier batches get negative numbers.
+            rows = np.arange(len(batch) - len(keys), len(batch))
+            by_key = pa.table(keys.append_column("_row", pa.array(rows))).group_by(key)
+            firsts = by_key.aggregate([("_row", "min")])["_row_min"].to_numpy()
+            recent = [keys[-_RECENT_KEYS:]]
+            yield batch.take(firsts[firsts >= 0])
 
-    return map_batches(stream, thin, stream.schema).dropDuplicates(list(key))
+    return map_batches(stream, thin, stream.schema).dropDuplicates(key)
 
 
 def start_appending(
@@ -85,8 +94,8 @@ def _start(
 ) -> StreamingQuery:
     """Run at the interval ``every``, such as "1 minute"; without one, catch up and stop."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    settings = dict(_STATE_SETTINGS)
-    if folders.is_local(spark):
+    settings = _STATE_SETTINGS | SMALL_ARROW_BATCHES
+    if is_local(spark):
         # Streams do not merge small partitions, and one machine has no use for 200 state stores.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):

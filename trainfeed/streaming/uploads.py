@@ -28,6 +28,15 @@ from trainfeed.streaming.plumbing import once_per_key, read_stream, start_append
 
 ACCEPTED, BAD_CONTENT = "ok", "bad_content"
 
+_PREDICTION_COLUMNS = """
+    upload_id bigint, label string, upload_day date,
+    predicted_label string, confidence double, scored boolean
+"""
+_DAILY_COLUMNS = """
+    upload_day date, n_uploads bigint, n_scored bigint, n_labelled bigint, n_correct bigint,
+    mean_confidence double
+"""
+
 
 @dataclass(frozen=True)
 class UploadCache:
@@ -155,11 +164,6 @@ class UploadPredictions:
     spark: SparkSession
     folder: str
 
-    _COLUMNS = """
-        upload_id bigint, label string, upload_day date,
-        predicted_label string, confidence double, scored boolean
-    """
-
     def start_classifying(
         self, uploads: DataFrame, model: Classifier, codec: Codec = PNG, every: str | None = None
     ) -> StreamingQuery:
@@ -174,7 +178,7 @@ class UploadPredictions:
         """Start this after ``start_classifying``, which creates the table that it follows."""
         scored = F.col("scored")
         totals = (
-            read_stream(self.spark, self._path, self._COLUMNS)
+            read_stream(self.spark, self._path, _PREDICTION_COLUMNS)
             .groupBy("upload_day")
             .agg(
                 F.count("*").alias("n_uploads"),
@@ -188,11 +192,11 @@ class UploadPredictions:
 
     def predictions(self) -> DataFrame:
         """One row per scored upload."""
-        return self.spark.read.schema(self._COLUMNS).parquet(self._path).where("scored")
+        return self.spark.read.schema(_PREDICTION_COLUMNS).parquet(self._path).where("scored")
 
     def daily_totals(self) -> DataFrame:
         """One row per day with uploads."""
-        return self._daily.read()
+        return self._daily.read(_DAILY_COLUMNS)
 
     @property
     def _path(self) -> str:
