@@ -11,6 +11,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _MEMORY = 20
 _SUFFICIENT_DECREASE = 1e-4
+_SHORTEST_STEP = 1e-12
 
 
 def minimise(
@@ -36,8 +37,8 @@ def minimise(
             if np.vdot(move, new_gradient - gradient) > 0:
                 moves.append((move, new_gradient - gradient))
             point, value, gradient, length = point + move, new_value, new_gradient, 1.0
-        else:
-            length /= 4
+        elif (length := length / 4) < _SHORTEST_STEP:
+            raise ArithmeticError(f"no step lowers the objective from {value}")
     raise ArithmeticError(f"no convergence within {max_evaluations} evaluations")
 
 

@@ -27,7 +27,7 @@ from trainfeed.settings import default_settings
 DEFAULT_PENALTY = 0.005
 
 # Below this size, a step takes less time than starting more tasks for it.
-_WORTH_SPREADING_BYTES = 4 << 20
+_WORTH_SPREADING_BYTES = 1 << 20
 
 # Takes a function from features and labels to flat sums, and their length; gives the mean per row.
 _RowMean = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray], int], np.ndarray]

@@ -187,7 +187,7 @@ def _scan(
 def _score_blocks(
     cycle: Cycle, probes: Sequence[_Probe], workers: int, n_gradients: int, batch: pa.RecordBatch
 ) -> np.ndarray:
-    """One task's part of ``_scan``. A row counts as often as the probe's reads come round to it."""
+    """One task's part of ``_scan``. A row counts as often as the probe's reads reach it."""
     tallies, gradients = np.zeros((len(probes), workers, 2)), np.zeros((len(probes), n_gradients))
     for record in buffers(batch):
         worker, block = record["shard"] % workers, Block.unpack(record)

@@ -48,7 +48,8 @@ def in_random_order(
         rows = _with_offsets(rows, groups, F.shiftright(bits, _KEY_BITS - bucket_bits), bucket_bits)
     else:
         size = F.count("*").over(Window.partitionBy(*groups))
-        rows = rows.withColumns({"offset": F.lit(0).cast("long"), "group_size": size})
+        zero = F.lit(0).cast("long")
+        rows = rows.withColumns({"_bucket": zero, "offset": zero, "group_size": size})
     return _ranked(rows, groups, [bits, F.col(key)])
 
 
@@ -76,9 +77,9 @@ def with_key_offsets(
 
 
 def _ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*groups, "offset").orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(*order))
     ranked = rows.withColumn("offset", F.col("offset") + rank - 1)
-    return ranked.withColumnRenamed("offset", "position")
+    return ranked.withColumnRenamed("offset", "position").drop("_bucket")
 
 
 def _with_offsets(
@@ -97,7 +98,7 @@ def _with_offsets(
     finally:
         sizes.unpersist()
     offset = F.coalesce("_offset", F.raise_error(_NULL)).alias("offset")
-    return bucketed.join(offsets, keys, "left").select(*rows.columns, offset, "group_size")
+    return bucketed.join(offsets, keys, "left").select(*bucketed.columns, offset, "group_size")
 
 
 def _few_offsets(sizes: pa.Table, groups: Sequence[str]) -> pa.Table:

@@ -41,6 +41,11 @@ class RateSpace:
         if not self.low < self.high:
             raise ValueError(f"the space is empty: {self}")
 
+    def rate(self, log_rate: Column) -> Column:
+        """The rate with the given logarithm, kept inside the space in spite of rounding."""
+        lowest, highest = F.lit(math.exp(self.low)), F.lit(math.exp(self.high))
+        return F.greatest(lowest, F.least(F.exp(log_rate), highest))
+
 
 @dataclass(frozen=True)
 class Parzen:
@@ -90,7 +95,7 @@ def draw_rates(
     draw = uniform("lr", seed, "search_id", "candidate")
     return searches.withColumn(
         "candidate", F.explode(F.sequence(F.lit(0), F.lit(n_rates - 1)))
-    ).withColumn("lr", F.exp(space.low + (space.high - space.low) * draw))
+    ).withColumn("lr", space.rate(space.low + (space.high - space.low) * draw))
 
 
 def run_trials(
@@ -137,7 +142,7 @@ def candidate_ratios(ranked: DataFrame, parzen: Parzen = Parzen()) -> DataFrame:
     def density(member: Column, size: Column) -> Column:
         return (1 / span + F.sum(F.when(member, bump).otherwise(0.0))) / (size + 1)
 
-    is_good = F.col("position") < n_good
+    is_good, next_lr = F.col("position") < n_good, parzen.space.rate(log_rate).alias("next_lr")
     return (
         ranked.where(F.col("group_size") >= 2)
         .select(
@@ -150,7 +155,7 @@ def candidate_ratios(ranked: DataFrame, parzen: Parzen = Parzen()) -> DataFrame:
         .withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(parzen.n_candidates - 1))))
         .groupBy("search_id", "n_ok", "n_good", "candidate")
         .agg((density(is_good, n_good) / density(~is_good, n_ok - n_good)).alias("density_ratio"))
-        .select("search_id", "n_ok", "n_good", F.exp(log_rate).alias("next_lr"), "density_ratio")
+        .select("search_id", "n_ok", "n_good", next_lr, "density_ratio")
     )
 
 

@@ -118,7 +118,11 @@ def search_rate(ledger: Ledger, search: Search = Search()) -> list[Trial]:
 
 
 def _promising(spark: SparkSession, trials: Sequence[Trial], search: Search) -> list[float]:
-    """The estimator's untried candidates, best first; none until two trials have succeeded."""
+    """The estimator's candidates, best first; none until two trials have succeeded.
+
+    Nearly equal rates teach nearly the same, so a candidate must keep some distance from the rates
+    tried and from better candidates. That distance shrinks as the trials fill the space.
+    """
     successes = _by_loss(trials)
     ranked = local_table(
         spark,
@@ -127,8 +131,12 @@ def _promising(spark: SparkSession, trials: Sequence[Trial], search: Search) ->
     )
     candidates = tuning.candidate_ratios(ranked, search.parzen).toArrow()
     ordered = candidates.sort_by([("density_ratio", "descending"), ("next_lr", "ascending")])
-    tried = {trial.lr for trial in trials}
-    return [rate for rate in ordered["next_lr"].to_pylist() if rate not in tried]
+    space, tried, chosen = search.parzen.space, [trial.lr for trial in trials], []
+    gap = math.exp((space.high - space.low) / (4 * len(trials)))
+    for rate in ordered["next_lr"].to_pylist():
+        if not any(1 / gap < other / rate < gap for other in tried + chosen):
+            chosen.append(rate)
+    return chosen
 
 
 def _by_loss(trials: Sequence[Trial]) -> list[Trial]:
