@@ -1,8 +1,11 @@
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 
 from trainfeed.operators import lookup
 from trainfeed.operators.labels import LabelDictionary
+from trainfeed.settings import default_settings
 
 ORDERED = ["", " a", "10", "2", "B", "a", "b", "e\u0301", "\u00e9", "\uff57", "\U0001f33c"]
 
@@ -28,6 +31,15 @@ def test_labels_are_numbered_by_code_point_at_any_size(spark, monkeypatch, broad
         assert encoded(dictionary, rows) == expected
 
 
+def test_a_dominant_label_is_never_shuffled_to_meet_a_large_dictionary(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 10)
+    rows = spark.range(0, 900, 1, 4).selectExpr("id", "if(id % 3 = 0, -1, id) AS label")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        located = LabelDictionary.build(rows).encode(rows).selectExpr("*", "spark_partition_id()")
+        tasks = Counter(task for *_, index, task in located.collect() if index == 0)
+    assert sorted(tasks.values()) == [75] * 4
+
+
 def test_a_very_long_label_is_kept_whole_and_not_broadcast(spark):
     rows = labelled(spark, ["z" * 5000 + "b", "a", "z" * 5000 + "a"])
     dictionary = LabelDictionary.build(rows)

@@ -27,10 +27,9 @@ class LabelDictionary(Lookup):
         few = collect_if_small(labels, "label")
         if few is None:
             index = F.col("position").cast("int").alias("label_index")
-            table = in_sorted_order(labels, ["label"]).select("label", index)
-            return cls(table, "label", table.count(), fits_broadcast=False)
+            return cls.large(in_sorted_order(labels, ["label"]).select("label", index), "label")
         few = few.append_column("label_index", pa.array(range(len(few)), pa.int32()))
-        return cls(rows.sparkSession.createDataFrame(few), "label", len(few), fits_broadcast=True)
+        return cls.small(rows.sparkSession, few, "label")
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:

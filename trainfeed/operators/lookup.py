@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from trainfeed.sources import folders
 
 BROADCAST_ROWS = 65_536
 BROADCAST_KEY_BYTES = 1_024
@@ -26,17 +29,26 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame, on: str) -> Self:
-        """Find the table's size. A small one is computed only this once."""
+        """Compute the table once, and find its size."""
         few = collect_if_small(table, on)
-        if few is None:
-            return cls(table, on, table.count(), fits_broadcast=False)
-        return cls(table.sparkSession.createDataFrame(few), on, len(few), fits_broadcast=True)
+        return cls.large(table, on) if few is None else cls.small(table.sparkSession, few, on)
+
+    @classmethod
+    def small(cls, spark: SparkSession, few: pa.Table, on: str) -> Self:
+        """From the rows that ``collect_if_small`` gave."""
+        return cls(spark.createDataFrame(few), on, len(few), fits_broadcast=True)
+
+    @classmethod
+    def large(cls, table: DataFrame, on: str) -> Self:
+        """From a table of any size, which is written to the shared folder."""
+        stored = folders.pin(table, "lookup")
+        return cls(stored, on, stored.count(), fits_broadcast=False)
 
     def join_to(self, rows: DataFrame) -> DataFrame:
         """Add the table's other columns to each row, or nulls where it lacks the row's key.
 
-        Of a large table only the entries of the rows' most frequent keys are broadcast. The other
-        rows are shuffled, and none of their keys holds more than one in ``BROADCAST_ROWS`` rows.
+        Of a large table, only the keys that hold more than one in ``BROADCAST_ROWS`` of the rows
+        are broadcast; there cannot be more such keys than that. The other rows are shuffled.
         """
         table, on, key = self.table, self.on, F.col(self.on)
         if self.fits_broadcast:
@@ -48,8 +60,7 @@ class Lookup:
             rows.where(key.isNull() | _is_short(key))
             .groupBy(on)
             .count()
-            .orderBy(F.desc("count"), on)
-            .limit(BROADCAST_ROWS)
+            .where(F.col("count") > rows.count() // BROADCAST_ROWS)
             .select(key.alias("_frequent"))
         )
 
@@ -73,9 +84,11 @@ def collect_if_small(table: DataFrame, *keys: str) -> pa.Table | None:
     Its other columns must be numbers. A null key or a very long one also gives None.
     """
     short = {name: F.when(_is_short(F.col(name)), F.col(name)) for name in keys}
-    few = table.withColumns(short).orderBy(*keys).limit(BROADCAST_ROWS + 1).toArrow()
-    is_whole = len(few) <= BROADCAST_ROWS and not any(few[name].null_count for name in keys)
-    return few if is_whole else None
+    rows = [row.asDict() for row in table.withColumns(short).take(BROADCAST_ROWS + 1)]
+    if len(rows) > BROADCAST_ROWS or any(row[name] is None for row in rows for name in keys):
+        return None
+    few = pa.Table.from_pylist(rows, to_arrow_schema(table.schema))
+    return few.sort_by([(name, "ascending") for name in keys])
 
 
 def _is_short(key: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainfeed.functions.draws import DEFAULT_SEED, uniform
+from trainfeed.runtime import before_merge
 
 TRAIN, VAL = "train", "val"
 DEFAULT_WEIGHTS: Mapping[str, float] = {TRAIN: 0.9, VAL: 0.1}
@@ -45,7 +46,7 @@ def first_rows(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
 
     The keys alone are ranked first, so that the scan of the other columns can skip row groups.
     """
-    (last,) = rows.select(key).orderBy(key).limit(n_rows).agg(F.max(key)).first()
+    (last,) = before_merge(rows.select(key)).orderBy(key).limit(n_rows).agg(F.max(key)).first()
     return rows.where(F.col(key) <= F.lit(last))
 
 

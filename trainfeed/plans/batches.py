@@ -35,6 +35,7 @@ from trainfeed.runtime import map_batches
 from trainfeed.sources.cache import check_shard
 
 PHOTOS_PER_TASK = 4_096
+MAX_TASKS = 65_536
 # A task fills one batch per epoch at the same time, so long runs are made in several sweeps.
 EPOCHS_PER_SWEEP = 10
 
@@ -72,10 +73,8 @@ def tensor_batches(
         check_shard(shard, schedule.workers)
         dealt = dealt.where(F.col("shard") == shard)
     n_shards = schedule.workers if shard is None else 1
-    n_stretches = max(
-        math.ceil(spark.sparkContext.defaultParallelism / n_shards),
-        math.ceil(datasets.n_rows / schedule.workers / PHOTOS_PER_TASK),
-    )
+    n_tasks = min(datasets.n_rows * n_shards / schedule.workers / PHOTOS_PER_TASK, MAX_TASKS)
+    n_stretches = math.ceil(max(n_tasks, spark.sparkContext.defaultParallelism) / n_shards)
     files = datasets.read(spark, TRAIN).unionByName(datasets.read(spark, VAL)).drop("split")
     photos = dealt.hint("merge").join(files, key).withColumnRenamed(key, "key")
     task = (F.col("shard") % n_shards * n_stretches + F.col("stretch")).cast("int")

@@ -14,7 +14,7 @@ from trainfeed.operators.positions import in_key_order
 from trainfeed.operators.sampling import TRAIN, VAL, sample_by_key
 from trainfeed.queries import inputs
 from trainfeed.queries.inputs import SOUND_VECTOR_SQL, uniform_sql
-from trainfeed.runtime import local_table
+from trainfeed.runtime import before_merge, local_table
 
 NEGLIGIBLE_LOSS = 1e-6
 SAMPLE_SHARE = 0.1
@@ -182,10 +182,10 @@ def approx_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_loss_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Percentiles of each head's loss per row, to show the tail that the mean hides.
 
-    They come from mergeable sketches rather than a sort, and are within 0.01% of the rows in rank.
+    They come from mergeable sketches rather than a sort, and are within 0.05% of the rows in rank.
     """
-    rows = inputs.sound_rows(spark, sf_dir).select("label_index", "features")
-    losses = F.percentile_approx("loss", [pct / 100 for pct in PERCENTILES], accuracy=10_000)
+    rows = before_merge(inputs.sound_rows(spark, sf_dir).select("label_index", "features"))
+    losses = F.percentile_approx("loss", [pct / 100 for pct in PERCENTILES], accuracy=2_000)
     return (
         scoring.judge(rows, _heads(spark, sf_dir))
         .groupBy("head")

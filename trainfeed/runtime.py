@@ -19,6 +19,7 @@ from trainfeed.sources import folders
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 FULL_TASK_BYTES = 128 << 20
+MAX_MERGED_TASKS = 8_192
 
 _PACKAGE = Path(__file__).parent
 _shipped_to: set[str] = set()
@@ -111,6 +112,11 @@ def spread(rows: DataFrame, at_least: int = 1) -> DataFrame:
     return rows if expected_bytes(rows) >= tasks * FULL_TASK_BYTES else rows.repartition(tasks)
 
 
+def before_merge(rows: DataFrame) -> DataFrame:
+    """Limit the tasks that scan a table, when each sends a sizeable summary to one merging task."""
+    return rows.coalesce(MAX_MERGED_TASKS)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows as a local relation, which Spark reads without starting Python workers."""
     schema = StructType.fromDDL(columns)
