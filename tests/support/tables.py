@@ -84,7 +84,7 @@ SCHEMAS = {
         "reported_at": INSTANT,
     },
 }
-RARE_LABELS = ["Rose", "rose ", "", "10", "2", "é", "é", "ｗ", "\U0001f33c", None]
+RARE_LABELS = ["Rose", "rose ", "", "10", "2", "e\u0301", "\u00e9", "\uff57", "\U0001f33c", None]
 LABELS = ["rose"] * 6 + RARE_LABELS
 START = datetime(2025, 3, 1, tzinfo=UTC)
 

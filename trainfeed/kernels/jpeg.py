@@ -97,7 +97,8 @@ def _scan_planes(coded, scan, components, quantisers, size, interval):
     for owner, (name, part, (down, across)) in enumerate(zip(scan, parts, units)):
         tiles = (blocks[:, owners == owner] * quantisers[part.quantiser]).reshape(-1, 64) @ _waves()
         plane = tiles.reshape(rows, columns, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
-        levels = np.rint(plane.reshape(rows * down * 8, -1) + 128).clip(0, 255)
+        # A flat block often lies exactly on a half level, which other decoders take upwards.
+        levels = np.floor(plane.reshape(rows * down * 8, -1) + 128.5).clip(0, 255)
         yield name, _enlarged(levels, size, most_down // part.down, most_across // part.across)
 
 

@@ -8,6 +8,7 @@ import zlib
 from functools import cache
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
@@ -16,6 +17,7 @@ _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE_TYPE = 3
 _NONE, _SUB, _UP, _PAETH = 0, 1, 2, 4
 _DIFFERENCES = 511
+_BAND_ROWS = 384
 
 
 def decode(content: bytes) -> np.ndarray:
@@ -94,7 +96,7 @@ def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     if not filters.any():
         return residuals
     if filters.max() > _UP:
-        return _unfilter_diagonals(filters, residuals)
+        return _unfilter_any(filters, residuals)
     along = residuals.cumsum(axis=1, dtype=np.uint8)
     rows = np.where((filters == _SUB)[:, None, None], along, residuals)
     down = rows.cumsum(axis=0, dtype=np.uint8)
@@ -102,25 +104,31 @@ def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     return down - (down - rows)[run_starts]
 
 
-def _unfilter_diagonals(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Undo any filters one anti-diagonal at a time, as its pixels do not depend on each other."""
-    plain = filters == _NONE
-    height, width, depth = residuals.shape
-    padded = np.zeros((height + 1, width + 1, depth), np.int32)
-    padded[1:, 1:] = residuals
+def _unfilter_any(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Undo any mix of filters, a band of rows at a time."""
+    rows, plain = np.concatenate([np.zeros_like(residuals[:1]), residuals]), filters == _NONE
     # Differencing turns an unfiltered row into a left-filtered one, so one table serves all rows.
-    padded[1:, 1:][plain] = np.diff(padded[1:][plain], axis=1)
-    kinds = np.maximum(filters, _SUB).astype(np.int32) - _SUB
-    origins = ((kinds * _DIFFERENCES + 255) * _DIFFERENCES + 255)[:, None].repeat(depth, axis=1)
-
-    pixels, table = padded.reshape(-1, depth), _predictions()
-    last, before_last = np.zeros((2, height + 1, depth), np.int32)
-    for diagonal in range(height + width - 1):
-        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        start = (top + 1) * width + diagonal + 2
-        here = pixels[start : start + (bottom - top - 1) * width + 1 : width]
-        left, up, corner = last[top + 1 : bottom + 1], last[top:bottom], before_last[top:bottom]
-        index = (left - corner) * _DIFFERENCES + (up - corner) + origins[top:bottom]
-        here[:] = before_last[top + 1 : bottom + 1] = (corner + table.take(index) + here) & 255
-        last, before_last = before_last, last
-    return padded[1:, 1:].astype(np.uint8)
+    rows[1:, 1:][plain] = np.diff(residuals[plain], axis=1)
+    kinds = np.maximum(filters, _SUB).astype(np.intp) - _SUB
+    for top in range(0, len(filters), _BAND_ROWS):
+        _unfilter_band(rows[top : top + _BAND_ROWS + 1], kinds[top : top + _BAND_ROWS])
+    return rows[1:]
+
+
+def _unfilter_band(rows: np.ndarray, kinds: np.ndarray) -> None:
+    """Undo the filters of all rows but the first, which is finished, in place.
+
+    The pixels of an anti-diagonal do not depend on each other, so the band is sheared until each
+    of them is a line, and a whole line is computed from the two before it.
+    """
+    height, width, depth = rows.shape
+    lines = np.zeros((height + width, height * depth), np.intp)
+    line, sample = lines.strides
+    sheared = as_strided(lines[1:], rows.shape, (line + depth * sample, line, sample))
+    sheared[:] = rows
+    origins = ((kinds * _DIFFERENCES + 255) * _DIFFERENCES + 255).repeat(depth)
+    own, upper, table = lines[:, depth:], lines[:, :-depth], _predictions()
+    for here, left, up, corner in zip(own[2:], own[1:], upper[1:], upper):
+        here += corner + table.take((left - corner) * _DIFFERENCES + (up - corner) + origins)
+        here &= 255
+    rows[:] = sheared
