@@ -102,14 +102,14 @@ def expected_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, at_least: int = 1) -> DataFrame:
+def spread(rows: DataFrame, at_least: int = 1, task_bytes: int = FULL_TASK_BYTES) -> DataFrame:
     """Give every core an even share of a small table before costly work on each row.
 
-    A table that Spark expects to be large enough to fill the cluster is returned as it is, so large
+    A table that Spark expects to hold ``task_bytes`` for every core is returned as it is, so large
     inputs are never shuffled.
     """
     tasks = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows if expected_bytes(rows) >= tasks * FULL_TASK_BYTES else rows.repartition(tasks)
+    return rows if expected_bytes(rows) >= tasks * task_bytes else rows.repartition(tasks)
 
 
 def before_merge(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +86,13 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
         remove_own_folder(spark, path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``pin`` function whose tables last only for the length of a block."""
+    with scratch_folder(spark, name) as folder:
+        yield lambda rows: write_and_reopen(rows, new_folder(spark, "table", folder))
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new Parquet table; the path must not exist yet."""
     with default_settings(rows.sparkSession, SMALL_ARROW_BATCHES):
@@ -141,6 +148,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that code outside Spark reads it as Spark does."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; it must not exist yet."""
     filesystem, location = _locate(spark, path)
