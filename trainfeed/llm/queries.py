@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainfeed.llm.additive import AdditiveModel
+from trainfeed.llm.decontamination import find_contamination
+from trainfeed.llm.jaccard_join import jaccard_join
+from trainfeed.llm.language import fit_language_model, identify_languages
+from trainfeed.llm.licenses import scan_licenses
 from trainfeed.llm.packing import pack_documents
+from trainfeed.llm.quality_model import fit_quality_model, score_quality
+from trainfeed.llm.quality_rules import BASE, STANDARD, build_ledger
+from trainfeed.llm.repeats import remove_repeats
 from trainfeed.llm.token_store import write_token_store
 from trainfeed.runtime import spread
 
@@ -18,6 +26,9 @@ SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 END_ID = 1
+# The documents that a model never learns from: the number of folds, and which one is held out.
+QUALITY_HOLDOUT = (5, 0)
+LANGUAGE_HOLDOUT = (4, 2)
 
 _TASK_BYTES = 4 << 20
 
@@ -40,6 +51,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def is_held_out(n_folds: int, fold: int) -> Column:
+    """Whether the checksum of ``doc_id``, written as text, puts a row in this fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def quality_model(spark: SparkSession, sf_dir: str) -> AdditiveModel:
+    """The quality classifier, learned from the labels that are not held out."""
+    labels = table(spark, sf_dir, "labels").where(~is_held_out(*QUALITY_HOLDOUT))
+    return fit_quality_model(documents(spark, sf_dir), labels)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents into windows of 2,048 byte-level tokens; a row and a checksum per piece."""
     packing = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), END_ID)
@@ -60,3 +82,79 @@ def store_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = write_token_store(docs, tokenizer_file("word_bpe_49k.json"), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return store.fetch(docs).select("doc_id", "start", "n_tokens", checksum)
+
+
+def classify_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's chance of being good, with a mark on those that can test the model."""
+    scored = score_quality(documents(spark, sf_dir), quality_model(spark, sf_dir))
+    held_out = is_held_out(*QUALITY_HOLDOUT).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted")
+
+
+def apply_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the rule ledger, then judge every document by the base and the standard policy."""
+    ledger = build_ledger(documents(spark, sf_dir))
+    ledger = ledger.open(spark, ledger.save())
+    return ledger.verdicts(STANDARD).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        (~ledger.passes(BASE)).alias("base_failed"),
+        *("kept", "failures", "policy", "reasons"),
+    )
+
+
+BASE_MEASUREMENTS_SQL = r"""
+    WITH parts AS (
+        SELECT doc_id, text,
+            regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+            list_filter(
+                string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
+            ) AS lines
+        FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+    ), words AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts
+    ), windows AS (
+        SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
+        FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    ), repeated AS (
+        SELECT doc_id, count(DISTINCT place + shift) AS n
+        FROM (
+            SELECT doc_id, place FROM windows WHERE three IS NOT NULL
+            QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
+        ), range(3) AS shifts(shift)
+        GROUP BY doc_id
+    )
+    SELECT doc_id, len(words) AS n_words,
+        coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n, 0) AS n_repeat_words,
+        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+    FROM parts LEFT JOIN repeated USING (doc_id)
+"""
+
+
+def find_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states, and how freely it may therefore be used."""
+    return scan_licenses(documents(spark, sf_dir))
+
+
+def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, with a mark on those that can test the model."""
+    docs, held_out = documents(spark, sf_dir), is_held_out(*LANGUAGE_HOLDOUT)
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def join_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links, at 0.8 over five words."""
+    return jaccard_join(documents(spark, sf_dir)).classes()
+
+
+def cut_repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the long lines and passages that occurred before, and the cuts."""
+    return remove_repeats(documents(spark, sf_dir))
+
+
+def flag_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and where."""
+    return find_contamination(documents(spark, sf_dir), table(spark, sf_dir, "benchmark"))

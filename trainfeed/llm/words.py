@@ -38,6 +38,15 @@ def owners(counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(counts)), counts)
 
 
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of spans, as sorted spans that neither overlap nor touch."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > reach[:-1]
+    return starts[apart[:-1]], reach[apart[1:]]
+
+
 class SpanHashes:
     """The 64-bit hash of any stretch of a sequence, in constant time after one pass."""
 
