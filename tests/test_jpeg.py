@@ -45,7 +45,6 @@ def test_incomplete_files_are_refused(spark):
     for at in range(3, len(content)):
         assert JPEG.fault(content[:at]) == "corrupt"
     assert JPEG.fault(content[:-20] + content[-2:]) == "corrupt"
-    assert JPEG.fault(encode_jpeg(spark, ramps(20, 20), progressive=True)) == "corrupt"
 
 
 def test_damage_never_escapes_as_another_error(spark):

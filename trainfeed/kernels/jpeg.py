@@ -1,4 +1,4 @@
-"""Unpack one baseline JFIF file, grey or colour. Anything else raises ``ValueError``."""
+"""Unpack one baseline JFIF file, grey or colour. A damaged one raises ``ValueError``."""
 
 from __future__ import annotations
 
@@ -10,12 +10,15 @@ from typing import NamedTuple
 
 import numpy as np
 
+from trainfeed.kernels.formats import UnsupportedPicture
 from trainfeed.kernels.resample import resample, triangle
 
 SIGNATURE = b"\xff\xd8\xff"
 
 # Segment markers of the JPEG standard: frame, codes, end, scan, quantisers, restart interval.
 _SOF0, _DHT, _EOI, _SOS, _DQT, _DRI = 0xC0, 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
+# Frame markers of the other coding processes: extended, progressive, lossless, arithmetic.
+_OTHER_FRAMES = {0xC1, 0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF}
 _MARKER = re.compile(rb"\xff+([^\x00\xff\xd0-\xd7])")
 _RESTART = re.compile(rb"\xff+[\xd0-\xd7]")
 
@@ -35,6 +38,8 @@ def decode(content: bytes) -> np.ndarray:
     if len(planes) == 3:
         luma, blue, red = planes[0], planes[1] - 128, planes[2] - 128
         planes = [luma + 1.402 * red, luma - 0.344136 * blue - 0.714136 * red, luma + 1.772 * blue]
+    elif len(planes) == 4:
+        raise UnsupportedPicture("four-colour JPEG file")
     elif len(planes) != 1:
         raise ValueError("neither a grey nor a colour picture")
     levels = np.stack(planes * (3 // len(planes)), axis=2)
@@ -51,6 +56,9 @@ def _planes(content: bytes) -> list[np.ndarray]:
             return [planes[name] for name in components]
         at = start + struct.unpack_from(">H", content, start)[0]
         body = content[start + 2 : at]
+        is_other_kind = kind in _OTHER_FRAMES or (kind == _DQT and body[0] >> 4 == 1)
+        if is_other_kind and content.find(bytes([0xFF, _EOI]), at) >= 0:
+            raise UnsupportedPicture("progressive or extended JPEG file")
         if kind == _DQT:
             tables = np.frombuffer(body, np.uint8).reshape(-1, 65)
             quantisers.update((table[0], table[1:]) for table in tables)

@@ -1,4 +1,4 @@
-"""Unpack one 8-bit, non-interlaced PNG file. Anything else raises ``ValueError``."""
+"""Unpack one 8-bit, non-interlaced PNG file. A damaged one raises ``ValueError``."""
 
 from __future__ import annotations
 
@@ -10,10 +10,14 @@ from functools import cache
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
+from trainfeed.kernels.formats import UnsupportedPicture
+
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Samples per pixel of each colour type: grey, RGB, palette, grey with alpha, RGBA.
 _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# The bits per sample that the format allows for each colour type.
+_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 _PALETTE_TYPE = 3
 _NONE, _SUB, _UP, _PAETH = 0, 1, 2, 4
 _DIFFERENCES = 511
@@ -36,7 +40,8 @@ def verify(content: bytes) -> None:
         _resolve(_unfilter(filters, residuals), palette)
 
 
-def _chunks(content: bytes) -> dict[bytes, list[memoryview]]:
+def read_chunks(content: bytes) -> dict[bytes, list[memoryview]]:
+    """The chunks by type, after checking that the file is complete and its checksums right."""
     view, at, chunks = memoryview(content), len(SIGNATURE), {}
     while b"IEND" not in chunks:
         end = at + 8 + int.from_bytes(view[at : at + 4], "big")
@@ -51,12 +56,15 @@ def _chunks(content: bytes) -> dict[bytes, list[memoryview]]:
 
 def _unpack(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     """Each row's filter type, the filtered samples and the palette, if the pixels use one."""
-    chunks = _chunks(content)
+    chunks = read_chunks(content)
     if next(iter(chunks)) != b"IHDR" or len(chunks[b"IHDR"][0]) != 13:
         raise ValueError("the header is missing")
     width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"][0])
-    if not width or not height or depth != 8 or colour not in _SAMPLES or any(methods):
-        raise ValueError("not an 8-bit, non-interlaced picture")
+    known_methods = methods in ([0, 0, 0], [0, 0, 1])
+    if not (width and height and depth in _DEPTHS.get(colour, ()) and known_methods):
+        raise ValueError("the header is not valid")
+    if depth != 8 or methods[-1]:
+        raise UnsupportedPicture(f"{depth}-bit{', interlaced' * methods[-1]} PNG file")
 
     size = height * (1 + width * _SAMPLES[colour])
     inflater = zlib.decompressobj()

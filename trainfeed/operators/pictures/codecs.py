@@ -1,10 +1,16 @@
-"""File formats, and the screening of files that would break training."""
+"""File formats, and the screening of files that would break training.
+
+Pillow decodes wherever it is installed. Without it, built-in decoders read 8-bit PNG and baseline
+JPEG; a sound file of another kind then raises ``UnsupportedPicture`` and is never set aside as bad.
+"""
 
 from __future__ import annotations
 
 import io
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
+from importlib.util import find_spec
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +56,30 @@ class Codec:
             return None, CORRUPT
 
 
+@cache
+def has_pillow() -> bool:
+    """Whether this process can use Pillow."""
+    return find_spec("PIL") is not None
+
+
+def _decode_png(content: bytes) -> np.ndarray:
+    if not has_pillow():
+        return png.decode(content)
+    # Pillow does not compare the checksums of the pixel data.
+    png.read_chunks(content)
+    return _decode_with_pillow(content)
+
+
+def _verify_png(content: bytes) -> None:
+    (_decode_png if has_pillow() else png.verify)(content)
+
+
+def _decode_jpeg(content: bytes) -> np.ndarray:
+    return _decode_with_pillow(content) if has_pillow() else jpeg.decode(content)
+
+
 def _decode_either(content: bytes) -> np.ndarray:
-    return png.decode(content) if content.startswith(png.SIGNATURE) else jpeg.decode(content)
+    return _decode_png(content) if content.startswith(png.SIGNATURE) else _decode_jpeg(content)
 
 
 def _decode_with_pillow(content: bytes) -> np.ndarray:
@@ -61,16 +89,19 @@ def _decode_with_pillow(content: bytes) -> np.ndarray:
         raise ImportError("this codec needs the Pillow package on every executor") from error
     try:
         with Image.open(io.BytesIO(content)) as picture:
+            if picture.mode.startswith("I"):
+                # Converting would clip 16-bit grey levels rather than scale them.
+                return np.uint8(np.asarray(picture) >> 8)[:, :, None].repeat(3, axis=2)
             return np.asarray(picture.convert("RGB"))
     except (OSError, SyntaxError, Image.DecompressionBombError) as error:
         raise ValueError("not a complete picture") from error
 
 
-PNG = Codec("png", png.SIGNATURE, png.decode, png.verify)
-JPEG = Codec("jpeg", jpeg.SIGNATURE, jpeg.decode)
+PNG = Codec("png", png.SIGNATURE, _decode_png, _verify_png)
+JPEG = Codec("jpeg", jpeg.SIGNATURE, _decode_jpeg)
 PNG_OR_JPEG = Codec("picture", (png.SIGNATURE, jpeg.SIGNATURE), _decode_either)
-# Reads many more formats, and large JPEG files much faster, where the package is installed.
-PILLOW = Codec("picture", b"", _decode_with_pillow)
+# Every format that Pillow knows.
+PILLOW = Codec("image", b"", _decode_with_pillow)
 
 
 def screen(photos: DataFrame, codec: Codec | None) -> DataFrame:
