@@ -1,3 +1,4 @@
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -91,3 +92,13 @@ def test_black_and_white_scale_to_known_values(kind):
 def test_an_unknown_statistic_is_refused():
     with pytest.raises(ValueError, match="median"):
         Profile("median")
+
+
+def test_a_thin_strip_is_enlarged_in_little_more_memory_than_its_bytes():
+    strip = np.random.default_rng(0).integers(256, size=(1, 100, 3), dtype=np.uint8)
+    tracemalloc.start()
+    planes, _ = apply_steps(strip, [ResizeShortSide(256)], None)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert planes.shape == (3, 256, 25_600) and peak < 1.3 * planes.size
+    assert np.abs(planes[:, 7].T - pictures.resize(strip, 1, 25_600, pictures.triangle)[0]).max() <= 1

@@ -17,7 +17,12 @@ from trainfeed.queries import inputs, streams
 from trainfeed.settings import default_settings
 from trainfeed.sources.schemas import PHOTO_UPLOADS, STEP_LOG, TRIALS
 from trainfeed.streaming.monitors import EpochMonitor, SearchMonitor
-from trainfeed.streaming.plumbing import once_per_key, read_stream, start_appending
+from trainfeed.streaming.plumbing import (
+    THIN_REPEATS_SETTING,
+    once_per_key,
+    read_stream,
+    start_appending,
+)
 from trainfeed.streaming.uploads import UploadCache, UploadPredictions, UploadTensors
 
 
@@ -179,11 +184,13 @@ def test_daily_totals_match_plain_arithmetic(spark, small_dir):
     assert_same_rows(found, daily_totals(small_dir), 2e-3)
 
 
-def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path):
+def test_on_request_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path):
     first, *others = dict.fromkeys(awkward_rows()["trials"])
     write_part(tmp_path, "trials", [row for other in others for row in (first, other)], 0)
     reports = read_stream(spark, inputs.table_path(str(tmp_path), "trials"), TRIALS)
-    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "6"}):
+    assert "MapInArrow" not in once_per_key(reports, ["trial_id"])._jdf.logicalPlan().toString()
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "6", THIN_REPEATS_SETTING: "true"}
+    with default_settings(spark, settings):
         fresh, path = once_per_key(reports, ["trial_id"]), f"{tmp_path}/fresh"
         query = start_appending(fresh, path, f"{tmp_path}/checkpoint", "status", every=None)
     query.awaitTermination()

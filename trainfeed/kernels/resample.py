@@ -11,6 +11,7 @@ Kernel = Callable[[np.ndarray], np.ndarray]
 
 _WIDEST_REACH = 2
 _BAND_PIXELS = 56
+_STRIP_PIXELS = 32 * _BAND_PIXELS
 
 
 def triangle(distance: np.ndarray) -> np.ndarray:
@@ -29,8 +30,9 @@ def resample(
     size: tuple[int, int],
     kernel: Kernel,
     window: tuple[range, range] | None = None,
+    dtype: type = np.float32,
 ) -> np.ndarray:
-    """Resize to ``size`` and give whole levels from 0 to 255 as 32-bit floats.
+    """Resize to ``size`` and give whole levels from 0 to 255, computed band by band.
 
     ``window`` names the rows and columns of the result to compute, so a crop that follows a
     resize does not pay for the pixels it would throw away.
@@ -38,16 +40,20 @@ def resample(
     rows, columns = window or (range(size[0]), range(size[1]))
     depth, height, width = planes.shape
     lines = np.ascontiguousarray(planes, np.float32).reshape(-1, width)
-    stretched = np.empty((depth * height, len(columns)), np.float32)
-    for target, source, weights in _bands(width, size[1], kernel, columns):
-        np.matmul(lines[:, source], weights.T, out=stretched[:, target])
-
-    stretched = stretched.reshape(depth, height, -1)
-    result = np.empty((depth, len(rows), len(columns)), np.float32)
-    for target, source, weights in _bands(height, size[0], kernel, rows):
-        np.matmul(weights, stretched[:, source], out=result[:, target])
-    np.rint(result, out=result)
-    return result if kernel is triangle else result.clip(0, 255, out=result)
+    result = np.empty((depth, len(rows), len(columns)), dtype)
+    for left in range(0, len(columns), _STRIP_PIXELS):
+        strip = columns[left : left + _STRIP_PIXELS]
+        stretched = np.empty((depth * height, len(strip)), np.float32)
+        for target, source, weights in _bands(width, size[1], kernel, strip):
+            np.matmul(lines[:, source], weights.T, out=stretched[:, target])
+
+        stretched = stretched.reshape(depth, height, -1)
+        for target, source, weights in _bands(height, size[0], kernel, rows):
+            band = weights @ stretched[:, source]
+            if kernel is not triangle:
+                band.clip(0, 255, out=band)
+            np.rint(band, out=result[:, target, left : left + len(strip)], casting="unsafe")
+    return result
 
 
 @lru_cache(maxsize=1024)

@@ -6,7 +6,7 @@ import hashlib
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path, PurePosixPath
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 from pyspark import SparkFiles
@@ -31,6 +31,16 @@ class Network(Protocol):
         """The mean of each output channel, for one ``(channel, row, column)`` tensor."""
 
 
+@runtime_checkable
+class BatchNetwork(Network, Protocol):
+    """A network that is faster on ``batch_size`` pictures at once, as on a GPU."""
+
+    batch_size: int
+
+    def pooled_batch(self, tensors: np.ndarray) -> np.ndarray:
+        """``pooled`` for each of the stacked tensors."""
+
+
 @dataclass(frozen=True)
 class PatchLayer:
     """A convolution whose stride equals its kernel size, followed by a ReLU.
@@ -112,17 +122,21 @@ def _patch_layer(row: dict) -> PatchLayer:
 class OnnxNetwork:
     """A pretrained network without its classifier, as an ONNX file. Needs ``onnxruntime``.
 
-    Its first output is a feature map in the layout of its input, or a vector already pooled.
+    Its first output is a feature map in the layout of its input, or a vector already pooled. It
+    runs ``batch_size`` pictures at a time, unless the file fixes another number.
     """
 
     file_name: str
     channels_first: bool
+    batch_size: int = 32
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, channels_first: bool = True) -> OnnxNetwork:
+    def load(
+        cls, spark: SparkSession, path: str, channels_first: bool = True, batch_size: int = 32
+    ) -> OnnxNetwork:
         """Have Spark copy the file to each executor once. Tasks carry only its name."""
         spark.sparkContext.addFile(path)
-        return cls(PurePosixPath(path).name, channels_first)
+        return cls(PurePosixPath(path).name, channels_first, batch_size)
 
     @property
     def fingerprint(self) -> str:
@@ -130,11 +144,20 @@ class OnnxNetwork:
             return hashlib.file_digest(model, "sha256").hexdigest()
 
     def pooled(self, tensor: np.ndarray) -> np.ndarray:
-        session = _onnx_session(SparkFiles.get(self.file_name))
-        batch = (tensor if self.channels_first else np.stack(tensor, axis=-1))[None]
-        output = session.run(None, {session.get_inputs()[0].name: batch})[0][0]
-        channels = output if self.channels_first else np.moveaxis(output, -1, 0)
-        return channels.reshape(len(channels), -1).mean(axis=1)
+        return self.pooled_batch(tensor[None])[0]
+
+    def pooled_batch(self, tensors: np.ndarray) -> np.ndarray:
+        session, pooled = _onnx_session(SparkFiles.get(self.file_name)), []
+        source = session.get_inputs()[0]
+        fixed = source.shape[0] if source.shape and isinstance(source.shape[0], int) else None
+        tensors = tensors if self.channels_first else np.moveaxis(tensors, 1, -1)
+        size = fixed or self.batch_size
+        for batch in np.split(tensors, range(size, len(tensors), size)):
+            filled = np.resize(batch, (fixed, *batch.shape[1:])) if fixed else batch
+            output = session.run(None, {source.name: np.ascontiguousarray(filled)})[0][: len(batch)]
+            channels = output if self.channels_first else np.moveaxis(output, -1, 1)
+            pooled.append(channels.reshape(*channels.shape[:2], -1).mean(axis=2))
+        return np.concatenate(pooled)
 
 
 @cache

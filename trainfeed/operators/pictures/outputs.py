@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from trainfeed.kernels import softmax
 from trainfeed.kernels.arrays import to_lists
 from trainfeed.operators.heads import LinearHead
-from trainfeed.operators.networks import Network, PatchNetwork
+from trainfeed.operators.networks import BatchNetwork, Network, PatchNetwork
 
 _PARTS = ("r", "g", "b", "top", "left")
 _PIXELS_AT_ONCE = 1 << 16
@@ -60,7 +61,9 @@ STANDARDISED = Scaling(255.0, mean=(0.485, 0.456, 0.406), std=(0.229, 0.224, 0.2
 
 
 class Output(ABC):
-    """Columns computed from finished pictures."""
+    """Columns computed from finished pictures, of which ``gather`` gets ``min_rows`` if it can."""
+
+    min_rows = 1
 
     @property
     @abstractmethod
@@ -204,8 +207,22 @@ class PooledFeatures(Output):
     network: Network
     columns = {"features": "array<float>"}
 
+    @cached_property
+    def min_rows(self) -> int:
+        return self.network.batch_size if isinstance(self.network, BatchNetwork) else 1
+
     def measure(self, planes):
-        return self._pool_levels(planes).astype(np.float32, copy=False)
+        return planes.astype(np.uint8) if self.min_rows > 1 else self._pool_levels(planes)
+
+    def gather(self, measured):
+        return [to_lists(self.matrix(measured))]
+
+    def matrix(self, measured: Sequence[np.ndarray]) -> np.ndarray:
+        """A row of features per picture. A network that takes batches runs only now."""
+        if self.min_rows > 1:
+            alike = (list(map(self.scaling, run)) for _, run in groupby(measured, np.shape))
+            measured = np.concatenate([self.network.pooled_batch(np.stack(run)) for run in alike])
+        return np.asarray(measured, np.float32)
 
     @cached_property
     def _pool_levels(self) -> Callable[[np.ndarray], np.ndarray]:
@@ -227,9 +244,13 @@ class Prediction(Output):
         label_type = from_arrow_type(self.head.names.type).simpleString()
         return {"predicted_label": label_type, "confidence": "double"}
 
+    @property
+    def min_rows(self) -> int:
+        return self.features.min_rows
+
     def measure(self, planes):
         return self.features.measure(planes)
 
     def gather(self, measured):
-        best, _, confidence = softmax.best_class(self.head.scores(np.stack(measured)))
+        best, _, confidence = softmax.best_class(self.head.scores(self.features.matrix(measured)))
         return [self.head.names.take(best), pa.array(confidence)]

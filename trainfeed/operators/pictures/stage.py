@@ -118,12 +118,13 @@ class _Stage:
     results: pa.Schema
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        min_rows = max((output.min_rows for output in self.outputs), default=1)
         for batch in batches:
             pending, n_bytes = [], 0
             for outcome in self._outcomes(batch):
                 pending.append(outcome)
                 n_bytes += sum(value.nbytes for value in outcome.measured)
-                if n_bytes >= _HAND_BACK_BYTES:
+                if n_bytes >= _HAND_BACK_BYTES and len(pending) >= min_rows:
                     yield self._assemble(batch, pending)
                     pending, n_bytes = [], 0
             if pending:

@@ -59,7 +59,10 @@ class ResizeShortSide(Step):
 
     def __call__(self, planes, draws):
         size = tuple(self.side * length // min(planes.shape[1:]) for length in planes.shape[1:])
-        window = tuple(_centred(length, self.crop) for length in size) if self.crop else None
+        if not self.crop:
+            # A thin strip grows very long, so it is kept as bytes.
+            return resample(planes, size, self.kernel, dtype=np.uint8), ()
+        window = tuple(_centred(length, self.crop) for length in size)
         return resample(planes, size, self.kernel, window), ()
 
 

@@ -1,6 +1,6 @@
 """From labelled files to tensors or stored network features, with bad photos set aside.
 
-Each job reads the files once: its results and its quarantine come from the same pass.
+Whatever a job stores comes from one pass over the files, together with its quarantine.
 """
 
 from __future__ import annotations
@@ -36,13 +36,13 @@ class Validated(NamedTuple):
 
 
 class Preprocessed(NamedTuple):
-    """The usable photos' tensors and their written profiles, the dictionary, and the other photos.
+    """The usable photos' tensors and any written profiles, the dictionary, and the other photos.
 
     Tensors are far larger than the files, so they are not stored but made when they are read.
     """
 
     tensors: DataFrame
-    profiles: DataFrame
+    profiles: DataFrame | None
     labels: DataFrame
     quarantine: DataFrame
 
@@ -75,23 +75,29 @@ def preprocess(
     codec: Codec = PNG,
     lap: int = 0,
     seed: int = DEFAULT_SEED,
-    statistic: str = "rms",
+    statistic: str | None = None,
     output_dir: str | None = None,
 ) -> Preprocessed:
     """Give each usable photo's key, ``label_index`` and ``features``, as the recipe makes them.
 
-    Every tensor is made once now, to find the bad files and to record its ``Profile`` under the
-    given ``statistic``. Another ``lap`` or ``seed`` gives other augmentations.
+    For now the files are only screened, and each tensor is made once, when it is read. Given a
+    ``statistic``, that first pass also makes them, to store their ``Profile``. Another ``lap`` or
+    ``seed`` gives other augmentations.
     """
     dictionary, photos = _encoded(table, key)
-    steps, profile = recipe.steps(split), Profile(statistic, recipe.scaling)
-    options = {"codec": codec, "seed": augmentation_seed(key, lap, seed)}
-    profiled = map_pictures(photos, steps, [profile], on_error="keep", **options)
-    _, *stored = _store(profiled, key, dictionary, output_dir, {"recipe": recipe.name})
+    steps, options = recipe.steps(split), {"codec": codec, "seed": augmentation_seed(key, lap, seed)}
+    if statistic is None:
+        if_bad = F.when(F.col("reason").isNotNull(), F.col("content"))
+        checked = screen(photos.drop("reason"), codec).withColumn("content", if_bad)
+    else:
+        profile = Profile(statistic, recipe.scaling)
+        checked = map_pictures(photos, steps, [profile], on_error="keep", **options)
+    _, usable, *rest = _store(checked, key, dictionary, output_dir, {"recipe": recipe.name})
 
     labelled = photos.where("reason is null").drop("label", "reason")
     tensors = map_pictures(labelled, steps, [recipe.tensor], **options)
-    return Preprocessed(recipe.features_field.declare(LABEL_FIELD.declare(tensors)), *stored)
+    declared = recipe.features_field.declare(LABEL_FIELD.declare(tensors))
+    return Preprocessed(declared, usable if statistic else None, *rest)
 
 
 def store_features(

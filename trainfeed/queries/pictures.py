@@ -188,4 +188,5 @@ def _decoded_or_null(files: DataFrame, key: str, codec: Codec, outputs: list[Out
 
 
 def _profiled(spark: SparkSession, sf_dir: str, recipe: Recipe, split: str) -> DataFrame:
-    return preprocess(inputs.photos(spark, sf_dir), "photo_id", recipe, split).profiles
+    photos = inputs.photos(spark, sf_dir)
+    return preprocess(photos, "photo_id", recipe, split, statistic="rms").profiles

@@ -18,6 +18,8 @@ from trainfeed.runtime import map_batches
 from trainfeed.settings import SMALL_ARROW_BATCHES, default_settings, is_local
 from trainfeed.sources import folders
 
+THIN_REPEATS_SETTING = "spark.trainfeed.thinRepeats"
+
 _RECENT_KEYS = 256
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,10 +53,13 @@ def once_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row of each key that the stream ever delivers.
 
     Spark shuffles every row of a stream to look it up in the state store, so a flood of copies of
-    one row would all reach one task. The tasks that read them therefore thin them out first, by
-    dropping the rows whose key they have just seen.
+    one row would all reach one task. Where a feed may do that, set ``spark.trainfeed.thinRepeats``
+    to true: the tasks that read it then first drop the rows whose key they have just seen, at the
+    cost of passing all rows through Python.
     """
     key = list(key)
+    if stream.sparkSession.conf.get(THIN_REPEATS_SETTING, "false").lower() != "true":
+        return stream.dropDuplicates(key)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent = []
