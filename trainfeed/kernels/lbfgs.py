@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+Preconditioner = Callable[[np.ndarray], np.ndarray]
 
 _MEMORY = 20
 _SUFFICIENT_DECREASE = 1e-4
@@ -17,13 +18,13 @@ _SHORTEST_STEP = 1e-12
 def minimise(
     objective: Objective,
     start: np.ndarray,
-    preconditioner: np.ndarray,
+    precondition: Preconditioner,
     is_close_enough: Callable[[np.ndarray], bool],
     max_evaluations: int,
 ) -> np.ndarray:
     """A point of a smooth convex function whose gradient is close enough to zero.
 
-    ``objective`` gives the value and the gradient. ``gradient @ preconditioner`` should be a rough
+    ``objective`` gives the value and the gradient. ``precondition(gradient)`` should be a rough
     Newton step, which saves evaluations.
     """
     point, (value, gradient) = start, objective(start)
@@ -31,7 +32,7 @@ def minimise(
     for _ in range(max_evaluations):
         if is_close_enough(gradient):
             return point
-        move = -length * _newton_step(gradient, moves, preconditioner)
+        move = -length * _newton_step(gradient, moves, precondition)
         new_value, new_gradient = objective(point + move)
         if new_value <= value + _SUFFICIENT_DECREASE * np.vdot(gradient, move):
             if np.vdot(move, new_gradient - gradient) > 0:
@@ -42,16 +43,16 @@ def minimise(
     raise ArithmeticError(f"no convergence within {max_evaluations} evaluations")
 
 
-def _newton_step(gradient: np.ndarray, moves: Sequence, preconditioner: np.ndarray) -> np.ndarray:
+def _newton_step(gradient: np.ndarray, moves: Sequence, precondition: Preconditioner) -> np.ndarray:
     """The gradient times the inverse curvature that past moves and gradient changes imply."""
     shares = []
     for move, change in reversed(moves):
         shares.append(np.vdot(move, gradient) / np.vdot(move, change))
         gradient = gradient - shares[-1] * change
-    step = gradient @ preconditioner
+    step = precondition(gradient)
     if moves:
         move, change = moves[-1]
-        step *= np.vdot(move, change) / np.vdot(change, change @ preconditioner)
+        step *= np.vdot(move, change) / np.vdot(change, precondition(change))
     for move, change in moves:
         step += (shares.pop() - np.vdot(change, step) / np.vdot(move, change)) * move
     return step

@@ -28,6 +28,7 @@ DEFAULT_PENALTY = 0.005
 
 # Below this size, a step takes less time than starting more tasks for it.
 _WORTH_SPREADING_BYTES = 1 << 20
+_MOMENT_GROUP = 512
 
 # Takes a function from features and labels to flat sums, and their length; gives the mean per row.
 _RowMean = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray], int], np.ndarray]
@@ -89,7 +90,7 @@ def fit_converged(
     """
     if penalty <= 0:
         raise ValueError("without a positive penalty there may be no best head")
-    check_head_size(max(n_classes, width + 1) * (width + 1))
+    check_head_size(n_classes * (width + 1))
     ridge = np.append(np.full(width, 2 * penalty), 0)
 
     def is_close_enough(gradient: np.ndarray) -> bool:
@@ -105,10 +106,8 @@ def fit_converged(
             loss, _, gradient = _assess(row_mean, params)
             return loss + np.vdot(params, ridge * params) / 2, gradient + ridge * params
 
-        moments = row_mean(_second_moments, len(ridge) ** 2).reshape(len(ridge), -1)
-        preconditioner = np.linalg.inv(moments / n_classes + np.diag(ridge))
-        start = np.zeros((n_classes, width + 1))
-        best = lbfgs.minimise(objective, start, preconditioner, is_close_enough, max_scans)
+        start, precondition = np.zeros((n_classes, width + 1)), _whiten(row_mean, ridge, n_classes)
+        best = lbfgs.minimise(objective, start, precondition, is_close_enough, max_scans)
     return LinearHead(best)
 
 
@@ -154,6 +153,17 @@ def _flat_totals(params: np.ndarray, features: np.ndarray, labels: np.ndarray) -
     return np.append([loss, n_correct], gradient)
 
 
-def _second_moments(features: np.ndarray, _: np.ndarray) -> np.ndarray:
-    inputs = softmax.with_bias_input(features)
-    return (inputs.T @ inputs).ravel()
+def _whiten(row_mean: _RowMean, ridge: np.ndarray, n_classes: int) -> lbfgs.Preconditioner:
+    """Undo the inputs' second moments within groups of inputs, whose size grows with no square."""
+    groups = np.split(np.arange(len(ridge)), range(_MOMENT_GROUP, len(ridge), _MOMENT_GROUP))
+    ends = np.cumsum([len(group) ** 2 for group in groups])
+
+    def second_moments(features: np.ndarray, _: np.ndarray) -> np.ndarray:
+        inputs = softmax.with_bias_input(features)
+        return np.concatenate([(inputs[:, group].T @ inputs[:, group]).ravel() for group in groups])
+
+    inverses = [
+        np.linalg.inv(moments.reshape(len(group), -1) / n_classes + np.diag(ridge[group]))
+        for group, moments in zip(groups, np.split(row_mean(second_moments, ends[-1]), ends))
+    ]
+    return lambda slopes: np.hstack([slopes[:, g] @ inverse for g, inverse in zip(groups, inverses)])
