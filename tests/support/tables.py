@@ -83,6 +83,14 @@ SCHEMAS = {
         "status": TEXT,
         "reported_at": INSTANT,
     },
+    "album_rows": {
+        "row_id": LONG,
+        "file_id": LONG,
+        "picture_id": LONG,
+        "label": TEXT,
+        "content": BYTES,
+    },
+    "album_log": {"file_id": LONG, "version": LONG, "action": TEXT},
 }
 RARE_LABELS = ["Rose", "rose ", "", "10", "2", "e\u0301", "\u00e9", "\uff57", "\U0001f33c", None]
 LABELS = ["rose"] * 6 + RARE_LABELS
@@ -123,6 +131,8 @@ def awkward_rows():
         ],
         "step_log": _with_repeats(_log(draws)),
         "trials": _with_repeats(_trials(draws)),
+        "album_rows": [(at, at % 29, at % 7, LABELS[at % 16], files[at % 9]) for at in range(70)],
+        "album_log": _with_repeats(_album_log()),
     }
     for rows in tables.values():
         draws.shuffle(rows)
@@ -228,6 +238,16 @@ def _log(draws):
     return rows
 
 
+def _album_log():
+    """Every way in which three commits can add, remove or ignore a file, latest commit first."""
+    return [
+        (file_id, version, ("add", "remove")[actions[version]])
+        for version in (2, 1, 0)
+        for file_id, actions in enumerate(np.ndindex(3, 3, 3))
+        if actions[version] < 2
+    ]
+
+
 def _trials(draws):
     rows = []
     for at, trial_id in enumerate(_ids(draws, 150)):

@@ -23,7 +23,10 @@ def handles(spark, tmp_path):
         "id",
         F.when(F.col("id") < 7, "train").when(F.col("id") < 9, "val").alias("split"),
         (F.col("id") % 2).cast("int").alias("shard"),
+        F.expr("id % 7 div 2").alias("local_pos"),
+        F.expr("id div 4").alias("stretch"),
     )
+    rows = rows.repartition("stretch")
     return cache_splits(rows, ["train", "val", "test"], str(tmp_path), n_shards=2)
 
 
@@ -50,7 +53,7 @@ def test_workers_read_their_shards_through_a_handle(spark, handles):
 
     def own_ids(shard):
         batches = train.read_batches(2, shard)
-        return sorted(key for batch in batches for key in batch["id"].to_pylist())
+        return [key for batch in batches for key in batch["id"].to_pylist()]
 
     ship_package(spark)
     assert spark.sparkContext.range(2).map(own_ids).collect() == [[0, 2, 4, 6], [1, 3, 5]]
@@ -94,7 +97,7 @@ def test_every_photo_lands_in_exactly_one_prepared_set(spark, pictures_dir, tmp_
     assert len(sets.train.read(spark).inputFiles()) >= 2
     parts = sets.train, sets.val, sets.quarantine
     stored = [row for part in parts for row in records(part.read(spark))]
-    assert sum(row["reason"] is not None for row in stored) == len(sets.quarantine)
+    assert sum(row.get("reason") is not None for row in stored) == len(sets.quarantine)
     photo = itemgetter("photo_id", "content", "label")
     assert sorted(map(photo, stored)) == sorted(map(photo, table_records(pictures_dir, "photos")))
     sets.delete(spark)

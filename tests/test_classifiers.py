@@ -18,6 +18,7 @@ from trainfeed.plans.batches import Consumer, tensor_batches
 from trainfeed.plans.classifier import Classifier, train_classifier
 from trainfeed.plans.datasets import prepare_datasets
 from trainfeed.plans.preprocess import store_features
+from trainfeed.plans.recipes import CHANNEL_LAST
 from trainfeed.queries import classifiers, inputs
 
 SCHEDULE = Schedule(epochs=3, batch_size=4, workers=2)
@@ -109,6 +110,33 @@ def test_each_trial_trains_at_its_own_rate(spark, medium_dir, query):
     assert (better["is_best"], worse["is_best"]) == (True, False)
 
 
+def test_eight_thousand_training_photos_give_a_good_classifier(spark, data_root):
+    last = classifiers.train_classifier_hwc(spark, str(data_root / "sf0.1")).tail(1)[0]
+    assert last.epoch == 4 and last.n_train >= 8_000 and last.val_acc >= 0.85
+
+
+def test_a_checkpoint_is_refused_for_another_network(spark, sets, tmp_path):
+    class Brightest(MeanColour):
+        def pooled(self, tensor):
+            return tensor.max(axis=(1, 2))
+
+    how = {"schedule": Schedule(1, 40, 2), "checkpoint_dir": str(tmp_path)}
+    train_classifier(spark, sets, TINY_LAST, MeanColour(), **how)
+    with pytest.raises(ValueError, match="another run"):
+        train_classifier(spark, sets, TINY_LAST, Brightest("brightest"), **how)
+
+
+def test_a_network_that_takes_batches_is_given_full_ones(spark, small_dir):
+    class CountsBatch(MeanColour):
+        batch_size = 20
+
+        def pooled_batch(self, tensors):
+            return np.full((len(tensors), 1), len(tensors))
+
+    stored = store_features(inputs.photos(spark, small_dir), "photo_id", CHANNEL_LAST, CountsBatch())
+    assert stored.features.selectExpr("median(features[0])").first()[0] >= 18
+
+
 def test_training_to_convergence_classifies_held_out_photos(spark, medium_dir):
     splits = keyed(classifiers.train_classifier_converged(spark, medium_dir), "split")
     assert splits["train"]["n_rows"] + splits["val"]["n_rows"] == len(usable(medium_dir))

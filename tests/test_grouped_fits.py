@@ -1,13 +1,16 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import descent
 from tests.support.compare import assert_same_rows, keyed, records
 from trainfeed.kernels.momentum import Optimizer
 from trainfeed.operators import lookup
 from trainfeed.operators.batching import Schedule
+from trainfeed.operators.fitting import grouped_full_batch
 from trainfeed.operators.fitting.grouped import fit_groups
-from trainfeed.queries.fitting import fit_per_collection
+from trainfeed.queries.fitting import fit_collections_full_batch, fit_per_collection
+from trainfeed.settings import default_settings
 
 
 def fit_one_by_one(rows, batch=32, **options):
@@ -47,3 +50,36 @@ def test_groups_larger_than_a_task_are_fitted_in_waves(spark, monkeypatch, broad
     assert found.keys() == heads.keys()
     for group, head in found.items():
         np.testing.assert_allclose(np.column_stack([head["weights"], head["biases"]]), heads[group])
+
+
+def assert_full_batch_fits(fitted, rows, **options):
+    found = keyed(fitted, "collection_id")
+    assert found.keys() == {row["collection_id"] for row in rows} - {None}
+    for group, head in found.items():
+        own = [row for row in rows if row["collection_id"] == group]
+        params, history = descent.fit(own, own, 0.01, batch=len(own), **options)
+        np.testing.assert_allclose(np.c_[head["weights"], head["biases"]], params, atol=1e-12)
+        assert head["n_train"] == len(own)
+        assert head["train_loss"] == pytest.approx(history[-1]["train_loss"])
+
+
+def test_full_batch_fits_of_every_collection_match_plain_loops(spark, awkward_dir):
+    rows = descent.sound_rows(awkward_dir, "train")
+    assert_full_batch_fits(fit_collections_full_batch(spark, awkward_dir), rows, epochs=10)
+
+
+def test_a_large_groups_gradient_is_summed_over_several_tasks(spark, monkeypatch):
+    def sum_and_note(sums, *rest):
+        tasks.append(sums.where("group = 1").select(F.spark_partition_id()).distinct().count())
+        return sum_by_group(sums, *rest)
+
+    tasks, sum_by_group = [], grouped_full_batch.map_sorted_groups
+    monkeypatch.setattr(grouped_full_batch, "map_sorted_groups", sum_and_note)
+    rows = descent.blobs(200, "train", collection_id=1) + descent.blobs(1, "train", collection_id=2)
+    frame = descent.as_frame(spark, rows, ", collection_id bigint")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        fitted = grouped_full_batch.fit_groups_full_batch(
+            frame, "collection_id", "sample_id", 5, 3, n_steps=2, slice_bytes=320
+        )
+    assert_full_batch_fits(fitted, rows, epochs=2, n_classes=3)
+    assert len(tasks) == 2 and min(tasks) > 2

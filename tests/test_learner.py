@@ -1,6 +1,7 @@
-"""The travelling fit, without Spark: how its rows are cut must never change its result."""
+"""Both ways to take steps, without Spark: how the rows are cut must never change a fit."""
 
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 from tests.support import descent
 from trainfeed.kernels.momentum import Descent, Optimizer
 from trainfeed.operators.batching import Schedule
-from trainfeed.operators.fitting.blocks import Block, in_reading_order
+from trainfeed.operators.fitting import relay, sums, workers
+from trainfeed.operators.fitting.blocks import Block
 from trainfeed.operators.fitting.feeds import Cycle, Feed
 from trainfeed.operators.fitting.learner import Learner
 
@@ -20,6 +22,15 @@ def as_block(rows):
     return Block.of_rows(pa.Table.from_pylist(rows), width=5)
 
 
+class FeedInMemory(Feed):
+    def paths(self, split, stored, shards):
+        return [(stored.segment, shard) for shard in shards]
+
+
+def run_here(_, items, function):
+    return SimpleNamespace(collect=lambda: list(map(function, items)))
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(
     schedule=st.builds(Schedule, st.integers(1, 6), st.integers(1, 5), st.integers(1, 4)),
@@ -27,23 +38,29 @@ def as_block(rows):
     shards_per_worker=st.integers(1, 2),
     rows_per_shard=st.integers(1, 6),
     stop_after=st.integers(0, 6),
+    method=st.sampled_from([relay, workers]),
 )
 def test_any_segments_shards_and_stop_give_the_plain_loop(
-    schedule, spare_rows, shards_per_worker, rows_per_shard, stop_after
+    schedule, spare_rows, shards_per_worker, rows_per_shard, stop_after, method
 ):
     rows = descent.blobs(schedule.step_rows + spare_rows, "train")
     n_shards = schedule.workers * shards_per_worker
     segment_rows = n_shards * rows_per_shard
-    feed = Feed(None, "", 5, 3, n_shards, segment_rows, {"train": Cycle(len(rows))})
+    feed = FeedInMemory(None, "", 5, 3, n_shards, segment_rows, {"train": Cycle(len(rows))}, {})
+
+    def read_blocks(path):
+        pieces = block[path[0] * segment_rows :][:segment_rows].pieces(n_shards)
+        return [Block.unpack(p.pack()) for p in pieces if p.positions[0] % n_shards == path[1]]
 
     block, state = as_block(rows), Descent.at_zero(3, 5)
+    method = method if schedule.workers == 1 else workers
     for epochs in pairwise(sorted({0, min(stop_after, schedule.epochs), schedule.epochs})):
         steps = schedule.steps_in(range(*epochs), "train", len(rows))
         learner = Learner(Optimizer(0.05), schedule, len(rows), state, steps)
-        for lap, segment in feed.visits("train", schedule.reads(steps), schedule.workers):
-            pieces = block[segment * segment_rows :][:segment_rows].pieces(n_shards)
-            for stretch in in_reading_order(Block.unpack(piece.pack()) for piece in pieces):
-                learner.read(lap, stretch)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(method, "read_blocks", read_blocks)
+            patch.setattr(sums if method is workers else relay, "run_tasks", run_here)
+            (learner,) = method.take_steps(feed, [learner])
         assert not learner.steps
         state = Learner.from_bytes(learner.to_bytes()).descent
 

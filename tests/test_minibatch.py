@@ -11,9 +11,10 @@ from pyspark import TaskContext
 from tests.support import descent
 from tests.support.compare import assert_same_rows, records
 from trainfeed.kernels.momentum import Descent, Optimizer
+from trainfeed.operators import heads
 from trainfeed.operators.batching import Schedule
-from trainfeed.operators.fitting import sums
-from trainfeed.operators.fitting.feeds import store_feed, store_in_key_order
+from trainfeed.operators.fitting import sums, workers
+from trainfeed.operators.fitting.feeds import read_blocks, store_feed, store_in_key_order
 from trainfeed.operators.fitting.minibatch import fit_head, fit_heads
 from trainfeed.queries import fitting
 from trainfeed.settings import default_settings
@@ -46,8 +47,8 @@ def assert_matches_loop(fit, schedule, **options):
 
 
 def test_two_steps_give_known_weights():
-    model, features = Descent.at_zero(2, 2), np.eye(2)[None, None]
-    losses = [model.train(features, np.array([[[0, 1]]]), 0.1, 0.9)[0, 0] / 2 for _ in range(2)]
+    model, features = Descent.at_zero(2, 2), np.eye(2)[None]
+    losses = [model.train(features, np.array([[0, 1]]), 0.1, 0.9)[0] / 2 for _ in range(2)]
     np.testing.assert_allclose(losses, [0.693147, 0.668460], atol=1e-6)
     np.testing.assert_allclose(model.params[0, 0], 0.071875, atol=1e-6)
 
@@ -75,35 +76,79 @@ def test_a_resumed_archive_fit_equals_an_unbroken_one(spark, tables_dir):
     assert_same_rows(records(fitting.resume_training(spark, tables_dir)), expected)
 
 
+def test_wide_steps_on_the_archive(spark, tables_dir):
+    batch_size = len(descent.sound_rows(tables_dir, "train")) // 32
+    _, history = descent.fit_archive(tables_dir, workers=8, batch=batch_size)
+    expected = [
+        epoch | {"shard": shard, "batch_size": batch_size, "train_loss": loss, "train_acc": right}
+        for epoch in history
+        for shard, (loss, right) in enumerate(zip(epoch["train_losses"], epoch["train_accs"]))
+    ]
+    result = fitting.fit_wide_steps(spark, tables_dir)
+    assert_same_rows(records(result), descent.only(expected, result.columns))
+
+
 @pytest.mark.parametrize(
-    ("schedule", "segment_rows"),
+    ("schedule", "segment_rows", "method"),
     [
-        pytest.param(Schedule(3, 4, 1), 7, id="relay"),
-        pytest.param(Schedule(3, 4, 2), 7, id="relay with uneven shards"),
-        pytest.param(Schedule(2, 7, 3), 11, id="relay with repeated validation rows"),
-        pytest.param(Schedule(2, 8, 3), 5, id="steps wider than a leg"),
+        pytest.param(Schedule(3, 4, 1), 7, "relay", id="relay"),
+        pytest.param(Schedule(3, 4, 2), 7, "workers", id="uneven shards"),
+        pytest.param(Schedule(2, 7, 3), 11, "workers", id="repeated validation rows"),
+        pytest.param(Schedule(2, 40, 1), 5, "workers", id="batches wider than a task"),
     ],
 )
-def test_feeds_larger_than_a_task_give_the_same_fit(spark, schedule, segment_rows):
+def test_feeds_larger_than_a_task_give_the_same_fit(spark, schedule, segment_rows, method):
+    optimizers = [Optimizer(0.05), Optimizer(0.2, decay_every=1)]
     with small_feed(spark, n_shards=6, segment_rows=segment_rows) as feed:
-        fits = fit_heads(feed, [Optimizer(0.05), Optimizer(0.2, decay_every=1)], schedule)
+        fits = fit_heads(feed, optimizers, schedule, method=method)
     assert not Path(feed.path).exists()
     for fit in fits:
         assert_matches_loop(fit, schedule)
 
 
-def test_a_task_per_worker_and_a_shuffled_sum_give_the_same_fit(spark, monkeypatch):
+def test_each_step_has_a_task_per_worker_that_sees_only_its_shard(spark, monkeypatch, tmp_path):
+    def watched(spark, shares, measure, length):
+        def note_and_measure(share):
+            blocks = [block for _, path in share.files for block in read_blocks(path)]
+            shards = {int(position) % 3 for block in blocks for position in block.positions}
+            task = TaskContext.get()
+            Path(tmp_path, f"{task.stageId():09d}-{task.partitionId()}").write_text(str(shards))
+            return measure(share)
+
+        return sums.sum_of_tasks(spark, shares, note_and_measure, length)
+
+    monkeypatch.setattr(workers, "sum_of_tasks", watched)
+    with small_feed(spark, n_shards=3) as feed:
+        fits = fit_heads(feed, [Optimizer(0.1), Optimizer(0.2)], Schedule(2, 8, 3))
+        with pytest.raises(ValueError, match="one worker"):
+            fit_head(feed, schedule=Schedule(2, 8, 3), method="relay")
+    assert_matches_loop(fits[1], Schedule(2, 8, 3))
+    n_steps, n_validations = 4, 1
+    seen = [path.read_text() for path in sorted(tmp_path.iterdir())]
+    assert seen == ["{0}", "{1}", "{2}"] * (n_steps + n_validations)
+
+
+def test_gradients_summed_in_a_tree_give_the_same_fit(spark, monkeypatch):
     monkeypatch.setattr(sums, "MAX_COLLECTED_VALUES", 0)
+    with small_feed(spark, n_shards=6) as feed:
+        assert_matches_loop(fit_head(feed, Optimizer(0.1), Schedule(1, 4, 6)), Schedule(1, 4, 6))
+
+
+def test_more_heads_than_may_travel_together_are_fitted_in_groups(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(heads, "MAX_PARAMETERS", 2 * 18)
+    optimizers, schedule = [Optimizer(n / 50) for n in range(1, 6)], Schedule(2, 26, 2)
     with small_feed(spark) as feed:
-        fit = fit_head(feed, Optimizer(0.1), Schedule(2, 12, 2), task_per_worker=True)
-    assert_matches_loop(fit, Schedule(2, 12, 2))
+        fits = fit_heads(feed, optimizers, schedule, str(tmp_path))
+    assert [fit.optimizer for fit in fits] == optimizers
+    for fit in fits:
+        assert_matches_loop(fit, schedule)
 
 
 def test_a_stretch_of_the_feed_opens_only_its_own_segments(spark):
     with small_feed(spark, segment_rows=10) as feed:
-        visits = feed.visits("train", range(24, 28), workers=2)
-        names = [Path(path).name for path in feed.segments("train", visits)]
-    assert names == ["segment=0", "segment=4", "segment=5"]
+        visits = [v.stored_as(feed.cycles["train"]) for v in feed.visits("train", range(24, 28), 2)]
+        paths = [path for visit in visits for path in feed.paths("train", visit, [0])]
+    assert [Path(path).parts[-3] for path in paths] == ["segment=4", "segment=5", "segment=0"]
 
 
 @pytest.mark.parametrize("segment_rows", [9, 1000])
@@ -118,7 +163,7 @@ def test_each_lap_of_an_augmented_feed_reads_its_own_version(spark, segment_rows
         assert_matches_loop(fit_head(feed, Optimizer(0.1), SCHEDULE), SCHEDULE, laps=laps)
 
 
-def test_a_retried_task_does_not_change_the_fit(spark):
+def test_a_retried_task_does_not_change_the_fit(spark, monkeypatch):
     class FailsOnce(Optimizer):
         def rate_at(self, epoch, workers=1):
             task = TaskContext.get()
@@ -126,8 +171,26 @@ def test_a_retried_task_does_not_change_the_fit(spark):
                 raise RuntimeError("lost halfway")
             return super().rate_at(epoch, workers)
 
+    def losing_a_worker(spark, shares, measure, length):
+        def measure_or_fail(share):
+            if (share.worker, TaskContext.get().attemptNumber()) == (1, 0):
+                raise RuntimeError("lost")
+            return measure(share)
+
+        return sums.sum_of_tasks(spark, shares, measure_or_fail, length)
+
+    monkeypatch.setattr(workers, "sum_of_tasks", losing_a_worker)
+    with small_feed(spark) as feed:
+        for schedule, method in ((Schedule(3, 4), "relay"), (Schedule(2, 12, 2), "workers")):
+            assert_matches_loop(fit_head(feed, FailsOnce(0.1), schedule, method=method), schedule)
+
+
+def test_a_checkpoint_is_refused_for_other_features_with_the_same_labels(spark, tmp_path):
+    changed = [*TRAIN[:-1], TRAIN[-1] | {"features": [0.0] * 5}]
     with small_feed(spark) as feed:
-        assert_matches_loop(fit_head(feed, FailsOnce(0.1), SCHEDULE), SCHEDULE)
+        fit_head(feed, Optimizer(0.1), Schedule(1, 26, 2), str(tmp_path))
+    with small_feed(spark, changed + VAL) as feed, pytest.raises(ValueError, match="another run"):
+        fit_head(feed, Optimizer(0.1), Schedule(1, 26, 2), str(tmp_path))
 
 
 def test_a_rerun_starts_from_the_last_complete_checkpoint(spark, tmp_path):

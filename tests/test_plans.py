@@ -1,15 +1,21 @@
 """Properties of the physical plans that decide whether a job still works on a very large table."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from tests.support.compare import physical_plan
 from trainfeed import runtime
+from trainfeed.operators.batching import Schedule
+from trainfeed.operators.pictures.steps import Step
+from trainfeed.plans.batches import tensor_batches
+from trainfeed.plans.datasets import prepare_datasets
 from trainfeed.plans.preprocess import preprocess
 from trainfeed.plans.recipes import CHANNEL_FIRST
 from trainfeed.queries import batching, datasets, inputs, labels, pictures, runs, scoring, tuning
 from trainfeed.settings import default_settings
+from trainfeed.sources import folders
 
 
 @pytest.fixture(autouse=True)
@@ -48,6 +54,34 @@ def test_tensors_come_from_one_python_stage_and_a_broadcast_dictionary(spark, sm
     assert n_shuffles(plan) == 0
 
 
+def test_tensors_are_made_only_when_they_are_read(spark, small_dir):
+    class Fails(Step):
+        def __call__(self, planes, draws):
+            raise AssertionError("a tensor was made")
+
+    recipe = replace(CHANNEL_FIRST, eval_steps=(Fails(),))
+    assert preprocess(inputs.photos(spark, small_dir), "photo_id", recipe).quarantine.count() > 0
+
+
+def test_files_are_shuffled_once_between_the_table_and_a_workers_batches(
+    spark, small_dir, monkeypatch
+):
+    def write_and_note(rows, *place):
+        written.append(physical_plan(rows))
+        write_table(rows, *place)
+
+    written, write_table = [], folders.write_table
+    monkeypatch.setattr(folders, "write_table", write_and_note)
+    sets = prepare_datasets(inputs.photos(spark, small_dir), "photo_id")
+    plan = physical_plan(tensor_batches(spark, sets, CHANNEL_FIRST, Schedule(workers=2), shard=1))
+    assert (sum(map(n_shuffles, written)), n_shuffles(plan)) == (1, 0)
+    assert len(re.findall(r"PartitionFilters: \[[^]]*shard#\d+ = 1", plan)) == plan.count("FileScan")
+
+
+def test_stacking_batches_shuffles_the_vectors_once(spark, small_dir):
+    assert n_shuffles(physical_plan(batching.batch_rows(spark, small_dir))) == 1
+
+
 @pytest.mark.parametrize("query", [datasets.random_split, labels.encode_labels])
 def test_jobs_on_labels_do_not_read_the_files(spark, small_dir, query):
     assert "content" not in physical_plan(query(spark, small_dir))
@@ -71,7 +105,7 @@ def test_a_trial_set_filters_inside_the_scan(spark, small_dir):
 )
 def test_no_table_passes_through_one_partition_or_a_cross_join(spark, small_dir, query):
     plan = physical_plan(query(spark, small_dir))
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin", plan)
+    assert not re.search(r"SinglePartition|Coalesce 1\b|CartesianProduct|NestedLoopJoin", plan)
 
 
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):

@@ -1,4 +1,4 @@
-from itertools import groupby
+from itertools import accumulate, groupby
 from random import Random
 
 import pytest
@@ -75,3 +75,19 @@ def test_a_null_key_or_group_fails_rather_than_losing_the_row(spark, odd_row):
     rows = spark.createDataFrame([("a", 2), odd_row], "team string, key bigint")
     with pytest.raises(PySparkException, match="null key or group"):
         in_key_order(rows, "key", ["team"]).collect()
+
+
+def test_sparse_keys_share_buckets_that_are_cut_at_their_quantiles(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", min(100, lookup.BROADCAST_ROWS))
+    sparse = spark.range(2_000).selectExpr("xxhash64(id) AS key")
+    placed = positions.with_key_offsets(sparse, "key", bucket_rows=128)
+    offsets, sizes = zip(*sorted(placed.groupBy("offset").count().collect()))
+    assert list(accumulate(sizes, initial=0)) == [*offsets, 2_000]
+    assert len(sizes) < 20 and max(sizes) < 2 * 128
+
+
+def test_even_stretches_begin_at_multiples(rows, monkeypatch):
+    monkeypatch.setattr(positions, "BUCKET_ROWS", 16)
+    found = positions.in_even_stretches(rows, "key", "team", multiple=7)
+    assert as_set(found.drop("stretch")) == numbered(lambda row: row[1])
+    assert found.where("stretch != position div 21").count() == 0

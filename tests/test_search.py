@@ -1,4 +1,5 @@
 import math
+from threading import Barrier
 
 import pytest
 
@@ -7,8 +8,16 @@ from tests.support.compare import assert_same_rows, records, run_sql
 from trainfeed.kernels.momentum import Optimizer
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting.feeds import store_in_key_order
-from trainfeed.operators.tuning import best_trials, propose_rates, run_trials
-from trainfeed.plans.search import Ledger, Search, search_rate, trial_table
+from trainfeed.operators.tuning import Parzen, RateSpace, best_trials, propose_rates, run_trials
+from trainfeed.plans.search import (
+    Journal,
+    Ledger,
+    Search,
+    best_of,
+    search_objective,
+    search_rate,
+    trial_table,
+)
 from trainfeed.queries import tuning
 
 
@@ -56,6 +65,54 @@ def test_the_adaptive_search_reports_true_losses_and_finds_a_good_rate(spark, ta
     assert trials[-1]["best_loss"] <= loss_at(tables_dir, math.exp(-8))
 
 
+def test_rates_that_share_wide_steps_match_separate_plain_loops(spark, small_dir):
+    batch = len(descent.sound_rows(small_dir, "train")) // 32
+    trials = records(tuning.tune_wide_steps(spark, small_dir).orderBy("loss"))
+    assert [trial["is_best"] for trial in trials] == [True] + [False] * 6
+    for trial in trials:
+        _, history = descent.fit_archive(small_dir, rate=trial["lr"], workers=8, batch=batch)
+        assert trial["loss"] == pytest.approx(history[-1]["val_loss"], rel=1e-9)
+
+
+def test_calibration_follows_the_estimator_past_a_failed_trial(spark, tables_dir):
+    def density(x, members):
+        bumps = sum(math.exp(-2 * (x - at) ** 2) * 2 / math.sqrt(2 * math.pi) for _, at in members)
+        return (1 / 6 + bumps) / (len(members) + 1)
+
+    params, rows = descent.saved_head(tables_dir, "overshot")[0], descent.sound_rows(tables_dir, "val")
+    taken = [-10.0, -8.0, -7.0, -5.0]
+    while True:
+        done = sorted((descent.assess(params * math.exp(x), rows)[0], x) for x in taken if x > -9.21)
+        if len(taken) == 12:
+            break
+        good, bad = done[: math.ceil(len(done) / 4)], done[math.ceil(len(done) / 4) :]
+        for _ in range(2):
+            free = [n / 10 for n in range(-100, -39) if n / 10 not in taken]
+            ratios = [density(x, good) / density(x, bad) for x in free]
+            taken.append(min(x for x, r in zip(free, ratios) if r >= 0.999999 * max(ratios)))
+    losses = {x: loss for loss, x in done}
+    expected = [
+        {"trial_id": at, "wave": at // 2, "factor": math.exp(x), "loss": losses.get(x)}
+        | {"status": "ok" if x in losses else "failed", "is_best": x == done[0][1]}
+        for at, x in enumerate(taken)
+    ]
+    assert_same_rows(records(tuning.tune_custom_objective(spark, tables_dir)), expected)
+
+
+def test_a_callers_trials_run_in_pairs_resume_and_end_with_the_candidates(spark, tmp_path):
+    def objective(value):
+        tried.append(round(math.log(value)))
+        pair.wait(30)
+        return {0: math.nan, 1: 1.0, 2: 0.5, 3: 0.25, 4: 2.0}[round(math.log(value))]
+
+    tried, pair, parzen = [], Barrier(2), Parzen(RateSpace(0, 5), n_candidates=6)
+    for n_trials in (2, 50):
+        journal = Journal(spark, "test", str(tmp_path))
+        trials = search_objective(journal, objective, [math.exp(5)], n_trials, 2, parzen)
+    assert sorted(tried) == list(range(6)) and best_of(trials).lr == pytest.approx(math.exp(3))
+    assert [trial.error for trial in trials[:3]] == ["KeyError(5)", "the loss is nan", None]
+
+
 def test_a_failed_trial_is_recorded_and_never_wins(spark, feed):
     table = trial_table(spark, Ledger(feed).run_wave([math.inf, 0.01, 0.01])).orderBy("trial_id")
     found = table.selectExpr("status", "loss is null", "best_loss is null", "is_best").collect()

@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 
 from tests.support.compare import assert_same_rows, keyed, records
-from tests.support.photos import TINY_FIRST, MeanColour, labels_of
+from tests.support.photos import TINY_FIRST, TINY_LAST, MeanColour, labels_of
 from trainfeed.operators.batching import Schedule
 from trainfeed.plans import workflow
 from trainfeed.plans.classifier import Classifier
@@ -54,8 +54,12 @@ def test_a_restart_skips_finished_stages_and_ends_the_same(spark, small_dir, run
     assert_same_rows(records(outcome.stages), unbroken)
     model = Classifier.load(spark, outcome.model_path, MeanColour(), TINY_FIRST)
     assert list(model.head.labels) == labels_of(small_dir)
-    with pytest.raises(ValueError, match="another workflow"):
-        run(settings=replace(SETTINGS, seed=1))
+    other_steps = replace(TINY_FIRST, train_steps=TINY_FIRST.eval_steps)
+    other_scaling = replace(TINY_FIRST, tensor=TINY_LAST.tensor)
+    for change in ({"seed": 1}, {"recipe": other_steps}, {"recipe": other_scaling}):
+        with pytest.raises(ValueError, match="another workflow"):
+            run(settings=replace(SETTINGS, **change))
+    assert "0x" not in SETTINGS.describe()
 
 
 def test_the_last_stage_can_take_the_best_rate(run):

@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.networks import Network, OnnxNetwork, PatchNetwork
 from trainfeed.operators.pictures.codecs import JPEG, PILLOW, PNG, PNG_OR_JPEG
+from trainfeed.operators.tuning import GRID_RATES
 from trainfeed.plans.classifier import Classifier, train_to_convergence
 from trainfeed.plans.datasets import prepare_datasets
 from trainfeed.plans.preprocess import store_features
 from trainfeed.plans.recipes import RECIPES
 from trainfeed.plans.search import Search
+from trainfeed.plans.wide_workflow import WideSettings, run_wide_workflow
 from trainfeed.plans.workflow import Settings, run_workflow
 from trainfeed.runtime import spread
 from trainfeed.sources.tables import read_table
@@ -77,6 +79,24 @@ def _workflow(spark: SparkSession, options: Namespace) -> None:
     print(f"model: {outcome.model_path}")
 
 
+def _wide(spark: SparkSession, options: Namespace) -> None:
+    """Cache, tune and save with every step shared by many workers. A rerun resumes."""
+    settings = WideSettings(
+        RECIPES[options.recipe],
+        _network(spark, options),
+        options.rates,
+        options.workers,
+        options.batch_size,
+        options.epochs,
+        key=options.key,
+        table_format=options.format,
+        codec=CODECS[options.files],
+    )
+    outcome = run_wide_workflow(spark, options.table, options.cache, options.output, settings)
+    outcome.trials.show(len(options.rates), truncate=False)
+    print(f"model: {outcome.model_path}")
+
+
 def _classify(spark: SparkSession, options: Namespace) -> None:
     """Write a saved model's label and confidence for every picture."""
     model = Classifier.load(spark, options.model, _network(spark, options), RECIPES[options.recipe])
@@ -96,7 +116,7 @@ def _parser() -> ArgumentParser:
     table = ArgumentParser(add_help=False)
     table.add_argument("table", help="path of a table with a key, content and label")
     table.add_argument("output", help="folder for the results")
-    table.add_argument("--format", default="parquet", help='a Spark source, or "versioned"')
+    table.add_argument("--format", default="parquet", help="the name of a Spark source")
     table.add_argument("--key", default="photo_id", help="a column that is unique and never null")
     table.add_argument("--files", choices=CODECS, default="any", help="accepted picture formats")
 
@@ -123,4 +143,10 @@ def _parser() -> ArgumentParser:
     workflow.add_argument("--workers", type=int, default=2)
     workflow.add_argument("--trials", type=int, default=2)
     workflow.add_argument("--use-best-rate", action="store_true", help="in the last stage")
+    wide = command("wide", _wide, model)
+    wide.add_argument("--cache", required=True, help="folder for the cached sets")
+    wide.add_argument("--epochs", type=int, default=5)
+    wide.add_argument("--batch-size", type=int, help="by default, a quarter of a worker's shard")
+    wide.add_argument("--workers", type=int, default=8)
+    wide.add_argument("--rates", type=float, nargs="+", default=GRID_RATES, help="per worker")
     return parser

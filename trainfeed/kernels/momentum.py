@@ -45,20 +45,17 @@ class Descent:
     def train(
         self, features: np.ndarray, labels: np.ndarray, rate: float, momentum: float
     ) -> np.ndarray:
-        """Take a step for each entry of ``labels``, which is shaped (step, worker, row).
+        """Take a step for each row of ``labels``, on the matching batch of ``features``.
 
-        Gives each worker's total loss and right predictions, as scored before each update. As all
-        batches are equally long, the average of the workers' gradients is one matrix product.
+        Gives the total loss and right predictions, as scored before each update.
         """
-        truth = labels.reshape(len(labels), -1)
-        inputs = softmax.with_bias_input(features.reshape(*truth.shape, -1))
-        scores = np.empty((len(truth), len(self.params), truth.shape[1]))
-        own, partitions = softmax.own_cells(truth), np.empty(truth.shape)
+        inputs = softmax.with_bias_input(features)
+        scores = np.empty((len(labels), len(self.params), labels.shape[1]))
+        own, partitions = softmax.own_cells(labels), np.empty(labels.shape)
         with np.errstate(over="ignore", invalid="ignore"):
             for x, z, cells, sums in zip(inputs, scores, own, partitions):
                 slopes = softmax.errors(self.params.dot(x.T, out=z), cells, sums)
                 slopes *= 1 / len(x)
                 self.update(slopes.dot(x), rate, momentum)
             losses = np.log(partitions) - np.take_along_axis(scores.reshape(len(own), -1), own, 1)
-            outcomes = np.stack([losses, scores.argmax(axis=1) == truth])
-            return outcomes.reshape(2, *labels.shape).sum(axis=(1, 3)).T
+            return np.array([losses.sum(), np.count_nonzero(scores.argmax(axis=1) == labels)])

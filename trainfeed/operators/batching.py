@@ -31,6 +31,13 @@ class Schedule:
         if min(self.epochs, self.batch_size, self.workers) < 1:
             raise ValueError(f"epochs, batch size and workers must be at least 1: {self}")
 
+    @classmethod
+    def wide(cls, n_train: int, workers: int, steps: int = 4, epochs: int = 5) -> Schedule:
+        """Batches so large that an epoch over ``n_train`` rows takes about ``steps`` steps."""
+        if n_train < workers * steps:
+            raise ValueError(f"{n_train} training rows do not fill {steps} steps of all workers")
+        return cls(epochs, n_train // (workers * steps), workers)
+
     @property
     def step_rows(self) -> int:
         """The rows that all workers together read in one step."""
@@ -117,8 +124,12 @@ def stack(rows: DataFrame, keys: Sequence[str], order: str, lists: Mapping[str,
 def single_pass_batches(
     dealt: DataFrame, batch_size: int, lists: Mapping[str, str], drop_last: bool = False
 ) -> DataFrame:
-    """Stack each shard's rows once. A shard's last batch may be short unless it is dropped."""
+    """Stack each shard's rows once. A shard's last batch may be short unless it is dropped.
+
+    Rows from ``in_even_stretches`` of whole steps are stacked where they lie, without a shuffle.
+    """
     batched = dealt.withColumn("batch_id", div(F.col("local_pos"), batch_size))
     if drop_last:
         batched = batched.where(F.col("batch_id") < div(F.col("shard_size"), batch_size))
-    return stack(batched, ["split", "shard", "batch_id"], "local_pos", lists)
+    keys = [name for name in ("split", "stretch", "shard", "batch_id") if name in batched.columns]
+    return stack(batched, keys, "local_pos", lists).drop("stretch")

@@ -2,7 +2,8 @@
 
 Rows stay on the executors; only parameters and metrics come back.
 
-* ``minibatch`` takes small batches in a fixed order from a stored feed (``feeds``), for one or many
-  workers and rates. ``grouped`` does the same for every group of a table at once.
-* ``full_batch`` uses the whole cluster in every step, and is the choice for the largest tables.
+* ``minibatch`` takes batches in a fixed order from a stored feed (``feeds``), for one or many
+  rates. Its steps are shared by ``workers``, or passed along a ``relay`` if there is only one.
+* ``full_batch`` takes the whole table as each step's batch, and needs no order.
+* ``grouped`` and ``grouped_full_batch`` do the same for every group of a table at once.
 """

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from trainfeed.functions.scalars import div
 from trainfeed.kernels.arrays import to_matrix
+from trainfeed.kernels.hashing import hash_rows, mix
 from trainfeed.runtime import map_sorted_groups
 from trainfeed.settings import SMALL_ARROW_BATCHES
 
@@ -26,7 +27,6 @@ STORED_BLOCK_SETTINGS = SMALL_ARROW_BATCHES | {"spark.sql.parquet.columnarReader
 CACHED_BLOCK_SETTINGS = SMALL_ARROW_BATCHES | {"spark.sql.inMemoryColumnarStorage.batchSize": "1"}
 
 _BLOCK_BYTES = 256 << 10
-_LARGE_ODD_NUMBER = 3**39
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,10 @@ class Block:
         """A row of ``BLOCK_COLUMNS``.
 
         The checksums of any blocks combine by exclusive or, into a value that depends on which
-        label is in which position but not on where the blocks were cut.
+        label and features are in which position, but not on where the blocks were cut.
         """
-        scrambled = (self.positions + 1) * (2 * self.labels + 1) * _LARGE_ODD_NUMBER
+        labelled = mix(hash_rows(self.features) + self.labels.astype(np.uint64))
+        scrambled = mix(labelled + self.positions.astype(np.uint64)).view(np.int64)
         return {
             "n_rows": len(self),
             "checksum": np.bitwise_xor.reduce(scrambled),

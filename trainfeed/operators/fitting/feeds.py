@@ -1,30 +1,34 @@
 """Feature vectors stored in the order in which workers read them.
 
-Each split's order is cut into segments, and each segment has a folder of packed blocks. A job that
-needs some stretch of the feed opens only that stretch's folders.
+Each split's order is cut into segments, and each shard of a segment has its own files of packed
+blocks. The manifest names them, so a worker opens just its own part of the stretch that it needs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainfeed.kernels.arrays import buffers
 from trainfeed.operators.batching import shard_size
-from trainfeed.operators.fitting.blocks import BLOCK_COLUMNS, pack_segments, rows_within
+from trainfeed.operators.fitting.blocks import Block, pack_segments, rows_within
 from trainfeed.operators.heads import check_head_size
 from trainfeed.operators.positions import with_key_offsets
 from trainfeed.operators.sampling import TRAIN, VAL
 from trainfeed.sources import folders
 
 SEGMENT_BYTES = 16 << 20
+SEGMENTS_PER_TASK = 5
 
-_LAYOUT = ("split", "lap", "segment")
-_STORED = f"shard int, {BLOCK_COLUMNS}, split string, lap int, segment bigint"
+_LAYOUT = ("split", "lap", "segment", "shard")
 
 
 class Cycle(NamedTuple):
@@ -60,6 +64,7 @@ class Feed:
     n_shards: int
     segment_rows: int
     cycles: Mapping[str, Cycle]
+    files: Mapping[str, Sequence[str]]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Feed:
@@ -94,15 +99,23 @@ class Feed:
         first, last = visit_number(reads[0], 0), visit_number(reads[-1], workers - 1)
         return (Visit(*divmod(number, n_segments)) for number in range(first, last + 1))
 
-    def segments(self, split: str, visits: Iterable[Visit]) -> list[str]:
-        """The folders that those visits read."""
-        stored = sorted({visit.stored_as(self.cycles[split]) for visit in visits})
-        return [f"{self.path}/split={split}/lap={lap}/segment={at}" for lap, at in stored]
+    def paths(self, split: str, stored: Visit, shards: Iterable[int]) -> list[str]:
+        """The files that hold the given shards of one stored segment."""
+        segment = f"split={split}/lap={stored.lap}/segment={stored.segment}"
+        wanted = (f"{segment}/shard={shard}" for shard in shards)
+        return [f"{self._root}/{at}/{name}" for at in wanted for name in self.files.get(at, ())]
 
-    def blocks(self, segments: list[str]) -> DataFrame:
-        """The packed blocks in those folders, each with its ``lap``, ``segment`` and ``shard``."""
-        stored = self.spark.read.schema(_STORED).option("basePath", self.path).parquet(*segments)
-        return stored.drop("split", "n_rows", "checksum")
+    @cached_property
+    def _root(self) -> str:
+        return folders.qualified(self.spark, self.path)
+
+
+@lru_cache(maxsize=4)
+def read_blocks(path: str) -> list[Block]:
+    """The blocks of one file. A worker keeps its latest files, as small steps return to them."""
+    filesystem, location = folders.arrow_location(path)
+    with pq.ParquetFile(location, filesystem=filesystem) as file:
+        return list(map(Block.unpack, buffers(file.read(use_threads=False))))
 
 
 def store_feed(
@@ -154,15 +167,14 @@ def _store(
     if "lap" not in placed.columns:
         placed = placed.withColumn("lap", F.lit(0))
     blocks = pack_segments(placed, ["split", "lap"], width, segment_rows, n_shards)
-    totals = (
-        folders.write_and_reopen(blocks, path, *_LAYOUT)
-        .groupBy("split")
-        .agg(F.sum("n_rows"), F.max("lap") + 1, F.bit_xor("checksum"))
-    )
+    stored, files = folders.write_and_reopen(blocks, path, *_LAYOUT), defaultdict(list)
+    for *parents, name in sorted(file.split("/") for file in stored.inputFiles()):
+        files["/".join(parents[-len(_LAYOUT) :])].append(name)
+    totals = stored.groupBy("split").agg(F.sum("n_rows"), F.max("lap") + 1, F.bit_xor("checksum"))
     cycles = {TRAIN: Cycle(), VAL: Cycle()}
     for split, n_stored, n_laps, checksum in totals.collect():
         cycles[split] = Cycle(n_stored // n_laps, n_laps, checksum)
     shape = {"width": width, "n_classes": n_classes, "n_shards": n_shards}
-    shape |= {"segment_rows": segment_rows, "cycles": cycles}
+    shape |= {"segment_rows": segment_rows, "cycles": cycles, "files": dict(files)}
     folders.write_manifest(spark, path, shape)
     return Feed(spark, path, **shape)

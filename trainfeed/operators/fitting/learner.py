@@ -1,4 +1,4 @@
-"""The state of a mini-batch fit, which travels from task to task while the rows stay put."""
+"""The state of a mini-batch fit: small enough to travel, while the rows stay put."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 from pyspark import cloudpickle
 
 from trainfeed.kernels.momentum import Descent, Optimizer
-from trainfeed.operators.batching import Schedule, shard_size
+from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting.blocks import Block
 from trainfeed.operators.sampling import TRAIN
 
@@ -28,7 +28,7 @@ class Learner:
     steps: range
     tallies: dict[int, np.ndarray] = field(default_factory=dict)
     params: dict[int, np.ndarray] = field(default_factory=dict)
-    _waiting: dict[int, Block] = field(default_factory=dict)
+    _waiting: Block | None = None
 
     @property
     def epoch_steps(self) -> int:
@@ -45,25 +45,29 @@ class Learner:
         return self.tallies[epoch].T / (self.epoch_steps * self.schedule.batch_size)
 
     def read(self, lap: int, rows: Block) -> None:
-        """Deal consecutive rows to the workers, and take every step that they then can.
+        """As the only worker, take every step that these consecutive rows allow.
 
         Stretches must come in reading order. Rows of steps already taken are passed over, and rows
         that do not fill a step wait for the next stretch.
         """
-        workers, size = self.schedule.workers, self.schedule.batch_size
-        for turn in range(min(workers, len(rows)) if self.steps else 0):
-            place, worker = divmod(int(rows.positions[turn]), workers)
-            waiting = self._waiting.get(worker, rows[:0])
-            first_read = lap * shard_size(self.n_rows, worker, workers) + place
-            n_seen = self.steps.start * size + len(waiting) - first_read
-            if n_seen < 0:
-                raise ValueError(f"rows are missing before position {rows.positions[turn]}")
-            self._waiting[worker] = Block.concatenate([waiting, rows[turn::workers][n_seen:]])
-        while n_steps := self._ready_steps():
-            self._train(n_steps)
+        if not self.steps:
+            return
+        size, waiting = self.schedule.batch_size, self._waiting or rows[:0]
+        n_seen = self.steps.start * size + len(waiting) - lap * self.n_rows - rows.positions[0]
+        if n_seen < 0:
+            raise ValueError(f"rows are missing before position {rows.positions[0]}")
+        waiting = Block.concatenate([waiting, rows[n_seen:]])
+        while n_steps := min(len(waiting) // size, self._steps_left_in_epoch()):
+            taken, waiting = waiting[: n_steps * size], waiting[n_steps * size :]
+            features, labels = taken.features.reshape(n_steps, size, -1), taken.labels
+            tally = self.descent.train(
+                features, labels.reshape(n_steps, size), self._rate(), self.optimizer.momentum
+            )
+            self._record(n_steps, tally[None])
+        self._waiting = waiting
 
     def apply(self, gradient_sum: np.ndarray, tally: np.ndarray) -> None:
-        """Take the next step with a gradient that other tasks have summed over its rows."""
+        """Take the next step with a gradient that the workers have summed over its rows."""
         mean = gradient_sum.reshape(self.descent.params.shape) / self.schedule.step_rows
         with np.errstate(over="ignore", invalid="ignore"):
             self.descent.update(mean, self._rate(), self.optimizer.momentum)
@@ -81,20 +85,8 @@ class Learner:
     def _rate(self) -> float:
         return self.optimizer.rate_at(self.epoch, self.schedule.workers)
 
-    def _ready_steps(self) -> int:
-        """The steps of the current epoch for which every worker has its batch."""
-        n_waiting = min(len(self._waiting.get(w, ())) for w in range(self.schedule.workers))
-        left_in_epoch = self.epoch_steps - self.steps.start % self.epoch_steps
-        return min(n_waiting // self.schedule.batch_size, left_in_epoch, len(self.steps))
-
-    def _train(self, n_steps: int) -> None:
-        size = self.schedule.batch_size
-        taken = [self._waiting[worker][: n_steps * size] for worker in sorted(self._waiting)]
-        self._waiting = {worker: rows[n_steps * size :] for worker, rows in self._waiting.items()}
-        labels = np.stack([rows.labels.reshape(n_steps, size) for rows in taken], axis=1)
-        features = np.stack([rows.features.reshape(n_steps, size, -1) for rows in taken], axis=1)
-        tally = self.descent.train(features, labels, self._rate(), self.optimizer.momentum)
-        self._record(n_steps, tally)
+    def _steps_left_in_epoch(self) -> int:
+        return min(self.epoch_steps - self.steps.start % self.epoch_steps, len(self.steps))
 
     def _record(self, n_steps: int, tally: np.ndarray) -> None:
         self.tallies[self.epoch] = self.tallies.get(self.epoch, 0) + tally

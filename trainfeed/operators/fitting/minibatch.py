@@ -1,53 +1,29 @@
 """Exact mini-batch descent over a stored feed, on one or many workers, for one or many rates.
 
-Each step needs the weights of the step before, and a step of 32 rows takes far less time than
-starting a Spark task. So steps run in one of two ways, with the same result:
-
-* Narrow steps run as a relay. The model visits the data: a task takes a few segments of the feed,
-  runs all the steps in them and passes the model on to the next leg. Each rate has its own relay.
-* Wide steps, whose rows overflow one leg, are jobs of their own. Each worker is a task that gets
-  only its shard's blocks, and the workers' gradients are averaged.
-
-Validation is always a parallel scan. Every task is a pure function of stored blocks and of the
-weights that it was sent, so Spark can retry it anywhere.
+The caller names how steps are taken, and the result is the same either way: ``"workers"`` makes each
+step a job that all workers share, and ``"relay"`` lets a single worker take many steps in each task.
+Validation is always a parallel scan.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from itertools import islice
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import Literal
 
 import numpy as np
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import functions as F
 
-from trainfeed.kernels import softmax
-from trainfeed.kernels.arrays import buffers
 from trainfeed.kernels.momentum import Descent, Optimizer
-from trainfeed.operators.batching import Schedule, shard_size
-from trainfeed.operators.fitting.blocks import STORED_BLOCK_SETTINGS, Block, in_reading_order
-from trainfeed.operators.fitting.feeds import Cycle, Feed, Visit
+from trainfeed.operators import heads
+from trainfeed.operators.batching import Schedule
+from trainfeed.operators.fitting import relay, workers
+from trainfeed.operators.fitting.feeds import Feed
 from trainfeed.operators.fitting.learner import Learner
 from trainfeed.operators.fitting.progress import Checkpoints, EpochReport, Fit
-from trainfeed.operators.fitting.sums import sum_vector
-from trainfeed.operators.heads import MAX_PARAMETERS, check_head_size
 from trainfeed.operators.sampling import TRAIN, VAL
-from trainfeed.runtime import map_batches
-from trainfeed.settings import default_settings
-
-SEGMENTS_PER_LEG = 5
 
+Method = Literal["workers", "relay"]
 
-class _Probe(NamedTuple):
-    """Weights, and the reads of every worker's cycle to score under them."""
-
-    params: np.ndarray
-    reads: range
+_TAKE_STEPS = {"workers": workers.take_steps, "relay": relay.take_steps}
 
 
 def fit_head(
@@ -55,10 +31,10 @@ def fit_head(
     optimizer: Optimizer = Optimizer(),
     schedule: Schedule = Schedule(),
     checkpoint_dir: str | None = None,
-    task_per_worker: bool = False,
+    method: Method = "workers",
 ) -> Fit:
     """Fit one head; see ``fit_heads``."""
-    return fit_heads(feed, [optimizer], schedule, checkpoint_dir, task_per_worker)[0]
+    return fit_heads(feed, [optimizer], schedule, checkpoint_dir, method)[0]
 
 
 def fit_heads(
@@ -66,137 +42,89 @@ def fit_heads(
     optimizers: Sequence[Optimizer],
     schedule: Schedule = Schedule(),
     checkpoint_dir: str | None = None,
-    task_per_worker: bool = False,
+    method: Method = "workers",
 ) -> list[Fit]:
     """Fit a head from zero for each optimizer, side by side, and validate every epoch.
 
-    A fit that diverges reports losses that are not finite and does not disturb the others. With
-    ``checkpoint_dir``, every epoch is saved there and a rerun starts after the last saved one.
-    ``task_per_worker`` runs even narrow steps as jobs of their own.
+    More heads than can travel to a task together are fitted in groups. A fit that diverges reports
+    losses that are not finite and does not disturb the others. With ``checkpoint_dir``, every epoch
+    is saved there and a rerun starts after the last saved one.
     """
     schedule.check_trainable(feed.cycles[TRAIN].n_rows, feed.cycles[VAL].n_rows)
+    return _fit_in_groups(feed, optimizers, schedule, checkpoint_dir, method, schedule)
+
+
+def fit_heads_on_all_validation_rows(
+    feed: Feed, optimizers: Sequence[Optimizer], schedule: Schedule, checkpoint_dir: str | None
+) -> list[Fit]:
+    """``fit_heads`` with shared steps, but validating on every row once and not on whole batches."""
+    n_val = feed.cycles[VAL].n_rows
+    if not n_val:
+        raise ValueError("there are no validation rows")
+    schedule.check_trainable(feed.cycles[TRAIN].n_rows, max(n_val, schedule.workers))
+    whole = Schedule(schedule.epochs, batch_size=n_val)
+    return _fit_in_groups(feed, optimizers, schedule, checkpoint_dir, "workers", whole)
+
+
+def _fit_in_groups(
+    feed: Feed,
+    optimizers: Sequence[Optimizer],
+    schedule: Schedule,
+    checkpoint_dir: str | None,
+    method: Method,
+    validation: Schedule,
+) -> list[Fit]:
     if feed.n_shards % schedule.workers:
         raise ValueError(f"{schedule.workers} workers cannot share {feed.n_shards} shards")
-    n_parameters = len(optimizers) * feed.n_classes * (feed.width + 1)
-    check_head_size(n_parameters)
-
-    fits = [Fit(each, Descent.at_zero(feed.n_classes, feed.width)) for each in optimizers]
-    checkpoints = None
-    if checkpoint_dir is not None:
-        run = f"{feed.describe()}, {schedule.workers} x {schedule.batch_size}, {list(optimizers)}"
-        checkpoints = Checkpoints(feed.spark, checkpoint_dir, run)
-        fits = checkpoints.restore(optimizers, schedule.epochs) or fits
-
-    # Without checkpoints, the weights of several epochs are validated in one scan.
-    at_once = 1 if checkpoints else MAX_PARAMETERS // max(1, n_parameters)
-    with default_settings(feed.spark, STORED_BLOCK_SETTINGS):
-        while fits and (done := len(fits[0].epochs)) < schedule.epochs:
+    room, finished = heads.MAX_PARAMETERS // (feed.n_classes * (feed.width + 1)), []
+    reading = [(each.workers, each.batch_size) for each in (schedule, validation)]
+    for first in range(0, len(optimizers), room):
+        group, checkpoints = list(optimizers[first : first + room]), None
+        fits = [Fit(each, Descent.at_zero(feed.n_classes, feed.width)) for each in group]
+        if checkpoint_dir is not None:
+            folder = f"{checkpoint_dir}/heads-from-{first}" if first else checkpoint_dir
+            checkpoints = Checkpoints(feed.spark, folder, f"{feed.describe()}, {reading}, {group}")
+            fits = checkpoints.restore(group, schedule.epochs) or fits
+
+        # Without checkpoints, the weights of several epochs are validated in one scan.
+        at_once = 1 if checkpoints else room // len(group)
+        while (done := len(fits[0].epochs)) < schedule.epochs:
             epochs = range(done, min(done + at_once, schedule.epochs))
-            _run_epochs(feed, fits, schedule, epochs, task_per_worker)
+            _run_epochs(feed, fits, schedule, epochs, method, validation)
             if checkpoints:
                 checkpoints.save(fits)
-    return fits
+        finished += fits
+    return finished
 
 
 def _run_epochs(
-    feed: Feed, fits: Sequence[Fit], schedule: Schedule, epochs: range, task_per_worker: bool
+    feed: Feed,
+    fits: Sequence[Fit],
+    schedule: Schedule,
+    epochs: range,
+    method: Method,
+    validation: Schedule,
 ) -> None:
     """Take the fits through the given epochs and add their reports."""
-    spark, n_train = feed.spark, feed.cycles[TRAIN].n_rows
+    n_train = feed.cycles[TRAIN].n_rows
     steps = schedule.steps_in(epochs, TRAIN, n_train)
     learners = [Learner(fit.optimizer, schedule, n_train, fit.descent, steps) for fit in fits]
-    if task_per_worker or schedule.step_rows > SEGMENTS_PER_LEG * feed.segment_rows:
-        for step in steps:
-            _wide_step(feed, learners, schedule, step)
-    else:
-        with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as threads:
-            relay = inheritable_thread_target(spark)(partial(_relay, feed))
-            learners = list(threads.map(relay, learners))
-
-    validations = _validate(feed, learners, schedule, epochs)
-    for fit, learner, validation in zip(fits, learners, validations):
+    learners = _TAKE_STEPS[method](feed, learners)
+    for fit, learner, scores in zip(fits, learners, _validate(feed, learners, validation, epochs)):
         fit.descent = learner.descent
-        for epoch, val_metrics in zip(epochs, validation.tolist()):
+        for epoch, val_metrics in zip(epochs, scores.tolist()):
             rate = fit.optimizer.rate_at(epoch, schedule.workers)
             train_metrics = learner.means(epoch).tolist()
             norm = float(np.hypot.reduce(learner.params[epoch].ravel()))
             fit.epochs.append(EpochReport(epoch, rate, *train_metrics, *val_metrics, norm))
 
 
-def _relay(feed: Feed, learner: Learner) -> Learner:
-    """Run a learner's steps as a chain of tasks, each holding a few segments."""
-    schedule, cycle = learner.schedule, feed.cycles[TRAIN]
-    visits = feed.visits(TRAIN, schedule.reads(learner.steps), schedule.workers)
-    # A feed that fits in one leg need not be fetched again for each pass over it.
-    is_short = cycle.n_laps * feed.n_segments(TRAIN) <= SEGMENTS_PER_LEG
-    while leg := list(visits if is_short else islice(visits, SEGMENTS_PER_LEG)):
-        blocks = feed.blocks(feed.segments(TRAIN, leg)).coalesce(1)
-        run = partial(_run_leg, learner, cycle, leg)
-        (passed_on,) = map_batches(blocks, run, "learner binary").collect()
-        learner = Learner.from_bytes(passed_on.learner)
-    return learner
-
-
-def _run_leg(
-    learner: Learner, cycle: Cycle, leg: Sequence[Visit], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    held = defaultdict(list)
-    for record in (record for batch in batches for record in buffers(batch)):
-        held[Visit(record["lap"], record["segment"])].append(Block.unpack(record))
-    for visit in leg:
-        for rows in in_reading_order(held[visit.stored_as(cycle)]):
-            learner.read(visit.lap, rows)
-    yield pa.record_batch({"learner": [learner.to_bytes()]})
-
-
-def _wide_step(feed: Feed, learners: Sequence[Learner], schedule: Schedule, step: int) -> None:
-    reads = schedule.reads(range(step, step + 1))
-    probes = [_Probe(learner.descent.params, reads) for learner in learners]
-    for learner, tally, gradient in zip(learners, *_scan(feed, TRAIN, probes, schedule.workers)):
-        learner.apply(gradient, tally)
-
-
 def _validate(
     feed: Feed, learners: Sequence[Learner], schedule: Schedule, epochs: range
 ) -> np.ndarray:
     """Loss and accuracy by learner and epoch, each a plain mean over the workers."""
     n_val = feed.cycles[VAL].n_rows
     reads = {e: schedule.reads(schedule.steps_in(range(e, e + 1), VAL, n_val)) for e in epochs}
-    probes = [_Probe(learner.params[e], reads[e]) for learner in learners for e in epochs]
-    tallies, _ = _scan(feed, VAL, probes, schedule.workers)
+    probes = [workers.Probe(learner.params[e], reads[e]) for learner in learners for e in epochs]
+    tallies, _ = workers.scan(feed, VAL, probes, schedule.workers)
     return (tallies.mean(axis=1) / len(probes[0].reads)).reshape(len(learners), len(epochs), 2)
-
-
-def _scan(
-    feed: Feed, split: str, probes: Sequence[_Probe], workers: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """By probe: each worker's total loss and right predictions and, in training, the gradient."""
-    reads = range(min(p.reads.start for p in probes), max(p.reads.stop for p in probes))
-    segments = feed.segments(split, feed.visits(split, reads, workers))
-    blocks, n_gradients = feed.blocks(segments), 0
-    if split == TRAIN:
-        blocks = blocks.repartitionById(workers, F.col("shard") % workers)
-        n_gradients = probes[0].params.size
-    measure = partial(_score_blocks, feed.cycles[split], probes, workers, n_gradients)
-    n_tasks = workers if split == TRAIN else len(blocks.inputFiles())
-    sums = sum_vector(blocks, measure, len(probes) * (2 * workers + n_gradients), n_tasks)
-    tallies, gradients = np.hsplit(sums.reshape(len(probes), -1), [2 * workers])
-    return tallies.reshape(len(probes), workers, 2), gradients
-
-
-def _score_blocks(
-    cycle: Cycle, probes: Sequence[_Probe], workers: int, n_gradients: int, batch: pa.RecordBatch
-) -> np.ndarray:
-    """One task's part of ``_scan``. A row counts as often as the probe's reads reach it."""
-    tallies, gradients = np.zeros((len(probes), workers, 2)), np.zeros((len(probes), n_gradients))
-    for record in buffers(batch):
-        worker, block = record["shard"] % workers, Block.unpack(record)
-        size = shard_size(cycle.n_rows, worker, workers)
-        places, period = record["lap"] * size + block.positions // workers, cycle.n_laps * size
-        for index, (params, reads) in enumerate(probes):
-            times = (places - reads.start) // period - (places - reads.stop) // period
-            rows = block[np.repeat(np.arange(len(block)), times)]
-            totals = softmax.totals(params, rows.features, rows.labels, n_gradients > 0)
-            tallies[index, worker] += totals.loss, totals.n_correct
-            gradients[index] += totals.gradient.ravel()[:n_gradients]
-    return np.hstack([tallies.reshape(len(probes), -1), gradients])

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainfeed.kernels.arrays import to_lists, to_matrix
-from trainfeed.runtime import map_batches
+from trainfeed.runtime import map_batches, run_tasks
 
 Measure = Callable[[pa.RecordBatch], np.ndarray]
 
 MAX_COLLECTED_VALUES = 1 << 22
 
 
+def sum_of_tasks(
+    spark: SparkSession, items: Sequence, measure: Callable[..., np.ndarray], length: int
+) -> np.ndarray:
+    """The sum of ``measure`` over items that get a task each. Many sums are added up in a tree."""
+    partial = run_tasks(spark, items, measure)
+    with np.errstate(over="ignore", invalid="ignore"):
+        if len(items) * length <= MAX_COLLECTED_VALUES:
+            return sum(partial.collect())
+        return partial.treeReduce(np.add, depth=3)
+
+
 def task_sums(rows: DataFrame, measure: Measure) -> DataFrame:
     """One row per task with rows: ``sums``, the flat sum of ``measure`` over its batches."""
 

@@ -9,23 +9,29 @@ The ``in_*_order`` functions add ``position``, counted from 0 within the row's g
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainfeed.functions.draws import random_bits
+from trainfeed.functions.scalars import div
 from trainfeed.operators.lookup import collect_if_small
 from trainfeed.settings import default_settings
 from trainfeed.sources import folders
 
 BUCKET_ROWS = 1 << 16
+MAX_CUTS = 1 << 18
 
 _NULL = "cannot number a null key or group"
 _MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _KEY_BITS = 64
+# Keys are sparse if they take this many times the buckets that their number calls for.
+_SPARSE = 16
 # Buckets too many to collect are summed level by level, each window seeing at most 2^24 counts.
 _LEVEL_BITS = 24
 
@@ -42,15 +48,13 @@ def in_random_order(
 
     ``n_rows``, the table's row count if it is already known, only sets the number of buckets.
     """
-    bits = random_bits("order", seed, F.coalesce(key, F.raise_error(_NULL)))
-    bucket_bits = ((rows.count() if n_rows is None else n_rows) // BUCKET_ROWS).bit_length()
-    if bucket_bits:
-        rows = _with_offsets(rows, groups, F.shiftright(bits, _KEY_BITS - bucket_bits), bucket_bits)
-    else:
-        size = F.count("*").over(Window.partitionBy(*groups))
-        zero = F.lit(0).cast("long")
-        rows = rows.withColumns({"_bucket": zero, "offset": zero, "group_size": size})
-    return _ranked(rows, groups, [bits, F.col(key)])
+    placed = with_random_offsets(rows, key, seed, groups, rows.count() if n_rows is None else n_rows)
+    return _ranked(placed, groups, random_order(key, seed))
+
+
+def random_order(key: str, seed: int) -> list[Column]:
+    """The columns that ``in_random_order`` sorts by."""
+    return [random_bits("order", seed, F.coalesce(key, F.raise_error(_NULL))), F.col(key)]
 
 
 def in_sorted_order(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -68,12 +72,89 @@ def with_key_offsets(
 ) -> DataFrame:
     """Add ``group_size``, and ``offset``: the position in key order where the row's bucket starts.
 
-    A bucket spans at most ``bucket_rows`` keys, and so as many rows. This is the first half of
-    ``in_key_order``, for callers that shuffle and sort the rows themselves anyway.
+    A bucket spans at most ``bucket_rows`` keys, and so as many rows. Keys too sparse to fill such
+    buckets are cut at their measured quantiles instead. This is the first half of ``in_key_order``,
+    for callers that shuffle and sort the rows themselves anyway.
+    """
+    row_bits, number = bucket_rows.bit_length() - 1, F.col(key).cast("long")
+
+    def by_quantiles(sizes: DataFrame) -> Column | None:
+        n_buckets, n_rows = sizes.agg(F.count_distinct("_bucket"), F.sum("_size")).first()
+        n_wanted = n_rows // bucket_rows + 2
+        if n_buckets < _SPARSE * n_wanted or n_wanted > MAX_CUTS:
+            return None
+        shares = _constant([at / n_wanted for at in range(1, n_wanted)], "array<double>")
+        (cuts,) = rows.agg(F.percentile_approx(number, shares, 4 * n_wanted)).first()
+        return F.when(number.isNotNull(), _place_among(number, _constant(cuts, "array<bigint>")))
+
+    bucket = F.shiftright(number, row_bits)
+    return _with_offsets(rows, groups, bucket, _KEY_BITS - row_bits, by_quantiles)
+
+
+def in_even_stretches(rows: DataFrame, key: str, group: str, multiple: int) -> DataFrame:
+    """``in_key_order`` for a few named groups, also adding a ``stretch`` that lies in one partition.
+
+    Stretches begin at positions that ``multiple`` divides. They are found from the keys alone, so
+    that whatever groups rows within a stretch needs no further shuffle.
     """
-    row_bits = bucket_rows.bit_length() - 1
-    bucket = F.shiftright(F.col(key).cast("long"), row_bits)
-    return _with_offsets(rows, groups, bucket, _KEY_BITS - row_bits)
+    with folders.scratch_tables(rows.sparkSession, "keys") as pin:
+        keys = pin(rows.select(group, key))
+        size = multiple * math.ceil(max(BUCKET_ROWS, keys.count() / MAX_CUTS) / multiple)
+        firsts = in_key_order(keys, key, [group]).where(F.col("position") % size == 0)
+        cuts, sizes = defaultdict(list), {}
+        for name, first, n_rows in sorted(firsts.select(group, key, "group_size").collect()):
+            cuts[name].append(first)
+            sizes[name] = n_rows
+    own_cuts = _constant(cuts, "map<string, array<bigint>>")[F.col(group)]
+    rank = F.row_number().over(Window.partitionBy(group, "stretch").orderBy(key))
+    return rows.withColumn("stretch", _place_among(F.col(key), own_cuts) - 1).withColumns(
+        {
+            "position": F.col("stretch") * size + rank - 1,
+            "group_size": _constant(sizes, "map<string, bigint>")[F.col(group)],
+        }
+    )
+
+
+def with_random_offsets(
+    rows: DataFrame,
+    key: str,
+    seed: int,
+    groups: Sequence[str],
+    n_rows: int,
+    bucket_rows: int | None = None,
+) -> DataFrame:
+    """``with_key_offsets`` for the order of ``in_random_order``, in a table of about ``n_rows``."""
+    bucket_bits = max(1, (n_rows // (bucket_rows or BUCKET_ROWS)).bit_length())
+    bucket = F.shiftright(random_order(key, seed)[0], _KEY_BITS - bucket_bits)
+    return _with_offsets(rows, groups, bucket, bucket_bits)
+
+
+def in_stretches(
+    placed: DataFrame, groups: Sequence[str], order: Sequence[Column | str], stretch_rows: int
+) -> DataFrame:
+    """Number rows that have their bucket's ``offset``, and keep neighbours in one partition.
+
+    Adds ``position`` and ``stretch``, which names a run of about ``stretch_rows`` rows of a group.
+    """
+    stretch = Window.partitionBy(*groups, "stretch").orderBy(*order)
+    position = F.first("offset").over(stretch) + F.row_number().over(stretch) - 1
+    gathered = placed.withColumn("stretch", div(F.col("offset"), stretch_rows))
+    return gathered.withColumn("position", position).drop("offset", "_bucket")
+
+
+def _constant(value: list | dict, kind: str) -> Column:
+    """A literal of many elements, handed to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _place_among(key: Column, cuts: Column) -> Column:
+    """How many of the sorted cuts are at most ``key``, by binary search."""
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, place + step - 1) <= key, place + step).otherwise(place)
+
+    steps = _constant([1 << bit for bit in range(MAX_CUTS.bit_length(), -1, -1)], "array<int>")
+    return F.aggregate(steps, F.lit(0), advance).cast("long")
 
 
 def _ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -83,13 +164,20 @@ def _ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) ->
 
 
 def _with_offsets(
-    rows: DataFrame, groups: Sequence[str], bucket: Column, bucket_bits: int
+    rows: DataFrame,
+    groups: Sequence[str],
+    bucket: Column,
+    bucket_bits: int,
+    fuller: Callable[[DataFrame], Column | None] = lambda sizes: None,
 ) -> DataFrame:
+    """If the buckets are many, ``fuller`` may look at their sizes and offer fewer."""
     keys, bucketed = [*groups, "_bucket"], rows.withColumn("_bucket", bucket)
     with default_settings(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
         sizes = bucketed.groupBy(*keys).agg(F.count("*").alias("_size")).persist()
     try:
         few = collect_if_small(sizes, *keys)
+        if few is None and (better := fuller(sizes)) is not None:
+            return _with_offsets(rows, groups, better, MAX_CUTS.bit_length())
         if few is None:
             levels = math.ceil(bucket_bits / _LEVEL_BITS)
             offsets = folders.pin(_offsets_by_level(sizes, groups, levels), "offsets")

@@ -111,22 +111,39 @@ def apply_to_batches(
     picks and orders the output, which drops raw columns. A tensor may be returned flat or in its
     declared shape. Spark cannot see which columns the function reads, so pass only those.
     """
-    declared = {field.name: field for field in fields}
-    _check_known(select, [*rows.columns, *declared])
-    schema = StructType(
-        [declared[c].struct_field() if c in declared else rows.schema[c] for c in select]
-    )
-    bound = partial(function, **(arguments or {}))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            result = bound(batch.to_pandas(integer_object_nulls=True))
-            if missing := [name for name in select if name not in result.columns]:
-                raise ValueError(f"the function's output lacks the declared fields {missing}")
-            columns = [_to_arrow(result[c.name], c.dataType, declared.get(c.name)) for c in schema]
-            yield pa.record_batch(columns, names=schema.names)
-
-    return map_batches(rows, run, schema)
+    transform = BatchTransform.declare(rows.schema, function, fields, select, arguments)
+    return map_batches(rows, lambda batches: map(transform, batches), transform.schema)
+
+
+@dataclass(frozen=True)
+class BatchTransform:
+    """A caller's function with its arguments bound, held to the ``schema`` declared for it."""
+
+    function: Callable[[pd.DataFrame], pd.DataFrame]
+    fields: Mapping[str, Field]
+    schema: StructType
+
+    @classmethod
+    def declare(
+        cls,
+        given: StructType,
+        function: Callable[..., pd.DataFrame],
+        fields: Sequence[Field],
+        select: Sequence[str],
+        arguments: Mapping[str, object] | None,
+    ) -> BatchTransform:
+        """For batches with the ``given`` columns; the rest is as in ``apply_to_batches``."""
+        declared = {field.name: field for field in fields}
+        _check_known(select, [*given.names, *declared])
+        columns = [declared[c].struct_field() if c in declared else given[c] for c in select]
+        return cls(partial(function, **(arguments or {})), declared, StructType(columns))
+
+    def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        result, schema = self.function(batch.to_pandas(integer_object_nulls=True)), self.schema
+        if missing := [name for name in schema.names if name not in result.columns]:
+            raise ValueError(f"the function's output lacks the declared fields {missing}")
+        columns = [_to_arrow(result[c.name], c.dataType, self.fields.get(c.name)) for c in schema]
+        return pa.record_batch(columns, names=schema.names)
 
 
 def _to_arrow(values: pd.Series, data_type: DataType, field: Field | None) -> pa.Array:

@@ -23,11 +23,13 @@ from trainfeed.runtime import map_batches
 from trainfeed.sources import folders
 
 OK, FAILED = "ok", "failed"
+GRID_RATES = tuple(math.exp(power) for power in range(-10, -3))
 MAX_WINDOW_TRIALS = 1 << 16
+# Candidates within this factor of the best ratio count as tied.
+TIED_RATIO = 0.999999
 
 _OUTCOME = pa.struct({"loss": pa.float64(), "status": pa.string(), "error": pa.string()})
 _RANK_ORDER = ("loss", "trial_id")
-_TIED_RATIO = 0.999999
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,11 @@ class Parzen:
     bandwidth: float = 0.5
     n_candidates: int = 61
 
+    def candidates(self) -> list[float]:
+        """The rates of the grid, lowest first."""
+        low, span, last = self.space.low, self.space.high - self.space.low, self.n_candidates - 1
+        return [math.exp(low + span * number / last) for number in range(self.n_candidates)]
+
 
 def is_successful() -> Column:
     """Whether a trial finished with a finite loss."""
@@ -192,7 +199,7 @@ def _best_candidates(ranked: DataFrame, parzen: Parzen) -> DataFrame:
     return (
         candidate_ratios(ranked, parzen)
         .withColumn("highest", F.max("density_ratio").over(Window.partitionBy("search_id")))
-        .where(F.col("density_ratio") >= _TIED_RATIO * F.col("highest"))
+        .where(F.col("density_ratio") >= TIED_RATIO * F.col("highest"))
         .groupBy("search_id", "n_ok", "n_good")
         .agg(
             F.min("next_lr").alias("next_lr"),

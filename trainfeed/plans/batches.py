@@ -1,43 +1,31 @@
 """Each worker's batches of tensors, for a caller's own model.
 
-Every shard is cut into equal stretches. A task takes one stretch and makes, for several epochs at
-once, the batches that start in it. So files move only while encoded, and a photo is decoded once
-for all of those epochs.
+The batches are made inside the scan of the cached shards, so no file is shuffled, and a photo is
+decoded once for several epochs.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trainfeed.functions.scalars import div
 from trainfeed.kernels.arrays import to_lists
-from trainfeed.operators.batching import BATCH_KEYS, Schedule, deal
+from trainfeed.operators.batching import Schedule
+from trainfeed.operators.feeding import Batch, map_feed
 from trainfeed.operators.pictures.codecs import PNG, Codec
-from trainfeed.operators.pictures.stage import apply_steps, augmentation_seed
+from trainfeed.operators.pictures.stage import apply_steps
 from trainfeed.operators.pictures.steps import BOX_COLUMNS
 from trainfeed.operators.sampling import TRAIN, VAL
 from trainfeed.operators.transforms import Field
 from trainfeed.plans.datasets import Datasets
 from trainfeed.plans.recipes import LABEL_FIELD, Recipe
-from trainfeed.runtime import map_batches
-from trainfeed.sources.cache import check_shard
-
-PHOTOS_PER_TASK = 4_096
-MAX_TASKS = 65_536
-# A task fills one batch per epoch at the same time, so long runs are made in several sweeps.
-EPOCHS_PER_SWEEP = 10
 
 
 @dataclass(frozen=True)
@@ -68,126 +56,78 @@ def tensor_batches(
     crops), and either its stacked ``features`` or what the consumer made of them. A training
     photo is augmented afresh on each read.
     """
-    key, dealt = datasets.key, deal(datasets.reading_order(spark), schedule.workers)
-    if shard is not None:
-        check_shard(shard, schedule.workers)
-        dealt = dealt.where(F.col("shard") == shard)
-    n_shards = schedule.workers if shard is None else 1
-    n_tasks = min(datasets.n_rows * n_shards / schedule.workers / PHOTOS_PER_TASK, MAX_TASKS)
-    n_stretches = math.ceil(max(n_tasks, spark.sparkContext.defaultParallelism) / n_shards)
-    files = datasets.read(spark, TRAIN).unionByName(datasets.read(spark, VAL)).drop("split")
-    photos = dealt.hint("merge").join(files, key).withColumnRenamed(key, "key")
-    task = (F.col("shard") % n_shards * n_stretches + F.col("stretch")).cast("int")
-    copies = (
-        _copy_to_stretches(photos, schedule, n_stretches)
-        .withColumn("seed", augmentation_seed("key", seed=datasets.seed))
-        .repartitionById(n_shards * n_stretches, task)
-        .sortWithinPartitions("split", "sweep", "place")
-    )
-
     if consumer is None:
         shape = (schedule.batch_size, *recipe.features_field.shape)
         consumer = Consumer(lambda features, _: [features], [Field("features", np.float32, shape)])
     listed = StructType.fromDDL(f"""
-        split string, epoch int, shard int, step bigint,
-        keys array<{files.schema[key].dataType.simpleString()}>,
+        keys array<{datasets.train.schema[datasets.key].dataType.simpleString()}>,
         label_indexes array<int>, boxes array<array<int>>
     """)
-    maker = _BatchMaker(recipe, codec, schedule, n_stretches, consumer, to_arrow_schema(listed))
-    schema = StructType([*listed, *(field.struct_field() for field in consumer.fields)])
-    return map_batches(copies, maker.run, schema)
-
-
-def _copy_to_stretches(photos: DataFrame, schedule: Schedule, n_stretches: int) -> DataFrame:
-    """Give each photo, in each sweep, to every stretch in which a batch that holds it may start.
-
-    That is its own stretch and, near a border, the one before. A batch may run past the end of its
-    shard, so the shard's first photos get a second ``place`` there.
-    """
-    place, size, overhang = F.col("place"), F.col("shard_size"), schedule.batch_size - 1
-
-    def stretch_of(start: Column) -> Column:
-        return div(F.least(F.greatest(start, F.lit(0)), size - 1) * n_stretches, size)
-
-    places = F.sequence("local_pos", size - 1 + overhang, size)
-    stretches = F.sequence(stretch_of(place - overhang), stretch_of(place))
-    sweeps = F.sequence(F.lit(0), F.lit((schedule.epochs - 1) // EPOCHS_PER_SWEEP))
-    return (
-        photos.withColumn("place", F.explode(places))
-        .withColumn("stretch", F.explode(stretches))
-        .withColumn("sweep", F.explode(sweeps))
-    )
+    columns = StructType([*listed, *(output.struct_field() for output in consumer.fields)])
+    sets = {TRAIN: datasets.train, VAL: datasets.val}
+    maker = _Maker(datasets.key, recipe, codec, schedule.batch_size, consumer)
+    return map_feed(spark, sets, schedule, maker, columns, shard)
 
 
-class _Member(NamedTuple):
-    """A photo waiting in an unfinished batch, as bytes rather than floats."""
+class _Version(NamedTuple):
+    """A photo as one lap sees it, as bytes rather than floats."""
 
-    key: object
-    label_index: int
     levels: np.ndarray
     box: list[int] | None
 
 
 @dataclass(frozen=True)
-class _BatchMaker:
+class _Maker:
+    """Batches come in the order of their first rows, so the latest photos are all it remembers."""
+
+    key: str
     recipe: Recipe
     codec: Codec
-    schedule: Schedule
-    n_stretches: int
+    batch_size: int
     consumer: Consumer
-    listed: pa.Schema
-
-    def run(self, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = defaultdict(list)
-        for photo in (photo for table in tables for photo in table.to_pylist()):
-            reads = list(self._reads(photo))
-            for (name, _), member in zip(reads, self._versions(photo, [lap for _, lap in reads])):
-                unfinished[name].append(member)
-                if len(unfinished[name]) == self.schedule.batch_size:
-                    yield self._finish(name, unfinished.pop(name))
-        if unfinished:
-            raise ValueError(f"the cached sets lack photos of the batches {sorted(unfinished)}")
-
-    def _reads(self, photo: dict) -> Iterator[tuple[tuple, int]]:
-        """The batches of this stretch and sweep that hold the photo, each with the photo's lap."""
-        size, batch_size = photo["shard_size"], self.schedule.batch_size
-        epoch_steps = self.schedule.steps(photo["split"], photo["group_size"])
-        for read in range(photo["place"], self.schedule.epochs * epoch_steps * batch_size, size):
-            epoch, step = divmod(read // batch_size, epoch_steps)
-            stretch = (photo["place"] - read % batch_size) * self.n_stretches // size
-            if (stretch, epoch // EPOCHS_PER_SWEEP) == (photo["stretch"], photo["sweep"]):
-                yield (photo["split"], epoch, photo["shard"], step), read // size
-
-    def _versions(self, photo: dict, laps: list[int]) -> Iterator[_Member]:
-        """The photo as each lap sees it. Without random steps, one version serves all."""
-        steps = self.recipe.steps(photo["split"])
-        picture, member = self.codec.decode(photo["content"]), None
-        for lap in laps:
-            if member is None or any(step.is_random for step in steps):
-                planes, reported = apply_steps(picture, steps, photo["seed"], lap)
-                box = [reported[name] for name in BOX_COLUMNS] if "box_width" in reported else None
-                levels = self.recipe.tensor.levels(planes)
-                member = _Member(photo["key"], photo["label_index"], levels, box)
-            yield member
-
-    @cached_property
-    def _features(self) -> np.ndarray:
-        field = self.recipe.features_field
-        return np.empty((self.schedule.batch_size, *field.shape), field.dtype)
-
-    def _finish(self, name: tuple, members: list[_Member]) -> pa.RecordBatch:
-        keys, labels, pictures, boxes = zip(*members)
-        for tensor, levels in zip(self._features, pictures):
+    latest: dict[tuple[int, int], dict[int, _Version]] = field(default_factory=dict)
+
+    def __call__(self, batch: Batch) -> list[pa.Array]:
+        rows, features = batch.rows, self._features
+        places = [(batch.shard, place) for place in rows["local_pos"].to_pylist()]
+        for passed in self.latest.keys() - places:
+            del self.latest[passed]
+        boxes = []
+        for slot, (place, lap, tensor) in enumerate(zip(places, batch.laps, features)):
+            if place not in self.latest:
+                self.latest[place] = self._versions(batch, slot)
+            levels, box = self.latest[place][lap]
             if levels.shape != tensor.shape:
                 raise ValueError(f"features is declared as {tensor.shape} but is {levels.shape}")
             self.recipe.tensor.fill(tensor, levels)
-        made = self.consumer.function(self._features, np.array(labels, LABEL_FIELD.dtype))
+            boxes.append(box)
 
-        lists = {"keys": keys, "label_indexes": labels, "boxes": boxes if boxes[0] else None}
-        row = pa.RecordBatch.from_pylist([dict(zip(BATCH_KEYS, name)) | lists], self.listed)
+        whole = [0, len(rows)]
+        columns = [pa.ListArray.from_arrays(whole, rows[c]) for c in (self.key, "label_index")]
+        columns.append(pa.array([boxes if boxes[0] else None], pa.list_(pa.list_(pa.int32()))))
+        labels = rows["label_index"].to_numpy().astype(LABEL_FIELD.dtype)
+        made = self.consumer.function(features, labels)
         for output, value in zip(self.consumer.fields, made, strict=True):
             values = np.asarray(value, output.dtype)[None]
             output.check_batch(values)
-            column = to_lists(values) if output.shape else pa.array(values)
-            row = row.append_column(output.name, column)
-        return row
+            columns.append(to_lists(values) if output.shape else pa.array(values))
+        return columns
+
+    def _versions(self, batch: Batch, slot: int) -> dict[int, _Version]:
+        """One photo in every lap of the scan. Without random steps, one version serves all."""
+        steps, seed = self.recipe.steps(batch.split), batch.rows["seed"][slot].as_py()
+        picture = self.codec.decode(batch.rows["content"][slot].as_py())
+
+        def render(lap: int) -> _Version:
+            planes, reported = apply_steps(picture, steps, seed, lap)
+            box = [reported[name] for name in BOX_COLUMNS] if "box_width" in reported else None
+            return _Version(self.recipe.tensor.levels(planes), box)
+
+        if any(step.is_random for step in steps):
+            return {lap: render(lap) for lap in batch.scanned_laps}
+        return dict.fromkeys(batch.scanned_laps, render(0))
+
+    @cached_property
+    def _features(self) -> np.ndarray:
+        declared = self.recipe.features_field
+        return np.empty((self.batch_size, *declared.shape), declared.dtype)

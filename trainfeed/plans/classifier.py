@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting.feeds import Feed, store_feed
 from trainfeed.operators.fitting.full_batch import DEFAULT_PENALTY, fit_converged
-from trainfeed.operators.fitting.minibatch import fit_head
+from trainfeed.operators.fitting.minibatch import Method, fit_head
 from trainfeed.operators.fitting.progress import Fit
 from trainfeed.operators.heads import LinearHead
 from trainfeed.operators.networks import Network
@@ -85,13 +85,10 @@ def feature_feed(
     """Store the network's features of the cached photos in reading order.
 
     An augmenting recipe stores a fresh version of the training set for each epoch. The files are
-    decoded where they are read; only keys and features are shuffled.
+    decoded where they are read; only the features are shuffled.
     """
-    schedule.check_trainable(len(datasets.train), len(datasets.val))
-    rows = _features(spark, datasets, recipe, network, schedule.epochs, codec).drop("split")
-    # Spark cannot know that features may outweigh the files, so it must not broadcast either side.
-    numbered = rows.join(datasets.reading_order(spark).hint("merge"), datasets.key)
-    width = _width(recipe, network)
+    numbered = photo_features(spark, datasets, recipe, network, schedule.epochs, codec)
+    width = feature_width(recipe, network)
     return store_feed(numbered, width, datasets.n_classes, schedule.workers, cache_dir=cache_dir)
 
 
@@ -111,10 +108,12 @@ def train_classifier(
     schedule: Schedule = Schedule(),
     codec: Codec = PNG,
     checkpoint_dir: str | None = None,
+    method: Method = "workers",
 ) -> tuple[Classifier, Fit]:
     """Train on the cached sets, validating after every epoch. Gives the model and its history."""
+    schedule.check_trainable(len(datasets.train), len(datasets.val))
     with feature_feed(spark, datasets, recipe, network, schedule, codec) as feed:
-        fit = fit_head(feed, recipe.optimizer, schedule, checkpoint_dir)
+        fit = fit_head(feed, recipe.optimizer, schedule, checkpoint_dir, method)
     return Classifier(recipe, network, named_head(spark, fit.head, datasets)), fit
 
 
@@ -132,18 +131,18 @@ def train_to_convergence(
     An augmenting recipe learns from ``n_laps`` versions of each photo. Gives the model, and the
     ``n_rows``, ``loss`` and ``accuracy`` of each ``split`` under it.
     """
-    features = _features(spark, datasets, recipe, network, n_laps, codec)
+    features = photo_features(spark, datasets, recipe, network, n_laps, codec)
     with folders.scratch_folder(spark, "features") as path:
         rows = folders.write_and_reopen(features.select("split", "label_index", "features"), path)
         train = rows.where(F.col("split") == TRAIN)
-        head = fit_converged(train, _width(recipe, network), datasets.n_classes, penalty)
+        head = fit_converged(train, feature_width(recipe, network), datasets.n_classes, penalty)
         by_split = evaluate(judge(rows, {"fitted": head}), ["split"])
         metrics = by_split.select("split", "n_rows", "loss", "accuracy").toArrow()
     model = Classifier(recipe, network, named_head(spark, head, datasets))
     return model, spark.createDataFrame(metrics)
 
 
-def _features(
+def photo_features(
     spark: SparkSession,
     datasets: Datasets,
     recipe: Recipe,
@@ -163,12 +162,12 @@ def _features(
             n_laps=n_laps,
             on_error="fail",
         )
-        return made.select("split", datasets.key, "lap", "label_index", "features")
+        return made.select("split", datasets.key, "position", "lap", "label_index", "features")
 
     return of_split(TRAIN, n_laps if recipe.augments else 1).unionByName(of_split(VAL, 1))
 
 
-def _width(recipe: Recipe, network: Network) -> int:
+def feature_width(recipe: Recipe, network: Network) -> int:
     """The number of features, found by showing the network a black picture."""
     black = np.zeros((3, recipe.side, recipe.side), np.uint8)
-    return len(PooledFeatures(recipe.scaling, network).measure(black))
+    return len(network.pooled(recipe.scaling(black)))

@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainfeed.functions.draws import DEFAULT_SEED
+from trainfeed.operators.feeding import cache_shards
 from trainfeed.operators.labels import LabelDictionary
 from trainfeed.operators.pictures.codecs import PNG, Codec, screen
-from trainfeed.operators.positions import in_random_order
+from trainfeed.operators.pictures.stage import augmentation_seed
+from trainfeed.operators.positions import random_order, with_random_offsets
 from trainfeed.operators.sampling import DEFAULT_WEIGHTS, TRAIN, VAL, draw_split
-from trainfeed.runtime import spread
+from trainfeed.runtime import expected_bytes, spread
 from trainfeed.sources import folders
 from trainfeed.sources.cache import CachedDataset, cache_splits
 from trainfeed.sources.tables import select_labelled
 
 QUARANTINE = "quarantine"
+STRETCH_BYTES = 256 << 20
 
 _PARTS = ("labels", TRAIN, VAL, QUARANTINE)
 
@@ -28,7 +31,8 @@ class Datasets:
     """Handles of the cached sets, which later jobs open by ``path``.
 
     ``labels`` holds the dictionary. The other three hold the key, the files as they came,
-    ``label``, ``label_index`` and ``reason``, which is null outside the quarantine.
+    ``label`` and ``label_index``. The quarantine adds a ``reason``. The training and validation
+    sets are stored by ``shard`` and ``local_pos``, and add each photo's augmentation ``seed``.
     """
 
     path: str
@@ -57,15 +61,17 @@ class Datasets:
         return len(self.train) + len(self.val)
 
     def read(self, spark: SparkSession, split: str) -> DataFrame:
-        """The ``split``, key, ``content`` and ``label_index`` of the training or validation set."""
-        rows = {TRAIN: self.train, VAL: self.val}[split].read(spark)
-        return rows.select(F.lit(split).alias("split"), self.key, "content", "label_index")
+        """The ``split``, key, ``content``, ``label_index`` and ``position`` in the reading order."""
+        handle = {TRAIN: self.train, VAL: self.val}[split]
+        position = (F.col("local_pos") * handle.n_shards + F.col("shard")).alias("position")
+        named = F.lit(split).alias("split")
+        return handle.read(spark).select(named, self.key, "content", "label_index", position)
 
     def reading_order(self, spark: SparkSession) -> DataFrame:
-        """Each photo's ``split``, key and shuffled ``position``. Only the keys are read."""
+        """Each photo's ``split``, key, ``position`` and ``group_size``. No file bytes are read."""
         both = self.read(spark, TRAIN).unionByName(self.read(spark, VAL))
-        keys = both.select("split", self.key)
-        return in_random_order(keys, self.key, self.seed, ["split"], self.n_rows)
+        size = F.when(F.col("split") == TRAIN, len(self.train)).otherwise(len(self.val))
+        return both.select("split", self.key, "position", size.cast("long").alias("group_size"))
 
     def delete(self, spark: SparkSession) -> None:
         """Remove all four sets. Only the run that wrote them may do so."""
@@ -83,8 +89,9 @@ def prepare_datasets(
 ) -> Datasets:
     """Number the labels, set unusable photos aside, split the others and cache all of it.
 
-    ``key`` must be unique. The files are read once and stay encoded, and a table large enough for
-    the cluster and the ``workers`` is not shuffled. Without a codec they are not checked.
+    Each split is shuffled and dealt to the ``workers`` in turn, so that shards differ by at most
+    one photo. Split and order depend only on the ``seed`` and on ``key``, which must be unique.
+    The files stay encoded and are shuffled once. Without a codec they are not checked.
     """
     if set(weights) != {TRAIN, VAL}:
         raise ValueError(f"there must be a weight for {TRAIN!r} and for {VAL!r}: {dict(weights)}")
@@ -93,10 +100,25 @@ def prepare_datasets(
     path = folders.new_folder(spark, "datasets", cache_dir or folders.cache_root(spark))
 
     dictionary = LabelDictionary.build(photos)
-    screened = screen(dictionary.encode(spread(photos, at_least=workers)), codec)
-    parts = cache_splits(screened.withColumn("split", home), [TRAIN, VAL, QUARANTINE], path)
+    screened = screen(dictionary.encode(spread(photos)), codec).withColumn("split", home)
+    with folders.scratch_folder(spark, "screened") as scratch:
+        screened = folders.write_and_reopen(screened, scratch, "split")
+        parts = cache_splits(screened, [QUARANTINE], path)
+        parts |= _cache_by_shard(screened.drop("reason"), key, seed, workers, path)
     parts["labels"] = dictionary.write(folders.subfolder(path, "labels"))
 
     places = {name: part.path.removeprefix(f"{path}/") for name, part in parts.items()}
     folders.write_manifest(spark, path, {"key": key, "seed": seed, **places})
     return Datasets(path, key, seed, **parts)
+
+
+def _cache_by_shard(
+    screened: DataFrame, key: str, seed: int, workers: int, path: str
+) -> dict[str, CachedDataset]:
+    """Stretches are cut so that they are of bounded size, and every core gets at least one."""
+    usable = screened.where(F.col("split") != QUARANTINE)
+    n_rows, cores = usable.count(), usable.sparkSession.sparkContext.defaultParallelism
+    stretch_rows = n_rows // max(cores, expected_bytes(screened) // STRETCH_BYTES) + 1
+    seeded = usable.withColumn("seed", augmentation_seed(key, seed=seed))
+    placed = with_random_offsets(seeded, key, seed, ["split"], n_rows, stretch_rows // 4 + 1)
+    return cache_shards(placed, random_order(key, seed), [TRAIN, VAL], workers, stretch_rows, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +50,10 @@ class Recipe:
         """Whether a training photo gives another tensor each time it is read."""
         return any(step.is_random for step in self.train_steps)
 
+    def describe(self) -> str:
+        """Every step and setting, in the same words in every run."""
+        return re.sub(r" at 0x[0-9a-f]+", "", repr(self))
+
     def steps(self, split: str) -> tuple[Step, ...]:
         """The steps for the photos of one split."""
         return self.train_steps if split == TRAIN else self.eval_steps

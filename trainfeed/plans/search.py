@@ -1,12 +1,14 @@
-"""Learning-rate searches: trials run side by side on one stored feed, and are recorded by wave."""
+"""Searches for a learning rate, or any positive parameter, in recorded waves of parallel trials."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from trainfeed.functions.draws import DEFAULT_SEED
@@ -14,11 +16,14 @@ from trainfeed.kernels.momentum import Optimizer
 from trainfeed.operators import tuning
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting.feeds import Feed
-from trainfeed.operators.fitting.minibatch import fit_heads
+from trainfeed.operators.fitting.minibatch import Method, fit_heads
+from trainfeed.operators.fitting.progress import Fit
 from trainfeed.runtime import local_table
 from trainfeed.sources import folders
 
-_TRIAL_COLUMNS = "trial_id bigint, wave int, lr double, loss double, accuracy double, status string"
+_TRIAL_COLUMNS = """
+    trial_id bigint, wave int, lr double, loss double, accuracy double, status string, error string
+"""
 
 
 class Trial(NamedTuple):
@@ -28,8 +33,23 @@ class Trial(NamedTuple):
     wave: int
     lr: float
     loss: float | None
-    accuracy: float
+    accuracy: float | None
     status: str
+    error: str | None = None
+
+
+class Outcome(NamedTuple):
+    """What came of trying one value."""
+
+    value: float
+    loss: float
+    accuracy: float | None = None
+    error: str | None = None
+
+    @classmethod
+    def of(cls, fit: Fit) -> Outcome:
+        """A fit's rate, and the validation metrics of its last epoch."""
+        return cls(fit.optimizer.rate, fit.epochs[-1].val_loss, fit.epochs[-1].val_acc)
 
 
 @dataclass(frozen=True)
@@ -64,44 +84,58 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     return local_table(spark, rows, f"{_TRIAL_COLUMNS}, is_best boolean, best_loss double")
 
 
-class Ledger:
-    """Runs waves of trials and writes each down before the next begins.
+class Journal:
+    """Writes down each wave of trials before the next begins.
 
-    A ledger opened on the folder of a stopped search holds that search's finished waves.
+    Opened on the folder of a stopped search with the same ``settings``, it holds that search's
+    finished waves.
     """
 
+    def __init__(self, spark: SparkSession, settings: str, folder: str | None = None) -> None:
+        self.spark, self.settings = spark, settings
+        self.folder = folder or folders.new_folder(spark, "trials")
+        self.trials: list[Trial] = []
+        for path in sorted(folders.finished_folders(spark, self.folder, "wave-")):
+            recorded = folders.read_manifest(spark, path)
+            if recorded["settings"] != settings:
+                raise ValueError(f"{path} belongs to another search: {recorded['settings']}")
+            self.trials += [Trial(**trial) for trial in recorded["trials"]]
+
+    def record(self, outcomes: Sequence[Outcome]) -> list[Trial]:
+        """Number and store one wave. A trial whose loss is not finite has failed."""
+        wave, trials = self.trials[-1].wave + 1 if self.trials else 0, []
+        for number, (rate, loss, accuracy, error) in enumerate(outcomes, len(self.trials)):
+            if math.isfinite(loss):
+                trials.append(Trial(number, wave, rate, loss, accuracy, tuning.OK))
+            else:
+                error = error or f"the loss is {loss}"
+                trials.append(Trial(number, wave, rate, None, accuracy, tuning.FAILED, error))
+        record = {"settings": self.settings, "trials": [trial._asdict() for trial in trials]}
+        path = folders.new_folder(self.spark, f"wave-{wave:06d}", self.folder)
+        folders.write_manifest(self.spark, path, record)
+        self.trials += trials
+        return trials
+
+
+class Ledger(Journal):
+    """The journal of a search whose trials fit heads on one stored feed."""
+
     def __init__(
         self,
         feed: Feed,
         optimizer: Optimizer = Optimizer(),
         schedule: Schedule = Schedule(),
         folder: str | None = None,
+        method: Method = "workers",
     ) -> None:
-        self.feed, self.optimizer, self.schedule = feed, optimizer, schedule
-        self.folder = folder or folders.new_folder(feed.spark, "trials")
-        self.trials: list[Trial] = []
-        self._settings = f"{feed.describe()}, {optimizer}, {schedule}"
-        for path in sorted(folders.finished_folders(feed.spark, self.folder, "wave-")):
-            recorded = folders.read_manifest(feed.spark, path)
-            if recorded["settings"] != self._settings:
-                raise ValueError(f"{path} belongs to another search: {recorded['settings']}")
-            self.trials += [Trial(**trial) for trial in recorded["trials"]]
+        super().__init__(feed.spark, f"{feed.describe()}, {optimizer}, {schedule}", folder)
+        self.feed, self.optimizer, self.schedule, self.method = feed, optimizer, schedule, method
 
     def run_wave(self, rates: Sequence[float]) -> list[Trial]:
         """Fit one head per rate, all at the same time, and record the results."""
-        spark, wave = self.feed.spark, self.trials[-1].wave + 1 if self.trials else 0
         optimizers = [replace(self.optimizer, rate=rate) for rate in rates]
-        fits, trials = fit_heads(self.feed, optimizers, self.schedule), []
-        for number, fit in enumerate(fits, len(self.trials)):
-            last = fit.epochs[-1]
-            loss = last.val_loss if math.isfinite(last.val_loss) else None
-            status = tuning.FAILED if loss is None else tuning.OK
-            trials.append(Trial(number, wave, fit.optimizer.rate, loss, last.val_acc, status))
-        record = {"settings": self._settings, "trials": [trial._asdict() for trial in trials]}
-        path = folders.new_folder(spark, f"wave-{wave:06d}", self.folder)
-        folders.write_manifest(spark, path, record)
-        self.trials += trials
-        return trials
+        fits = fit_heads(self.feed, optimizers, self.schedule, method=self.method)
+        return self.record([Outcome.of(fit) for fit in fits])
 
 
 def search_rate(ledger: Ledger, search: Search = Search()) -> list[Trial]:
@@ -117,23 +151,66 @@ def search_rate(ledger: Ledger, search: Search = Search()) -> list[Trial]:
     return ledger.trials
 
 
-def _promising(spark: SparkSession, trials: Sequence[Trial], search: Search) -> list[float]:
-    """The estimator's candidates, best first; none until two trials have succeeded.
-
-    Nearly equal rates teach nearly the same, so a candidate must keep some distance from the rates
-    tried and from better candidates. That distance shrinks as the trials fill the space.
+def search_objective(
+    journal: Journal,
+    objective: Callable[[float], float],
+    starts: Sequence[float],
+    n_trials: int,
+    parallelism: int = 2,
+    parzen: tuning.Parzen = tuning.Parzen(),
+) -> list[Trial]:
+    """Minimise a caller's own objective, and give all trials; ``best_of`` picks the winner.
+
+    The first trials take the ``starts``. Each later one takes the estimator's best candidate that
+    no trial has taken, or the lowest while fewer than two have succeeded. ``parallelism`` trials
+    run at a time, in threads, so an objective may be a Spark job over any amount of data. One that
+    raises or gives no finite value fails alone. The search ends early if the candidates run out.
     """
+
+    def attempt(value: float) -> Outcome:
+        try:
+            return Outcome(value, float(objective(value)))
+        except Exception as error:
+            return Outcome(value, math.nan, error=repr(error))
+
+    with ThreadPoolExecutor(parallelism) as threads:
+        while (done := len(journal.trials)) < n_trials:
+            size = min(parallelism, n_trials - done)
+            wave = list(starts[done : done + size])
+            ratios = _ratios(journal.spark, journal.trials, parzen) if len(wave) < size else {}
+            ratios = ratios or dict.fromkeys(parzen.candidates(), 1.0)
+            for _ in range(len(wave), size):
+                taken = [*wave, *(trial.lr for trial in journal.trials)]
+                free = {x: r for x, r in ratios.items() if not any(math.isclose(x, t) for t in taken)}
+                least = tuning.TIED_RATIO * max(free.values(), default=0)
+                wave += sorted(value for value, ratio in free.items() if ratio >= least)[:1]
+            if not wave:
+                break
+            journal.record(list(threads.map(inheritable_thread_target(journal.spark)(attempt), wave)))
+    return journal.trials
+
+
+def _ratios(spark: SparkSession, trials: Sequence[Trial], parzen: tuning.Parzen) -> dict:
+    """Each candidate's ratio of good to bad density; none until two trials have succeeded."""
     successes = _by_loss(trials)
     ranked = local_table(
         spark,
         [(0, trial.lr, position, len(successes)) for position, trial in enumerate(successes)],
         "search_id bigint, lr double, position bigint, group_size bigint",
     )
-    candidates = tuning.candidate_ratios(ranked, search.parzen).toArrow()
-    ordered = candidates.sort_by([("density_ratio", "descending"), ("next_lr", "ascending")])
+    return dict(tuning.candidate_ratios(ranked, parzen).select("next_lr", "density_ratio").collect())
+
+
+def _promising(spark: SparkSession, trials: Sequence[Trial], search: Search) -> list[float]:
+    """The estimator's candidates, best first; none until two trials have succeeded.
+
+    Nearly equal rates teach nearly the same, so a candidate must keep some distance from the rates
+    tried and from better candidates. That distance shrinks as the trials fill the space.
+    """
+    ratios = _ratios(spark, trials, search.parzen)
     space, tried, chosen = search.parzen.space, [trial.lr for trial in trials], []
     gap = math.exp((space.high - space.low) / (4 * len(trials)))
-    for rate in ordered["next_lr"].to_pylist():
+    for rate in sorted(ratios, key=lambda rate: (-ratios[rate], rate)):
         if not any(1 / gap < other / rate < gap for other in tried + chosen):
             chosen.append(rate)
     return chosen

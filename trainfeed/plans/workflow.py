@@ -1,12 +1,12 @@
 """The whole job from one restartable entry point: cache, train, tune, train on several workers.
 
 The output folder gets one finished folder per stage. A rerun reads the stages that are there and
-runs only the others. The network's features, the costliest part, are a stage of their own.
+runs only the others, and a stopped fit goes on from its last epoch. The network's features, the
+costliest part, are a stage of their own. For large tables, see ``wide_workflow``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from trainfeed.functions.draws import DEFAULT_SEED
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting.feeds import Feed
-from trainfeed.operators.fitting.minibatch import fit_head
+from trainfeed.operators.fitting.minibatch import Method, fit_head
+from trainfeed.operators.fitting.progress import Fit
 from trainfeed.operators.networks import Network
 from trainfeed.operators.pictures.codecs import PNG, Codec
 from trainfeed.plans.classifier import Classifier, feature_feed, named_head
 from trainfeed.plans.datasets import Datasets, prepare_datasets
 from trainfeed.plans.recipes import Recipe
 from trainfeed.plans.search import Ledger, Search, Trial, best_of, search_rate
+from trainfeed.plans.stages import Stages, table_fingerprint
 from trainfeed.runtime import local_table
 from trainfeed.sources import folders
 from trainfeed.sources.tables import read_labelled
@@ -37,7 +39,8 @@ _RESULT_COLUMNS = """
 class Settings:
     """``schedule.workers`` applies to the last stage; the first fit and the trials use one worker.
 
-    With ``use_best_rate`` the last stage starts from the search's winner, not the recipe's rate.
+    That worker takes its steps by ``one_worker_method``. With ``use_best_rate`` the last stage
+    starts from the search's winner, not the recipe's rate.
     """
 
     recipe: Recipe
@@ -49,12 +52,12 @@ class Settings:
     search: Search = Search()
     use_best_rate: bool = False
     seed: int = DEFAULT_SEED
+    one_worker_method: Method = "relay"
 
     def describe(self) -> str:
         """Everything that must stay the same for a stopped run to go on."""
-        names = self.recipe.name, self.network.fingerprint, self.key, self.codec.name
-        rest = self.recipe.optimizer, self.schedule, self.search, self.use_best_rate, self.seed
-        return repr(names + rest)
+        names = self.recipe.describe(), self.network.fingerprint, self.key, self.codec.name
+        return repr((*names, self.schedule, self.search, self.use_best_rate, self.seed))
 
 
 class Outcome(NamedTuple):
@@ -69,23 +72,25 @@ def run_workflow(
     spark: SparkSession, table_path: str, cache_dir: str, output_dir: str, settings: Settings
 ) -> Outcome:
     """Run, or finish, all stages on one split of the table."""
-    return _Workflow(spark, table_path, cache_dir, output_dir, settings).run()
+    photos = read_labelled(spark, table_path, settings.key, settings.table_format)
+    stages = Stages(spark, output_dir, f"{table_fingerprint(photos)}, {settings.describe()}")
+    return _Workflow(spark, photos, cache_dir, stages, settings).run()
 
 
 @dataclass
 class _Workflow:
     spark: SparkSession
-    table_path: str
+    photos: DataFrame
     cache_dir: str
-    output_dir: str
+    stages: Stages
     settings: Settings
 
     def run(self) -> Outcome:
         sizes = self.cache["n_rows"], self.cache["n_classes"], self.cache["n_train"]
-        first = self._stage("train", self._train)
-        trials = [Trial(*trial) for trial in self._stage("tune", self._tune)["trials"]]
+        first = self.stages.run("train", self._train)
+        trials = [Trial(*trial) for trial in self.stages.run("tune", self._tune)["trials"]]
         best = best_of(trials)
-        final = self._stage("distributed", partial(self._train_distributed, best))
+        final = self.stages.run("distributed", partial(self._train_distributed, best))
 
         rows = [("train", 1, *sizes, *first["metrics"], False)]
         for trial in trials:
@@ -93,26 +98,13 @@ class _Workflow:
             rows.append((f"trial_{trial.trial_id}", 1, *sizes, *metrics, trial == best))
         workers = self.settings.schedule.workers
         rows.append(("distributed", workers, *sizes, *final["metrics"], False))
-        report = self._stage("results", partial(self._report, rows))
+        report = self.stages.run("results", partial(self._report, rows))
         stages = self.spark.read.schema(_RESULT_COLUMNS).parquet(report["path"])
         return Outcome(stages, final["model"], self.cache["path"])
 
-    def _stage(self, name: str, work: Callable[[str], dict]) -> dict:
-        """The recorded result of a stage, after running it in a new folder if it has none."""
-        settings = f"{self.table_path} {self.settings.describe()}"
-        for folder in folders.finished_folders(self.spark, self.output_dir, f"{name}-"):
-            recorded = folders.read_manifest(self.spark, folder)
-            if recorded["settings"] != settings:
-                raise ValueError(f"{folder} belongs to another workflow: {recorded['settings']}")
-            return recorded["result"]
-        folder = folders.new_folder(self.spark, name, self.output_dir)
-        result = work(folder)
-        folders.write_manifest(self.spark, folder, {"settings": settings, "result": result})
-        return result
-
     @cached_property
     def cache(self) -> dict:
-        return self._stage("cache", self._cache)
+        return self.stages.run("cache", self._cache)
 
     @cached_property
     def datasets(self) -> Datasets:
@@ -121,7 +113,7 @@ class _Workflow:
     @cached_property
     def feed(self) -> Feed:
         """The features that all fits share, opened only when a stage still has to fit."""
-        return Feed.open(self.spark, self._stage("features", self._extract)["path"])
+        return Feed.open(self.spark, self.stages.run("features", self._extract)["path"])
 
     @property
     def one_worker(self) -> Schedule:
@@ -130,7 +122,7 @@ class _Workflow:
     def _cache(self, _: str) -> dict:
         settings = self.settings
         sets = prepare_datasets(
-            read_labelled(self.spark, self.table_path, settings.key, settings.table_format),
+            self.photos,
             settings.key,
             self.cache_dir,
             settings.codec,
@@ -142,16 +134,19 @@ class _Workflow:
 
     def _extract(self, _: str) -> dict:
         settings = self.settings
+        settings.schedule.check_trainable(len(self.datasets.train), len(self.datasets.val))
         how = settings.recipe, settings.network, settings.schedule, settings.codec
         return {"path": feature_feed(self.spark, self.datasets, *how, self.cache_dir).path}
 
     def _train(self, _: str) -> dict:
-        fit = fit_head(self.feed, self.settings.recipe.optimizer, self.one_worker)
+        optimizer, folder = self.settings.recipe.optimizer, f"{self.stages.output_dir}/first-epochs"
+        fit = fit_head(self.feed, optimizer, self.one_worker, folder, self.settings.one_worker_method)
         return {"metrics": _last_metrics(fit)}
 
     def _tune(self, _: str) -> dict:
-        optimizer, folder = self.settings.recipe.optimizer, f"{self.output_dir}/trials"
-        ledger = Ledger(self.feed, optimizer, self.one_worker, folder)
+        optimizer, folder = self.settings.recipe.optimizer, f"{self.stages.output_dir}/trials"
+        method = self.settings.one_worker_method
+        ledger = Ledger(self.feed, optimizer, self.one_worker, folder, method)
         return {"trials": search_rate(ledger, self.settings.search)}
 
     def _train_distributed(self, best: Trial | None, folder: str) -> dict:
@@ -160,7 +155,8 @@ class _Workflow:
             if best is None:
                 raise ValueError("every trial failed, so there is no best rate")
             optimizer = replace(optimizer, rate=best.lr)
-        fit = fit_head(self.feed, optimizer, settings.schedule)
+        checkpoint_dir = f"{self.stages.output_dir}/last-epochs"
+        fit = fit_head(self.feed, optimizer, settings.schedule, checkpoint_dir)
         head = named_head(self.spark, fit.head, self.datasets)
         model_path = Classifier(settings.recipe, settings.network, head).save(self.spark, folder)
         return {"metrics": _last_metrics(fit), "model": model_path}

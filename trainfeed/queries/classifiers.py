@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainfeed.operators.batching import Schedule
+from trainfeed.operators.fitting.minibatch import Method
 from trainfeed.operators.pictures.steps import BOX_COLUMNS
 from trainfeed.operators.sampling import TRAIN, VAL
 from trainfeed.plans.classifier import (
@@ -18,6 +19,7 @@ from trainfeed.plans.datasets import Datasets, prepare_datasets
 from trainfeed.plans.preprocess import store_features
 from trainfeed.plans.recipes import CHANNEL_FIRST, CHANNEL_LAST, Recipe
 from trainfeed.plans.search import Ledger, search_rate, trial_table
+from trainfeed.plans.wide_workflow import WideSettings, run_wide_workflow
 from trainfeed.plans.workflow import Settings, run_workflow
 from trainfeed.queries import inputs
 from trainfeed.queries.inputs import WORKERS
@@ -61,12 +63,12 @@ def train_classifier_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
     The usable photos are split 90/10 and cached. Each of five epochs gets a row with the sizes, the
     rate, and the loss and accuracy in training and in validation.
     """
-    return _training_report(spark, sf_dir, CHANNEL_FIRST, Schedule())
+    return _training_report(spark, sf_dir, CHANNEL_FIRST, Schedule(), "relay")
 
 
 def train_classifier_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Like ``train_classifier_chw``, with the channel-last network and no augmentation."""
-    return _training_report(spark, sf_dir, CHANNEL_LAST, Schedule())
+    return _training_report(spark, sf_dir, CHANNEL_LAST, Schedule(), "relay")
 
 
 def train_classifier_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,12 +87,13 @@ def train_distributed_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each epoch gets a row per worker, with that worker's own training metrics.
     """
-    return _training_report(spark, sf_dir, CHANNEL_FIRST, Schedule(workers=WORKERS), by_worker=True)
+    schedule = Schedule(workers=WORKERS)
+    return _training_report(spark, sf_dir, CHANNEL_FIRST, schedule, "workers", by_worker=True)
 
 
 def train_distributed_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Like ``train_classifier_hwc`` on two workers, with all metrics averaged over them."""
-    return _training_report(spark, sf_dir, CHANNEL_LAST, Schedule(workers=WORKERS))
+    return _training_report(spark, sf_dir, CHANNEL_LAST, Schedule(workers=WORKERS), "workers")
 
 
 def tune_classifier_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,13 +124,29 @@ def workflow_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _workflow_report(spark, sf_dir, CHANNEL_LAST)
 
 
+def workflow_wide_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cache, tune and save a channel-last classifier, with eight workers sharing every step.
+
+    Each usable photo gets a row with its place in the cache and its loss under the winning rate's
+    head. To make the run restartable, call ``run_wide_workflow`` with an output folder of your own.
+    """
+    cache_dir = folders.cache_root(spark)
+    return run_wide_workflow(
+        spark,
+        inputs.table_path(sf_dir, "photos"),
+        cache_dir,
+        folders.new_folder(spark, "workflow", cache_dir),
+        WideSettings(CHANNEL_LAST, inputs.network(spark, sf_dir, CHANNEL_LAST)),
+    ).photos
+
+
 def train_and_classify_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on the photos, save the model, load it again and label each sound upload once.
 
     The uploads play no part in training, so their own labels show how well the model generalises.
     """
-    network = inputs.network(spark, sf_dir, CHANNEL_LAST)
-    trained, _ = train_classifier(spark, _photo_sets(spark, sf_dir), CHANNEL_LAST, network)
+    sets, network = _photo_sets(spark, sf_dir), inputs.network(spark, sf_dir, CHANNEL_LAST)
+    trained, _ = train_classifier(spark, sets, CHANNEL_LAST, network, method="relay")
     model = Classifier.load(spark, trained.save(spark, folders.cache_root(spark)), network)
     uploads = inputs.table(spark, sf_dir, "photo_uploads").select("upload_id", "label", "content")
     fresh = spread(uploads.distinct())
@@ -147,10 +166,15 @@ def _stored_features(
 
 
 def _training_report(
-    spark: SparkSession, sf_dir: str, recipe: Recipe, schedule: Schedule, by_worker: bool = False
+    spark: SparkSession,
+    sf_dir: str,
+    recipe: Recipe,
+    schedule: Schedule,
+    method: Method,
+    by_worker: bool = False,
 ) -> DataFrame:
-    sets = _photo_sets(spark, sf_dir)
-    _, fit = train_classifier(spark, sets, recipe, inputs.network(spark, sf_dir, recipe), schedule)
+    sets, network = _photo_sets(spark, sf_dir), inputs.network(spark, sf_dir, recipe)
+    _, fit = train_classifier(spark, sets, recipe, network, schedule, method=method)
     sizes = [
         F.lit(sets.n_rows).cast("long").alias("n_rows"),
         F.lit(sets.n_classes).alias("n_classes"),
@@ -168,7 +192,7 @@ def _training_report(
 def _tuning_report(spark: SparkSession, sf_dir: str, recipe: Recipe) -> DataFrame:
     sets, network = _photo_sets(spark, sf_dir), inputs.network(spark, sf_dir, recipe)
     with feature_feed(spark, sets, recipe, network, Schedule()) as feed:
-        trials = search_rate(Ledger(feed, recipe.optimizer))
+        trials = search_rate(Ledger(feed, recipe.optimizer, method="relay"))
     n_rows = F.lit(sets.n_rows).cast("long").alias("n_rows")
     return trial_table(spark, trials).select("trial_id", n_rows, "lr", "loss", "status", "is_best")
 

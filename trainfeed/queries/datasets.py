@@ -16,6 +16,7 @@ from trainfeed.queries.inputs import DICTIONARY_SQL, SOUND_VECTOR_SQL, SPLIT_SQL
 from trainfeed.sources import folders
 from trainfeed.sources.cache import cache_splits
 from trainfeed.sources.tables import read_labelled, select_labelled
+from trainfeed.sources.versioned import snapshot
 
 TRIAL_SET_SIZES = (1000, 100)
 
@@ -30,6 +31,37 @@ def scan_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_labelled(spark, inputs.table_path(sf_dir, "photos"), "photo_id", "parquet")
 
 
+SCAN_VERSIONED_TABLE_SQL = """
+    SELECT row_id, picture_id, content, label FROM album_rows WHERE file_id IN (
+        SELECT file_id FROM album_log GROUP BY file_id HAVING arg_max(action, version) = 'add'
+    )
+"""
+
+
+def scan_versioned_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The album as it is now: the rows of the files that its log has added and not removed since."""
+    rows, log = (inputs.table(spark, sf_dir, name) for name in ("album_rows", "album_log"))
+    return snapshot(rows, log).drop("file_id")
+
+
+def cache_photo_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cache the usable photos as two shards of each split, and read every shard back alone.
+
+    A photo's row has its place in its shard's reading order, and the length of its set's handle.
+    """
+    photos = inputs.photos(spark, sf_dir)
+    sets = datasets.prepare_datasets(photos, "photo_id", workers=inputs.WORKERS)
+    shards = (
+        handle.read(spark, shard).select(
+            *("photo_id", F.lit(split).alias("split"), "shard", "local_pos", "label_index"),
+            *("content", F.lit(len(handle)).cast("long").alias("set_size")),
+        )
+        for split, handle in ((TRAIN, sets.train), (VAL, sets.val))
+        for shard in range(handle.n_shards)
+    )
+    return reduce(DataFrame.union, shards)
+
+
 SELECT_COLUMNS_SQL = "SELECT upload_id, content, label FROM photo_uploads"
 
 

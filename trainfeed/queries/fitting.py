@@ -12,10 +12,11 @@ from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting import full_batch, minibatch
 from trainfeed.operators.fitting.feeds import Feed, store_in_key_order
 from trainfeed.operators.fitting.grouped import fit_groups
+from trainfeed.operators.fitting.grouped_full_batch import fit_groups_full_batch
 from trainfeed.operators.fitting.progress import Fit
 from trainfeed.operators.sampling import TRAIN
 from trainfeed.queries import inputs
-from trainfeed.queries.inputs import N_CLASSES, WIDTH, WORKERS
+from trainfeed.queries.inputs import N_CLASSES, WIDE_WORKERS, WIDTH, WORKERS
 from trainfeed.sources import folders
 
 
@@ -31,17 +32,34 @@ def fit_head(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each epoch gets a row with its training metrics, taken before each update, its validation
     metrics, and the norm of the weights at its end.
     """
-    return _fit(spark, sf_dir, Optimizer(), Schedule()).history(spark).drop("lr")
+    return _fit(spark, sf_dir, Optimizer(), Schedule(), "relay").history(spark).drop("lr")
 
 
 def fit_step_decay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Like ``fit_head`` for ten epochs, cutting the rate to a tenth after the seventh."""
-    return _fit(spark, sf_dir, Optimizer(decay_every=7), Schedule(epochs=10)).history(spark)
+    fit = _fit(spark, sf_dir, Optimizer(decay_every=7), Schedule(epochs=10), "relay")
+    return fit.history(spark)
 
 
 def fit_data_parallel(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Like ``fit_head`` on two workers: own shards, averaged gradients and twice the rate."""
-    return _fit(spark, sf_dir, Optimizer(), Schedule(workers=WORKERS)).history(spark).drop("lr")
+    """Like ``fit_head`` on two workers: own shards, averaged gradients and twice the rate.
+
+    Each step of 64 rows is a Spark job, so on a large archive use ``fit_wide_steps``.
+    """
+    fit = _fit(spark, sf_dir, Optimizer(), Schedule(workers=WORKERS), "workers")
+    return fit.history(spark).drop("lr")
+
+
+def fit_wide_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit on eight workers, with batches so large that an epoch takes about four steps.
+
+    Each epoch gets a row per worker, with that worker's own training metrics.
+    """
+    with archive_feed(spark, sf_dir, WIDE_WORKERS) as feed:
+        schedule = Schedule.wide(feed.cycles[TRAIN].n_rows, WIDE_WORKERS)
+        history = minibatch.fit_head(feed, Optimizer(), schedule).worker_history(spark).drop("lr")
+    batch_size = F.lit(schedule.batch_size).cast("long").alias("batch_size")
+    return history.select("epoch", "shard", batch_size, *history.columns[2:])
 
 
 def resume_training(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,8 +69,8 @@ def resume_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     feature index stands for the bias.
     """
     checkpoint_dir, schedule = folders.new_folder(spark, "epochs"), Schedule(workers=WORKERS)
-    _fit(spark, sf_dir, Optimizer(), replace(schedule, epochs=2), checkpoint_dir)
-    head = _fit(spark, sf_dir, Optimizer(), schedule, checkpoint_dir).head
+    _fit(spark, sf_dir, Optimizer(), replace(schedule, epochs=2), "workers", checkpoint_dir)
+    head = _fit(spark, sf_dir, Optimizer(), schedule, "workers", checkpoint_dir).head
     parameters = F.posexplode(F.array_append("weights", F.col("bias")))
     return head.to_table(spark).select("class_index", parameters.alias("feature_index", "weight"))
 
@@ -86,12 +104,22 @@ def fit_per_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fit_groups(rows, "collection_id", "sample_id", WIDTH, N_CLASSES).summary
 
 
+def fit_collections_full_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit a head for every collection by ten steps over all its training rows, and give the heads.
+
+    Gradients are summed by collection, so even a collection that holds most rows is spread out.
+    """
+    rows = inputs.sound_rows(spark, sf_dir, TRAIN)
+    return fit_groups_full_batch(rows, "collection_id", "sample_id", WIDTH, N_CLASSES, n_steps=10)
+
+
 def _fit(
     spark: SparkSession,
     sf_dir: str,
     optimizer: Optimizer,
     schedule: Schedule,
+    method: minibatch.Method,
     checkpoint_dir: str | None = None,
 ) -> Fit:
     with archive_feed(spark, sf_dir, schedule.workers) as feed:
-        return minibatch.fit_head(feed, optimizer, schedule, checkpoint_dir)
+        return minibatch.fit_head(feed, optimizer, schedule, checkpoint_dir, method)

@@ -17,6 +17,7 @@ from trainfeed.sources.tables import read_labelled
 WIDTH = 64
 N_CLASSES = 30
 WORKERS = 2
+WIDE_WORKERS = 8
 CURRENT_HEAD = "current"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from trainfeed.operators.labels import NO_LABEL, LabelDictionary, label_fault, l
 from trainfeed.plans.datasets import QUARANTINE
 from trainfeed.queries import inputs
 from trainfeed.queries.inputs import DICTIONARY_SQL
-from trainfeed.sources.cache import cache_dataset
+from trainfeed.sources import folders
+from trainfeed.sources.cache import CachedDataset, cache_dataset
 
 DISTINCT_LABELS_SQL = "SELECT DISTINCT label FROM photos WHERE label IS NOT NULL"
 
@@ -54,10 +57,10 @@ ENCODE_LABELS_SQL = f"""
 
 
 def encode_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each labelled photo's index in the table's own dictionary. The others are quarantined."""
+    """Each labelled photo's index in the table's own dictionary. See ``last_quarantine``."""
     photos = inputs.photos(spark, sf_dir).drop("content")
     unlabelled = F.col("label").isNull()
-    cache_dataset(photos.where(unlabelled).withColumn("reason", F.lit(NO_LABEL)), name=QUARANTINE)
+    _quarantine(photos.where(unlabelled).withColumn("reason", F.lit(NO_LABEL)), "photos")
     return LabelDictionary.build(photos).encode(photos.where(~unlabelled)).drop("label")
 
 
@@ -81,6 +84,21 @@ def encode_labels_saved(spark: SparkSession, sf_dir: str) -> DataFrame:
     dictionary = LabelDictionary.of(saved.withColumnRenamed("class_index", "label_index"))
     uploads = inputs.table(spark, sf_dir, "photo_uploads").select("upload_id", "label").distinct()
     encoded = dictionary.encode(uploads).withColumn("reason", label_fault())
-    cache_dataset(encoded.where(F.col("reason").isNotNull()).drop("label_index"), name=QUARANTINE)
+    _quarantine(encoded.where(F.col("reason").isNotNull()).drop("label_index"), "photo_uploads")
     status = F.coalesce("reason", F.lit("ok")).alias("status")
     return encoded.select("upload_id", status, "label_index")
+
+
+def last_quarantine(spark: SparkSession, table: str) -> CachedDataset:
+    """The rows of ``photos`` or ``photo_uploads`` that the latest encoding set aside, with reasons."""
+    for folder in folders.finished_folders(spark, _quarantine_dir(spark), f"{table}-"):
+        return CachedDataset.open(spark, folder)
+    raise FileNotFoundError(f"{_quarantine_dir(spark)} holds no quarantine of {table}")
+
+
+def _quarantine(rows: DataFrame, table: str) -> None:
+    cache_dataset(rows, _quarantine_dir(rows.sparkSession), f"{table}-{time.time_ns()}")
+
+
+def _quarantine_dir(spark: SparkSession) -> str:
+    return f"{folders.cache_root(spark).rstrip('/')}/{QUARANTINE}"

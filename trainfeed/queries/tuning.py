@@ -11,12 +11,22 @@ from trainfeed.kernels.momentum import Optimizer
 from trainfeed.operators import scoring, tuning
 from trainfeed.operators.batching import Schedule
 from trainfeed.operators.fitting.minibatch import fit_head
-from trainfeed.plans.search import Ledger, Search, best_of, search_rate, trial_table
+from trainfeed.operators.heads import LinearHead
+from trainfeed.operators.sampling import TRAIN, VAL
+from trainfeed.operators.tuning import GRID_RATES
+from trainfeed.plans.search import (
+    Journal,
+    Ledger,
+    Search,
+    best_of,
+    search_objective,
+    search_rate,
+    trial_table,
+)
 from trainfeed.queries import inputs
 from trainfeed.queries.fitting import archive_feed
-from trainfeed.queries.inputs import WORKERS, uniform_sql
-
-GRID_RATES = tuple(math.exp(power) for power in range(-10, -3))
+from trainfeed.queries.inputs import WIDE_WORKERS, WORKERS, uniform_sql
+from trainfeed.sources import folders
 
 _RANKED_SUCCESSES_SQL = """
     SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY loss, trial_id) AS place,
@@ -82,18 +92,55 @@ def propose_next_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tune_trials(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit a head at each of seven rates in parallel, and mark the least final validation loss."""
     with archive_feed(spark, sf_dir) as feed:
-        trials = Ledger(feed).run_wave(GRID_RATES)
+        trials = Ledger(feed, method="relay").run_wave(GRID_RATES)
     return trial_table(spark, trials).select("trial_id", "lr", "loss", "status", "is_best")
 
 
+def tune_wide_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Try seven base rates as in ``fit_wide_steps``, and mark the least final validation loss.
+
+    Every step's tasks update all seven heads, so the search reads no more than a single fit does.
+    """
+    with archive_feed(spark, sf_dir, WIDE_WORKERS) as feed:
+        schedule = Schedule.wide(feed.cycles[TRAIN].n_rows, WIDE_WORKERS)
+        trials = Ledger(feed, schedule=schedule).run_wave(GRID_RATES)
+    return trial_table(spark, trials).drop("wave", "error", "best_loss")
+
+
+def tune_custom_objective(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Calibrate an overconfident head: search the factor on its scores with the least validation loss.
+
+    Twelve trials run in pairs, each as a Spark job. The objective refuses factors below 0.0001,
+    and the search goes on past such a failed trial.
+    """
+    head = inputs.saved_head(spark, sf_dir, "overshot")
+    with folders.scratch_tables(spark, "calibration") as pin:
+        rows = pin(inputs.sound_rows(spark, sf_dir, VAL).select("label_index", "features"))
+
+        def validation_loss(factor: float) -> float:
+            if factor < 0.0001:
+                raise ValueError(f"a factor of {factor} would flatten the scores")
+            judged = scoring.judge(rows, {"scaled": LinearHead(head.params * factor)})
+            (loss,) = judged.agg(F.avg("loss")).first()
+            if loss is None:
+                raise ValueError("there are no validation rows")
+            return loss
+
+        starts = [math.exp(power) for power in (-10, -8, -7, -5)]
+        trials = search_objective(Journal(spark, "calibration"), validation_loss, starts, 12)
+    table = trial_table(spark, trials).withColumnRenamed("lr", "factor")
+    return table.select("trial_id", "wave", "factor", "loss", "status", "is_best")
+
+
 def tune_adaptive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twelve trials in waves of two; after two random waves, rates follow from earlier losses.
 
     ``best_loss`` shows how the search improves from trial to trial.
     """
     with archive_feed(spark, sf_dir) as feed:
-        trials = search_rate(Ledger(feed), Search(n_trials=12, parallelism=2, n_random=4))
-    return trial_table(spark, trials).drop("accuracy", "is_best")
+        search = Search(n_trials=12, parallelism=2, n_random=4)
+        trials = search_rate(Ledger(feed, method="relay"), search)
+    return trial_table(spark, trials).drop("accuracy", "error", "is_best")
 
 
 def tune_then_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,7 +149,7 @@ def tune_then_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     The test split influences neither choice, so its row is an unbiased measure of the result.
     """
     with archive_feed(spark, sf_dir, WORKERS) as feed:
-        best = best_of(Ledger(feed).run_wave(GRID_RATES))
+        best = best_of(Ledger(feed, method="relay").run_wave(GRID_RATES))
         if best is None:
             raise ValueError("no trial ended with a finite loss")
         head = fit_head(feed, Optimizer(best.lr), Schedule(workers=WORKERS)).head

@@ -9,6 +9,7 @@ from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,7 +67,11 @@ def map_groups(
 
 
 def map_sorted_groups(
-    rows: DataFrame, keys: Sequence[str], order: str, function: BatchFunction, schema: StructType
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    function: BatchFunction,
+    schema: StructType | str,
 ) -> DataFrame:
     """Call ``function`` once per group, with the group's rows as a stream of batches in ``order``.
 
@@ -97,19 +102,26 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
 
+def run_tasks(spark: SparkSession, items: Sequence, function: Callable) -> RDD:
+    """``function`` of each item in a task of its own, for jobs too brief to bear query planning."""
+    ship_package(spark)
+    return spark.sparkContext.parallelize(items, len(items)).map(function)
+
+
 def expected_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a table's size. It may guide parallelism, but bounds nothing."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, at_least: int = 1, task_bytes: int = FULL_TASK_BYTES) -> DataFrame:
+def spread(rows: DataFrame, task_bytes: int | None = None) -> DataFrame:
     """Give every core an even share of a small table before costly work on each row.
 
     A table that Spark expects to hold ``task_bytes`` for every core is returned as it is, so large
     inputs are never shuffled.
     """
-    tasks = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows if expected_bytes(rows) >= tasks * task_bytes else rows.repartition(tasks)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    is_large = expected_bytes(rows) >= tasks * (task_bytes or FULL_TASK_BYTES)
+    return rows if is_large else rows.repartition(tasks)
 
 
 def before_merge(rows: DataFrame) -> DataFrame:

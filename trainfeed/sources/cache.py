@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.dataset
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trainfeed.sources import folders
 
+_READ_BUFFER_BYTES = 1 << 20
+
 
 def check_shard(shard: int, n_shards: int) -> None:
     """Refuse a shard number that no worker has."""
@@ -24,28 +29,34 @@ def check_shard(shard: int, n_shards: int) -> None:
 class CachedDataset:
     """A finished cache. It holds no session and no rows, so it can be pickled.
 
-    ``n_shards`` is 0 unless the rows were stored by their ``shard`` column.
+    If it is stored by shard, its rows have a ``shard`` and a ``local_pos`` there, and ``files``
+    lists each shard's files in reading order, with the ``local_pos`` at which each begins.
     """
 
     path: str
     schema: StructType
     n_rows: int
-    n_shards: int = 0
+    files: Sequence[Sequence[Sequence]] = ()
 
     def __len__(self) -> int:
         return self.n_rows
 
+    @property
+    def n_shards(self) -> int:
+        """The number of shards; 0 unless the rows were stored by shard."""
+        return len(self.files)
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> CachedDataset:
         """The handle of a cache that any run has finished writing."""
         manifest = folders.read_manifest(spark, path)
         schema = StructType.fromJson(manifest["schema"])
-        return cls(path, schema, manifest["n_rows"], manifest["n_shards"])
+        return cls(path, schema, manifest["n_rows"], manifest["files"] or ())
 
     def mark_finished(self, spark: SparkSession) -> CachedDataset:
         """Record that all rows are written. Until then, the folder cannot be opened."""
-        sizes = {"n_rows": self.n_rows, "n_shards": self.n_shards}
-        folders.write_manifest(spark, self.path, {"schema": self.schema.jsonValue(), **sizes})
+        manifest = {"schema": self.schema.jsonValue(), "n_rows": self.n_rows, "files": self.files}
+        folders.write_manifest(spark, self.path, manifest)
         return self
 
     def read(self, spark: SparkSession, shard: int | None = None) -> DataFrame:
@@ -56,14 +67,29 @@ class CachedDataset:
         check_shard(shard, self.n_shards)
         return rows.where(F.col("shard") == shard)
 
-    def read_batches(self, max_rows: int, shard: int | None = None) -> Iterator[pa.RecordBatch]:
-        """The same rows as Arrow batches, for code on a worker, which has no session."""
-        files = pyarrow.dataset.dataset(self.path, partitioning="hive")
-        if shard is not None:
-            check_shard(shard, self.n_shards)
-        if self.n_rows:
-            own = None if shard is None else pyarrow.dataset.field("shard") == shard
-            yield from files.to_batches(columns=self.schema.names, filter=own, batch_size=max_rows)
+    def read_batches(
+        self, max_rows: int, shard: int | None = None, start: int = 0
+    ) -> Iterator[pa.RecordBatch]:
+        """The same rows as Arrow batches, for code on a worker, which has no session.
+
+        A shard's rows come in reading order, from the ``local_pos`` given as ``start``.
+        """
+        filesystem, folder = folders.arrow_location(self.path)
+        if shard is None:
+            if self.n_rows:
+                files = pyarrow.dataset.dataset(folder, filesystem=filesystem, partitioning="hive")
+                yield from files.to_batches(columns=self.schema.names, batch_size=max_rows)
+            return
+        check_shard(shard, self.n_shards)
+        files = self.files[shard]
+        for place, name in files[bisect_right(files, start, key=lambda file: file[0]) - 1 :]:
+            path = f"{folder}/shard={shard}/{name}"
+            with pq.ParquetFile(path, filesystem=filesystem, buffer_size=_READ_BUFFER_BYTES) as file:
+                for batch in file.iter_batches(max_rows, use_threads=False):
+                    wanted, place = batch[max(0, start - place) :], place + len(batch)
+                    if len(wanted):
+                        own = pa.repeat(pa.scalar(shard, pa.int32()), len(wanted))
+                        yield wanted.append_column("shard", own).select(self.schema.names)
 
     def delete(self, spark: SparkSession) -> None:
         """Remove this cache's folder and nothing else. Only the run that wrote it may do so."""
@@ -85,18 +111,33 @@ def cache_splits(
 ) -> dict[str, CachedDataset]:
     """Cache each named value of the ``split`` column as its own dataset, in one pass over the rows.
 
-    With ``n_shards``, each value of the ``shard`` column gets its own files.
+    With ``n_shards``, rows also need a ``shard``, a ``local_pos`` and a ``stretch``: a run of
+    consecutive rows that lies in one partition, and becomes one file of each shard.
     """
     if not all(split.isidentifier() for split in splits):
         raise ValueError(f"split names become folder names and must be plain words: {splits}")
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.where(F.col("split").isin(*splits))
     folder = folders.new_folder(spark, "splits", cache_dir or folders.cache_root(spark))
-    layout = ["split", "shard"] if n_shards else ["split"]
-    written = folders.write_and_reopen(rows.where(F.col("split").isin(*splits)), folder, *layout)
-    sizes = dict(written.groupBy("split").count().collect())
-    schema = rows.drop("split").schema
-    paths = {split: folders.subfolder(folder, f"split={split}") for split in splits}
+    sizes, files = Counter(), defaultdict(list)
+    if n_shards:
+        layout, schema = ["split", "shard", "stretch"], rows.drop("split", "stretch").schema
+        folders.write_table(rows.sortWithinPartitions(*layout, "local_pos"), folder, *layout)
+        written = spark.read.schema(rows.schema).parquet(folder)
+        by_file = written.groupBy(*layout, "_metadata.file_name")
+        for split, shard, stretch, name, first, size in sorted(
+            by_file.agg(F.min("local_pos"), F.count("*")).collect()
+        ):
+            files[split, shard].append([first, f"stretch={stretch}/{name}"])
+            sizes[split] += size
+    else:
+        written, schema = folders.write_and_reopen(rows, folder, "split"), rows.drop("split").schema
+        sizes.update(dict(written.groupBy("split").count().collect()))
     return {
-        split: CachedDataset(path, schema, sizes.get(split, 0), n_shards).mark_finished(spark)
-        for split, path in paths.items()
+        split: CachedDataset(
+            folders.subfolder(folder, f"split={split}"),
+            schema,
+            sizes[split],
+            [files[split, shard] for shard in range(n_shards)] or (),
+        ).mark_finished(spark)
+        for split in splits
     }

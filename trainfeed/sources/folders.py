@@ -7,11 +7,15 @@ last marks the folder as finished, so a write that was stopped is never mistaken
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from trainfeed.settings import SMALL_ARROW_BATCHES, default_settings, is_local
@@ -142,6 +146,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a plain file."""
     filesystem, location = _locate(spark, path)
@@ -151,7 +161,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that code outside Spark reads it as Spark does."""
     filesystem, location = _locate(spark, path)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
+    return filesystem.makeQualified(location).toString()
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path, for code in a task. A path without a scheme is local."""
+    if not re.match(r"\w+:/", path):
+        return FileSystem.from_uri(Path(path))
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@="))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

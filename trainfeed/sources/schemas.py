@@ -47,6 +47,12 @@ TRIALS = """
     trial_id bigint, search_id bigint, lr double, loss double, status string, reported_at timestamp
 """
 
+# The rows of every data file ever written for an album. Only the log says which files count.
+ALBUM_ROWS = "row_id bigint, file_id bigint, picture_id bigint, content binary, label string"
+
+# The album's log: each commit, numbered by its version, adds and removes files.
+ALBUM_LOG = "file_id bigint, version bigint, action string"
+
 BY_TABLE = {
     "photos": PHOTOS,
     "camera_photos": CAMERA_PHOTOS,
@@ -58,4 +64,6 @@ BY_TABLE = {
     "training_runs": TRAINING_RUNS,
     "step_log": STEP_LOG,
     "trials": TRIALS,
+    "album_rows": ALBUM_ROWS,
+    "album_log": ALBUM_LOG,
 }

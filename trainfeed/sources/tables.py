@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
-from trainfeed.sources.versioned import read_snapshot
+from trainfeed.sources import folders
 
-VERSIONED_FORMAT = "versioned"
+# Folders in which open table formats keep their transaction logs.
+_LOG_FOLDERS = ("_delta_log", ".hoodie")
 
 
 class TableError(ValueError):
@@ -19,10 +20,12 @@ class TableError(ValueError):
 def read_table(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """Read a table in any format Spark has a source for, with the schema that it carries.
 
-    The format ``"versioned"`` reads a Parquet table with a transaction log, without a connector.
+    A table with a transaction log needs its own connector. As plain Parquet it is refused, since
+    that would bring back the rows that later commits removed.
     """
-    if table_format == VERSIONED_FORMAT:
-        return read_snapshot(spark, path)
+    logs = [name for name in _LOG_FOLDERS if folders.exists(spark, f"{path.rstrip('/')}/{name}")]
+    if logs and table_format.lower() == "parquet":
+        raise TableError(f"{path} has a transaction log, {logs[0]}; name its connector's format")
     try:
         return spark.read.format(table_format).load(path)
     except (PySparkException, Py4JJavaError) as error:

@@ -1,117 +1,29 @@
-"""Snapshots of a Parquet table that is kept with a transaction log.
+"""Snapshots of a table whose data files are added and removed by the commits of a log.
 
-Reading such a folder as plain Parquet would bring back rows that later commits removed. Here Spark
-reads the log as a table and keeps the files whose last action added them.
+Both come as DataFrames: the rows of every file ever written, each with its ``file_id``, and the log
+with ``file_id``, ``version`` and ``action``. A table format's own log is left to its connector.
 """
 
 from __future__ import annotations
 
-import json
-import posixpath
-import re
-from collections import defaultdict
-from functools import reduce
-from urllib.parse import unquote, urlparse
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from trainfeed.sources import folders
 
-# Names and fields fixed by the open transaction log format.
-LOG_FOLDER = "_delta_log"
-_COMMIT_NAME = re.compile(r"(\d{20})\.json")
-_CHECKPOINT_NAME = re.compile(r"(\d{20})\.checkpoint(?:\.\d{10}\.(\d{10}))?\.parquet")
-_COLUMN_MAPPING = "delta.columnMapping.mode"
-_READABLE_FEATURES = {"columnMapping", "deletionVectors", "timestampNtz", "vacuumProtocolCheck"}
-_ACTIONS = """
-    add struct<path string, deletionVector struct<cardinality bigint>>,
-    remove struct<path string>,
-    metaData struct<schemaString string, partitionColumns array<string>,
-                    configuration map<string, string>>,
-    protocol struct<minReaderVersion int, readerFeatures array<string>>
-"""
+from trainfeed.operators.lookup import Lookup
 
 
-def read_snapshot(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """The table as of ``version``, by default the latest.
+def live_files(log: DataFrame, version: int | None = None) -> DataFrame:
+    """The files whose last entry up to ``version`` adds them, with that version as ``added_in``.
 
-    Only the names of the live files are collected, as for any file scan. A table that uses
-    deletion vectors, renamed columns or other features that change its rows is refused.
+    Only versions order the entries, so repeated and late ones do no harm.
     """
-    path = path.rstrip("/")
-    actions = _read_actions(spark, f"{path}/{LOG_FOLDER}", version)
-    settings = actions.agg(
-        *(
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.col("version"))).alias(name)
-            for name in ("metaData", "protocol")
-        )
-    ).first()
-    _check_readable(path, settings)
-    schema = StructType.fromJson(json.loads(settings.metaData.schemaString))
-
-    last_action = F.max_by("add", F.struct("version", F.col("add").isNotNull()))
-    live = (
-        actions.where("add is not null or remove is not null")
-        .groupBy(F.coalesce("add.path", "remove.path"))
-        .agg(last_action.alias("add"))
-        .where("add is not null")
-        .select("add.path", "add.deletionVector")
-        .toArrow()
-    )
-    if live["deletionVector"].null_count < len(live):
-        raise ValueError(f"{path} uses deletion vectors; read it through its connector")
-    names = [unquote(name) for name in live["path"].to_pylist()]
-    if not names:
-        return spark.createDataFrame([], schema)
-    files = [name if urlparse(name).scheme else posixpath.join(path, name) for name in names]
-
-    reader = spark.read.schema(schema)
-    for column in settings.metaData.partitionColumns or ():
-        if not all(f"/{column}=" in file for file in files):
-            raise ValueError(f"{path} hides {column} from its paths; read it through its connector")
-        reader = reader.option("basePath", path)
-    return reader.parquet(*map(_escape_glob, files)).select(*schema.names)
-
-
-def _read_actions(spark: SparkSession, log: str, version: int | None) -> DataFrame:
-    """The last complete checkpoint and the commits after it, each action with its version."""
-    commits, parts = {}, defaultdict(list)
-    for name in folders.list_names(spark, log):
-        if match := _COMMIT_NAME.fullmatch(name):
-            commits[int(match[1])] = f"{log}/{name}"
-        elif match := _CHECKPOINT_NAME.fullmatch(name):
-            parts[int(match[1]), int(match[2] or 1)].append(f"{log}/{name}")
-    checkpoints = {at: files for (at, n_parts), files in parts.items() if len(files) == n_parts}
-    if version is None:
-        version = max([*commits, *checkpoints], default=0)
-    start = max((at for at in checkpoints if at <= version), default=-1)
-    later = range(start + 1, version + 1)
-    if version < 0 or any(at not in commits for at in later):
-        raise FileNotFoundError(f"{log} lacks commits needed for version {version}")
-
-    reader, sources = spark.read.schema(_ACTIONS), []
-    if start >= 0:
-        sources.append(reader.parquet(*checkpoints[start]).withColumn("version", F.lit(start)))
-    if later:
-        number = F.substring_index("_metadata.file_name", ".", 1).cast("long")
-        logged = reader.json([commits[at] for at in later], mode="FAILFAST")
-        sources.append(logged.withColumn("version", number))
-    return reduce(DataFrame.unionByName, sources)
-
-
-def _check_readable(path: str, settings: Row) -> None:
-    if settings.metaData is None or settings.protocol is None:
-        raise ValueError(f"the log of {path} declares no schema or no protocol")
-    unknown = set(settings.protocol.readerFeatures or ()) - _READABLE_FEATURES
-    if (settings.metaData.configuration or {}).get(_COLUMN_MAPPING, "none") != "none":
-        unknown.add("columnMapping")
-    if settings.protocol.minReaderVersion > 3:
-        unknown.add(f"reader version {settings.protocol.minReaderVersion}")
-    if unknown:
-        raise ValueError(f"{path} needs {sorted(unknown)}; read it through its connector")
+    entries = log if version is None else log.where(F.col("version") <= version)
+    added_in = F.max(F.when(F.col("action") == "add", F.col("version"))).alias("added_in")
+    by_file = entries.groupBy("file_id").agg(added_in, F.max("version").alias("last"))
+    return by_file.where("added_in = last").drop("last")
 
 
-def _escape_glob(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def snapshot(rows: DataFrame, log: DataFrame, version: int | None = None) -> DataFrame:
+    """The rows of the table as of ``version``, by default the latest."""
+    marked = Lookup.measure(live_files(log, version), "file_id").join_to(rows)
+    return marked.where(F.col("added_in").isNotNull()).select(*rows.columns)
