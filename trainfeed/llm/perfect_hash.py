@@ -11,7 +11,8 @@ from typing import Self
 
 import numpy as np
 
-from trainfeed.llm.words import HASH_BASE, mix
+from trainfeed.kernels.hashing import mix
+from trainfeed.llm.words import HASH_BASE
 
 _BITS_PER_KEY = 2
 _MAX_LEVELS = 64

@@ -22,15 +22,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trainfeed.kernels.hashing import mix
 from trainfeed.llm import frames, tokens
 from trainfeed.llm.perfect_hash import PerfectHash
-from trainfeed.llm.words import mix
 from trainfeed.runtime import map_groups, map_sorted_groups, ship_package
 from trainfeed.sources import folders
 
@@ -253,11 +252,11 @@ def _file_name(kind: str, number: int) -> str:
 
 
 def _open(path: str) -> pa.NativeFile:
-    filesystem, location = FileSystem.from_uri(path)
+    filesystem, location = folders.arrow_location(path)
     return filesystem.open_input_file(location)
 
 
 def _create(folder: str, name: str) -> pa.NativeFile:
-    filesystem, location = FileSystem.from_uri(folder)
+    filesystem, location = folders.arrow_location(folder)
     filesystem.create_dir(location)
     return filesystem.open_output_stream(f"{location}/{name}")

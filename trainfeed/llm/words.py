@@ -8,6 +8,8 @@ from functools import cache, cached_property, lru_cache
 
 import numpy as np
 
+from trainfeed.kernels.hashing import mix
+
 # What words are made of, as first letters of Unicode categories. White space never belongs.
 ANY_CHARACTERS = "LMNPSC"
 LETTERS_AND_DIGITS = "LMN"
@@ -21,13 +23,6 @@ SECOND_HASH_BASE = 0xD1342543DE82EF95
 _CODE_POINTS = 0x34000
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``counts[i]`` consecutive numbers from each ``starts[i]``, end to end."""
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
