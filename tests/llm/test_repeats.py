@@ -53,12 +53,20 @@ def test_a_passage_pasted_into_lines_is_cut_and_its_surroundings_stay(spark):
     found = keyed(remove_repeats(frame(spark, list(rows.items()))), "doc_id")
     assert found.pop(0)["text"] == rows[0]
     for key, row in found.items():
-        assert row["text"].startswith(hosts[key][0])
-        assert row["text"].endswith(f"{hosts[key][1]}\nThank you.")
-        assert len(row["text"].split()) <= 82 + 2 * 18
+        assert row["text"] == "{} {}\nThank you.".format(*hosts[key])
         assert_offsets_explain(rows[key], row)
 
 
+def test_passages_are_cut_to_the_word_at_the_edges_of_a_text_and_within_it(spark):
+    rows, expected = [], []
+    for n in range(0, 40, 4):
+        passage, inner, other = prose(n, 50 + n), prose(n + 1, 50 + n), prose(n + 2, 9)
+        rows += [(n, passage), (n + 1, f"x{other} {passage.upper()} y")]
+        rows += [(n + 2, f"{inner} {other} {inner} z")]
+        expected += [(n, passage), (n + 1, f"x{other} y"), (n + 2, f"{inner} {other} z")]
+    assert tuples(remove_repeats(frame(spark, rows)), "doc_id", "text") == ordered(expected)
+
+
 def test_no_long_passage_of_the_corpus_is_left_twice(spark, small_dir):
     found, holders = keyed(queries.cut_repeated_text(spark, small_dir), "doc_id"), Counter()
     for doc in table_records(small_dir, "documents"):

@@ -2,29 +2,34 @@
 
 Each unit is normalised (lower case, white space ignored) and hashed. Digests are grouped over the
 whole corpus; the occurrence in the lowest ``doc_id``, and there the first, stays, and all others
-are cut out. Only digests and offsets are grouped, and the texts are shuffled once, to be cut.
+are cut out. Only digests and offsets are grouped; the texts are joined to their cuts at the end.
 
 A passage that was pasted into the middle of a line shares no line with its source. So the units
 also include windows of words, picked by their own hashes so that every copy of a passage picks the
-same ones (Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting", 2003).
+same ones (Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting", 2003). The
+outermost repeated windows are then widened, word by word, as far as they agree with their source.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainfeed.llm import frames
 from trainfeed.llm.words import SECOND_HASH_BASE, SpanHashes, Words, merge_spans
 from trainfeed.sources import folders
 
-_UNITS = "rank long, version long, digest long, check int, start int, end int"
+_UNITS = "rank long, version long, digest long, check int, start int, end int, is_window boolean"
+_DOCUMENT = ["rank", "version"]
+_WORD = re.compile(r"\S+")
+_CHARS_PER_WORD = 40
 _SPANS = "array<struct<start: int, end: int>>"
 _SPAN_TYPE = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
@@ -37,8 +42,7 @@ class Units:
     up; shorter ones, such as headings and greetings, recur without having been copied.
 
     Every repeated passage of ``passage_words`` words is found too, wherever it starts, unless that
-    is None. It is removed as far as its windows of ``window_words`` words reach, which can leave
-    up to ``passage_words - window_words`` words at either end.
+    is None. Shorter passages, down to a window of ``window_words`` words, may be found.
     """
 
     paragraphs: bool = False
@@ -51,21 +55,26 @@ class Units:
         if passage is not None and not 1 < window <= passage < 2 * window:
             raise ValueError("a window must be more than half a passage, and at most a whole one")
 
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first and end word of each unit, in order."""
+    @property
+    def spare_words(self) -> int:
+        """How far a passage can reach beyond its outermost window."""
+        return (self.passage_words or self.window_words) - self.window_words
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first and end word of each unit, in order, and whether it is a window."""
         first, end = words.blocks(2 if self.paragraphs else 1)
-        first, end = first[end - first >= self.min_words], end[end - first >= self.min_words]
-        if self.passage_words is not None:
-            windows = self._windows(words)
-            windows = windows[~np.isin(windows, first[end - first == self.window_words])]
-            first, end = np.append(first, windows), np.append(end, windows + self.window_words)
+        windows = first[:0] if self.passage_words is None else self._windows(words)
+        also_window = (end - first == self.window_words) & np.isin(first, windows)
+        wanted = (end - first >= self.min_words) & ~also_window
+        first = np.append(windows, first[wanted])
+        end = np.append(windows + self.window_words, end[wanted])
         order = np.argsort(first, kind="stable")
-        return first[order], end[order]
+        return first[order], end[order], order < len(windows)
 
     def _windows(self, words: Words) -> np.ndarray:
         """The windows that have the least hash of all in some passage."""
         first, hashes = words.ngrams(self.window_words)
-        spare = self.passage_words - self.window_words
+        spare = self.spare_words
         if len(first) <= spare:
             return first[:0]
         in_one_text = first[spare:] - first[: len(first) - spare] == spare
@@ -108,51 +117,80 @@ def _with_cuts(docs: DataFrame, units: Units) -> DataFrame:
     """Each ``row`` with its ``cut``, null if nothing goes. Only texts to be cut visit Python."""
 
     @F.arrow_udf(f"struct<text: string, removed: {_SPANS}>")
-    def cut_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         cuts = [
-            _cut(text.as_py(), start.values.to_numpy(), end.values.to_numpy())
-            if start.is_valid
-            else None
-            for text, start, end in zip(texts, starts, ends)
+            _cut(text.as_py(), own.as_py()) if own.is_valid else None
+            for text, own in zip(texts, spans)
         ]
         return pa.array(cuts, pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN_TYPE))]))
 
-    rows = frames.keyed_rows(docs).join(_later_occurrences(docs, units), ["rank", "version"], "left")
-    cut = cut_spans(F.when(F.isnotnull("spans"), F.col("row.text")), "spans.start", "spans.end")
+    rows = frames.keyed_rows(docs).join(_later_occurrences(docs, units), _DOCUMENT, "left")
+    cut = cut_spans(F.when(F.isnotnull("spans"), F.col("row.text")), "spans")
     return rows.select("row", frames.once(F.struct(cut.alias("cut"))))
 
 
 def _later_occurrences(docs: DataFrame, units: Units) -> DataFrame:
-    """For each document that has any, the ``spans`` of its units that occurred before."""
+    """For each document that has any, the ``spans`` of its units that occurred before.
+
+    An outermost window comes with the text ``before`` and ``after`` its earliest occurrence.
+    """
 
     def hash_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_hashed_units(batch, units) for batch in batches)
 
     texts = docs.select(*frames.row_key(), frames.text_or_empty().alias("text"))
-    place, unit = F.struct("rank", "version", "start"), ["digest", "check"]
+    place, unit = F.struct(*_DOCUMENT, "start", "end"), ["digest", "check"]
     with folders.scratch_tables(docs.sparkSession, "repeats") as pin:
         found = pin(frames.map_texts(texts, hash_units, _UNITS))
         repeated = pin(found.dropna().groupBy("digest").count().where("count > 1").select("digest"))
         suspects = pin(found.join(repeated, "digest", "left_semi"))
-        earliest = pin(suspects.groupBy(*unit).agg(F.min(place).alias("earliest")))
-        later = suspects.join(earliest, unit).where(place > F.col("earliest"))
+        earliest = pin(suspects.groupBy(*unit).agg(F.min(place).alias("source")))
+        later = suspects.join(earliest, unit).where(place > F.col("source")).drop(*unit)
+        later = pin(later.withColumn("outermost", _is_outermost_window()))
+        outermost = later.where("outermost")
+        around = pin(_surroundings(texts, pin(outermost.select("source.*").distinct()), units))
         spans = (
-            later.select(*found.columns)
-            .union(found.where("digest IS NULL"))
-            .groupBy("rank", "version")
-            .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+            outermost.join(around, "source")
+            .unionByName(later.where("NOT outermost"), allowMissingColumns=True)
+            .unionByName(found.where("digest IS NULL"), allowMissingColumns=True)
+            .groupBy(*_DOCUMENT)
+            .agg(F.collect_set(F.struct("start", "end", "before", "after")).alias("spans"))
         )
         return folders.pin(spans, "repeated-spans")
 
 
+def _is_outermost_window() -> Column:
+    alike = Window.partitionBy(*_DOCUMENT, "is_window").orderBy("start")
+    overlapped = (F.lag("end").over(alike) > F.col("start")) & (
+        F.lead("start").over(alike) < F.col("end")
+    )
+    return F.col("is_window") & ~overlapped.eqNullSafe(True)
+
+
+def _surroundings(texts: DataFrame, sources: DataFrame, units: Units) -> DataFrame:
+    """The text around each source, far enough for the spare words. A text's edge is a space."""
+    reach, start = F.lit((units.spare_words + 1) * _CHARS_PER_WORD), F.col("start")
+    spaced = F.concat(F.lit(" "), "text", F.lit(" "))
+    around = texts.join(frames.broadcast_if_few(sources), _DOCUMENT).select(
+        F.struct(*sources.columns).alias("source"),
+        F.right(F.left(spaced, start + 1), reach).alias("before"),
+        F.substr(spaced, F.col("end") + 2, reach).alias("after"),
+    )
+    return around.distinct()
+
+
 def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     """A row per unit. Repeats within a text are settled here, and come merged, without a digest."""
     words = Words(batch["text"].to_pylist())
-    first, end = units.find(words)
+    first, end, is_window = units.find(words)
     digests = words.hash_words(first, end).view(np.int64)
-    again = pd.Index(digests + words.text_of_word[first]).duplicated()
     checks = SpanHashes(words.hashes, SECOND_HASH_BASE)(first, end).astype(np.int32)
-    settled = merge_spans(first[again], end[again])
+    own = digests + words.text_of_word[first]
+    _, earliest, kind = np.unique(own, return_index=True, return_inverse=True)
+    distance = first - first[earliest[kind]]
+    again = distance > 0
+    reach = np.where(is_window[again], units.spare_words, 0)
+    settled = _widened_within_text(words, first[again], end[again], distance[again], reach)
     first, end = np.append(first[~again], settled[0]), np.append(end[~again], settled[1])
     text = words.text_of_word[first]
 
@@ -162,16 +200,51 @@ def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
 
     return pa.record_batch(
         {
-            "rank": batch["rank"].take(text),
-            "version": batch["version"].take(text),
+            **{name: batch[name].take(text) for name in _DOCUMENT},
             "digest": then_nulls(digests),
             "check": then_nulls(checks),
             "start": (words.starts[first] - words.text_starts[text]).astype(np.int32),
             "end": (words.ends[end - 1] - words.text_starts[text]).astype(np.int32),
+            "is_window": then_nulls(is_window),
         }
     )
 
 
+def _widened_within_text(
+    words: Words, first: np.ndarray, end: np.ndarray, distance: np.ndarray, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Widen runs of words by up to ``reach``, while they equal those ``distance`` before; merge."""
+    text = words.text_of_word[first]
+    lowest = np.maximum(first - reach, words.bounds[text] + distance)
+    highest = np.minimum(end + reach, words.bounds[text + 1])
+
+    def is_repeat(at: np.ndarray) -> np.ndarray:
+        return words.hashes.take(at, mode="clip") == words.hashes.take(at - distance, mode="clip")
+
+    for _ in range(reach.max(initial=0)):
+        first = first - ((first > lowest) & is_repeat(first - 1))
+        end = end + ((end < highest) & is_repeat(end))
+    return merge_spans(first, end)
+
+
+def _widened(text: str, start: int, end: int, before: str | None, after: str | None) -> list[int]:
+    """Widen a span over the whole words that also stand ``before`` and ``after`` its source."""
+
+    def agreeing(own: Iterable[re.Match], others: Sequence[str]) -> list[re.Match]:
+        pairs = takewhile(lambda pair: pair[0][0].lower() == pair[1].lower(), zip(own, others))
+        return [word for word, _ in pairs]
+
+    if before is not None:
+        # The outermost word of a source's surroundings may have been cut, and is left out.
+        own = list(_WORD.finditer(text, max(0, start - 2 * len(before)), start))
+        for word in agreeing(own[::-1], f"?{before}".split()[:0:-1]):
+            if not text[max(0, word.start() - 1) : word.start()].strip():
+                start = word.start()
+        for word in agreeing(_WORD.finditer(text, end), f"{after}?".split()[:-1]):
+            end = word.end()
+    return [start, end]
+
+
 def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` values in a row, by doubling the reach."""
     reach = 1
@@ -181,10 +254,10 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _cut(text: str, starts: np.ndarray, ends: np.ndarray) -> dict:
+def _cut(text: str, repeats: Sequence[dict]) -> dict:
     """Cut spans of whole words out of a text; of the gaps around a cut, the stronger break stays."""
-    spans: list[list[int]] = []
-    for start, end in zip(*(edges.tolist() for edges in merge_spans(starts, ends))):
+    spans, widened = [], np.array([_widened(text, **repeat) for repeat in repeats])
+    for start, end in zip(*(edges.tolist() for edges in merge_spans(*widened.T))):
         if spans and text[spans[-1][1] : start].isspace():
             spans[-1][1] = end
         else:
