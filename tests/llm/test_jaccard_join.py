@@ -59,6 +59,13 @@ def test_a_crowd_of_near_copies_is_split_into_tiles_and_loses_no_link(spark):
     assert tuples(join.pairs()) == ordered((*pair, value) for pair, value in expected.items())
 
 
+def test_classes_alone_find_the_links_between_blocks(spark):
+    draws, base = Random(1), prose("crowd", 150)
+    rows = [(key, edited(base, *draws.sample(range(150), 1 + key % 5))) for key in range(40)]
+    join = jaccard_join(frame(spark, rows), forest=Forest(trees=6), block_texts=2)
+    assert tuples(join.class_ids()) == ordered(row[:2] for row in classes_plainly(rows))
+
+
 def test_odd_rows_are_classed_and_filtered(spark):
     rows = [*ODD_ROWS, (8, edited(VERY_LONG, 50_000)), (9, prose("twice", 60))]
     docs = cluttered(frame(spark, rows))

@@ -9,8 +9,8 @@
 4. Each tile verifies its pairs exactly and reports one row per node, not one per pair.
 
 Words are what white space parts, in lower case. Only step 2 is left to chance; every link reported
-is a true one. Counting links exactly means that a group of ``n`` different texts that are nearly
-all alike costs ``n ** 2`` comparisons, which are spread over its tiles.
+is a true one. To count links exactly, a crowd of ``n`` different texts that are nearly all alike
+costs ``n ** 2`` comparisons, which are spread over its tiles. Classes alone do not.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ from trainfeed.sources import folders
 
 BLOCK_WORDS = 1 << 17
 
+_CARRIED = ("node", "copies", "labels", "text")
+
+Pin = Callable[[DataFrame], DataFrame]
 Report = Callable[[pa.Table, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 
@@ -57,23 +60,33 @@ class JaccardJoin:
         ``n_links`` counts the other documents at or above the threshold, copies included. A class
         is what links connect, directly or not, and is named after its least id.
         """
-
-        def per_node(tile: pa.Table, linked: np.ndarray, _: np.ndarray) -> dict[str, np.ndarray]:
-            nodes, links = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
-            found = {"node": nodes, "low": nodes[_first_connected(linked)], "links": links}
-            return {name: values[links > 0] for name, values in found.items()}
-
         with folders.scratch_tables(self.members.sparkSession, "jaccard-links") as pin:
-            reports = pin(self._verify(per_node, "node long, low long, links long"))
-            edges = reports.where("node > low").select(F.col("node").alias("high"), "low")
+            reports = pin(self._links(self._every_tile()))
             totals = reports.groupBy("node").agg(F.sum("links").alias("links"))
-            nodes = folders.pin(totals.join(component_roots(edges, pin), "node", "left"), "classes")
+            nodes = folders.pin(totals.join(_roots(reports, pin), "node", "left"), "classes")
         return self.members.join(frames.broadcast_if_few(nodes), "node", "left").select(
             "doc_id",
             F.coalesce("root", "node").alias("class_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
 
+    def class_ids(self) -> DataFrame:
+        """``classes`` without ``n_links``, which spares comparing texts already known to be linked.
+
+        Each block is first verified alone. That puts most of a crowd into one class; only the
+        others are then compared with all of their subtree.
+        """
+        with folders.scratch_tables(self.members.sparkSession, "jaccard-links") as pin:
+            block = _block("n_blocks")
+            roots = _roots(pin(self._links(_tiles(self._leaves(), block, block, block))), pin)
+            crowds = self._leaves().where("n_blocks > 1")
+            if not crowds.isEmpty():
+                reports = pin(self._links(_tiles_of_outsiders(crowds, roots, pin)))
+                roots = _roots(reports.drop("links").union(roots), pin)
+            roots = folders.pin(roots, "classes")
+        classed = self.members.join(frames.broadcast_if_few(roots), "node", "left")
+        return classed.select("doc_id", F.coalesce("root", "node").alias("class_id"))
+
     def pairs(self) -> DataFrame:
         """Every link between two nodes, once: ``left_id < right_id`` and their ``similarity``."""
 
@@ -82,9 +95,26 @@ class JaccardJoin:
             found = similarity[left, right]
             return {"left_id": nodes[left], "right_id": nodes[right], "similarity": found}
 
-        return self._verify(per_pair, "left_id long, right_id long, similarity double")
+        schema = "left_id long, right_id long, similarity double"
+        return self._verify(self._every_tile(), per_pair, schema)
+
+    def _leaves(self) -> DataFrame:
+        return self.candidates.select(*_CARRIED, F.inline("subtrees"))
+
+    def _every_tile(self) -> DataFrame:
+        return _tiles(self._leaves(), _block("n_blocks"), F.lit(0), F.col("n_blocks") - 1)
 
-    def _verify(self, report: Report, schema: str) -> DataFrame:
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        """Per tile, each linked ``node``, its ``links`` and the least node it reaches, ``low``."""
+
+        def per_node(tile: pa.Table, linked: np.ndarray, _: np.ndarray) -> dict[str, np.ndarray]:
+            nodes, links = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
+            found = {"node": nodes, "low": nodes[_first_connected(linked)], "links": links}
+            return {name: values[links > 0] for name, values in found.items()}
+
+        return self._verify(tiles, per_node, "node long, low long, links long")
+
+    def _verify(self, tiles: DataFrame, report: Report, schema: str) -> DataFrame:
         forest, depths, threshold = self.forest, self.depths, self.threshold
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,15 +132,8 @@ class JaccardJoin:
                 if linked.any():
                     yield pa.record_batch(report(tile, linked, similarity))
 
-        tiles = (
-            self.candidates.select("node", "copies", "labels", "text", F.inline("subtrees"))
-            .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-            .withColumn("low_block", F.least("block", "other"))
-            .withColumn("high_block", F.greatest("block", "other"))
-            .drop("n_blocks", "other")
-        )
-        return map_sorted_groups(tiles, ["prefix", "low_block", "high_block"], "node", verify, schema)
+        keys = ["prefix", "low_block", "high_block"]
+        return map_sorted_groups(tiles, keys, "node", verify, schema)
 
 
 def jaccard_join(
@@ -242,6 +265,46 @@ def _subtrees(leaves: DataFrame, block_texts: int) -> DataFrame:
     )
 
 
+def _block(n_blocks: Column | str) -> Column:
+    """A node's block, drawn anew in each tree so that the trees mix a crowd differently."""
+    return F.pmod(F.xxhash64("node", "tree"), n_blocks)
+
+
+def _tiles(leaves: DataFrame, block: Column, first: Column, last: Column) -> DataFrame:
+    """A copy of each leaf for every tile of its own ``block`` and one from ``first`` to ``last``."""
+    other = F.explode(F.sequence(first, last)).alias("other")
+    return leaves.select(*_CARRIED, "tree", "prefix", block.alias("block"), other).withColumns(
+        {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    )
+
+
+def _tiles_of_outsiders(crowds: DataFrame, roots: DataFrame, pin: Pin) -> DataFrame:
+    """The tiles for all pairs that do not both lie in their subtree's largest class."""
+    classed = crowds.join(frames.broadcast_if_few(roots), "node", "left")
+    classed = classed.withColumn("root", F.coalesce("root", "node"))
+    largest = pin(
+        classed.groupBy("prefix", "root")
+        .count()
+        .groupBy("prefix")
+        .agg(
+            F.max_by("root", "count").alias("largest"),
+            (1 - F.max("count") / F.sum("count")).alias("share_outside"),
+        )
+        .where("share_outside > 0")
+    )
+    # Outsiders get blocks of their own, numbered after the others.
+    n_blocks, inside = F.col("n_blocks"), F.col("root") == F.col("largest")
+    extra = F.ceil(F.col("share_outside") * n_blocks)
+    block = F.when(inside, _block(n_blocks)).otherwise(n_blocks + _block(extra))
+    marked = classed.join(frames.broadcast_if_few(largest), "prefix")
+    return _tiles(marked, block, F.when(inside, n_blocks).otherwise(0), n_blocks + extra - 1)
+
+
+def _roots(reports: DataFrame, pin: Pin) -> DataFrame:
+    edges = reports.where("node > low").select(F.col("node").alias("high"), "low")
+    return component_roots(edges, pin)
+
+
 def _digits(labels: pa.Array | pa.ChunkedArray) -> np.ndarray:
     joined = b"".join(labels.to_numpy(zero_copy_only=False))
     return np.frombuffer(joined, DIGIT).reshape(len(labels), -1)
