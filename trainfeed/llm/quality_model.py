@@ -56,7 +56,10 @@ def fit_quality_model(
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"))
     )
-    chosen = F.broadcast(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    # Thinning first keeps what the top rows are picked from small, however many labels there are.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    thinned = usable.where(draw * usable.count() < 2 * max_rows)
+    chosen = F.broadcast(thinned.orderBy(draw, "doc_id").limit(max_rows))
     features = frames.of_text(
         docs.sparkSession, lambda texts: to_lists(measure_texts(texts)), "array<double>"
     )
