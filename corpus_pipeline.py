@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows with one id leave one row. Rows without an id, and texts without words, all stay.
     """
-    return keep_one_per_class(docs.select(*COLUMNS), jaccard_join(docs).classes())
+    return keep_one_per_class(docs.select(*COLUMNS), jaccard_join(docs).class_ids())
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
