@@ -44,3 +44,13 @@ def test_uploads_merge_alike_in_any_order_and_however_often(spark, awkward_dir,
         merge_uploads(cache, uploads.where(F.pmod("upload_id", F.lit(3)) == part))
     reopened = open_photo_cache(spark, str(tmp_path))
     assert_same_rows(records(reopened.read().drop("sent_at")), expected)
+
+
+def test_small_changes_are_folded_without_rewriting_the_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    table.upsert(spark.range(100).selectExpr("id", "0 AS value"))
+    for value in range(1, 7):
+        table.upsert(spark.range(1).selectExpr(f"id + {value % 4} AS id", f"{value} AS value"))
+    assert dict(table.read().where("value > 0").collect()) == {0: 4, 1: 5, 2: 6, 3: 3}
+    assert table.read().count() == 100
+    assert spark.read.parquet(*map(str, tmp_path.iterdir())).count() < 120

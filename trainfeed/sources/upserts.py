@@ -25,19 +25,22 @@ class _Commit(NamedTuple):
     version: int
     is_snapshot: bool
     schema: dict
+    holds_earlier_upserts: bool = False
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per value of ``key``, whose columns are short and never null. One writer at a time.
 
-    After ``compact_after`` upserts, the next one also writes a fresh snapshot.
+    After ``compact_after`` upserts, the next one folds them all into one. The snapshot itself is
+    written anew only once the changed rows amount to its ``rewrite_share``.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     compact_after: int = 32
+    rewrite_share: float = 0.1
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -57,7 +60,9 @@ class KeyedTable:
         version = commits[0].version + 1 if commits else 0
         self._commit(rows, version, is_snapshot=not commits)
         if len(commits) > self.compact_after:
-            self.compact()
+            *upserts, snapshot = commits = self._current_commits()
+            n_changed, n_kept = (self._stored(part).count() for part in (upserts, [snapshot]))
+            self._fold(commits, into_snapshot=n_changed >= self.rewrite_share * n_kept)
 
     def compact(self) -> None:
         """Fold all upserts into one snapshot, so that reads are plain scans again.
@@ -66,43 +71,60 @@ class KeyedTable:
         this run made them.
         """
         commits = self._current_commits()
-        if len(commits) < 2:
-            return
-        folded = {commit.folder for commit in commits}
-        stale = set(folders.finished_folders(self.spark, self.path, "v")) - folded
-        self._commit(self._overlay(commits), commits[0].version + 1, is_snapshot=True)
+        if len(commits) > 1:
+            self._fold(commits, into_snapshot=True)
+
+    def _fold(self, commits: list[_Commit], into_snapshot: bool) -> None:
+        in_use = {commit.folder for commit in commits}
+        stale = set(folders.finished_folders(self.spark, self.path, "v")) - in_use
+        rows = self._overlay(commits) if into_snapshot else self._newest(commits[:-1])
+        self._commit(rows, commits[0].version + 1, into_snapshot, holds_earlier_upserts=True)
         for folder in filter(folders.is_own_folder, stale):
             folders.remove_own_folder(self.spark, folder)
 
     def _current_commits(self) -> list[_Commit]:
-        """The finished commits back to the last snapshot, newest first."""
+        """The upserts that count and the last snapshot, newest first."""
         commits = []
         for folder in folders.finished_folders(self.spark, self.path, "v"):
-            commits.append(_Commit(folder, **folders.read_manifest(self.spark, folder)))
-            if commits[-1].is_snapshot:
-                break
+            commit = _Commit(folder, **folders.read_manifest(self.spark, folder))
+            if commit.is_snapshot:
+                return [*commits, commit]
+            if not (commits and commits[-1].holds_earlier_upserts):
+                commits.append(commit)
         return commits
 
+    def _stored(self, commits: list[_Commit]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commits[-1].schema))
+        return reader.parquet(*(commit.folder for commit in commits))
+
+    def _newest(self, commits: list[_Commit]) -> DataFrame:
+        stored = self._stored(commits)
+        if len(commits) == 1:
+            return stored.drop("_version")
+        newest = F.max_by(F.struct(*stored.drop("_version").columns), "_version")
+        return stored.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
+
     def _overlay(self, commits: list[_Commit]) -> DataFrame:
         *upserts, snapshot = commits
-        reader = self.spark.read.schema(StructType.fromJson(snapshot.schema))
-        rows = reader.parquet(snapshot.folder).drop("_version")
+        rows = self._newest([snapshot])
         if not upserts:
             return rows
-        changed = reader.parquet(*(commit.folder for commit in upserts))
-        keys = changed.select(*self.key)
+        keys = self._stored(upserts).select(*self.key)
         if keys.count() <= MAX_BROADCAST_KEYS:
             keys = F.broadcast(keys)
         unchanged = rows.join(keys, list(self.key), "left_anti")
-        if len(upserts) > 1:
-            newest = F.max_by(F.struct(*rows.columns), "_version")
-            changed = changed.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
-        return changed.select(*rows.columns).unionByName(unchanged)
+        return self._newest(upserts).select(*rows.columns).unionByName(unchanged)
 
-    def _commit(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
+    def _commit(
+        self, rows: DataFrame, version: int, is_snapshot: bool, holds_earlier_upserts: bool = False
+    ) -> None:
         folder = folders.new_folder(self.spark, f"v{version:012d}", self.path)
         stamped = rows.withColumn("_version", F.lit(version).cast("long"))
         folders.write_table(stamped, folder)
-        schema = stamped.schema.jsonValue()
-        manifest = {"version": version, "is_snapshot": is_snapshot, "schema": schema}
+        manifest = {
+            "version": version,
+            "is_snapshot": is_snapshot,
+            "schema": stamped.schema.jsonValue(),
+            "holds_earlier_upserts": holds_earlier_upserts,
+        }
         folders.write_manifest(self.spark, folder, manifest)
