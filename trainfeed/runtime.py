@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import groupby
 from pathlib import Path
 
@@ -44,10 +47,32 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def settle_worker() -> None:
+    """In a task, exempt the imported modules from garbage collection.
+
+    Spark's Python workers collect garbage after every task, and walking the libraries' objects
+    takes longer than a brief task does.
+    """
+    _freeze_once(len(sys.modules))
+
+
+@cache
+def _freeze_once(n_modules: int) -> None:
+    gc.freeze()
+
+
+def _in_settled_worker(function: Callable) -> Callable:
+    def run(argument):
+        settle_worker()
+        return function(argument)
+
+    return run
+
+
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` with a function that uses this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(_in_settled_worker(function), schema)
 
 
 def map_groups(
@@ -61,6 +86,7 @@ def map_groups(
 
     # Spark tells the kind of function from its signature, and misreads that of a bound method.
     def apply(group: pa.Table) -> pa.Table:
+        settle_worker()
         return function(group)
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
@@ -105,7 +131,7 @@ def map_cogroups(
 def run_tasks(spark: SparkSession, items: Sequence, function: Callable) -> RDD:
     """``function`` of each item in a task of its own, for jobs too brief to bear query planning."""
     ship_package(spark)
-    return spark.sparkContext.parallelize(items, len(items)).map(function)
+    return spark.sparkContext.parallelize(items, len(items)).map(_in_settled_worker(function))
 
 
 def expected_bytes(rows: DataFrame) -> int:
