@@ -23,9 +23,13 @@ RECORDS = [
     ({"meta": {"prompt": 1}, "messages": MESSAGES * 2}, "messages", EXCHANGE * 2),
     ({"messages": [{"role": "user", "content": PARTS}]}, "messages", [("user", "a\n\nb")]),
     ({"messages": [{"role": None, "content": None}]}, "messages", [("", "")]),
-    ({"conversations": SPEAKERS, "system": "Be kind"}, "speakers", [("system", "Be kind"), *EXCHANGE]),
+    ({"conversations": SPEAKERS, "system": "Help"}, "speakers", [("system", "Help"), *EXCHANGE]),
     ({"instruction": "Hi", "input": "", "output": "Hello"}, "instruction", EXCHANGE),
-    ({"output": 4, "input": "b", "instruction": "a"}, "instruction", [("user", "a\n\nb"), ("assistant", "4")]),
+    (
+        {"output": 4, "input": "b", "instruction": "a"},
+        "instruction",
+        [("user", "a\n\nb"), ("assistant", "4")],
+    ),
     ({"prompt": "Hi", "completion": "Hello", "system": None}, "prompt_completion", EXCHANGE),
     ({"question": "Hi", "answer": "Hello"}, "question_answer", EXCHANGE),
     ({"role": "tool", "text": '[1, {"a": "\x00🙂"}]'}, "turn", [("tool", '[1, {"a": "\x00🙂"}]')]),
@@ -87,7 +91,8 @@ def test_hostile_and_odd_turns_survive_a_round_trip_in_segments(spark, template)
         for role in ("user", "assistant", text())
     ]
     rows += [*rows[:5], (3, 0, "assistant", VERY_LONG), (4, 0, "user", "no answer")]
-    formatted = format_conversations(cluttered(turns_frame(spark, rows)), template, turns_per_segment=7)
+    turns = cluttered(turns_frame(spark, rows))
+    formatted = format_conversations(turns, template, turns_per_segment=7)
     for row in formatted.select("text", F.size(template.parse(F.col("text"))).alias("n")).collect():
         assert [row.text.count(s) for s in controls] == [row.n] * 3 + [0] * len(template.reserved)
         assert row.n <= 7

@@ -53,7 +53,7 @@ def test_exact_edited_and_partial_copies_are_found_and_chance_overlaps_are_not(s
         " ".join(words[5:18]),
     ]
     pasted = [ITEM] * 30 + copies + [" ".join(words[:7]), " ".join(words[::-1])] + [notice] * 30
-    rows = [(at, f"é🙂 {prose(at, 50)} {text} {prose(-at - 1, 50)}") for at, text in enumerate(pasted)]
+    rows = [(n, f"é🙂 {prose(n, 50)} {text} {prose(n + 99, 50)}") for n, text in enumerate(pasted)]
     items = items_frame(spark, [(1, ITEM), (2, f"{notice} {prose('question', 30)}")])
     found = keyed(find_contamination(frame(spark, rows), items, block_words=block_words), "doc_id")
     assert {key for key, row in found.items() if row["contaminated"]} == set(range(35))
@@ -69,17 +69,19 @@ def test_the_corpus_leaks_are_exactly_those_of_a_plain_search(spark, medium_dir)
     def plain(text):
         return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
-    items = {item["item_id"]: plain(item["text"]) for item in table_records(medium_dir, "benchmark")}
+    items = {row["item_id"]: plain(row["text"]) for row in table_records(medium_dir, "benchmark")}
     found = keyed(queries.flag_contamination(spark, medium_dir), "doc_id")
     for doc in table_records(medium_dir, "documents"):
         text, matches = plain(doc["text"]), found[doc["doc_id"]]["matches"]
-        assert {m["item_id"] for m in matches} == {key for key, item in items.items() if item in text}
+        leaked = {key for key, item in items.items() if item in text}
+        assert {match["item_id"] for match in matches} == leaked
 
 
 def test_odd_rows_and_items_are_each_judged_by_their_own_text(spark):
     leaks = [(7, ITEM), (None, ITEM), *[(8, f"{VERY_LONG} {ITEM}")] * 2]
     odd_items = [(None, ITEM), (None, ITEM), (2, None), (3, ""), (4, "end"), (5, prose(5, 3000))]
-    docs, items = cluttered(frame(spark, ODD_ROWS + leaks)), cluttered(items_frame(spark, odd_items))
+    docs = cluttered(frame(spark, ODD_ROWS + leaks))
+    items = cluttered(items_frame(spark, odd_items))
     found = find_contamination(docs, items).selectExpr("doc_id", "size(matches)")
     assert tuples(found) == ordered([(k, 0) for k, _ in ODD_ROWS] + [(k, 1) for k, _ in leaks])
     assert tuples(drop_contaminated(docs, items)) == tuples(cluttered(frame(spark, ODD_ROWS)))

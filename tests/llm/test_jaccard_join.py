@@ -35,7 +35,8 @@ def least_connected(nodes, edges):
 
 def classes_plainly(rows):
     links = all_links(rows)
-    degrees, roots = Counter(key for pair in links for key in pair), least_connected(dict(rows), links)
+    degrees = Counter(key for pair in links for key in pair)
+    roots = least_connected(dict(rows), links)
     return ordered((key, roots[key], degrees[key]) for key, _ in rows)
 
 
@@ -74,7 +75,8 @@ def test_odd_rows_are_classed_and_filtered(spark):
     assert tuples(classes) == ordered([*alone, (5, 5, 1), (8, 5, 1), (6, 6, 1), (9, 6, 1)])
     kept = keep_one_per_class(docs, classes)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id") == ordered([*(row[:1] for row in alone), (5,), (6,), *[(None,)] * 2])
+    expected = [*(row[0] for row in alone), 5, 6, None, None]
+    assert ordered(row.doc_id for row in kept.collect()) == ordered(expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -83,7 +85,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_prefixes_are_shortened_just_until_the_measured_recall_meets_the_target():
     forest = Forest()
-    assert sum(forest.depths(0.95, 0.99)) > sum(forest.depths(0.8, 0.99)) > sum(forest.depths(0.5, 0.99))
+    strict, usual, loose = (sum(forest.depths(threshold, 0.99)) for threshold in (0.95, 0.8, 0.5))
+    assert strict > usual > loose
     depths = forest.depths(0.6, 0.9)
     assert 0.9 <= 1 - math.prod(1 - 0.6**depth for depth in depths) < 0.91
     left, right = (forest.labels(Words([prose(n, size) for n in range(2000)])) for size in (54, 34))

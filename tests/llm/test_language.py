@@ -58,7 +58,8 @@ def test_known_words_and_backoff_match_a_plain_loop_on_odd_rows(spark):
 
 def test_held_out_documents_are_identified(spark, small_dir):
     found = keyed(queries.predict_languages(spark, small_dir), "doc_id")
-    tested = [doc for doc in table_records(small_dir, "documents") if found[doc["doc_id"]]["held_out"]]
+    docs = table_records(small_dir, "documents")
+    tested = [doc for doc in docs if found[doc["doc_id"]]["held_out"]]
     assert np.mean([found[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in tested]) > 0.97
 
 

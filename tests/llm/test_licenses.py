@@ -32,7 +32,7 @@ CASES = [
     ("Released under the GPLv2.", ["GPL-2.0-only"], "copyleft"),
     (MIT, ["MIT"], "permissive"),
     ("\n".join(MIT.split("\n")[::-1]), [], "unknown"),
-    ("a | b |\nRELEASED under the MIT  Licence\nReleased under the MIT License.", ["MIT"], "permissive"),
+    ("a | b |\nRELEASED under the MIT  Licence. Under the MIT License.", ["MIT"], "permissive"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("Licensed under CC BY-NC-SA 3.0.", ["CC-BY-NC-SA-3.0"], "restricted"),

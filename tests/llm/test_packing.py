@@ -21,7 +21,8 @@ def path():
 
 
 def encoded(path, texts):
-    found = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    texts = [text or "" for text in texts]
+    found = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     return [[*encoding.ids, 1] for encoding in found]
 
 
@@ -37,7 +38,10 @@ def test_the_solver_meets_the_conditions_of_a_least_solution(seed):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from([0, 0, 1, 3, 50, 10**11]), min_size=1, max_size=24), st.integers(1, 4))
+@given(
+    counts=st.lists(st.sampled_from([0, 0, 1, 3, 50, 10**11]), min_size=1, max_size=24),
+    depth=st.integers(1, 4),
+)
 def test_a_plan_holds_every_piece_once(counts, depth):
     held = Counter()
     for sizes, repeats in plan_windows(np.array([0, *counts]), depth):
@@ -55,7 +59,8 @@ def test_solved_repeats_fill_windows_that_greedy_packing_would_not():
 def test_the_corpus_is_packed_whole_with_little_padding(spark, small_dir, path):
     docs = table_records(small_dir, "documents")
     ids = dict(zip((doc["doc_id"] for doc in docs), encoded(path, [doc["text"] for doc in docs])))
-    pieces, covered, filled = records(queries.pack_sequences(spark, small_dir)), Counter(), Counter()
+    pieces = records(queries.pack_sequences(spark, small_dir))
+    covered, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         own = ids[piece["doc_id"]]
         assert (piece["start"], piece["doc_tokens"]) == (covered[piece["doc_id"]], len(own))

@@ -23,8 +23,9 @@ def accuracy(model, rows, labels):
 def test_tables_learn_a_curve_and_only_a_pair_learns_an_interaction():
     train, test = np.random.default_rng(0).uniform(-1, 1, (2, 3000, 4))
     curved, crossed = lambda x: abs(x[:, 2]) < 0.4, lambda x: (x[:, 0] > 0) != (x[:, 3] > 0)
-    assert accuracy(fit_additive(train, curved(train), Boosting(pairs=0)), test, curved(test)) > 0.97
-    assert accuracy(fit_additive(train, crossed(train), Boosting(pairs=0)), test, crossed(test)) < 0.6
+    no_pairs = Boosting(pairs=0)
+    assert accuracy(fit_additive(train, curved(train), no_pairs), test, curved(test)) > 0.97
+    assert accuracy(fit_additive(train, crossed(train), no_pairs), test, crossed(test)) < 0.6
     model = fit_additive(train, crossed(train), Boosting(pairs=1))
     assert model.terms[-1].features == (0, 3) and accuracy(model, test, crossed(test)) > 0.93
     saved = AdditiveModel.from_json(model.to_json())
@@ -52,7 +53,8 @@ def test_held_out_documents_are_classified_well(spark, medium_dir):
     scored = keyed(queries.classify_quality(spark, medium_dir), "doc_id")
     assert len(scored) == len(table_records(medium_dir, "documents"))
     assert all(row["predicted"] == (row["score"] >= 0.3) for row in scored.values())
-    tested = [row for row in table_records(medium_dir, "labels") if scored[row["doc_id"]]["held_out"]]
+    labels = table_records(medium_dir, "labels")
+    tested = [row for row in labels if scored[row["doc_id"]]["held_out"]]
     assert np.mean([scored[row["doc_id"]]["predicted"] == row["quality"] for row in tested]) > 0.97
 
 
@@ -61,7 +63,8 @@ def test_odd_rows_and_labels_are_learned_from_scored_and_filtered(spark):
     plain = [(key, prose(key, 60) if key % 2 else "spam!! " * key) for key in range(100, 160)]
     labels = [(key, key % 2) for key, _ in plain] * 2 + [(None, 1), (1, None), (2, 7), (999, 0)]
     docs = cluttered(frame(spark, plain + ODD_ROWS))
-    model = fit_quality_model(docs, local_table(spark, labels, "doc_id long, quality int"), max_rows=40)
+    labels = local_table(spark, labels, "doc_id long, quality int")
+    model = fit_quality_model(docs, labels, max_rows=40)
     scored = score_quality(docs, model).collect()
     assert ordered(row.doc_id for row in scored) == ordered(key for key, _ in plain + ODD_ROWS)
     assert all(0 <= row.score <= 1 for row in scored)

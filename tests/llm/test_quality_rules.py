@@ -25,7 +25,7 @@ def count_plainly(text):
 
 
 def test_measurements_match_a_plain_count(spark):
-    draws, parts = Random(0), ["a", "b", "A", "é🙂", "#|", " ", " ", " ", "\n", "\n", "\r", "\v", "\xa0"]
+    draws, parts = Random(0), ["a", "b", "A", "é🙂", "#|", *"   \n\n\r\v\xa0"]
     rows = ODD_ROWS + [(10 + n, "".join(draws.choices(parts, k=n % 90))) for n in range(400)]
     rows += [(-n, " ".join(["a"] * n)) for n in range(1, 6)]
     ledger = build_ledger(cluttered(frame(spark, rows)))
@@ -46,7 +46,8 @@ def test_the_query_matches_its_sql_and_keeps_exactly_the_good_documents(spark, m
 def test_policies_and_ablations_need_only_the_saved_ledger(spark, tmp_path):
     good = prose(1, 80)
     texts = [good, good.upper(), "too short", "SHORT", good + "\nyes" * 9, "- " + good, "ab# " * 60]
-    ledger = Ledger.open(spark, build_ledger(frame(spark, list(enumerate(texts)))).save(str(tmp_path)))
+    saved = build_ledger(frame(spark, list(enumerate(texts)))).save(str(tmp_path))
+    ledger = Ledger.open(spark, saved)
     kept = [tuples(ledger.verdicts(p).where("kept"), "doc_id") for p in (BASE, STANDARD, STRICT)]
     assert kept == [[(0,), (1,), (4,), (5,)], [(0,), (4,), (5,)], [(0,)]]
     failed = [set(row.reasons) for row in ledger.verdicts(STRICT).orderBy("doc_id").collect()]

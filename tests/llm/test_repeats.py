@@ -22,7 +22,7 @@ def assert_offsets_explain(original, row):
 @pytest.mark.parametrize(("paragraphs", "gap"), [(False, "\n"), (True, "\n\n")])
 def test_only_the_earliest_of_each_unit_stays(spark, paragraphs, gap):
     draws = Random(0)
-    pool = [f"é🙂 {prose(n, n % 6, line_words=2 if paragraphs else None)}".strip() for n in range(40)]
+    pool = [f"é🙂 {prose(n, n % 6, line_words=2 * paragraphs)}".strip() for n in range(40)]
     pool += [unit.upper().replace(" ", " \t") for unit in pool[:10]]
     rows = {key: draws.choices(pool, k=draws.randint(1, 8)) for key in draws.sample(range(999), 30)}
     docs = frame(spark, [(key, gap.join(units)) for key, units in rows.items()])
@@ -80,7 +80,8 @@ def test_no_long_passage_of_the_corpus_is_left_twice(spark, small_dir):
 def test_odd_rows_stay_unless_they_repeat_an_earlier_document(spark):
     copies = [(8, f" {VERY_LONG}\n"), (None, prose("twice", 60))]
     docs = cluttered(frame(spark, ODD_ROWS + copies))
-    assert tuples(remove_repeats(docs), "doc_id", "text") == ordered([*ODD_ROWS, (8, ""), (None, "")])
+    found = tuples(remove_repeats(docs), "doc_id", "text")
+    assert found == ordered([*ODD_ROWS, (8, ""), (None, "")])
     assert tuples(without_repeats(docs)) == tuples(cluttered(frame(spark, ODD_ROWS)))
 
 

@@ -75,4 +75,5 @@ def test_large_ids_take_four_bytes(spark, path):
 
 def test_an_empty_table_gives_an_empty_store(spark, path):
     store = write_token_store(frame(spark, []), path, 1)
-    assert (store.n_tokens, store.get(1), store.fetch(frame(spark, [(1, "")])).count()) == (0, None, 0)
+    assert store.n_tokens == 0 and store.get(1) is None
+    assert store.fetch(frame(spark, [(1, "")])).count() == 0

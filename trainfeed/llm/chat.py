@@ -70,7 +70,7 @@ class Template:
 
     def masked_text(self, formatted: Column, spans: Column) -> Column:
         """All text under a loss mask, unescaped and with nothing between the spans."""
-        cut = F.transform(spans, lambda span: F.substr(formatted, span["start"] + 1, span["length"]))
+        cut = F.transform(spans, lambda at: F.substr(formatted, at["start"] + 1, at["length"]))
         return F.array_join(F.transform(cut, lambda part: self.unescaped(part)), "")
 
 
@@ -83,9 +83,9 @@ def format_conversations(
     """Render the rows ``conv_id``, ``turn`` (of any ordered type), ``role`` and ``text``.
 
     Gives ``conv_id``, ``segment``, the formatted ``text``, and ``loss_spans``: the 0-based
-    ``start`` and the ``length``, in code points, of the escaped text of each turn in ``loss_roles``.
-    A conversation takes one row for every ``turns_per_segment`` turns, so that none is too large
-    for a task; its segments put end to end are its whole text.
+    ``start`` and the ``length``, in code points, of the escaped text of each turn whose role is in
+    ``loss_roles``. A conversation takes one row for every ``turns_per_segment`` turns, so that none
+    is too large for a task; its segments put end to end are its whole text.
 
     Null roles and texts are empty. Null turns come last, ties are ordered by role and text, and
     repeated rows each count. Rows with a null ``conv_id`` form one conversation. Other columns are
@@ -118,9 +118,8 @@ def format_conversations(
         "in_loss",
         F.concat("header", "body", F.lit(template.end)).alias("text"),
     )
-    spans = F.transform(
-        F.filter("pieces", lambda one: one["in_loss"]), lambda one: one.dropFields("in_loss", "text")
-    )
+    in_loss = F.filter("pieces", lambda one: one["in_loss"])
+    spans = F.transform(in_loss, lambda one: one.dropFields("in_loss", "text"))
     return (
         rendered.select("conv_id", "segment", piece.alias("piece"))
         .groupBy("conv_id", "segment")

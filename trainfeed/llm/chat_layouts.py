@@ -96,7 +96,7 @@ def recognise_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -
 
     Gives those two, the record's ``paths``, their ``fingerprint``, the ``layout`` that this selects
     (the first, if several do), and the ``turns``. A record that is null, is not a JSON object or
-    fits no layout has a null layout and null turns; group those by ``paths`` to see what is missing.
+    fits no layout has a null layout and null turns; their ``paths`` show what is missing.
     """
     by_paths = {paths: layout for layout in reversed(layouts) for paths in layout.path_sets()}
     known = sorted(set().union(*by_paths))
@@ -185,7 +185,7 @@ def _read_turns(turns: Turns) -> Column:
     def read(value: Column) -> Column:
         parts = F.concat(*(_values(value, path) for path in turns.text))
         text = F.array_join(F.filter(parts, lambda part: part != ""), "\n\n")
-        role = F.lit(turns.role) if turns.role else F.array_join(_values(value, turns.role_path), "")
+        role = F.lit(turns.role or F.array_join(_values(value, turns.role_path), ""))
         if turns.role_names:
             names = F.create_map(*map(F.lit, chain.from_iterable(turns.role_names.items())))
             role = let(role, lambda name: F.coalesce(F.try_element_at(names, name), name))

@@ -217,7 +217,8 @@ def _seeded(texts: DataFrame, block: _Block) -> _Block:
         for batch in batches:
             words = Words(batch["text"].to_pylist(), LETTERS_AND_DIGITS)
             at, number = shared.value.hits(words)
-            np.add.at(counts, pd.unique(words.text_of_word[at] * len(counts) + number) % len(counts), 1)
+            once_per_text = pd.unique(words.text_of_word[at] * len(counts) + number)
+            np.add.at(counts, once_per_text % len(counts), 1)
             counts[-1] += len(batch)
         yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -235,9 +236,10 @@ def _search(texts: DataFrame, block: _Block) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = shared.value.copies(Words(batch["text"].to_pylist(), LETTERS_AND_DIGITS))
+            rows = found["text"].to_numpy()
             yield pa.record_batch(
                 {
-                    **{key: batch[key].take(found["text"].to_numpy()) for key in ("rank", "version")},
+                    **{name: batch[name].take(rows) for name in ("rank", "version")},
                     "item_id": shared.value.item_ids.take(found["item"].to_numpy()),
                     **{name: found[name].to_numpy() for name in ("score", "start", "end")},
                 }

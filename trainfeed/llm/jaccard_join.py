@@ -22,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainfeed.llm import frames
@@ -248,7 +248,7 @@ def _matching_leaves(tries: DataFrame, depths: Sequence[int]) -> DataFrame:
 
 
 def _subtrees(leaves: DataFrame, block_texts: int) -> DataFrame:
-    """The subtrees with several nodes. Of those with the same nodes, only the first has new pairs."""
+    """The subtrees with several nodes; of those with the same nodes, only the first."""
     blocks = F.greatest(F.col("n_nodes") / block_texts, F.col("n_words") / BLOCK_WORDS)
     return (
         leaves.groupBy("tree", "prefix")
@@ -271,7 +271,7 @@ def _block(n_blocks: Column | str) -> Column:
 
 
 def _tiles(leaves: DataFrame, block: Column, first: Column, last: Column) -> DataFrame:
-    """A copy of each leaf for every tile of its own ``block`` and one from ``first`` to ``last``."""
+    """A copy of each leaf for every tile of its ``block`` and one from ``first`` to ``last``."""
     other = F.explode(F.sequence(first, last)).alias("other")
     return leaves.select(*_CARRIED, "tree", "prefix", block.alias("block"), other).withColumns(
         {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}

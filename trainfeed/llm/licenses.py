@@ -73,13 +73,16 @@ def _normalised(sentence: Column) -> Column:
 def _sentence_ids(lowered: Column, catalog: Catalog) -> Column:
     def identify(sentence: Column) -> Column:
         places = [
-            F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("at"), F.lit(name))
+            F.struct(
+                F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("at"),
+                F.lit(name).alias("id"),
+            )
             for name, pattern in catalog.sentences.items()
         ]
         in_order = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))
         unknown = F.array_compact(F.array(F.when(sentence.rlike(catalog.unknown_pattern), UNKNOWN)))
         return let(
-            F.transform(in_order, lambda place: place["col2"]),
+            F.transform(in_order, lambda place: place["id"]),
             lambda known: F.when(F.size(known) > 0, known).otherwise(unknown),
         )
 
@@ -92,7 +95,8 @@ def _apply_rules(ids: Column, catalog: Catalog) -> Column:
     """Each rule in turn replaces its runs of ``<ID>`` by ``[licence]``."""
     written = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
     for rule in catalog.rules:
-        steps = (f"(?:<{s[:-1]}>)?" if s.endswith("?") else f"<{s}>" for s in rule.sentences.split())
+        names = rule.sentences.split()
+        steps = (f"(?:<{name[:-1]}>)?" if name.endswith("?") else f"<{name}>" for name in names)
         written = F.regexp_replace(written, "".join(steps), f"[{rule.license}]")
     return F.regexp_extract_all(written, F.lit(r"\[([^\]]+)\]"), 1)
 

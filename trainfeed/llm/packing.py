@@ -70,10 +70,9 @@ class Packing:
         The pieces' offsets are the borders that an attention mask needs.
         """
         piece = F.struct("offset", "length", "doc_id", "start", "payload")
-        grouped = (
-            self.placed(F.col("ids"))
-            .groupBy("sequence_id")
-            .agg(F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("all"))
+        by_window = self.placed(F.col("ids")).groupBy("sequence_id")
+        grouped = by_window.agg(
+            F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("all")
         )
         ids = F.aggregate("all", F.lit(b""), lambda ids, piece: F.concat(ids, piece["payload"]))
         padding = F.lit(np.array(pad_id, tokens.ID_TYPE).tobytes())

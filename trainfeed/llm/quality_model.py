@@ -125,7 +125,8 @@ def measure_texts(texts: Sequence[str]) -> np.ndarray:
         keys = np.sort(text << 40 | (hashes >> np.uint64(24)).astype(np.int64))
         return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 40, minlength=n_texts)
 
-    lengths, (pairs, pair_hashes), lines = words.ends - words.starts, words.ngrams(2), words.blocks()
+    lengths, lines = words.ends - words.starts, words.blocks()
+    pairs, pair_hashes = words.ngrams(2)
     doubled = pairs[words.hashes[pairs] == words.hashes[pairs + 1]]
     n_lines = np.maximum(np.bincount(words.text_of_word[lines[0]], minlength=n_texts), 1)
     return np.column_stack(

@@ -101,7 +101,7 @@ class Ledger:
         return F.col("failures").bitwiseAND(self.mask(policy)) == 0
 
     def verdicts(self, policy: Policy) -> DataFrame:
-        """The entries with ``kept``, the ``policy`` version, and its failed rules as ``reasons``."""
+        """The entries with ``kept``, the ``policy`` version, and failed rules as ``reasons``."""
         failed = [
             F.when(F.bit_get("failures", F.lit(bit)) == 1, rule.name)
             for bit, rule in enumerate(self.rules)

@@ -14,7 +14,7 @@ from trainfeed.llm.language import fit_language_model, identify_languages
 from trainfeed.llm.licenses import scan_licenses
 from trainfeed.llm.packing import pack_documents
 from trainfeed.llm.quality_model import fit_quality_model, score_quality
-from trainfeed.llm.quality_rules import BASE, STANDARD, build_ledger
+from trainfeed.llm.quality_rules import BASE, STANDARD, Ledger, build_ledger
 from trainfeed.llm.repeats import remove_repeats
 from trainfeed.llm.token_store import write_token_store
 from trainfeed.runtime import spread
@@ -93,8 +93,7 @@ def classify_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the rule ledger, then judge every document by the base and the standard policy."""
-    ledger = build_ledger(documents(spark, sf_dir))
-    ledger = ledger.open(spark, ledger.save())
+    ledger = Ledger.open(spark, build_ledger(documents(spark, sf_dir)).save())
     return ledger.verdicts(STANDARD).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~ledger.passes(BASE)).alias("base_failed"),
@@ -113,7 +112,8 @@ BASE_MEASUREMENTS_SQL = r"""
     ), words AS (
         SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts
     ), windows AS (
-        SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
+        SELECT doc_id, place,
+            word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
         FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     ), repeated AS (
         SELECT doc_id, count(DISTINCT place + shift) AS n

@@ -255,7 +255,7 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cut(text: str, repeats: Sequence[dict]) -> dict:
-    """Cut spans of whole words out of a text; of the gaps around a cut, the stronger break stays."""
+    """Cut whole words out of a text; of the two gaps around a cut, the stronger break stays."""
     spans, widened = [], np.array([_widened(text, **repeat) for repeat in repeats])
     for start, end in zip(*(edges.tolist() for edges in merge_spans(*widened.T))):
         if spans and text[spans[-1][1] : start].isspace():

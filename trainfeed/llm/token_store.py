@@ -111,7 +111,7 @@ class TokenStore:
             wanted = _fingerprints(ids)
             records = records[function.slots(wanted)]
             found = records["fingerprint"] == wanted
-        fields = {key: records[key][found].astype(np.int64) for key in ("shard", "offset", "length")}
+        fields = {key: np.int64(records[key][found]) for key in ("shard", "offset", "length")}
         return pa.table({"doc_id": ids[found], **fields})
 
     def _read_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +157,8 @@ def write_token_store(
     """
     spark = docs.sparkSession
     made = folders.new_folder(spark, "tokens", parent or folders.cache_root(spark))
-    folder, vocabulary = folders.qualified(spark, made), tokens.share_vocabulary(spark, tokenizer_path)
+    folder = folders.qualified(spark, made)
+    vocabulary = tokens.share_vocabulary(spark, tokenizer_path)
     largest_id = max(end_id, *Tokenizer.from_str(vocabulary.value).get_vocab().values())
     id_type = "<u2" if largest_id < 1 << 16 else "<u4"
 
