@@ -133,7 +133,8 @@ def test_a_network_that_takes_batches_is_given_full_ones(spark, small_dir):
         def pooled_batch(self, tensors):
             return np.full((len(tensors), 1), len(tensors))
 
-    stored = store_features(inputs.photos(spark, small_dir), "photo_id", CHANNEL_LAST, CountsBatch())
+    photos = inputs.photos(spark, small_dir)
+    stored = store_features(photos, "photo_id", CHANNEL_LAST, CountsBatch())
     assert stored.features.selectExpr("median(features[0])").first()[0] >= 18
 
 

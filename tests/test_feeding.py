@@ -34,9 +34,11 @@ def test_photo_shards_are_even_gapless_and_the_same_under_any_layout(spark, smal
     again = prepare_datasets(inputs.photos(spark, small_dir).repartition(7), "photo_id")
     for split, handle in (("train", again.train), ("val", again.val)):
         for shard in range(2):
-            keys = [key for rows in handle.read_batches(32, shard) for key in rows["photo_id"].tolist()]
+            batches = handle.read_batches(32, shard)
+            keys = [key for rows in batches for key in rows["photo_id"].tolist()]
             assert len(keys) == len(range(shard, len(handle), 2))
-            places = [[found[k][c] for c in ("split", "shard", "local_pos", "set_size")] for k in keys]
+            names = "split", "shard", "local_pos", "set_size"
+            places = [[found[key][name] for name in names] for key in keys]
             assert places == [[split, shard, at, len(handle)] for at in range(len(keys))]
 
 
@@ -46,7 +48,8 @@ def test_the_archives_batches_pass_through_the_callers_function(spark, awkward_d
         rows = descent.sound_rows(awkward_dir, split)
         read = list(islice(cycle(rows[shard::2]), 5 * max(1, len(rows) // 64) * 32))
         own = [batch for batch in batches if (batch["split"], batch["shard"]) == (split, shard)]
-        assert [key for batch in own for key in batch["sample_ids"]] == [r["sample_id"] for r in read]
+        keys = [key for batch in own for key in batch["sample_ids"]]
+        assert keys == [row["sample_id"] for row in read]
         columns = [3, 2, 1, 0] if split == "train" else [0, 1, 2, 3]
         assert [grid for batch in own for grid in batch["grids"]] == [
             [max(row["features"][16 * r + 4 * c :][:4]) for r in range(4) for c in columns]
@@ -73,7 +76,8 @@ def test_batches_run_across_files_scans_and_the_end_of_a_shard(spark, sets, sche
 
 
 @pytest.mark.parametrize(
-    ("cell", "message"), [([1.0] * 3, "declared with shape"), (None, "not null"), (["a"] * 4, "cast")]
+    ("cell", "message"),
+    [([1.0] * 3, "declared with shape"), (None, "not null"), (["a"] * 4, "cast")],
 )
 def test_output_that_breaks_its_declaration_fails_the_feed(spark, sets, cell, message):
     def fill(batch):

@@ -101,4 +101,5 @@ def test_a_thin_strip_is_enlarged_in_little_more_memory_than_its_bytes():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert planes.shape == (3, 256, 25_600) and peak < 1.3 * planes.size
-    assert np.abs(planes[:, 7].T - pictures.resize(strip, 1, 25_600, pictures.triangle)[0]).max() <= 1
+    (expected,) = pictures.resize(strip, 1, 25_600, pictures.triangle)
+    assert np.abs(planes[:, 7].T - expected).max() <= 1

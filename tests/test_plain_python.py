@@ -23,7 +23,7 @@ def expect(spark, awkward_dir):
 
     def compare(query, rows):
         result = query(spark, awkward_dir)
-        named = (r if isinstance(r, dict) else dict(zip(result.columns, r, strict=True)) for r in rows)
+        named = (row if isinstance(row, dict) else dict(zip(result.columns, row)) for row in rows)
         assert_same_rows(records(result), descent.only(named, result.columns))
 
     return compare
@@ -49,7 +49,8 @@ def n_correct(params, rows):
 
 
 def best_of(trials):
-    ok = [t for t in trials if t["status"] == "ok" and t["loss"] is not None and math.isfinite(t["loss"])]
+    ok = [trial for trial in trials if trial["status"] == "ok" and trial["loss"] is not None]
+    ok = [trial for trial in ok if math.isfinite(trial["loss"])]
     best = min(ok, key=lambda trial: (trial["loss"], trial["trial_id"]), default={})
     return len(ok), best.get("trial_id"), best.get("lr"), best.get("loss")
 
@@ -57,7 +58,8 @@ def best_of(trials):
 def test_scans_and_caches_hand_back_their_rows(table, expect, awkward_dir):
     expect(datasets.scan_table, table("photos"))
     expect(datasets.select_columns, table("photo_uploads"))
-    splits, sound = dict(grouped(table("feature_vectors"), "split")), descent.sound_rows(awkward_dir)
+    splits = dict(grouped(table("feature_vectors"), "split"))
+    sound = descent.sound_rows(awkward_dir)
     placed = [
         row | {"set_size": len(splits[split,]), "shard": at % 2, "local_pos": at // 2}
         for split in ("train", "val")
@@ -65,11 +67,11 @@ def test_scans_and_caches_hand_back_their_rows(table, expect, awkward_dir):
     ]
     expect(datasets.materialize, placed)
     expect(batching.shard_rows, placed)
-    classes = {key: [row["label_index"] for row in sound if (row["split"],) == key] for key in splits}
+    classes = {key: [r["label_index"] for r in sound if (r["split"],) == key] for key in splits}
     sizes = [(*key, len(splits[key]), len(own), len(set(own))) for key, own in classes.items()]
     expect(datasets.dataset_size, sizes)
-    pairs = descent.only(sound, ["features", "label_index"])
-    expect(transforms.feature_label_pairs, [(r["sample_id"], pair) for r, pair in zip(sound, pairs)])
+    pairs = zip(sound, descent.only(sound, ["features", "label_index"]))
+    expect(transforms.feature_label_pairs, [(row["sample_id"], pair) for row, pair in pairs])
 
 
 def test_labels_are_listed_numbered_and_quarantined(spark, table, expect, awkward_dir):

@@ -75,7 +75,8 @@ def test_files_are_shuffled_once_between_the_table_and_a_workers_batches(
     sets = prepare_datasets(inputs.photos(spark, small_dir), "photo_id")
     plan = physical_plan(tensor_batches(spark, sets, CHANNEL_FIRST, Schedule(workers=2), shard=1))
     assert (sum(map(n_shuffles, written)), n_shuffles(plan)) == (1, 0)
-    assert len(re.findall(r"PartitionFilters: \[[^]]*shard#\d+ = 1", plan)) == plan.count("FileScan")
+    pruned = re.findall(r"PartitionFilters: \[[^]]*shard#\d+ = 1", plan)
+    assert len(pruned) == plan.count("FileScan") == 2
 
 
 def test_stacking_batches_shuffles_the_vectors_once(spark, small_dir):

@@ -79,10 +79,11 @@ def test_calibration_follows_the_estimator_past_a_failed_trial(spark, tables_dir
         bumps = sum(math.exp(-2 * (x - at) ** 2) * 2 / math.sqrt(2 * math.pi) for _, at in members)
         return (1 / 6 + bumps) / (len(members) + 1)
 
-    params, rows = descent.saved_head(tables_dir, "overshot")[0], descent.sound_rows(tables_dir, "val")
-    taken = [-10.0, -8.0, -7.0, -5.0]
+    params, _ = descent.saved_head(tables_dir, "overshot")
+    rows, taken = descent.sound_rows(tables_dir, "val"), [-10.0, -8.0, -7.0, -5.0]
     while True:
-        done = sorted((descent.assess(params * math.exp(x), rows)[0], x) for x in taken if x > -9.21)
+        allowed = (x for x in taken if math.exp(x) >= 0.0001)
+        done = sorted((descent.assess(params * math.exp(x), rows)[0], x) for x in allowed)
         if len(taken) == 12:
             break
         good, bad = done[: math.ceil(len(done) / 4)], done[math.ceil(len(done) / 4) :]

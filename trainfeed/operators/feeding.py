@@ -68,7 +68,8 @@ def cache_in_key_order(
     stretch_rows: int = BUCKET_ROWS,
 ) -> dict[str, CachedDataset]:
     """Deal each split to the workers in turn, by a unique whole-number key, and store it so."""
-    placed = with_key_offsets(rows.where(F.col("split").isin(*splits)), key, ["split"], stretch_rows)
+    wanted = rows.where(F.col("split").isin(*splits))
+    placed = with_key_offsets(wanted, key, ["split"], stretch_rows)
     return cache_shards(placed, [key], splits, workers, stretch_rows, cache_dir)
 
 

@@ -154,7 +154,7 @@ def _flat_totals(params: np.ndarray, features: np.ndarray, labels: np.ndarray) -
 
 
 def _whiten(row_mean: _RowMean, ridge: np.ndarray, n_classes: int) -> lbfgs.Preconditioner:
-    """Undo the inputs' second moments within groups of inputs, whose size grows with no square."""
+    """Undo the inputs' second moments within groups of inputs, which keeps the cost linear."""
     groups = np.split(np.arange(len(ridge)), range(_MOMENT_GROUP, len(ridge), _MOMENT_GROUP))
     ends = np.cumsum([len(group) ** 2 for group in groups])
 
@@ -166,4 +166,4 @@ def _whiten(row_mean: _RowMean, ridge: np.ndarray, n_classes: int) -> lbfgs.Prec
         np.linalg.inv(moments.reshape(len(group), -1) / n_classes + np.diag(ridge[group]))
         for group, moments in zip(groups, np.split(row_mean(second_moments, ends[-1]), ends))
     ]
-    return lambda slopes: np.hstack([slopes[:, g] @ inverse for g, inverse in zip(groups, inverses)])
+    return lambda slopes: np.hstack([slopes[:, at] @ part for at, part in zip(groups, inverses)])

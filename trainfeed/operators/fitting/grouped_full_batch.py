@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,10 @@ def fit_groups_full_batch(
         F.col(group).cast("long").alias("group"), F.col(key).alias("key"), "label_index", "features"
     ).dropna(subset="group")
     n_slices = F.ceil(F.count("*") / rows_within(slice_bytes, width)).alias("n_slices")
-    with default_settings(spark, CACHED_BLOCK_SETTINGS), folders.scratch_tables(spark, "fits") as pin:
+    with (
+        default_settings(spark, CACHED_BLOCK_SETTINGS),
+        folders.scratch_tables(spark, "group-states") as pin,
+    ):
         sizes = pin(rows.groupBy("group").agg(n_slices))
         own_slice = F.coalesce(F.pmod(F.xxhash64("key"), "n_slices"), F.lit(0))
         sliced = Lookup.measure(sizes.where("n_slices > 1"), "group").join_to(rows)
@@ -111,7 +115,7 @@ class _Tasks:
         """Take one group's step."""
         records = (record for batch in batches for record in buffers(batch))
         first = next(records)
-        sums = sum((np.frombuffer(later["sums"]) for later in records), np.frombuffer(first["sums"]))
+        sums = sum(np.frombuffer(record["sums"]) for record in chain([first], records))
         descent, n_rows = self._descent(first["state"]), int(sums[0])
         gradient = sums[2:].reshape(descent.params.shape) / n_rows
         descent.update(gradient, self.optimizer.rate, self.optimizer.momentum)

@@ -1,8 +1,8 @@
 """Exact mini-batch descent over a stored feed, on one or many workers, for one or many rates.
 
-The caller names how steps are taken, and the result is the same either way: ``"workers"`` makes each
-step a job that all workers share, and ``"relay"`` lets a single worker take many steps in each task.
-Validation is always a parallel scan.
+The caller names how steps are taken, and the result is the same either way: ``"workers"`` makes
+each step a job that all workers share, and ``"relay"`` lets a single worker take many steps in each
+task. Validation is always a parallel scan.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def fit_heads(
 def fit_heads_on_all_validation_rows(
     feed: Feed, optimizers: Sequence[Optimizer], schedule: Schedule, checkpoint_dir: str | None
 ) -> list[Fit]:
-    """``fit_heads`` with shared steps, but validating on every row once and not on whole batches."""
+    """``fit_heads`` with shared steps, validating on every row once, not on whole batches."""
     n_val = feed.cycles[VAL].n_rows
     if not n_val:
         raise ValueError("there are no validation rows")

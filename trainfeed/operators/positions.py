@@ -48,7 +48,8 @@ def in_random_order(
 
     ``n_rows``, the table's row count if it is already known, only sets the number of buckets.
     """
-    placed = with_random_offsets(rows, key, seed, groups, rows.count() if n_rows is None else n_rows)
+    n_rows = rows.count() if n_rows is None else n_rows
+    placed = with_random_offsets(rows, key, seed, groups, n_rows)
     return _ranked(placed, groups, random_order(key, seed))
 
 
@@ -92,7 +93,7 @@ def with_key_offsets(
 
 
 def in_even_stretches(rows: DataFrame, key: str, group: str, multiple: int) -> DataFrame:
-    """``in_key_order`` for a few named groups, also adding a ``stretch`` that lies in one partition.
+    """``in_key_order`` for a few named groups, adding a ``stretch`` that lies in one partition.
 
     Stretches begin at positions that ``multiple`` divides. They are found from the keys alone, so
     that whatever groups rows within a stretch needs no further shuffle.

@@ -6,7 +6,7 @@ Spark has no tensor type. A tensor is a flat array whose shape is kept in the co
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 

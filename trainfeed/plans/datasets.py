@@ -61,7 +61,7 @@ class Datasets:
         return len(self.train) + len(self.val)
 
     def read(self, spark: SparkSession, split: str) -> DataFrame:
-        """The ``split``, key, ``content``, ``label_index`` and ``position`` in the reading order."""
+        """The ``split``, key, ``content``, ``label_index`` and reading ``position`` of a set."""
         handle = {TRAIN: self.train, VAL: self.val}[split]
         position = (F.col("local_pos") * handle.n_shards + F.col("shard")).alias("position")
         named = F.lit(split).alias("split")

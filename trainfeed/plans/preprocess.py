@@ -85,7 +85,8 @@ def preprocess(
     ``seed`` gives other augmentations.
     """
     dictionary, photos = _encoded(table, key)
-    steps, options = recipe.steps(split), {"codec": codec, "seed": augmentation_seed(key, lap, seed)}
+    steps = recipe.steps(split)
+    options = {"codec": codec, "seed": augmentation_seed(key, lap, seed)}
     if statistic is None:
         if_bad = F.when(F.col("reason").isNotNull(), F.col("content"))
         checked = screen(photos.drop("reason"), codec).withColumn("content", if_bad)

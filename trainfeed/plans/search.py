@@ -1,4 +1,4 @@
-"""Searches for a learning rate, or any positive parameter, in recorded waves of parallel trials."""
+"""Searches for a learning rate, or any positive value, in recorded waves of parallel trials."""
 
 from __future__ import annotations
 
@@ -173,23 +173,32 @@ def search_objective(
         except Exception as error:
             return Outcome(value, math.nan, error=repr(error))
 
+    in_thread = inheritable_thread_target(journal.spark)(attempt)
     with ThreadPoolExecutor(parallelism) as threads:
         while (done := len(journal.trials)) < n_trials:
             size = min(parallelism, n_trials - done)
-            wave = list(starts[done : done + size])
-            ratios = _ratios(journal.spark, journal.trials, parzen) if len(wave) < size else {}
-            ratios = ratios or dict.fromkeys(parzen.candidates(), 1.0)
-            for _ in range(len(wave), size):
-                taken = [*wave, *(trial.lr for trial in journal.trials)]
-                free = {x: r for x, r in ratios.items() if not any(math.isclose(x, t) for t in taken)}
-                least = tuning.TIED_RATIO * max(free.values(), default=0)
-                wave += sorted(value for value, ratio in free.items() if ratio >= least)[:1]
+            wave = _filled_wave(journal, starts[done : done + size], size, parzen)
             if not wave:
                 break
-            journal.record(list(threads.map(inheritable_thread_target(journal.spark)(attempt), wave)))
+            journal.record(list(threads.map(in_thread, wave)))
     return journal.trials
 
 
+def _filled_wave(
+    journal: Journal, starts: Sequence[float], size: int, parzen: tuning.Parzen
+) -> list[float]:
+    """The starts, and then the best untaken candidates, ties to the lowest, up to ``size``."""
+    wave = list(starts)
+    ratios = _ratios(journal.spark, journal.trials, parzen) if len(wave) < size else {}
+    free = ratios or dict.fromkeys(parzen.candidates(), 1.0)
+    for _ in range(len(wave), size):
+        taken = [*wave, *(trial.lr for trial in journal.trials)]
+        free = {x: free[x] for x in free if not any(math.isclose(x, other) for other in taken)}
+        least = tuning.TIED_RATIO * max(free.values(), default=0)
+        wave += sorted(value for value, ratio in free.items() if ratio >= least)[:1]
+    return wave
+
+
 def _ratios(spark: SparkSession, trials: Sequence[Trial], parzen: tuning.Parzen) -> dict:
     """Each candidate's ratio of good to bad density; none until two trials have succeeded."""
     successes = _by_loss(trials)
@@ -198,7 +207,8 @@ def _ratios(spark: SparkSession, trials: Sequence[Trial], parzen: tuning.Parzen)
         [(0, trial.lr, position, len(successes)) for position, trial in enumerate(successes)],
         "search_id bigint, lr double, position bigint, group_size bigint",
     )
-    return dict(tuning.candidate_ratios(ranked, parzen).select("next_lr", "density_ratio").collect())
+    candidates = tuning.candidate_ratios(ranked, parzen)
+    return dict(candidates.select("next_lr", "density_ratio").collect())
 
 
 def _promising(spark: SparkSession, trials: Sequence[Trial], search: Search) -> list[float]:

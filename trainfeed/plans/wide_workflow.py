@@ -72,7 +72,8 @@ def run_wide_workflow(
     spark: SparkSession, table_path: str, cache_dir: str, output_dir: str, settings: WideSettings
 ) -> WideOutcome:
     """Run, or finish, all stages, and score the photos with the model as it is read back."""
-    recipe, network, key, workers = settings.recipe, settings.network, settings.key, settings.workers
+    recipe, network = settings.recipe, settings.network
+    key, workers = settings.key, settings.workers
     table = read_labelled(spark, table_path, key, settings.table_format)
     stages = Stages(spark, output_dir, f"{table_fingerprint(table)}, {settings.describe()}")
 

@@ -140,7 +140,8 @@ class _Workflow:
 
     def _train(self, _: str) -> dict:
         optimizer, folder = self.settings.recipe.optimizer, f"{self.stages.output_dir}/first-epochs"
-        fit = fit_head(self.feed, optimizer, self.one_worker, folder, self.settings.one_worker_method)
+        method = self.settings.one_worker_method
+        fit = fit_head(self.feed, optimizer, self.one_worker, folder, method)
         return {"metrics": _last_metrics(fit)}
 
     def _tune(self, _: str) -> dict:

@@ -39,7 +39,7 @@ SCAN_VERSIONED_TABLE_SQL = """
 
 
 def scan_versioned_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The album as it is now: the rows of the files that its log has added and not removed since."""
+    """The album as it is now: the rows of the files that its log last added, not removed."""
     rows, log = (inputs.table(spark, sf_dir, name) for name in ("album_rows", "album_log"))
     return snapshot(rows, log).drop("file_id")
 

@@ -90,7 +90,7 @@ def encode_labels_saved(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def last_quarantine(spark: SparkSession, table: str) -> CachedDataset:
-    """The rows of ``photos`` or ``photo_uploads`` that the latest encoding set aside, with reasons."""
+    """The rows of ``photos`` or ``photo_uploads`` that the latest encoding set aside, and why."""
     for folder in folders.finished_folders(spark, _quarantine_dir(spark), f"{table}-"):
         return CachedDataset.open(spark, folder)
     raise FileNotFoundError(f"{_quarantine_dir(spark)} holds no quarantine of {table}")

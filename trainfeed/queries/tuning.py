@@ -108,7 +108,7 @@ def tune_wide_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tune_custom_objective(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Calibrate an overconfident head: search the factor on its scores with the least validation loss.
+    """Calibrate an overconfident head: find the factor on its scores of least validation loss.
 
     Twelve trials run in pairs, each as a Spark job. The objective refuses factors below 0.0001,
     and the search goes on past such a failed trial.

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from trainfeed.sources import folders
 
-_READ_BUFFER_BYTES = 1 << 20
+_BUFFER_BYTES = 1 << 20
 
 
 def check_shard(shard: int, n_shards: int) -> None:
@@ -84,7 +84,7 @@ class CachedDataset:
         files = self.files[shard]
         for place, name in files[bisect_right(files, start, key=lambda file: file[0]) - 1 :]:
             path = f"{folder}/shard={shard}/{name}"
-            with pq.ParquetFile(path, filesystem=filesystem, buffer_size=_READ_BUFFER_BYTES) as file:
+            with pq.ParquetFile(path, filesystem=filesystem, buffer_size=_BUFFER_BYTES) as file:
                 for batch in file.iter_batches(max_rows, use_threads=False):
                     wanted, place = batch[max(0, start - place) :], place + len(batch)
                     if len(wanted):

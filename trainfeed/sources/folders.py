@@ -6,8 +6,10 @@ last marks the folder as finished, so a write that was stopped is never mistaken
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -29,14 +31,19 @@ _made_in_this_run: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without it."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without it.
+
+    It then gets a temporary folder, which is removed when the process ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trainfeed-"))
+    temporary = tempfile.mkdtemp(prefix="trainfeed-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
