@@ -22,6 +22,7 @@ ROWS = [
 def buckets(request, monkeypatch):
     if request.param != "few buckets":
         monkeypatch.setattr(lookup, "BROADCAST_ROWS", 1)
+        monkeypatch.setattr(positions, "MAX_BROADCAST_BYTES", 2_000)
 
 
 @pytest.fixture

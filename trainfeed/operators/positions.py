@@ -26,10 +26,13 @@ from trainfeed.sources import folders
 
 BUCKET_ROWS = 1 << 16
 MAX_CUTS = 1 << 18
+# Stored offsets are broadcast up to this measured size, which spares the rows a shuffle.
+MAX_BROADCAST_BYTES = 128 << 20
 
 _NULL = "cannot number a null key or group"
 _MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _KEY_BITS = 64
+_OFFSET_ROW_BYTES = 48
 # Keys are sparse if they take this many times the buckets that their number calls for.
 _SPARSE = 16
 # Buckets too many to collect are summed level by level, each window seeing at most 2^24 counts.
@@ -42,14 +45,19 @@ def in_key_order(rows: DataFrame, key: str, groups: Sequence[str] = ()) -> DataF
 
 
 def in_random_order(
-    rows: DataFrame, key: str, seed: int, groups: Sequence[str] = (), n_rows: int | None = None
+    rows: DataFrame,
+    key: str,
+    seed: int,
+    groups: Sequence[str] = (),
+    n_rows: int | None = None,
+    bucket_rows: int | None = None,
 ) -> DataFrame:
     """Number each group's rows in a shuffled order that depends only on ``key`` and the seed.
 
-    ``n_rows``, the table's row count if it is already known, only sets the number of buckets.
+    ``n_rows``, the table's row count if it is known, and ``bucket_rows`` only size the buckets.
     """
     n_rows = rows.count() if n_rows is None else n_rows
-    placed = with_random_offsets(rows, key, seed, groups, n_rows)
+    placed = with_random_offsets(rows, key, seed, groups, n_rows, bucket_rows)
     return _ranked(placed, groups, random_order(key, seed))
 
 
@@ -182,6 +190,9 @@ def _with_offsets(
         if few is None:
             levels = math.ceil(bucket_bits / _LEVEL_BITS)
             offsets = folders.pin(_offsets_by_level(sizes, groups, levels), "offsets")
+            row_bytes = _OFFSET_ROW_BYTES + F.octet_length(F.concat_ws("", *keys))
+            if (offsets.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+                offsets = F.broadcast(offsets)
         else:
             offsets = F.broadcast(rows.sparkSession.createDataFrame(_few_offsets(few, groups)))
     finally:

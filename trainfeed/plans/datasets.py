@@ -120,5 +120,5 @@ def _cache_by_shard(
     n_rows, cores = usable.count(), usable.sparkSession.sparkContext.defaultParallelism
     stretch_rows = n_rows // max(cores, expected_bytes(screened) // STRETCH_BYTES) + 1
     seeded = usable.withColumn("seed", augmentation_seed(key, seed=seed))
-    placed = with_random_offsets(seeded, key, seed, ["split"], n_rows, stretch_rows // 4 + 1)
+    placed = with_random_offsets(seeded, key, seed, ["split"], n_rows, stretch_rows // 2 + 1)
     return cache_shards(placed, random_order(key, seed), [TRAIN, VAL], workers, stretch_rows, path)

@@ -86,6 +86,8 @@ class CachedDataset:
             path = f"{folder}/shard={shard}/{name}"
             with pq.ParquetFile(path, filesystem=filesystem, buffer_size=_BUFFER_BYTES) as file:
                 for batch in file.iter_batches(max_rows, use_threads=False):
+                    if batch["local_pos"][0].as_py() != place:
+                        raise ValueError(f"{path} is not in reading order")
                     wanted, place = batch[max(0, start - place) :], place + len(batch)
                     if len(wanted):
                         own = pa.repeat(pa.scalar(shard, pa.int32()), len(wanted))
