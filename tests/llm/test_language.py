@@ -71,6 +71,13 @@ def test_a_rare_language_survives_sampling_and_the_model_stays_bounded(spark):
     assert model.predict(["zuки zuzu", "figö"]).field("lang_pred").to_pylist() == ["bb", "aa"]
 
 
+def test_bytes_that_are_not_utf8_part_words(spark):
+    # Deliberately corrupted for the test.
+    broken = spark.sql("SELECT 1L AS doc_id, concat('zuzu', string(X'FFC3'), 'zuки') AS text")
+    model = fit_language_model(labelled(spark, TRAINING))
+    assert identify_languages(broken, model).first().lang_pred == "bb"
+
+
 def test_with_nothing_learned_every_text_is_undetermined(spark):
     model = fit_language_model(labelled(spark, []))
     assert tuples(identify_languages(frame(spark, [(1, "text")]), model)) == [(1, "und", 0.0)]

@@ -23,8 +23,8 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A string column with nulls made empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A string column with nulls made empty, and bytes that are not UTF-8 replaced."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def row_key() -> list[Column]:

@@ -125,7 +125,7 @@ def _with_cuts(docs: DataFrame, units: Units) -> DataFrame:
         return pa.array(cuts, pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN_TYPE))]))
 
     rows = frames.keyed_rows(docs).join(_later_occurrences(docs, units), _DOCUMENT, "left")
-    cut = cut_spans(F.when(F.isnotnull("spans"), F.col("row.text")), "spans")
+    cut = cut_spans(F.when(F.isnotnull("spans"), frames.text_or_empty("row.text")), "spans")
     return rows.select("row", frames.once(F.struct(cut.alias("cut"))))
 
 
