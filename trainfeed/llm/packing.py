@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from trainfeed.llm import frames, tokens
 from trainfeed.llm.packing_plan import Run, plan_windows
 from trainfeed.llm.words import owners, ranges
-from trainfeed.operators.positions import in_random_order
+from trainfeed.operators.positions import BUCKET_ROWS, in_random_order
 from trainfeed.runtime import local_table
 from trainfeed.sources import folders
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = "size long, first_rank long, end_rank long, per_window long, first_sequence long"
+# One length may hold most pieces, so even a small corpus is ranked in this many parts.
+_LEAST_BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class Packing:
         described = ["doc_id", "start", "length", "doc_tokens"]
         pieces = self.pieces.select(*described, "size", "piece_key", payload.alias("payload"))
         n_pieces = sum(len(run.sizes) * run.repeats for run in self.runs)
-        ranked = in_random_order(pieces, "piece_key", self.seed, ["size"], n_pieces)
+        bucket_rows = min(BUCKET_ROWS, n_pieces // _LEAST_BUCKETS + 1)
+        ranked = in_random_order(pieces, "piece_key", self.seed, ["size"], n_pieces, bucket_rows)
         # The slots are bounded by the square of the cells in a window, whatever the corpus.
         slots = F.broadcast(local_table(pieces.sparkSession, _slots(self.runs), _SLOTS))
         sequence_id = F.expr("first_sequence + (position - first_rank) div per_window")
