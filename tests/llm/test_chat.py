@@ -68,9 +68,12 @@ def test_a_new_layout_is_only_data_and_turns_keep_their_order(spark):
     assert [row.text for row in found.collect()] == list("abcdef")
 
 
-def test_a_small_conversation_is_rendered_and_masked(spark):
+def test_a_small_conversation_is_rendered_and_masked_with_one_shuffle(spark):
     rows = [(1, 1, "assistant", "🙂</s>"), (1, 0, "user", "Hi")]
-    (found,) = format_conversations(turns_frame(spark, rows)).collect()
+    formatted = format_conversations(turns_frame(spark, rows))
+    whole, rejoined = physical_plan(audit_conversations(formatted)).split("\n   +- ")
+    assert whole.count("Exchange hashpartitioning") == 1 and "LocalTableScan <empty>" in rejoined
+    (found,) = formatted.collect()
     assert found.text == (
         "<|im_start|>user<|im_sep|>Hi<|im_end|><|im_start|>assistant<|im_sep|>🙂<␛/s><|im_end|>"
     )

@@ -6,11 +6,14 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainfeed.llm import frames
 from trainfeed.operators.positions import in_sorted_order
+from trainfeed.sources import folders
+
+_TURN_ORDER = ("unplaced", "turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,29 @@ class Template:
         restored = F.regexp_replace(text, f"(?s){re.escape(self.escape)}(.)", "$1")
         return F.when(text.contains(self.escape), restored).otherwise(text)
 
+    def render(self, turns: Column, loss_roles: Sequence[str]) -> Column:
+        """The ``text`` and ``loss_spans`` of a list of turns, each with a ``role`` and ``text``."""
+
+        def piece(turn: Column) -> Column:
+            header = F.concat(F.lit(self.start), self.escaped(turn["role"]), F.lit(self.separator))
+            return F.struct(header.alias("header"), self.escaped(turn["text"]).alias("body"))
+
+        def joined(pieces: Column) -> Column:
+            def span(sizes: Column, at: Column) -> Column:
+                before = F.aggregate(F.slice(sizes, 1, at), F.lit(0), lambda total, n: total + n)
+                start = before + F.length(pieces[at]["header"])
+                return F.struct(start.alias("start"), F.length(pieces[at]["body"]).alias("length"))
+
+            texts = F.transform(pieces, lambda p: F.concat(p["header"], p["body"], F.lit(self.end)))
+            places = F.transform(turns, lambda turn, at: F.when(turn["role"].isin(*loss_roles), at))
+            spans = frames.let(
+                F.transform(texts, lambda text: F.length(text)),
+                lambda sizes: F.transform(F.array_compact(places), lambda at: span(sizes, at)),
+            )
+            return F.struct(F.array_join(texts, "").alias("text"), spans.alias("loss_spans"))
+
+        return frames.let(F.transform(turns, piece), joined)
+
     def parse(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted text."""
 
@@ -82,10 +108,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows ``conv_id``, ``turn`` (of any ordered type), ``role`` and ``text``.
 
-    Gives ``conv_id``, ``segment``, the formatted ``text``, and ``loss_spans``: the 0-based
-    ``start`` and the ``length``, in code points, of the escaped text of each turn whose role is in
-    ``loss_roles``. A conversation takes one row for every ``turns_per_segment`` turns, so that none
-    is too large for a task; its segments put end to end are its whole text.
+    Gives ``conv_id``, ``segment``, ``n_segments``, the formatted ``text``, and ``loss_spans``: the
+    0-based ``start`` and the ``length``, in code points, of the escaped text of each turn whose
+    role is in ``loss_roles``. A conversation takes one row for every ``turns_per_segment`` turns,
+    so that none is too large for a task; its segments put end to end are its whole text. The turns
+    are counted first, and those of ordinary conversations are then shuffled once.
 
     Null roles and texts are empty. Null turns come last, ties are ordered by role and text, and
     repeated rows each count. Rows with a null ``conv_id`` form one conversation. Other columns are
@@ -93,44 +120,34 @@ def format_conversations(
     """
     prepared = turns.select(
         "conv_id",
-        F.to_json(F.struct("conv_id")).alias("conversation"),
         F.isnull("turn").alias("unplaced"),
         "turn",
         frames.text_or_empty("role").alias("role"),
         frames.text_or_empty().alias("text"),
     )
-    numbered = in_sorted_order(prepared, ["unplaced", "turn", "role", "text"], ["conversation"])
-    role = template.escaped(F.col("role"))
-    rendered = numbered.select(
+    rendered = frames.once(template.render(F.col("turns"), loss_roles))
+    segments = _segments(prepared, turns_per_segment)
+    return segments.select("conv_id", "segment", "n_segments", rendered)
+
+
+def _segments(turns: DataFrame, size: int) -> DataFrame:
+    """Each segment's ``turns`` in order. Long conversations are numbered by a cluster-wide sort."""
+    key = F.xxhash64("conv_id")
+    counts = turns.groupBy(key.alias("key")).count()
+    long = folders.pin(counts.where(F.col("count") > size).select("key"), "long-conversations")
+    among_long = frames.broadcast_if_few(long), key == F.col("key")
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+    whole = turns.join(*among_long, "left_anti").groupBy("conv_id").agg(in_order)
+    whole = whole.selectExpr("conv_id", "0L AS segment", "1L AS n_segments", "turns")
+    if long.isEmpty():
+        return whole
+    named = turns.join(*among_long, "left_semi").withColumn("name", F.to_json(F.struct("conv_id")))
+    parts = in_sorted_order(named, _TURN_ORDER, ["name"]).groupBy(
         "conv_id",
-        F.floor(F.col("position") / turns_per_segment).alias("segment"),
-        "position",
-        F.col("role").isin(*loss_roles).alias("in_loss"),
-        F.concat(F.lit(template.start), role, F.lit(template.separator)).alias("header"),
-        template.escaped(F.col("text")).alias("body"),
-    )
-    length, closing = F.length("body").cast("long"), len(template.end)
-    in_segment = Window.partitionBy("conv_id", "segment").orderBy("position")
-    start = F.sum(F.length("header") + length + closing).over(in_segment) - closing - length
-    piece = F.struct(
-        start.alias("start"),
-        length.alias("length"),
-        "in_loss",
-        F.concat("header", "body", F.lit(template.end)).alias("text"),
-    )
-    in_loss = F.filter("pieces", lambda one: one["in_loss"])
-    spans = F.transform(in_loss, lambda one: one.dropFields("in_loss", "text"))
-    return (
-        rendered.select("conv_id", "segment", piece.alias("piece"))
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-        .select(
-            "conv_id",
-            "segment",
-            F.array_join("pieces.text", "").alias("text"),
-            spans.alias("loss_spans"),
-        )
+        F.floor(F.col("position") / size).alias("segment"),
+        F.ceil(F.col("group_size") / size).alias("n_segments"),
     )
+    return whole.union(parts.agg(in_order))
 
 
 def audit_conversations(formatted: DataFrame, template: Template = Template()) -> DataFrame:
@@ -146,20 +163,20 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
     masked = template.masked_text(text, F.col("loss_spans"))
-    read_back = F.struct("segment", lines.alias("lines"), masked.alias("masked"))
+    read_back = F.struct(
+        "segment", lines.alias("lines"), masked.alias("masked"), F.length(text).alias("chars")
+    )
+    alone = frames.once(F.struct(F.array(read_back).alias("segments")))
+    together = F.sort_array(F.collect_list(read_back)).alias("segments")
+    whole = formatted.where("n_segments = 1").select("conv_id", alone)
+    rejoined = formatted.where("n_segments > 1").groupBy("conv_id").agg(together)
     all_lines, all_masked = F.flatten("segments.lines"), F.array_join("segments.masked", "")
-    return (
-        formatted.groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(read_back)).alias("segments"),
-            F.sum(F.length(text)).alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            F.size(all_lines).cast("long").alias("n_turns"),
-            F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
-            F.length(all_masked).cast("long").alias("loss_chars"),
-            F.sha2(all_masked, 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+    chars = F.aggregate("segments.chars", F.lit(0).cast("long"), lambda total, n: total + n)
+    return whole.union(rejoined).select(
+        "conv_id",
+        F.size(all_lines).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
+        F.length(all_masked).cast("long").alias("loss_chars"),
+        F.sha2(all_masked, 256).alias("loss_sha256"),
+        chars.alias("formatted_chars"),
     )
