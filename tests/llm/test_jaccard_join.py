@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, VERY_LONG, cluttered, edited, frame, ordered, prose, tuples
 from tests.support.compare import table_records
-from trainfeed.llm import queries
+from trainfeed.llm import frames, queries
 from trainfeed.llm.components import component_roots
 from trainfeed.llm.forest import Forest
 from trainfeed.llm.jaccard_join import jaccard_join, keep_one_per_class
@@ -67,6 +67,14 @@ def test_classes_alone_find_the_links_between_blocks(spark):
     assert tuples(join.class_ids()) == ordered(row[:2] for row in classes_plainly(rows))
 
 
+def test_thousands_of_copies_and_of_empty_texts_need_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    base = prose("copied", 100)
+    rows = [(0, edited(base, 50)), *((key, base if key % 2 else "") for key in range(1, 8_001))]
+    expected = [(key, 0, 4_000) if text else (key, key, 0) for key, text in rows]
+    assert tuples(jaccard_join(frame(spark, rows)).classes()) == ordered(expected)
+
+
 def test_odd_rows_are_classed_and_filtered(spark):
     rows = [*ODD_ROWS, (8, edited(VERY_LONG, 50_000)), (9, prose("twice", 60))]
     docs = cluttered(frame(spark, rows))

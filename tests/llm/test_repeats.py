@@ -57,6 +57,13 @@ def test_a_passage_pasted_into_lines_is_cut_and_its_surroundings_stay(spark):
         assert_offsets_explain(rows[key], row)
 
 
+def test_a_passage_in_thousands_of_documents_stays_in_the_first_alone(spark):
+    passage = prose("everywhere", 55)
+    rows = [(key, f"a{key} {passage} z{key}") for key in range(4_000)]
+    expected = [rows[0], *((key, f"a{key} z{key}") for key, _ in rows[1:])]
+    assert tuples(remove_repeats(frame(spark, rows)), "doc_id", "text") == ordered(expected)
+
+
 def test_passages_are_cut_to_the_word_at_the_edges_of_a_text_and_within_it(spark):
     rows, expected = [], []
     for n in range(0, 40, 4):

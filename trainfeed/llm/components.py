@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainfeed.llm.frames import broadcast_if_few
+from trainfeed.llm.frames import look_up
 
 
 def component_roots(edges: DataFrame, pin: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -20,12 +20,9 @@ def component_roots(edges: DataFrame, pin: Callable[[DataFrame], DataFrame]) ->
     """
     while True:
         parents = pin(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
-        lookup = broadcast_if_few(parents)
-        joined = (
-            edges.join(lookup.toDF("high", "above_high"), "high")
-            .join(lookup.toDF("low", "above_low"), "low", "left")
-            .withColumn("to_parent", F.col("low") == F.col("above_high"))
-        )
+        joined = look_up(edges, parents.toDF("high", "above_high"), ["high"])
+        joined = look_up(joined, parents.toDF("low", "above_low"), ["low"], "left")
+        joined = joined.withColumn("to_parent", F.col("low") == F.col("above_high"))
         if joined.where("NOT to_parent OR above_low IS NOT NULL").isEmpty():
             return parents
         ends = F.expr("if(to_parent, high, above_high)"), F.coalesce("above_low", "low")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +15,11 @@ from trainfeed.runtime import map_batches, ship_package
 
 SLICE_BYTES = 1 << 18
 BROADCAST_ROWS = 1 << 20
+SALT_ROWS = 1 << 10
+MAX_HOT_KEYS = 1 << 12
+
+_MAX_SALTS = 1 << 14
+_DRAWS_PER_SALT = 16
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -54,11 +59,47 @@ def once(fields: Column) -> Column:
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Mark a stored table of a few numbers per row for broadcast, if counting shows it small.
 
-    A larger one is joined by a shuffle of both sides, whose hot keys adaptive execution splits.
+    A larger one is joined by a shuffle of both sides. Where a key may be hot, use ``look_up``.
     """
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def look_up(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table of a few numbers per key: by broadcast if it is small, else salted."""
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return join_salted(rows, stored, keys, how)
+
+
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which no key of ``rows`` can swamp a task.
+
+    The rows of a frequent key are dealt into parts of about ``SALT_ROWS``, and each part meets its
+    own copy of the key's row in ``per_key``. A sample finds those keys, so ``rows`` is read twice
+    and should be stored. It only steers the shuffle: the result is that of the plain join. Beyond
+    the ``MAX_HOT_KEYS`` most frequent keys, none holds more than one row in as many.
+    """
+    salts = F.least(F.ceil(F.count("*") / _DRAWS_PER_SALT), F.lit(_MAX_SALTS)).alias("n_salts")
+    drawn = rows.select(*keys).sample(_DRAWS_PER_SALT / SALT_ROWS, seed=0)
+    counted = drawn.groupBy(*keys).agg(salts).where("n_salts > 1")
+    hottest = counted.orderBy(F.desc("n_salts")).limit(MAX_HOT_KEYS).toArrow()
+    if not len(hottest):
+        return rows.join(per_key, list(keys), how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hottest, counted.schema))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").select(*side.columns, salt.alias("salt"))
+
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copied = salted(per_key, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+
+
 def slices(strings: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of strings that hold at most ``limit`` bytes besides their last string."""
     sizes = pc.binary_length(strings).to_numpy().astype(np.int64)

@@ -64,7 +64,7 @@ class JaccardJoin:
             reports = pin(self._links(self._every_tile()))
             totals = reports.groupBy("node").agg(F.sum("links").alias("links"))
             nodes = folders.pin(totals.join(_roots(reports, pin), "node", "left"), "classes")
-        return self.members.join(frames.broadcast_if_few(nodes), "node", "left").select(
+        return frames.look_up(self.members, nodes, ["node"], "left").select(
             "doc_id",
             F.coalesce("root", "node").alias("class_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
@@ -84,7 +84,7 @@ class JaccardJoin:
                 reports = pin(self._links(_tiles_of_outsiders(crowds, roots, pin)))
                 roots = _roots(reports.drop("links").union(roots), pin)
             roots = folders.pin(roots, "classes")
-        classed = self.members.join(frames.broadcast_if_few(roots), "node", "left")
+        classed = frames.look_up(self.members, roots, ["node"], "left")
         return classed.select("doc_id", F.coalesce("root", "node").alias("class_id"))
 
     def pairs(self) -> DataFrame:
@@ -164,14 +164,16 @@ def jaccard_join(
             .groupBy("digest", "n_words", "labels")
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         )
-        members = signed.join(nodes.select("digest", "node", "copies"), "digest", "left").select(
+        ids, named = signed.select("digest", "doc_id"), nodes.select("digest", "node", "copies")
+        members = frames.join_salted(ids, named, ["digest"], "left").select(
             "doc_id",
             F.coalesce("node", "doc_id").alias("node"),
             F.coalesce("copies", F.lit(1)).alias("copies"),
         )
         leaves = pin(_matching_leaves(_sorted_tries(nodes, forest), depths))
+        subtrees = pin(_subtrees(leaves, block_texts))
         placed = pin(
-            leaves.join(pin(_subtrees(leaves, block_texts)), ["tree", "prefix"])
+            frames.join_salted(leaves.drop("n_words"), subtrees, ["tree", "prefix"])
             .groupBy("node")
             .agg(F.collect_list(F.struct("tree", "prefix", "n_blocks")).alias("subtrees"))
         )
@@ -296,7 +298,7 @@ def _tiles_of_outsiders(crowds: DataFrame, roots: DataFrame, pin: Pin) -> DataFr
     n_blocks, inside = F.col("n_blocks"), F.col("root") == F.col("largest")
     extra = F.ceil(F.col("share_outside") * n_blocks)
     block = F.when(inside, _block(n_blocks)).otherwise(n_blocks + _block(extra))
-    marked = classed.join(frames.broadcast_if_few(largest), "prefix")
+    marked = frames.look_up(classed, largest, ["prefix"])
     return _tiles(marked, block, F.when(inside, n_blocks).otherwise(0), n_blocks + extra - 1)
 
 

@@ -143,14 +143,14 @@ def _later_occurrences(docs: DataFrame, units: Units) -> DataFrame:
     with folders.scratch_tables(docs.sparkSession, "repeats") as pin:
         found = pin(frames.map_texts(texts, hash_units, _UNITS))
         repeated = pin(found.dropna().groupBy("digest").count().where("count > 1").select("digest"))
-        suspects = pin(found.join(repeated, "digest", "left_semi"))
+        suspects = pin(frames.join_salted(found.dropna(), repeated, ["digest"], "left_semi"))
         earliest = pin(suspects.groupBy(*unit).agg(F.min(place).alias("source")))
-        later = suspects.join(earliest, unit).where(place > F.col("source")).drop(*unit)
-        later = pin(later.withColumn("outermost", _is_outermost_window()))
+        later = frames.join_salted(suspects, earliest, unit).where(place > F.col("source"))
+        later = pin(later.drop(*unit).withColumn("outermost", _is_outermost_window()))
         outermost = later.where("outermost")
         around = pin(_surroundings(texts, pin(outermost.select("source.*").distinct()), units))
         spans = (
-            outermost.join(around, "source")
+            frames.join_salted(outermost, around, ["source"])
             .unionByName(later.where("NOT outermost"), allowMissingColumns=True)
             .unionByName(found.where("digest IS NULL"), allowMissingColumns=True)
             .groupBy(*_DOCUMENT)
