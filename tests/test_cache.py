@@ -113,3 +113,18 @@ def test_unsuitable_tables_fail_clearly(spark, small_dir):
         select_labelled(photos.drop("label"), "photo_id")
     with pytest.raises(TableError, match="must be binary"):
         select_labelled(photos.withColumn("content", F.lit("text")), "photo_id")
+
+
+def test_tables_pinned_in_a_block_go_with_it_even_if_it_fails(spark):
+    def is_stored(files):
+        return all(folders.exists(spark, path) for path in files)
+
+    before = folders.pin(spark.range(3), "before").inputFiles()
+    with pytest.raises(RuntimeError, match="stopped"), folders.temporary_pins(spark):
+        with folders.temporary_pins(spark):
+            inner = folders.pin(spark.range(3), "inner").inputFiles()
+        outer = folders.pin(spark.range(3), "outer").inputFiles()
+        assert is_stored(outer) and not is_stored(inner)
+        raise RuntimeError("stopped")
+    after = folders.pin(spark.range(3), "after").inputFiles()
+    assert is_stored(before) and is_stored(after) and not is_stored(outer)

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from urllib.parse import quote
 
@@ -28,6 +29,7 @@ _MANIFEST = "_manifest.json"
 # Parquet otherwise measures a page only after 100 rows, which of pictures is far too many.
 _WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 _made_in_this_run: set[str] = set()
+_pin_folder: ContextVar[str | None] = ContextVar("pin_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -84,7 +86,21 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 def pin(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to the shared folder and read them back: a lineage cut that outlives executors."""
-    return write_and_reopen(rows, new_folder(rows.sparkSession, name))
+    return write_and_reopen(rows, new_folder(rows.sparkSession, name, _pin_folder.get()))
+
+
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the tables that this thread pinned in it.
+
+    An operator's result may read such tables, so write or collect it inside the block.
+    """
+    with scratch_folder(spark, "pins") as folder:
+        outer = _pin_folder.set(folder)
+        try:
+            yield
+        finally:
+            _pin_folder.reset(outer)
 
 
 @contextmanager
