@@ -60,6 +60,30 @@ def test_a_crowd_of_near_copies_is_split_into_tiles_and_loses_no_link(spark):
     assert tuples(join.pairs()) == ordered((*pair, value) for pair, value in expected.items())
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    class CountingForest(Forest):
+        def similarities(self, texts):
+            compared.add(len(texts) * (len(texts) - 1) // 2)
+            return super().similarities(texts)
+
+    base = prose("crowd", 200)
+    rows = [(key, f"{base} serial{key % 400}") for key in range(10, 460)]
+    rows += [(key, edited(base, *range(10, 10 * (key + 3), 10))) for key in range(5)]
+    tight = jaccard_join(frame(spark, rows[:-5]), forest=CountingForest(), block_texts=16)
+    assert tuples(tight.classes()) == ordered((key, 10, 449) for key, _ in rows[:-5])
+    assert compared.value < 400
+    with_fringe = jaccard_join(frame(spark, rows), block_texts=16)
+    assert tuples(with_fringe.classes()) == classes_plainly(rows)
+
+
+def test_similarities_to_one_text_are_a_row_of_all_similarities():
+    texts = [prose(0, 40), prose(0, 30), edited(prose(0, 40), 7), "a b", prose(1, 9) * 3]
+    for pivot, row in enumerate(Forest().similarities(texts)):
+        assert Forest().similarities_to(pivot, texts).tolist() == row.tolist()
+
+
 def test_classes_alone_find_the_links_between_blocks(spark):
     draws, base = Random(1), prose("crowd", 150)
     rows = [(key, edited(base, *draws.sample(range(150), 1 + key % 5))) for key in range(40)]

@@ -66,10 +66,7 @@ class Forest:
 
     def similarities(self, texts: Sequence[str]) -> np.ndarray:
         """The exact Jaccard similarity of every two of a bounded number of texts with words."""
-        hashes, counts = self.shingles(Words(texts))
-        n_texts, number = len(texts), np.unique(hashes, return_inverse=True)[1]
-        cells = np.sort(number * n_texts + owners(counts))
-        shingle, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], n_texts)
+        n_texts, (shingle, text) = len(texts), self._shingle_sets(texts)
         sizes, shared = np.bincount(text, minlength=n_texts), np.bincount(shingle)[shingle] > 1
         column, text = np.cumsum(np.diff(shingle[shared], prepend=-1) > 0) - 1, text[shared]
 
@@ -82,6 +79,19 @@ class Forest:
         np.fill_diagonal(common, sizes)
         return common / (sizes[:, None] + sizes - common)
 
+    def similarities_to(self, pivot: int, texts: Sequence[str]) -> np.ndarray:
+        """Row ``pivot`` of ``similarities``, without the cost of the others."""
+        shingle, text = self._shingle_sets(texts)
+        sizes = np.bincount(text, minlength=len(texts))
+        common = np.bincount(text, np.isin(shingle, shingle[text == pivot]), len(texts))
+        return common / (sizes[pivot] + sizes - common)
+
+    def _shingle_sets(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a shingle's number and a text that has it, in that order."""
+        hashes, counts = self.shingles(Words(texts))
+        cells = np.sort(np.unique(hashes, return_inverse=True)[1] * len(texts) + owners(counts))
+        return np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+
 
 def matched_digits(paths: np.ndarray) -> np.ndarray:
     """For sorted leaves, the longest prefix that each shares with any other: a neighbour's.

@@ -6,11 +6,14 @@
    is. Leaves that match no neighbour at the depth that the recall target asks for drop out.
 3. The other nodes meet in their subtrees. A large subtree is cut into blocks, and a task takes a
    *tile* of two blocks, so no task ever holds more than a bounded number of texts.
-4. Each tile verifies its pairs exactly and reports one row per node, not one per pair.
+4. In a crowd of near copies, each text is first compared with one central text. The Jaccard
+   distance obeys the triangle inequality, so those within half the allowed distance of it are all
+   linked to each other. Such a *clique* is counted, and needs no tiles among its own nodes.
+5. Each tile verifies its pairs exactly and reports one row per node, not one per pair.
 
 Words are what white space parts, in lower case. Only step 2 is left to chance; every link reported
-is a true one. To count links exactly, a crowd of ``n`` different texts that are nearly all alike
-costs ``n ** 2`` comparisons, which are spread over its tiles. Classes alone do not.
+is a true one. To count links exactly, the texts of a crowd that lie outside its clique are compared
+with all the others, in tiles that spread over the cluster. Classes alone spare most of that too.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from trainfeed.sources import folders
 
 BLOCK_WORDS = 1 << 17
 
-_CARRIED = ("node", "copies", "labels", "text")
+_CARRIED = ("node", "root", "copies", "labels", "text")
 
 Pin = Callable[[DataFrame], DataFrame]
 Report = Callable[[pa.Table, np.ndarray, np.ndarray], dict[str, np.ndarray]]
@@ -45,7 +48,8 @@ class JaccardJoin:
     """The stored state of a join, from which classes or pairs are read.
 
     ``members`` has each ``doc_id``, its ``node`` (the least id with the same words) and the node's
-    number of ``copies``. ``candidates`` has the nodes that share a subtree with another.
+    number of ``copies``. ``candidates`` has the nodes that share a subtree with another, each with
+    the share of a block that it fills as ``load``.
     """
 
     members: DataFrame
@@ -61,7 +65,7 @@ class JaccardJoin:
         is what links connect, directly or not, and is named after its least id.
         """
         with folders.scratch_tables(self.members.sparkSession, "jaccard-links") as pin:
-            reports = pin(self._links(self._every_tile()))
+            reports = self._all_links(pin)
             totals = reports.groupBy("node").agg(F.sum("links").alias("links"))
             nodes = folders.pin(totals.join(_roots(reports, pin), "node", "left"), "classes")
         return frames.look_up(self.members, nodes, ["node"], "left").select(
@@ -79,9 +83,9 @@ class JaccardJoin:
         with folders.scratch_tables(self.members.sparkSession, "jaccard-links") as pin:
             block = _block("n_blocks")
             roots = _roots(pin(self._links(_tiles(self._leaves(), block, block, block))), pin)
-            crowds = self._leaves().where("n_blocks > 1")
+            crowds = self._leaves(roots).where("n_blocks > 1")
             if not crowds.isEmpty():
-                reports = pin(self._links(_tiles_of_outsiders(crowds, roots, pin)))
+                reports = pin(self._links(_tiles_of_outsiders(crowds, pin)))
                 roots = _roots(reports.drop("links").union(roots), pin)
             roots = folders.pin(roots, "classes")
         classed = frames.look_up(self.members, roots, ["node"], "left")
@@ -96,13 +100,42 @@ class JaccardJoin:
             return {"left_id": nodes[left], "right_id": nodes[right], "similarity": found}
 
         schema = "left_id long, right_id long, similarity double"
-        return self._verify(self._every_tile(), per_pair, schema)
-
-    def _leaves(self) -> DataFrame:
-        return self.candidates.select(*_CARRIED, F.inline("subtrees"))
-
-    def _every_tile(self) -> DataFrame:
-        return _tiles(self._leaves(), _block("n_blocks"), F.lit(0), F.col("n_blocks") - 1)
+        return self._verify(_every_tile(self._leaves()), per_pair, schema)
+
+    def _leaves(self, roots: DataFrame | None = None) -> DataFrame:
+        """Each node in each of its subtrees. Nodes that share a ``root`` will not be compared."""
+        nodes = self.candidates.withColumn("root", F.col("node"))
+        if roots is not None:
+            nodes = self.candidates.join(frames.broadcast_if_few(roots), "node", "left")
+            nodes = nodes.withColumn("root", F.coalesce("root", "node"))
+        return nodes.select(*_CARRIED, F.inline("subtrees"))
+
+    def _all_links(self, pin: Pin) -> DataFrame:
+        """Stored reports like those of ``_links``, which together count every link once."""
+        if self._leaves().where("n_blocks > 1").isEmpty():
+            return pin(self._links(_every_tile(self._leaves())))
+        cliques = pin(self._cliques(pin))
+        leaves = self._leaves(cliques.select("node", F.col("low").alias("root")))
+        small, crowds = leaves.where("n_blocks = 1"), leaves.where("n_blocks > 1")
+        tiles = _every_tile(small).unionByName(_tiles_of_outsiders(crowds, pin))
+        return pin(self._links(tiles)).union(cliques)
+
+    def _cliques(self, pin: Pin) -> DataFrame:
+        """Each ``node`` of a clique, the least node there as ``low``, and its ``links`` there."""
+        forest, close = self.forest, (1 + self.threshold) / 2
+
+        def near_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = pa.Table.from_batches(batches)
+            pivot = block["node"].index(block["pivot"][0]).as_py()
+            near = forest.similarities_to(pivot, block["text"].to_pylist()) > close
+            near[pivot] = block["block"][0].as_py() == 0
+            return iter(block.select(["pivot", "node", "copies"]).filter(near).to_batches())
+
+        blocks, schema = _pivot_blocks(self.candidates, pin), "pivot long, node long, copies long"
+        near = pin(map_sorted_groups(blocks, ["pivot", "block"], "node", near_pivot, schema))
+        sizes = near.groupBy("pivot").agg(F.min("node").alias("low"), F.sum("copies").alias("size"))
+        counted = frames.look_up(near, pin(sizes), ["pivot"])
+        return counted.select("node", "low", (F.col("size") - F.col("copies")).alias("links"))
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Per tile, each linked ``node``, its ``links`` and the least node it reaches, ``low``."""
@@ -121,6 +154,8 @@ class JaccardJoin:
             tile = pa.Table.from_batches(batches)
             labels = _digits(tile["labels"]).reshape(len(tile), forest.trees, forest.height)
             pairs = first_matched_in(tile["tree"][0].as_py(), labels, depths)
+            root = tile["root"].to_numpy()
+            pairs &= root[:, None] != root
             if tile["low_block"][0] != tile["high_block"][0]:
                 block = tile["block"].to_numpy()
                 pairs &= block[:, None] != block
@@ -177,13 +212,14 @@ def jaccard_join(
             .groupBy("node")
             .agg(F.collect_list(F.struct("tree", "prefix", "n_blocks")).alias("subtrees"))
         )
+        load = _blocks_for(F.lit(1), block_texts).alias("load")
         candidates = (
             texts.withColumnRenamed("doc_id", "node")
             .join(frames.broadcast_if_few(placed.select("node")), "node", "left_semi")
             .groupBy("node")
             .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
             .join(placed, "node")
-            .join(nodes.select("node", "copies", "labels"), "node")
+            .join(nodes.select("node", "copies", "labels", load), "node")
         )
         stored = folders.pin(members, "members"), folders.pin(candidates, "candidates")
     return JaccardJoin(*stored, forest, depths, threshold)
@@ -251,7 +287,7 @@ def _matching_leaves(tries: DataFrame, depths: Sequence[int]) -> DataFrame:
 
 def _subtrees(leaves: DataFrame, block_texts: int) -> DataFrame:
     """The subtrees with several nodes; of those with the same nodes, only the first."""
-    blocks = F.greatest(F.col("n_nodes") / block_texts, F.col("n_words") / BLOCK_WORDS)
+    blocks = _blocks_for(F.col("n_nodes"), block_texts)
     return (
         leaves.groupBy("tree", "prefix")
         .agg(
@@ -267,6 +303,38 @@ def _subtrees(leaves: DataFrame, block_texts: int) -> DataFrame:
     )
 
 
+def _blocks_for(n_nodes: Column, block_texts: int) -> Column:
+    """How many blocks so many nodes fill, with ``n_words`` words in all."""
+    return F.greatest(n_nodes / block_texts, F.col("n_words") / BLOCK_WORDS)
+
+
+def _pivot_blocks(candidates: DataFrame, pin: Pin) -> DataFrame:
+    """The nodes of crowded subtrees by ``pivot`` and ``block``; a pivot is in all of its blocks.
+
+    A text in the middle of a crowd shares its largest subtree in every tree. So a node's pivot is
+    the node with the largest subtrees among those that it meets. Each node has one pivot, and a
+    pivot is its own.
+    """
+    crowding = F.aggregate("subtrees.n_blocks", F.lit(0).cast("long"), lambda total, n: total + n)
+    merit = F.struct(crowding.alias("crowding"), "copies", "node").alias("merit")
+    leaves = candidates.select("node", "load", merit, F.inline("subtrees")).where("n_blocks > 1")
+    best = pin(leaves.groupBy("prefix").agg(F.max("merit").alias("best")))
+    chosen = pin(
+        frames.look_up(leaves, best, ["prefix"])
+        .groupBy("node", "load")
+        .agg(F.max("best")["node"].alias("pivot"))
+    )
+    n_blocks = F.least(F.ceil(F.sum("load")), F.count("*")).alias("n_blocks")
+    pivots = pin(chosen.groupBy("pivot").agg(n_blocks).withColumn("node", F.col("pivot")))
+    others = frames.look_up(chosen, pivots.select("node"), ["node"], "left_anti")
+    dealt = frames.look_up(others, pivots.drop("node"), ["pivot"]).select(
+        "node", "pivot", F.array(F.pmod(F.xxhash64("node"), "n_blocks")).alias("blocks")
+    )
+    everywhere = pivots.select("node", "pivot", F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    placed = candidates.select("node", "copies", "text").join(dealt.union(everywhere), "node")
+    return placed.withColumn("block", F.explode("blocks")).drop("blocks")
+
+
 def _block(n_blocks: Column | str) -> Column:
     """A node's block, drawn anew in each tree so that the trees mix a crowd differently."""
     return F.pmod(F.xxhash64("node", "tree"), n_blocks)
@@ -280,12 +348,14 @@ def _tiles(leaves: DataFrame, block: Column, first: Column, last: Column) -> Dat
     )
 
 
-def _tiles_of_outsiders(crowds: DataFrame, roots: DataFrame, pin: Pin) -> DataFrame:
-    """The tiles for all pairs that do not both lie in their subtree's largest class."""
-    classed = crowds.join(frames.broadcast_if_few(roots), "node", "left")
-    classed = classed.withColumn("root", F.coalesce("root", "node"))
+def _every_tile(leaves: DataFrame) -> DataFrame:
+    return _tiles(leaves, _block("n_blocks"), F.lit(0), F.col("n_blocks") - 1)
+
+
+def _tiles_of_outsiders(crowds: DataFrame, pin: Pin) -> DataFrame:
+    """The tiles for all pairs that do not both have their subtree's most common ``root``."""
     largest = pin(
-        classed.groupBy("prefix", "root")
+        crowds.groupBy("prefix", "root")
         .count()
         .groupBy("prefix")
         .agg(
@@ -295,11 +365,11 @@ def _tiles_of_outsiders(crowds: DataFrame, roots: DataFrame, pin: Pin) -> DataFr
         .where("share_outside > 0")
     )
     # Outsiders get blocks of their own, numbered after the others.
-    n_blocks, inside = F.col("n_blocks"), F.col("root") == F.col("largest")
-    extra = F.ceil(F.col("share_outside") * n_blocks)
-    block = F.when(inside, _block(n_blocks)).otherwise(n_blocks + _block(extra))
-    marked = frames.look_up(classed, largest, ["prefix"])
-    return _tiles(marked, block, F.when(inside, n_blocks).otherwise(0), n_blocks + extra - 1)
+    share, inside = F.col("share_outside"), F.col("root") == F.col("largest")
+    inner, outer = (F.ceil(part * F.col("n_blocks")) for part in (1 - share, share))
+    block = F.when(inside, _block(inner)).otherwise(inner + _block(outer))
+    marked = frames.look_up(crowds, largest, ["prefix"])
+    return _tiles(marked, block, F.when(inside, inner).otherwise(0), inner + outer - 1)
 
 
 def _roots(reports: DataFrame, pin: Pin) -> DataFrame:
