@@ -69,12 +69,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, and give one row per packed piece.
 
     Each stage's result is written as Parquet to the shared folder and read again. It is removed
-    once the next one is written.
+    once the next one is written, and a stage's working tables as soon as the stage is done.
     """
     docs, previous = queries.documents(spark, sf_dir), None
     for name, stage in STAGES:
         folder = folders.new_folder(spark, name)
-        docs = folders.write_and_reopen(stage(spark, docs, sf_dir), folder)
+        with folders.temporary_pins(spark):
+            docs = folders.write_and_reopen(stage(spark, docs, sf_dir), folder)
         if previous is not None:
             folders.remove_own_folder(spark, previous)
         previous = folder

@@ -47,8 +47,11 @@ def test_each_stage_removes_what_it_should_and_run_chains_them(spark, folder):
     assert PASSAGE in last[302]["text"] and PASSAGE[200:300] not in last[303]["text"]
     assert last[303]["n_chars"] == len(last[303]["text"])
 
+    earlier = folders.list_names(spark, folders.shared_root(spark))
     pieces = records(corpus_pipeline.run(spark, folder))
     assert ordered({piece["doc_id"] for piece in pieces}) == ordered(last)
+    left = set(folders.list_names(spark, folders.shared_root(spark))) - set(earlier)
+    assert [name.split("-")[0] for name in left] == ["packing"]
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
