@@ -41,6 +41,25 @@ def test_forgetting_words_changes_nothing(monkeypatch):
         assert_same_ids(*pair("byte_bpe_50k.json"), [prose(seed, 300), prose(0, 20)])
 
 
+def test_words_with_one_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "hash", len, raising=False)
+    for seed in (0, 0, 1):
+        assert_same_ids(*pair("byte_bpe_50k.json"), [prose(seed, 300)])
+
+
+def test_a_full_memory_keeps_the_words_that_recur(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 50)
+    memory = tokens._KnownWords()
+    for batch in range(20):
+        words = ["the", *(f"rare{batch}-{n}" for n in range(10)), "long" * 20]
+        hashes, strings = np.array(list(map(hash, words))), pa.array(words, pa.large_string())
+        known, ids = memory.find(strings, hashes)
+        assert ids.to_pylist() == ([b"the"] if batch else [])
+        new = strings.filter(~known)
+        memory.add(new, hashes[~known], new.cast(pa.large_binary()))
+        assert len(memory) <= 50
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     changed = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text("utf-8"))
     changed["pre_tokenizer"] |= {"use_regex": False, "add_prefix_space": True}

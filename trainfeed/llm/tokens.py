@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,10 +19,11 @@ from tokenizers import Tokenizer
 from trainfeed.sources import folders
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 _CACHED_WORDS = 600_000
-_CACHED_WORD_CHARS = 40
+_CACHED_WORD_BYTES = 40
+_WORDS_PER_CALL = 1024
 
 # Normalisers and pre-tokenisers under which no token reaches across a place that `_cuts` gives.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -63,7 +65,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_at_words(json.loads(vocabulary))
-        self._known: dict[str, bytes] = {}
+        self._known = _KnownWords()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and where each text's ids begin."""
@@ -84,21 +86,66 @@ class Encoder:
         return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), 1024):
-            places = missing[start : start + 1024]
-            asked = [words[place] for place in places]
-            answers = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            for place, word, answer in zip(places, asked, answers):
-                found[place] = array("I", answer.ids).tobytes()
-                if len(word) <= _CACHED_WORD_CHARS:
-                    self._known[word] = found[place]
-        if len(self._known) > _CACHED_WORDS:
-            oldest = len(self._known) - _CACHED_WORDS * 3 // 4
-            self._known = dict(islice(self._known.items(), oldest, None))
-        return pa.array(found, pa.large_binary())
+        words = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        known, remembered = self._known.find(distinct, hashes)
+        fresh = pa.array(self._ask(words[~known].tolist()), pa.large_binary())
+        self._known.add(distinct.filter(~known), hashes[~known], fresh)
+        places = np.where(known, np.cumsum(known), len(remembered) + np.cumsum(~known)) - 1
+        return pa.concat_arrays([remembered, fresh]).take(places)
+
+    def _ask(self, words: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            asked = words[start : start + _WORDS_PER_CALL]
+            for answer in self._tokenizer.encode_batch_fast(asked, add_special_tokens=False):
+                yield array("I", answer.ids).tobytes()
+
+
+class _KnownWords:
+    """Short words and their ids, in flat arrays that take a fraction of a dictionary's memory.
+
+    Sorted hashes lead to a row, whose word is then compared, so a collision is only a miss.
+    """
+
+    def __init__(self):
+        # A first row that equals no word gives every search somewhere to end.
+        self._words, self._ids = pa.nulls(1, pa.string()), pa.nulls(1, pa.binary())
+        self._uses = np.zeros(1, np.int32)
+        self._hashes, self._rows = np.zeros(1, np.int64), np.zeros(1, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._rows)
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Which of some distinct words are known, and the ids of those."""
+        order, rows = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        rows[order] = self._rows.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
+        same = pc.equal(self._words.take(rows).cast(words.type), words)
+        known = same.fill_null(False).to_numpy(zero_copy_only=False)
+        self._uses[rows[known]] += 1
+        return known, self._ids.take(rows[known]).cast(pa.large_binary())
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember the short ones of some new words. When full, forget the least used quarter."""
+        new = np.flatnonzero(pc.binary_length(words).to_numpy() <= _CACHED_WORD_BYTES)
+        new = new[np.argsort(hashes[new])]
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, len(self) + np.arange(len(new)))
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._words = pa.concat_arrays([self._words, words.take(new).cast(pa.string())])
+        self._ids = pa.concat_arrays([self._ids, ids.take(new).cast(pa.binary())])
+        if len(self) > _CACHED_WORDS:
+            self._keep_most_used(_CACHED_WORDS * 3 // 4)
+
+    def _keep_most_used(self, count: int) -> None:
+        """Ties go to the newest, and uses are halved so that a change of language can take hold."""
+        kept = np.zeros(len(self), bool)
+        kept[np.argsort(self._uses, kind="stable")[-count:]] = True
+        listed, renumbered = kept[self._rows], np.cumsum(kept, dtype=np.int32) - 1
+        self._hashes, self._rows = self._hashes[listed], renumbered[self._rows[listed]]
+        self._words, self._ids = self._words.filter(kept), self._ids.filter(kept)
+        self._uses = self._uses[kept] // 2
 
 
 def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
