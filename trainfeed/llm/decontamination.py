@@ -223,7 +223,7 @@ def _seeded(texts: DataFrame, block: _Block) -> _Block:
         yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial = frames.map_texts(texts.select("text"), count, "number long, count long")
-    totals = partial.groupBy("number").agg(F.sum("count").alias("count")).toArrow()
+    totals = frames.collect_summary(partial.groupBy("number").agg(F.sum("count").alias("count")))
     shared.unpersist()
     counts = np.zeros(n_ngrams + 1, np.int64)
     counts[totals["number"].to_numpy()] = totals["count"].to_numpy()

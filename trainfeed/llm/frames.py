@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainfeed.runtime import map_batches, ship_package
+from trainfeed.settings import SMALL_ARROW_BATCHES, default_settings
 
 SLICE_BYTES = 1 << 18
 BROADCAST_ROWS = 1 << 20
@@ -113,14 +114,25 @@ def map_texts(
     schema: str,
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
-    """``mapInArrow`` over batches cut by ``slices`` of ``text``, which must not be null."""
+    """``mapInArrow`` over batches cut by ``slices`` of ``text``, which must not be null.
+
+    A worker outlives its task, so it hands back the memory that Arrow would keep for reuse.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return function(batch[part] for batch in batches for part in slices(batch["text"], limit))
+        parts = (batch[part] for batch in batches for part in slices(batch["text"], limit))
+        yield from function(parts)
+        pa.default_memory_pool().release_unused()
 
     return map_batches(rows, run, schema)
 
 
+def collect_summary(rows: DataFrame) -> pa.Table:
+    """Collect a bounded result of a Python pass over texts, which get there in small batches."""
+    with default_settings(rows.sparkSession, SMALL_ARROW_BATCHES):
+        return rows.toArrow()
+
+
 def of_text(spark: SparkSession, function: Callable[[list[str]], pa.Array], kind: str) -> Column:
     """A column that ``function`` computes from ``text``, a few texts at a time."""
     ship_package(spark)

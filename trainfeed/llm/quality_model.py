@@ -63,14 +63,13 @@ def fit_quality_model(
     features = frames.of_text(
         docs.sparkSession, lambda texts: to_lists(measure_texts(texts)), "array<double>"
     )
-    sample = (
+    sample = frames.collect_summary(
         frames.texts(docs)
         .join(chosen, "doc_id")
         .select("doc_id", "label", features.alias("features"))
         .distinct()
         .orderBy("doc_id", "features")
         .limit(max_rows)
-        .toArrow()
     )
     rows = to_matrix(sample["features"], len(FEATURES))
     return fit_additive(rows, sample["label"].to_numpy(), boosting)
