@@ -22,6 +22,13 @@ def items_frame(spark, rows):
     return local_table(spark, rows, "item_id long, text string")
 
 
+def flagged(spark, pasted, items, **options):
+    rows = [(n, f"{prose(n, 30)} {text} {prose(f'end {n}', 30)}") for n, text in enumerate(pasted)]
+    benchmark = items_frame(spark, list(enumerate(items)))
+    found = find_contamination(frame(spark, rows), benchmark, **options)
+    return {row.doc_id for row in found.where("contaminated").collect()}
+
+
 def best_score(item, passage):
     cells = np.zeros((len(item) + 1, len(passage) + 1), int)
     for i, j in np.ndindex(len(item), len(passage)):
@@ -54,7 +61,9 @@ def test_exact_edited_and_partial_copies_are_found_and_chance_overlaps_are_not(s
     ]
     pasted = [ITEM] * 30 + copies + [" ".join(words[:7]), " ".join(words[::-1])] + [notice] * 30
     rows = [(n, f"é🙂 {prose(n, 50)} {text} {prose(n + 99, 50)}") for n, text in enumerate(pasted)]
-    items = items_frame(spark, [(1, ITEM), (2, f"{notice} {prose('question', 30)}")])
+    two = [(1, ITEM), (2, f"{notice} {prose('question', 30)}")]
+    with_notice = [(n, f"{notice} {prose(f'question {n}', 30)}") for n in range(3, 23)]
+    items = items_frame(spark, two + with_notice)
     found = keyed(find_contamination(frame(spark, rows), items, block_words=block_words), "doc_id")
     assert {key for key, row in found.items() if row["contaminated"]} == set(range(35))
     for key in (0, 30):
@@ -64,6 +73,35 @@ def test_exact_edited_and_partial_copies_are_found_and_chance_overlaps_are_not(s
     for key in range(31, 35):
         assert found[key]["score"] == best_score(words, pasted[key].split()) / 80
 
+    # In one item only, the notice is no boilerplate but a part of that item.
+    found = find_contamination(frame(spark, rows), items_frame(spark, two), block_words=block_words)
+    assert tuples(found.where("NOT contaminated"), "doc_id") == [(35,), (36,)]
+
+
+@pytest.mark.parametrize(
+    "copy",
+    [edited(ITEM, *range(4, 40, 5)), " ".join(ITEM.split()[:16])],
+    ids=["edited", "partial"],
+)
+@pytest.mark.parametrize("n_copies, n_verbatim", [(1000, 0), (1, 30)])
+def test_a_copy_is_found_however_often_its_item_leaked(spark, copy, n_copies, n_verbatim):
+    pasted = [copy] * n_copies + [ITEM] * n_verbatim
+    assert flagged(spark, [*pasted, "clean"], [ITEM]) == set(range(len(pasted)))
+
+
+def test_repeated_items_and_variants_of_one_item_do_not_hide_each_other(spark):
+    part, other = prose("part", 14), prose("other", 40)
+    repeated = [f"{part} {other}"] * 30
+    variants = [f"{ITEM} {prose(f'variant {n}', 5)}" for n in range(30)]
+    pasted = [part, edited(ITEM, *range(4, 40, 5))] * 30
+    assert flagged(spark, pasted, repeated + variants) == set(range(60))
+
+
+def test_a_text_with_very_many_seeds_meets_every_item(spark):
+    items = items_frame(spark, [(n, ITEM) for n in range(150)])
+    (found,) = find_contamination(frame(spark, [(1, f"{ITEM} " * 100)]), items).collect()
+    assert sorted((m.item_id, m.score) for m in found.matches) == [(n, 1.0) for n in range(150)]
+
 
 def test_the_corpus_leaks_are_exactly_those_of_a_plain_search(spark, medium_dir):
     def plain(text):

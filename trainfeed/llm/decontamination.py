@@ -1,8 +1,8 @@
 """Find benchmark items in a corpus, even where they were edited or partly reworded.
 
-A first scan counts in how many documents each word n-gram of the benchmark occurs. The rare ones
-are seeds. A second scan joins passages to the items with which they share a seed, and aligns each
-such pair word by word. The corpus is never shuffled: the benchmark goes to it, in bounded blocks.
+Every word n-gram of the benchmark, other than boilerplate that many of its items share, is a seed.
+A scan joins passages to the items with which they share a seed, and aligns each such pair word by
+word. The corpus is never shuffled: the benchmark goes to it, in bounded blocks.
 
 Words are runs of letters and digits, in lower case.
 """
@@ -34,15 +34,18 @@ from trainfeed.sources import folders
 
 _MATCHES = "rank long, version long, item_id long, score double, start long, end long"
 _SCAN_BYTES = 1 << 19
+_SEEDS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a copy.
 
-    An n-gram of ``seed_words`` words is rare if the documents and items that hold it number at
-    most ``rare_count``, or the share ``rare_share`` of the corpus. The rarer half of an item's
-    n-grams are its seeds in any case, so an item cannot hide by having leaked very often.
+    A passage is aligned with an item if they share an n-gram of ``seed_words`` words that is not
+    boilerplate. Boilerplate stands in more than ``rare_count`` different items, and its items and
+    documents together number more than the share ``rare_share`` of the corpus. So an item's own
+    words count however often they leaked. Where boilerplate makes up the share ``threshold`` of an
+    item, as among many variants of one question, it counts as that item's own words.
 
     An alignment is a copy if it scores as much as the share ``threshold`` of the item would,
     verbatim. But ``least_words`` verbatim words are always needed (or all of a shorter item), and
@@ -100,20 +103,36 @@ class _Block:
         number = self._index.get_indexer(hashes)
         return first[number >= 0], number[number >= 0]
 
-    def with_rare_seeds(self, documents: np.ndarray, n_documents: int) -> Self:
-        """Only the places of rare n-grams, given how many ``documents`` hold each."""
+    def without_boilerplate(self, boilerplate: np.ndarray) -> Self:
+        """Drop the places of the marked n-grams, except in items that consist largely of them."""
+        n, (words, starts, ends) = self.matching.seed_words, self.items
+        first = ranges(starts, ends - starts - n + 1)
+        marked = boilerplate[self._index.get_indexer(SpanHashes(words)(first, first + n))]
+        covered = np.zeros(len(words), np.int64)
+        covered[first[marked, None] + np.arange(n)] = 1
+        largely = np.add.reduceat(covered, starts) >= self.matching.threshold * (ends - starts)
         number, item = self.places[:, 0], self.places[:, 1]
-        holders = pd.Series((documents + np.bincount(number))[number])
-        limit = max(self.matching.rare_count, self.matching.rare_share * n_documents)
-        rare = holders <= holders.groupby(item).transform("median").clip(lower=limit)
-        return replace(self, places=self.places[rare.to_numpy()])
+        return replace(self, places=self.places[~boilerplate[number] | largely[item]])
 
-    def copies(self, words: Words) -> pd.DataFrame:
-        """The best alignment of each text and item, where it is good enough."""
+    def copies(self, words: Words) -> Iterator[pd.DataFrame]:
+        """The best alignment of each text and item, where it is good enough.
+
+        Texts that hit very many seeds meet the items in several turns, to bound the memory.
+        """
         at, number = self.hits(words)
-        counts = self._bounds[number + 1] - self._bounds[number]
-        at = np.repeat(at, counts)
-        _, item, first, last = self.places[ranges(self._bounds[number], counts)].T
+        at = at[np.argsort(number)]
+        numbers, counts = np.unique(number, return_counts=True)
+        offsets = np.cumsum(counts) - counts
+        n_places = self._bounds[numbers + 1] - self._bounds[numbers]
+        places, ngram = self.places[ranges(self._bounds[numbers], n_places)], owners(n_places)
+        turns = places[:, 1] % (counts[ngram].sum() // _SEEDS_AT_ONCE + 1)
+        for turn in np.unique(turns):
+            own = ngram[turns == turn]
+            seeds = places[turns == turn].repeat(counts[own], axis=0)
+            yield self._aligned(words, at[ranges(offsets[own], counts[own])], seeds)
+
+    def _aligned(self, words: Words, at: np.ndarray, seeds: np.ndarray) -> pd.DataFrame:
+        _, item, first, last = seeds.T
         text, lengths = words.text_of_word[at], self.items.ends[item] - self.items.starts[item]
 
         # Around each seed lies a passage with room for the item and half as much on either side.
@@ -153,7 +172,8 @@ def find_contamination(
     ``benchmark`` has a whole-number ``item_id`` and a ``text``. A match gives the ``item_id``, a
     ``score`` that is 1 for the whole item verbatim, and the passage's ``start`` and ``end`` in code
     points; of an item's equally good passages, one is given. The benchmark's words are counted, and
-    it is taken in blocks of about ``block_words``, each costing two scans of the corpus.
+    it is taken in blocks of about ``block_words``, each costing one scan of the corpus, or two if
+    it may hold boilerplate.
 
     Null and empty texts, and items shorter than a seed, match nothing. Repeated items count once.
     Documents with null or repeated ids are each judged by their own text. Other columns are
@@ -196,20 +216,34 @@ def _matches(
         words = Words(texts, LETTERS_AND_DIGITS)
         return pa.ListArray.from_arrays(words.bounds.astype(np.int32), words.hashes.view(np.int64))
 
-    spark = docs.sparkSession
-    texts = docs.select(*frames.row_key(), frames.text_or_empty().alias("text"))
+    spark, text = docs.sparkSession, frames.text_or_empty().alias("text")
+    texts = docs.select(*frames.row_key(), text)
     words = frames.of_text(spark, hash_words, "array<long>").alias("words")
     with folders.scratch_tables(spark, "benchmark") as pin:
-        items = pin(benchmark.select(F.col("item_id").cast("long"), words).distinct())
+        items = benchmark.select(F.col("item_id").cast("long"), text, words)
+        items = pin(items.dropDuplicates(["item_id", "words"]))
         items = items.where(F.size("words") >= matching.seed_words)
+        wordings, items = items.dropDuplicates(["words"]), items.drop("text")
         n_blocks = (items.agg(F.sum(F.size("words"))).first()[0] or 0) // block_words + 1
         number = F.pmod(F.xxhash64("item_id", "words"), F.lit(n_blocks))
         blocks = (_Block.of(items.where(number == n).toArrow(), matching) for n in range(n_blocks))
-        return reduce(DataFrame.union, (_search(texts, _seeded(texts, block)) for block in blocks))
+        seeded = (_seeded(texts, wordings, block) for block in blocks)
+        return reduce(DataFrame.union, (_search(texts, block) for block in seeded))
+
+
+def _seeded(texts: DataFrame, wordings: DataFrame, block: _Block) -> _Block:
+    """The block without its boilerplate; ``wordings`` are the different items of all blocks."""
+    items, _ = _holders(wordings, block)
+    in_many_items = items > block.matching.rare_count
+    if not in_many_items.any():
+        return block
+    documents, n_documents = _holders(texts, block)
+    common = documents + items > block.matching.rare_share * n_documents
+    return block.without_boilerplate(in_many_items & common)
 
 
-def _seeded(texts: DataFrame, block: _Block) -> _Block:
-    """Count over all documents how many hold each n-gram; one more counter counts the documents."""
+def _holders(texts: DataFrame, block: _Block) -> tuple[np.ndarray, int]:
+    """How many of the texts hold each n-gram of the block, and how many texts there are."""
     shared, n_ngrams = texts.sparkSession.sparkContext.broadcast(block), len(block.ngrams)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +261,7 @@ def _seeded(texts: DataFrame, block: _Block) -> _Block:
     shared.unpersist()
     counts = np.zeros(n_ngrams + 1, np.int64)
     counts[totals["number"].to_numpy()] = totals["count"].to_numpy()
-    return block.with_rare_seeds(counts[:-1], counts[-1])
+    return counts[:-1], counts[-1]
 
 
 def _search(texts: DataFrame, block: _Block) -> DataFrame:
@@ -235,15 +269,15 @@ def _search(texts: DataFrame, block: _Block) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = shared.value.copies(Words(batch["text"].to_pylist(), LETTERS_AND_DIGITS))
-            rows = found["text"].to_numpy()
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(rows) for name in ("rank", "version")},
-                    "item_id": shared.value.item_ids.take(found["item"].to_numpy()),
-                    **{name: found[name].to_numpy() for name in ("score", "start", "end")},
-                }
-            )
+            for found in shared.value.copies(Words(batch["text"].to_pylist(), LETTERS_AND_DIGITS)):
+                rows = found["text"].to_numpy()
+                yield pa.record_batch(
+                    {
+                        **{name: batch[name].take(rows) for name in ("rank", "version")},
+                        "item_id": shared.value.item_ids.take(found["item"].to_numpy()),
+                        **{name: found[name].to_numpy() for name in ("score", "start", "end")},
+                    }
+                )
 
     matches = folders.pin(frames.map_texts(texts, search, _MATCHES, _SCAN_BYTES), "matches")
     shared.unpersist()
