@@ -110,6 +110,18 @@ def test_hostile_and_odd_turns_survive_a_round_trip_in_segments(spark, template)
         assert list(found.values())[1:5] == [len(own), digests[0], len(loss), digests[1]]
 
 
+def test_long_conversations_are_audited_without_gathering_their_segments(spark):
+    said = [f"é🙂 {at} " * 1000 for at in range(60)]
+    rows = [(key, at, "assistant", text) for key in (None, 1) for at, text in enumerate(said)]
+    formatted = format_conversations(turns_frame(spark, rows), turns_per_segment=2)
+    audited = audit_conversations(formatted.repartition(3).localCheckpoint())
+    assert "collect_list" not in physical_plan(audited)
+    whole, loss = "".join(f"assistant\n{text}\n" for text in said), "".join(said)
+    digests = [sha256(part.encode()).hexdigest() for part in (whole, loss)]
+    expected = (60, digests[0], len(loss), digests[1], len(whole) + 30 * 60)
+    assert {row[0]: row[1:] for row in audited.collect()} == {None: expected, 1: expected}
+
+
 def test_an_empty_table_gives_no_rows_and_an_ambiguous_template_is_refused(spark):
     assert format_conversations(canonical_turns(records_frame(spark, []))).count() == 0
     with pytest.raises(ValueError, match="overlap"):

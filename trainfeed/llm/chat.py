@@ -1,11 +1,16 @@
-"""Render canonical turns through a chat template, with built-in Spark functions only."""
+"""Render canonical turns through a chat template, with built-in Spark functions only.
+
+Python runs only in the audit, for the digests of conversations that have several segments.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +19,7 @@ from trainfeed.operators.positions import in_sorted_order
 from trainfeed.sources import folders
 
 _TURN_ORDER = ("unplaced", "turn", "role", "text")
+_DIGESTS = {"text": "turns_sha256", "masked": "loss_sha256"}
 
 
 @dataclass(frozen=True)
@@ -154,8 +160,8 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
     """Read formatted segments back and digest each conversation, to compare it with its source.
 
     Gives ``n_turns``; ``turns_sha256``, of role, line feed, text and line feed for each turn;
-    ``loss_chars`` and ``loss_sha256`` of the text under the mask; and ``formatted_chars``. A digest
-    cannot be taken in parts, so here, unlike in formatting, a conversation must fit in one row.
+    ``loss_chars`` and ``loss_sha256`` of the text under the mask; and ``formatted_chars``. Segments
+    are never put together in one row, so a conversation may have any length.
     """
     text = F.col("text")
     lines = F.transform(
@@ -163,20 +169,48 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
     masked = template.masked_text(text, F.col("loss_spans"))
-    read_back = F.struct(
-        "segment", lines.alias("lines"), masked.alias("masked"), F.length(text).alias("chars")
+    read_back = F.struct(lines.alias("lines"), masked.alias("masked"), F.length(text).alias("n"))
+    segments = formatted.select("conv_id", "segment", "n_segments", frames.once(read_back)).select(
+        *("conv_id", "segment", "n_segments", "masked"),
+        F.array_join("lines", "").alias("text"),
+        F.size("lines").cast("long").alias("n_turns"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.col("n").cast("long").alias("formatted_chars"),
     )
-    alone = frames.once(F.struct(F.array(read_back).alias("segments")))
-    together = F.sort_array(F.collect_list(read_back)).alias("segments")
-    whole = formatted.where("n_segments = 1").select("conv_id", alone)
-    rejoined = formatted.where("n_segments > 1").groupBy("conv_id").agg(together)
-    all_lines, all_masked = F.flatten("segments.lines"), F.array_join("segments.masked", "")
-    chars = F.aggregate("segments.chars", F.lit(0).cast("long"), lambda total, n: total + n)
-    return whole.union(rejoined).select(
-        "conv_id",
-        F.size(all_lines).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
-        F.length(all_masked).cast("long").alias("loss_chars"),
-        F.sha2(all_masked, 256).alias("loss_sha256"),
-        chars.alias("formatted_chars"),
+    digested = segments.withColumns({name: F.sha2(of, 256) for of, name in _DIGESTS.items()})
+    parts = digested.where("n_segments > 1")
+    if not parts.isEmpty():
+        parts = _with_running_digests(segments.where("n_segments > 1"))
+    summed = parts.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.max_by("turns_sha256", "segment").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        F.max_by("loss_sha256", "segment").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
+    return digested.where("n_segments = 1").select(summed.columns).union(summed)
+
+
+def _with_running_digests(segments: DataFrame) -> DataFrame:
+    """Replace each segment's texts by the digests of its conversation up to the segment's end.
+
+    Spark's ``sha2`` cannot go on from an earlier part, so the sorted segments stream past Python's.
+    """
+    kept = segments.drop(*_DIGESTS).schema
+    columns, schema = kept.names, f"{kept.toDDL()}, turns_sha256 string, loss_sha256 string"
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, states = None, {}
+        for batch in batches:
+            found = {name: [] for name in _DIGESTS.values()}
+            for row in batch.select(["name", *_DIGESTS]).to_pylist():
+                if row["name"] != current:
+                    current, states = row["name"], {of: sha256() for of in _DIGESTS}
+                for of, state in states.items():
+                    state.update(row[of].encode())
+                    found[_DIGESTS[of]].append(state.hexdigest())
+            yield pa.record_batch({**{name: batch[name] for name in columns}, **found})
+
+    named = segments.withColumn("name", F.to_json(F.struct("conv_id")))
+    in_order = named.repartition("name").sortWithinPartitions("name", "segment")
+    return frames.map_texts(in_order, digest, schema)
