@@ -3,7 +3,8 @@
 Rows stay on the executors; only parameters and metrics come back.
 
 * ``minibatch`` takes batches in a fixed order from a stored feed (``feeds``), for one or many
-  rates. Its steps are shared by ``workers``, or passed along a ``relay`` if there is only one.
+  rates. Wide steps are shared by ``workers`` as a job each, and small ones in ``lockstep``. A single
+  worker passes them along a ``relay``.
 * ``full_batch`` takes the whole table as each step's batch, and needs no order.
 * ``grouped`` and ``grouped_full_batch`` do the same for every group of a table at once.
 """

@@ -1,8 +1,8 @@
 """Exact mini-batch descent over a stored feed, on one or many workers, for one or many rates.
 
-The caller names how steps are taken, and the result is the same either way: ``"workers"`` makes
-each step a job that all workers share, and ``"relay"`` lets a single worker take many steps in each
-task. Validation is always a parallel scan.
+The caller names how steps are taken, and the result is always the same: ``"workers"`` makes
+each step a job that all workers share, ``"lockstep"`` lets them share many steps in each job, and
+``"relay"`` lets a single worker take many steps in each task. Validation is always a parallel scan.
 """
 
 from __future__ import annotations
@@ -15,15 +15,19 @@ import numpy as np
 from trainfeed.kernels.momentum import Descent, Optimizer
 from trainfeed.operators import heads
 from trainfeed.operators.batching import Schedule
-from trainfeed.operators.fitting import relay, workers
+from trainfeed.operators.fitting import lockstep, relay, workers
 from trainfeed.operators.fitting.feeds import Feed
 from trainfeed.operators.fitting.learner import Learner
 from trainfeed.operators.fitting.progress import Checkpoints, EpochReport, Fit
 from trainfeed.operators.sampling import TRAIN, VAL
 
-Method = Literal["workers", "relay"]
+Method = Literal["workers", "lockstep", "relay"]
 
-_TAKE_STEPS = {"workers": workers.take_steps, "relay": relay.take_steps}
+_TAKE_STEPS = {
+    "workers": workers.take_steps,
+    "lockstep": lockstep.take_steps,
+    "relay": relay.take_steps,
+}
 
 
 def fit_head(

@@ -44,9 +44,9 @@ def fit_step_decay(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fit_data_parallel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Like ``fit_head`` on two workers: own shards, averaged gradients and twice the rate.
 
-    Each step of 64 rows is a Spark job, so on a large archive use ``fit_wide_steps``.
+    Each step of 64 rows needs the one before, so to use more cores see ``fit_wide_steps``.
     """
-    fit = _fit(spark, sf_dir, Optimizer(), Schedule(workers=WORKERS), "workers")
+    fit = _fit(spark, sf_dir, Optimizer(), Schedule(workers=WORKERS), "lockstep")
     return fit.history(spark).drop("lr")
 
 
