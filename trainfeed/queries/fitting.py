@@ -69,8 +69,8 @@ def resume_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     feature index stands for the bias.
     """
     checkpoint_dir, schedule = folders.new_folder(spark, "epochs"), Schedule(workers=WORKERS)
-    _fit(spark, sf_dir, Optimizer(), replace(schedule, epochs=2), "workers", checkpoint_dir)
-    head = _fit(spark, sf_dir, Optimizer(), schedule, "workers", checkpoint_dir).head
+    _fit(spark, sf_dir, Optimizer(), replace(schedule, epochs=2), "lockstep", checkpoint_dir)
+    head = _fit(spark, sf_dir, Optimizer(), schedule, "lockstep", checkpoint_dir).head
     parameters = F.posexplode(F.array_append("weights", F.col("bias")))
     return head.to_table(spark).select("class_index", parameters.alias("feature_index", "weight"))
 
