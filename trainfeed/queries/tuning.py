@@ -152,7 +152,7 @@ def tune_then_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
         best = best_of(Ledger(feed, method="relay").run_wave(GRID_RATES))
         if best is None:
             raise ValueError("no trial ended with a finite loss")
-        head = fit_head(feed, Optimizer(best.lr), Schedule(workers=WORKERS)).head
+        head = fit_head(feed, Optimizer(best.lr), Schedule(workers=WORKERS), method="lockstep").head
     rows = inputs.sound_rows(spark, sf_dir).select("split", "label_index", "features")
     judged = scoring.judge(rows.where(F.col("split").isNotNull()), {"tuned": head})
     return scoring.evaluate(judged, ["split"]).select(
