@@ -39,8 +39,8 @@ _RESULT_COLUMNS = """
 class Settings:
     """``schedule.workers`` applies to the last stage; the first fit and the trials use one worker.
 
-    That worker takes its steps by ``one_worker_method``. With ``use_best_rate`` the last stage
-    starts from the search's winner, not the recipe's rate.
+    That worker takes its steps by ``one_worker_method``, and the last stage by ``shared_method``.
+    With ``use_best_rate`` the last stage starts from the search's winner, not the recipe's rate.
     """
 
     recipe: Recipe
@@ -53,6 +53,7 @@ class Settings:
     use_best_rate: bool = False
     seed: int = DEFAULT_SEED
     one_worker_method: Method = "relay"
+    shared_method: Method = "lockstep"
 
     def describe(self) -> str:
         """Everything that must stay the same for a stopped run to go on."""
@@ -156,8 +157,8 @@ class _Workflow:
             if best is None:
                 raise ValueError("every trial failed, so there is no best rate")
             optimizer = replace(optimizer, rate=best.lr)
-        checkpoint_dir = f"{self.stages.output_dir}/last-epochs"
-        fit = fit_head(self.feed, optimizer, settings.schedule, checkpoint_dir)
+        checkpoint_dir, method = f"{self.stages.output_dir}/last-epochs", settings.shared_method
+        fit = fit_head(self.feed, optimizer, settings.schedule, checkpoint_dir, method)
         head = named_head(self.spark, fit.head, self.datasets)
         model_path = Classifier(settings.recipe, settings.network, head).save(self.spark, folder)
         return {"metrics": _last_metrics(fit), "model": model_path}
