@@ -74,6 +74,7 @@ def test_a_worker_lost_halfway_does_not_change_the_fit(spark, tmp_path):
         (fitting.resume_training, write_archive),
         (tuning.tune_then_fit, write_archive),
         (classifiers.workflow_hwc, write_photos),
+        (classifiers.train_distributed_chw, write_photos),
     ],
 )
 def test_two_worker_fits_take_fewer_jobs_than_steps(spark, tmp_path, query, write):

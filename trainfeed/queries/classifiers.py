@@ -88,7 +88,7 @@ def train_distributed_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each epoch gets a row per worker, with that worker's own training metrics.
     """
     schedule = Schedule(workers=WORKERS)
-    return _training_report(spark, sf_dir, CHANNEL_FIRST, schedule, "workers", by_worker=True)
+    return _training_report(spark, sf_dir, CHANNEL_FIRST, schedule, "lockstep", by_worker=True)
 
 
 def train_distributed_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
