@@ -93,7 +93,7 @@ def train_distributed_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_distributed_hwc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Like ``train_classifier_hwc`` on two workers, with all metrics averaged over them."""
-    return _training_report(spark, sf_dir, CHANNEL_LAST, Schedule(workers=WORKERS), "workers")
+    return _training_report(spark, sf_dir, CHANNEL_LAST, Schedule(workers=WORKERS), "lockstep")
 
 
 def tune_classifier_chw(spark: SparkSession, sf_dir: str) -> DataFrame:
