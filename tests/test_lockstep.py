@@ -76,6 +76,7 @@ def test_a_worker_lost_halfway_does_not_change_the_fit(spark, tmp_path):
         (classifiers.workflow_hwc, write_photos),
         (classifiers.train_distributed_chw, write_photos),
         (classifiers.train_distributed_hwc, write_photos),
+        (classifiers.workflow_chw, write_photos),
     ],
 )
 def test_two_worker_fits_take_fewer_jobs_than_steps(spark, tmp_path, query, write):
