@@ -37,6 +37,7 @@ def assert_short_tasks(rows, task):
     "query",
     [
         classifiers.train_classifier_chw,
+        classifiers.tune_classifier_chw,
     ],
 )
 def test_a_fits_features_are_made_in_short_tasks(spark, photos_dir, monkeypatch, query):
