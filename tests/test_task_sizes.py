@@ -50,3 +50,13 @@ def test_a_fits_features_are_made_in_short_tasks(spark, photos_dir, monkeypatch,
     monkeypatch.setattr(classifiers, "CHANNEL_FIRST", TINY_FIRST)
     monkeypatch.setattr(inputs, "network", lambda *_: MeanColour())
     assert query(spark, photos_dir).first().n_rows == N_PHOTOS
+
+
+def test_batches_are_made_in_short_tasks_and_keep_their_order(spark, photos_dir):
+    sets = prepare_datasets(inputs.photos(spark, photos_dir), "photo_id")
+    size = Consumer(lambda _, labels: [len(labels)], [Field("size", np.int32)])
+    batches = tensor_batches(spark, sets, TINY_FIRST, Schedule(1, 32, 2), consumer=size)
+    assert_short_tasks(batches, F.spark_partition_id())
+    fed = sorted(batches.where("split = 'train' AND shard = 1").select("step", "keys").collect())
+    stored = [key for rows in sets.train.read_batches(999, 1) for key in rows["photo_id"].tolist()]
+    assert [key for _, keys in fed for key in keys] == stored[: len(sets.train) // 64 * 32]
