@@ -60,3 +60,16 @@ def test_batches_are_made_in_short_tasks_and_keep_their_order(spark, photos_dir)
     fed = sorted(batches.where("split = 'train' AND shard = 1").select("step", "keys").collect())
     stored = [key for rows in sets.train.read_batches(999, 1) for key in rows["photo_id"].tolist()]
     assert [key for _, keys in fed for key in keys] == stored[: len(sets.train) // 64 * 32]
+
+
+def test_a_large_tables_features_are_stored_in_short_tasks(spark, photos_dir, monkeypatch):
+    class NamesTask(MeanColour):
+        def pooled(self, tensor):
+            return np.float32([TaskContext.get().partitionId()])
+
+    monkeypatch.setattr(runtime, "FULL_TASK_BYTES", 0)
+    photos = inputs.photos(spark, photos_dir)
+    with default_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        stored = store_features(photos, "photo_id", TINY_FIRST, NamesTask(), augmented_epochs=2)
+    assert stored.features.count() == 2 * N_PHOTOS
+    assert_short_tasks(stored.features, F.col("features")[0])
