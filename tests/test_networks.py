@@ -23,3 +23,23 @@ def test_patch_layers_convolve_pictures_of_any_size_and_direction(kernels, size,
         values = np.maximum(0, np.einsum("ocij,cyixj->oyx", weights, tiles) + bias[:, None, None])
     found = PatchNetwork(tuple(layers)).pooled(tensor)
     np.testing.assert_allclose(found, values.mean(axis=(1, 2)), atol=1e-5)
+
+
+@pytest.mark.parametrize("scaling", [SYMMETRIC, STANDARDISED])
+def test_a_networks_batch_is_scaled_exactly_and_held_only_once(scaling):
+    class FirstLines:
+        fingerprint, batch_size = "first lines", 32
+
+        def pooled(self, tensor):
+            return tensor[:, 0].ravel()
+
+        def pooled_batch(self, tensors):
+            return np.stack(list(map(self.pooled, tensors)))
+
+    levels = np.random.default_rng(0).integers(0, 256, (32, 3, 224, 224), np.uint8)
+    tracemalloc.start()
+    found = PooledFeatures(scaling, FirstLines()).matrix(list(levels))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(found, [scaling(planes)[:, 0].ravel() for planes in levels])
+    assert peak < 1.25 * 4 * levels.size
