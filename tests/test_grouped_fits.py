@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import descent
-from tests.support.compare import assert_same_rows, keyed, records
+from tests.support.compare import assert_same_rows, keyed, physical_plan, records
 from trainfeed.kernels.momentum import Optimizer
 from trainfeed.operators import lookup
 from trainfeed.operators.batching import Schedule
@@ -11,6 +11,7 @@ from trainfeed.operators.fitting import grouped_full_batch
 from trainfeed.operators.fitting.grouped import fit_groups
 from trainfeed.queries.fitting import fit_collections_full_batch, fit_per_collection
 from trainfeed.settings import default_settings
+from trainfeed.sources import folders
 
 
 def fit_one_by_one(rows, batch=32, **options):
@@ -83,3 +84,20 @@ def test_a_large_groups_gradient_is_summed_over_several_tasks(spark, monkeypatch
         )
     assert_full_batch_fits(fitted, rows, epochs=2, n_classes=3)
     assert len(tasks) == 2 and min(tasks) > 2
+
+
+def test_small_groups_take_more_steps_without_more_shuffles_or_tables(spark, monkeypatch):
+    def write_and_note(rows, *place):
+        shuffles.append(physical_plan(rows).count("Exchange hashpartitioning"))
+        write_table(rows, *place)
+
+    write_table, by_steps = folders.write_table, {1: [], 4: []}
+    monkeypatch.setattr(folders, "write_table", write_and_note)
+    rows = [row | {"collection_id": at % 7} for at, row in enumerate(descent.blobs(60, "train"))]
+    frame = descent.as_frame(spark, rows, ", collection_id bigint")
+    for n_steps, shuffles in by_steps.items():
+        fitted = grouped_full_batch.fit_groups_full_batch(
+            frame, "collection_id", "sample_id", 5, 3, n_steps
+        )
+        assert_full_batch_fits(fitted, rows, epochs=n_steps, n_classes=3)
+    assert by_steps[1] == by_steps[4]

@@ -1,13 +1,14 @@
 """A separate head for every group of a table, where even the largest group uses the whole cluster.
 
-Each step takes all of a group's rows as its batch. The rows are cut into slices of bounded size and
-cached once. In a step every slice meets a copy of its group's head, and the slices' gradients are
-summed by group. Only heads and gradients are shuffled, and nothing is collected.
+Each step takes all of a group's rows as its batch. The rows are cut into slices of bounded size. A
+group of one slice takes all its steps in the task that holds it. The slices of larger groups are
+cached once. In a step each of them meets a copy of its group's head, and their gradients are summed
+by group. Only those heads and gradients are shuffled again, and nothing is collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -59,7 +60,7 @@ def fit_groups_full_batch(
     if n_steps < 1:
         raise ValueError("a fit needs at least one step")
     check_head_size(n_classes * (width + 1))
-    spark, tasks = rows.sparkSession, _Tasks(width, n_classes, optimizer)
+    spark, tasks = rows.sparkSession, _Tasks(width, n_classes, optimizer, n_steps)
     rows = rows.select(
         F.col(group).cast("long").alias("group"), F.col(key).alias("key"), "label_index", "features"
     ).dropna(subset="group")
@@ -69,29 +70,51 @@ def fit_groups_full_batch(
         folders.scratch_tables(spark, "group-states") as pin,
     ):
         sizes = pin(rows.groupBy("group").agg(n_slices))
-        own_slice = F.coalesce(F.pmod(F.xxhash64("key"), "n_slices"), F.lit(0))
-        sliced = Lookup.measure(sizes.where("n_slices > 1"), "group").join_to(rows)
-        keys, schema = ["group", "slice"], f"group bigint, slice bigint, {BLOCK_COLUMNS}"
-        blocks = map_groups(sliced.withColumn("slice", own_slice), keys, tasks.pack, schema)
-        blocks = blocks.repartition(*keys).sortWithinPartitions(*keys).persist()
-        try:
-            states = sizes.withColumn("state", F.lit(None).cast("binary"))
-            for _ in range(n_steps):
-                every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
-                copies = states.select("group", "n_slices", "state", every_slice)
-                sums = map_batches(blocks.join(copies.hint("merge"), keys), tasks.measure, _SUMS)
-                states = pin(map_sorted_groups(sums, ["group"], "slice", tasks.update, _STATE))
-        finally:
-            blocks.unpersist()
+        large = sizes.where("n_slices > 1")
+        sized = Lookup.measure(large, "group").join_to(rows)
+        states = map_groups(sized.where("n_slices IS NULL"), ["group"], tasks.fit, _STATE)
+        if not large.isEmpty():
+            states = states.union(_fit_in_slices(sized.where("n_slices > 1"), large, tasks, pin))
         fitted = folders.pin(map_batches(states, tasks.report, _FITTED), "group-heads")
     return fitted.withColumnRenamed("group", group)
 
 
+def _fit_in_slices(
+    rows: DataFrame, sizes: DataFrame, tasks: _Tasks, pin: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The final states of groups that are too large for one task."""
+    own_slice = F.pmod(F.xxhash64("key"), "n_slices")
+    keys, schema = ["group", "slice"], f"group bigint, slice bigint, {BLOCK_COLUMNS}"
+    blocks = map_groups(rows.withColumn("slice", own_slice), keys, tasks.pack, schema)
+    blocks = blocks.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        states = sizes.withColumn("state", F.lit(None).cast("binary"))
+        for _ in range(tasks.n_steps):
+            every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
+            copies = states.select("group", "n_slices", "state", every_slice)
+            sums = map_batches(blocks.join(copies.hint("merge"), keys), tasks.measure, _SUMS)
+            states = pin(map_sorted_groups(sums, ["group"], "slice", tasks.update, _STATE))
+    finally:
+        blocks.unpersist()
+    return states
+
+
 @dataclass(frozen=True)
 class _Tasks:
     width: int
     n_classes: int
     optimizer: Optimizer
+    n_steps: int
+
+    def fit(self, rows: pa.Table) -> pa.Table:
+        """Take all the steps of a group that has a single slice."""
+        block, descent = Block.of_rows(rows, self.width), self._descent(None)
+        for _ in range(self.n_steps):
+            loss, _, gradient = softmax.totals(descent.params, block.features, block.labels)
+            descent.update(gradient / len(block), self.optimizer.rate, self.optimizer.momentum)
+        state = np.stack([descent.params, descent.velocity]).tobytes()
+        row = {"group": rows["group"][0].as_py(), "n_slices": 1, "n_train": len(block)}
+        return pa.Table.from_pylist([row | {"train_loss": loss / len(block), "state": state}])
 
     def pack(self, rows: pa.Table) -> pa.Table:
         """One slice as a block."""
