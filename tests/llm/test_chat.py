@@ -126,3 +126,18 @@ def test_an_empty_table_gives_no_rows_and_an_ambiguous_template_is_refused(spark
     assert format_conversations(canonical_turns(records_frame(spark, []))).count() == 0
     with pytest.raises(ValueError, match="overlap"):
         Template(end="###")
+
+
+@pytest.mark.parametrize(("max_row_bytes", "streams"), [(1 << 20, False), (1_000, True)])
+def test_only_conversations_too_large_for_a_row_need_python(spark, max_row_bytes, streams):
+    said = {key: [f"é🙂 {at} " * n for at in range(25)] for key, n in ((None, 50), (1, 1))}
+    rows = [(key, at, "assistant", text) for key in said for at, text in enumerate(said[key])]
+    formatted = format_conversations(turns_frame(spark, rows), turns_per_segment=2)
+    audited = audit_conversations(formatted.repartition(3), max_row_bytes=max_row_bytes)
+    assert bool(re.search("Python|Arrow", physical_plan(audited))) == streams
+    expected = {}
+    for key, texts in said.items():
+        whole, loss = "".join(f"assistant\n{text}\n" for text in texts), "".join(texts)
+        digests = [sha256(part.encode()).hexdigest() for part in (whole, loss)]
+        expected[key] = [key, 25, digests[0], len(loss), digests[1], len(whole) + 30 * 25]
+    assert {key: list(row.values()) for key, row in keyed(audited, "conv_id").items()} == expected

@@ -1,6 +1,6 @@
 """Render canonical turns through a chat template, with built-in Spark functions only.
 
-Python runs only in the audit, for the digests of conversations that have several segments.
+Python runs only in the audit, for the digests of conversations too large to put in one row.
 """
 
 from __future__ import annotations
@@ -156,12 +156,17 @@ def _segments(turns: DataFrame, size: int) -> DataFrame:
     return whole.union(parts.agg(in_order))
 
 
-def audit_conversations(formatted: DataFrame, template: Template = Template()) -> DataFrame:
+def audit_conversations(
+    formatted: DataFrame, template: Template = Template(), max_row_bytes: int = 0
+) -> DataFrame:
     """Read formatted segments back and digest each conversation, to compare it with its source.
 
     Gives ``n_turns``; ``turns_sha256``, of role, line feed, text and line feed for each turn;
-    ``loss_chars`` and ``loss_sha256`` of the text under the mask; and ``formatted_chars``. Segments
-    are never put together in one row, so a conversation may have any length.
+    ``loss_chars`` and ``loss_sha256`` of the text under the mask; and ``formatted_chars``.
+
+    Spark's ``sha2`` needs its whole text in one row. A conversation's segments are put together for
+    it only if their digested texts fit in ``max_row_bytes``. Those of a larger one stream through
+    Python, so a conversation may have any length.
     """
     text = F.col("text")
     lines = F.transform(
@@ -178,17 +183,43 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
         F.col("n").cast("long").alias("formatted_chars"),
     )
     digested = segments.withColumns({name: F.sha2(of, 256) for of, name in _DIGESTS.items()})
-    parts = digested.where("n_segments > 1")
-    if not parts.isEmpty():
-        parts = _with_running_digests(segments.where("n_segments > 1"))
-    summed = parts.groupBy("conv_id").agg(
+    parts = segments.where("n_segments > 1")
+    summed = _joined_digests(parts) if parts.isEmpty() else _digests_by_size(parts, max_row_bytes)
+    return digested.where("n_segments = 1").select(summed.columns).union(summed)
+
+
+def _digests_by_size(segments: DataFrame, max_row_bytes: int) -> DataFrame:
+    """Measure each conversation, and stream only those that do not fit in a row."""
+    if not max_row_bytes:
+        return _streamed_digests(segments)
+    key, n_bytes = F.xxhash64("conv_id"), sum(F.sum(F.octet_length(of)) for of in _DIGESTS)
+    sizes = segments.groupBy(key.alias("key")).agg(n_bytes.alias("n_bytes"))
+    large = folders.pin(sizes.where(F.col("n_bytes") > max_row_bytes), "large-conversations")
+    if large.isEmpty():
+        return _joined_digests(segments)
+    among_large = frames.broadcast_if_few(large), key == F.col("key")
+    joined = _joined_digests(segments.join(*among_large, "left_anti"))
+    return joined.union(_streamed_digests(segments.join(*among_large, "left_semi")))
+
+
+def _joined_digests(segments: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("segment", *_DIGESTS)))
+    return _totals(segments, *(F.sha2(F.array_join(in_order[of], ""), 256) for of in _DIGESTS))
+
+
+def _streamed_digests(segments: DataFrame) -> DataFrame:
+    last = (F.max_by(name, "segment") for name in _DIGESTS.values())
+    return _totals(_with_running_digests(segments), *last)
+
+
+def _totals(segments: DataFrame, turns_sha256: Column, loss_sha256: Column) -> DataFrame:
+    return segments.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
-        F.max_by("turns_sha256", "segment").alias("turns_sha256"),
+        turns_sha256.alias("turns_sha256"),
         F.sum("loss_chars").alias("loss_chars"),
-        F.max_by("loss_sha256", "segment").alias("loss_sha256"),
+        loss_sha256.alias("loss_sha256"),
         F.sum("formatted_chars").alias("formatted_chars"),
     )
-    return digested.where("n_segments = 1").select(summed.columns).union(summed)
 
 
 def _with_running_digests(segments: DataFrame) -> DataFrame:
