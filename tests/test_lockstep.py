@@ -2,9 +2,11 @@
 
 import math
 from pathlib import Path
+from unittest.mock import patch
 
+import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import BarrierTaskContext, BarrierTaskInfo, TaskContext
 
 from tests.support import descent
 from tests.support.sized import n_jobs, write_archive, write_photos
@@ -52,6 +54,23 @@ def test_each_worker_is_one_task_that_reads_its_own_shard_of_each_lap(spark, mon
     assert sorted(path.read_text() for path in tmp_path.iterdir()) == ["{0}", "{1}"]
 
 
+@pytest.mark.parametrize(("hosts", "n_files"), [("aaa", 1), ("aab", 300)])
+def test_only_workers_on_several_machines_make_a_file_per_step(spark, tmp_path, hosts, n_files):
+    def work(worker):
+        infos, names = [BarrierTaskInfo(f"{host}:{at}") for at, host in enumerate(hosts)], set()
+        with (
+            patch.object(BarrierTaskContext, "getTaskInfos", return_value=infos),
+            lockstep._Exchange(tmp_path.as_uri(), worker) as exchange,
+        ):
+            for turn in range(300):
+                gathered = exchange.gather(np.full((2, 3_000), 3.0 * turn + worker))
+                assert (gathered.T == 3 * turn + np.arange(3)).all()
+                names.update(Path(exchange.home).iterdir())
+        return len(names)
+
+    assert run_tasks_together(spark, range(3), work).collect() == [n_files] * 3
+
+
 def test_a_worker_lost_halfway_does_not_change_the_fit(spark, tmp_path):
     class FailsOnce(Optimizer):
         def rate_at(self, epoch, workers=1):

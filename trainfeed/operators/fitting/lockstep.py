@@ -5,17 +5,20 @@ Each holds a copy of the learners and reads only its own shard. In every step it
 in the shared folder and adds up those of all workers in the same order, so the copies stay equal.
 
 A step costs each worker one small file, so the folder should be on a file system that answers fast.
+Workers that all run on one machine keep their files open instead, if the folder is a local path.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+from pyarrow.fs import LocalFileSystem
 from pyspark import BarrierTaskContext
 from pyspark.sql import SparkSession
 
@@ -34,6 +37,7 @@ STEPS_PER_JOB = 1 << 15
 MAX_WAIT_SECONDS = 600
 
 _BUSY_WAIT_SECONDS = 0.002
+_STAMP_BYTES = 8
 
 
 class _Shard(NamedTuple):
@@ -77,10 +81,9 @@ def _work(
     learners: Sequence[Learner], steps: range, folder: str, shard: _Shard
 ) -> Sequence[Learner] | None:
     """One worker's part of the steps. All end with the same learners; the first hands them back."""
-    exchange = _Exchange(folder, shard.worker)
     batches = _batches(shard, learners[0].schedule, learners[0].n_rows, steps)
     own = np.empty((len(learners), 2 + learners[0].descent.params.size))
-    with np.errstate(over="ignore", invalid="ignore"):
+    with _Exchange(folder, shard.worker) as exchange, np.errstate(over="ignore", invalid="ignore"):
         for _, rows in zip(steps, batches):
             for learner, sums in zip(learners, own):
                 params = learner.descent.params
@@ -109,7 +112,7 @@ def _batches(shard: _Shard, schedule: Schedule, n_rows: int, steps: range) -> It
     raise ValueError(f"rows are missing at the end of shard {shard.worker}")
 
 
-class _Exchange:
+class _Exchange(ExitStack):
     """Arrays of one shape, which the tasks of a barrier stage hand to each other as files.
 
     Spark's ``allGather`` is far too slow to call in every step. It only tells each task the others'
@@ -117,16 +120,42 @@ class _Exchange:
     """
 
     def __init__(self, folder: str, worker: int) -> None:
+        super().__init__()
         task = BarrierTaskContext.get()
         self.filesystem, root = folders.arrow_location(folder)
         self.worker, self.turns = worker, count()
         self.home = f"{root}/task-{task.taskAttemptId()}"
         self.filesystem.create_dir(self.home)
+        hosts = {info.address.rsplit(":", 1)[0] for info in task.getTaskInfos()}
+        # Only on one machine is a write sure to be seen before the file is closed.
+        keeps_open = len(hosts) == 1 and isinstance(self.filesystem, LocalFileSystem)
+        if keeps_open:
+            open(f"{self.home}/slots", "xb").close()
         self.homes = task.allGather(self.home)
+        paths = [f"{home}/slots" for home in self.homes] if keeps_open else []
+        self.files = [self.enter_context(open(path, "r+b", buffering=0)) for path in paths]
 
     def gather(self, own: np.ndarray) -> np.ndarray:
         """Every worker's array of this turn, stacked in the order of the workers."""
         turn, gathered = next(self.turns), np.empty((len(self.homes), *own.shape))
+        (self._through_slots if self.files else self._through_new_files)(turn, own, gathered)
+        return gathered
+
+    def _through_slots(self, turn: int, own: np.ndarray, gathered: np.ndarray) -> None:
+        """No worker gets two turns ahead, so two slots suffice. Each is stamped once it is full."""
+        start, file = turn % 2 * (_STAMP_BYTES + own.nbytes), self.files[self.worker]
+        stamp = (turn + 1).to_bytes(_STAMP_BYTES)
+        for place, content in ((start + _STAMP_BYTES, own.tobytes()), (start, stamp)):
+            file.seek(place)
+            if file.write(content) != len(content):
+                raise OSError(f"{file.name} was written only in part")
+        for file, values in zip(self.files, gathered):
+            for _ in _attempts(file.name):
+                file.seek(start)
+                if file.read(_STAMP_BYTES) == stamp and file.readinto(values) == own.nbytes:
+                    break
+
+    def _through_new_files(self, turn: int, own: np.ndarray, gathered: np.ndarray) -> None:
         with self.filesystem.open_output_stream(f"{self.home}/{turn}", compression=None) as file:
             file.write(own.tobytes())
         for worker, home in enumerate(self.homes):
@@ -134,11 +163,9 @@ class _Exchange:
         if turn:
             # All workers have written in this turn, so they have finished reading the one before.
             self.filesystem.delete_file(f"{self.home}/{turn - 1}")
-        return gathered
 
     def _await(self, path: str, like: np.ndarray) -> np.ndarray:
-        start = time.monotonic()
-        while (waited := time.monotonic() - start) < MAX_WAIT_SECONDS:
+        for _ in _attempts(path):
             try:
                 with self.filesystem.open_input_stream(path, compression=None) as file:
                     content = file.read(like.nbytes)
@@ -146,6 +173,13 @@ class _Exchange:
                 content = b""
             if len(content) == like.nbytes:
                 return np.frombuffer(content).reshape(like.shape)
-            if waited > _BUSY_WAIT_SECONDS:
-                time.sleep(min(waited / 10, 1))
-        raise TimeoutError(f"no worker wrote {path} within {MAX_WAIT_SECONDS} seconds")
+
+
+def _attempts(path: str) -> Iterator[None]:
+    """The times to look for another worker's array: at once, then ever more rarely."""
+    start = time.monotonic()
+    while (waited := time.monotonic() - start) < MAX_WAIT_SECONDS:
+        yield
+        if waited > _BUSY_WAIT_SECONDS:
+            time.sleep(min(waited / 10, 1))
+    raise TimeoutError(f"no worker wrote {path} within {MAX_WAIT_SECONDS} seconds")
