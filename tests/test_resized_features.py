@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.pictures import encode_png
+from tests.support.sized import write_photos
 from trainfeed.operators.networks import PatchLayer, PatchNetwork
 from trainfeed.operators.pictures.outputs import STANDARDISED, PooledFeatures, Size
 from trainfeed.operators.pictures.stage import apply_steps, map_pictures
@@ -19,7 +20,9 @@ from trainfeed.operators.pictures.steps import (
     ResizeShortSide,
     Step,
 )
+from trainfeed.plans import classifier
 from trainfeed.plans.recipes import CHANNEL_FIRST, CHANNEL_LAST
+from trainfeed.queries import classifiers, inputs
 
 SIZES = [(1, 1), (31, 35), (3, 400), (400, 3), (90, 120), (500, 700)]
 
@@ -90,3 +93,28 @@ def test_an_augmented_picture_is_never_held_whole(spark):
     outputs = [PeakBytes(STANDARDISED, network_of((4, 4, 2)))]
     (row,) = map_pictures(table, steps, outputs, seed=F.col("id")).collect()
     assert 0 < row.features[0] < 4 * 3 * side * side
+
+
+def test_a_rate_search_gathers_no_large_planes_and_finds_the_same(spark, tmp_path, monkeypatch):
+    class RefusesPlanes(PatchLayer):
+        def __call__(self, planes):
+            raise AssertionError("the first layer's output was gathered from whole planes")
+
+    @dataclass(frozen=True)
+    class OnWholeTensors:
+        network: PatchNetwork
+
+        def pooled(self, tensor):
+            return self.network.pooled(tensor)
+
+    def losses(network):
+        monkeypatch.setattr(inputs, "network", lambda *_: network)
+        trials = classifiers.tune_classifier_chw(spark, str(tmp_path))
+        return [trial.loss for trial in trials.orderBy("trial_id").collect()]
+
+    write_photos(tmp_path, 200)
+    plain = network_of((4, 4, 2))
+    first, second, third = plain.layers
+    monkeypatch.setattr(classifier, "feature_width", lambda *_: len(third.bias))
+    found = losses(PatchNetwork((first, RefusesPlanes(**vars(second)), third)))
+    np.testing.assert_allclose(found, losses(OnWholeTensors(plain)), rtol=1e-6)
