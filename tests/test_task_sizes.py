@@ -9,6 +9,7 @@ from tests.support.photos import TINY_FIRST, MeanColour
 from tests.support.sized import write_photos
 from trainfeed import runtime
 from trainfeed.operators.batching import Schedule
+from trainfeed.operators.fitting import feeds
 from trainfeed.operators.transforms import Field
 from trainfeed.plans import classifier
 from trainfeed.plans.batches import Consumer, tensor_batches
@@ -52,6 +53,20 @@ def test_a_fits_features_are_made_in_short_tasks(spark, photos_dir, monkeypatch,
     assert query(spark, photos_dir).first().n_rows == N_PHOTOS
 
 
+def test_each_segment_of_features_is_packed_by_its_own_task(spark, tmp_path, monkeypatch):
+    def pack_and_note(*arguments):
+        blocks = pack_segments(*arguments)
+        placed.update(blocks.select(F.spark_partition_id(), "split", "lap", "segment").collect())
+        return blocks
+
+    pack_segments, placed = feeds.pack_segments, set()
+    monkeypatch.setattr(feeds, "pack_segments", pack_and_note)
+    monkeypatch.setattr(feeds, "rows_within", lambda *_: 100)
+    write_photos(tmp_path, 300)
+    assert classifiers.tune_classifier_chw(spark, str(tmp_path)).first().n_rows == 300
+    assert len({task for task, *_ in placed}) == len(placed) == 5 * 3 + 1
+
+
 def test_batches_are_made_in_short_tasks_and_keep_their_order(spark, photos_dir):
     sets = prepare_datasets(inputs.photos(spark, photos_dir), "photo_id")
     size = Consumer(lambda _, labels: [len(labels)], [Field("size", np.int32)])

@@ -14,9 +14,10 @@ from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainfeed.functions.scalars import div
 from trainfeed.kernels.arrays import buffers
 from trainfeed.operators.batching import shard_size
 from trainfeed.operators.fitting.blocks import Block, pack_segments, rows_within
@@ -125,14 +126,16 @@ def store_feed(
     n_shards: int = 1,
     segment_bytes: int = SEGMENT_BYTES,
     cache_dir: str | None = None,
+    expected: Mapping[str, Cycle] | None = None,
 ) -> Feed:
     """Store sound rows that have ``split``, ``position``, ``label_index`` and ``features``.
 
     With a ``lap`` column, each lap of a split must hold every position. Features are kept as
-    32-bit floats.
+    32-bit floats. Given each split's ``expected`` size, every segment is packed by its own task.
     """
     placed = numbered.withColumns({"key": F.col("position"), "offset": F.col("position")})
-    return _store(placed, width, n_classes, n_shards, rows_within(segment_bytes, width), cache_dir)
+    segment_rows = rows_within(segment_bytes, width)
+    return _store(placed, width, n_classes, n_shards, segment_rows, cache_dir, expected)
 
 
 def store_in_key_order(
@@ -152,6 +155,21 @@ def store_in_key_order(
     return _store(placed, width, n_classes, n_shards, segment_rows)
 
 
+def _task_per_segment(cycles: Mapping[str, Cycle], segment_rows: int) -> tuple[int, Column]:
+    """The number of tasks and each row's task.
+
+    Hashing gives a task ever more segments as the feed grows, and one that exchanges that much
+    with its Python worker over TCP can stall.
+    """
+    n_tasks, task = 0, F.lit(0)
+    for split, cycle in cycles.items():
+        n_segments = math.ceil(cycle.n_rows / segment_rows)
+        own = n_tasks + F.col("lap") * n_segments + div(F.col("offset"), segment_rows)
+        task = F.when(F.col("split") == split, own).otherwise(task)
+        n_tasks += cycle.n_laps * n_segments
+    return max(1, n_tasks), task.cast("int")
+
+
 def _store(
     placed: DataFrame,
     width: int,
@@ -159,6 +177,7 @@ def _store(
     n_shards: int,
     segment_rows: int,
     cache_dir: str | None = None,
+    expected: Mapping[str, Cycle] | None = None,
 ) -> Feed:
     check_head_size(n_classes * (width + 1))
     spark = placed.sparkSession
@@ -166,7 +185,8 @@ def _store(
     segment_rows = n_shards * math.ceil(segment_rows / n_shards)
     if "lap" not in placed.columns:
         placed = placed.withColumn("lap", F.lit(0))
-    blocks = pack_segments(placed, ["split", "lap"], width, segment_rows, n_shards)
+    tasks = _task_per_segment(expected, segment_rows) if expected else None
+    blocks = pack_segments(placed, ["split", "lap"], width, segment_rows, n_shards, tasks)
     stored, files = folders.write_and_reopen(blocks, path, *_LAYOUT), defaultdict(list)
     for *parents, name in sorted(file.split("/") for file in stored.inputFiles()):
         files["/".join(parents[-len(_LAYOUT) :])].append(name)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainfeed.operators.batching import Schedule
-from trainfeed.operators.fitting.feeds import Feed, store_feed
+from trainfeed.operators.fitting.feeds import Cycle, Feed, store_feed
 from trainfeed.operators.fitting.full_batch import DEFAULT_PENALTY, fit_converged
 from trainfeed.operators.fitting.minibatch import Method, fit_head
 from trainfeed.operators.fitting.progress import Fit
@@ -89,7 +89,11 @@ def feature_feed(
     """
     numbered = photo_features(spark, datasets, recipe, network, schedule.epochs, codec)
     width = feature_width(recipe, network)
-    return store_feed(numbered, width, datasets.n_classes, schedule.workers, cache_dir=cache_dir)
+    n_laps = schedule.epochs if recipe.augments else 1
+    cycles = {TRAIN: Cycle(len(datasets.train), n_laps), VAL: Cycle(len(datasets.val))}
+    return store_feed(
+        numbered, width, datasets.n_classes, schedule.workers, cache_dir=cache_dir, expected=cycles
+    )
 
 
 def named_head(spark: SparkSession, head: LinearHead, datasets: Datasets) -> LinearHead:
