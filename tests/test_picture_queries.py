@@ -73,6 +73,25 @@ def test_geometry(spark, pictures_dir, query, plain):
     assert_same_rows(list(found.values()), expected, RESAMPLED)
 
 
+@pytest.fixture
+def odd_photos(spark, tmp_path):
+    """A folder with null and repeated keys and bad files, and its (key, label, levels) pictures."""
+    dot, strip = np.uint8([[[0, 77, 255]]]), np.arange(54, dtype=np.uint8).reshape(2, 9, 3)
+    sound = [(None, "b", dot), (1, "a", strip), (1, "a", strip), (1, "b", dot), (2, None, dot)]
+    rows = [(key, pictures.encode_png(rgb, filters=(4, 3)), label) for key, label, rgb in sound]
+    # The bad files are made up for the test.
+    rows += [(3, content, "a") for content in (None, b"", b"not found", rows[0][1][:-5])]
+    table = spark.createDataFrame(rows, "photo_id bigint, content binary, label string")
+    table.write.parquet(str(tmp_path / "photos.parquet"))
+    return str(tmp_path), sound
+
+
+def test_every_sound_file_is_resized_whatever_its_key_and_label(spark, odd_photos):
+    folder, sound = odd_photos
+    expected = [{"photo_id": key} | short_side(levels, None) for key, _, levels in sound]
+    assert_same_rows(records(queries.image_resize_short_side(spark, folder)), expected, RESAMPLED)
+
+
 @pytest.mark.parametrize(
     ("query", "plain"),
     [

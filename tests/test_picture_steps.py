@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.support import pictures
 from trainfeed.kernels.resample import cubic, resample, triangle
-from trainfeed.operators.pictures.outputs import STANDARDISED, SYMMETRIC, Profile
+from trainfeed.operators.pictures.outputs import LEVELS, STANDARDISED, SYMMETRIC, Profile
 from trainfeed.operators.pictures.stage import apply_steps
 from trainfeed.operators.pictures.steps import (
     CenterCrop,
@@ -30,6 +30,14 @@ def after(levels, *steps, seed=0):
     return apply_steps(levels, steps, seed)[0].transpose(1, 2, 0)
 
 
+def with_peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(SIZES, SIZES, st.sampled_from([(cubic, pictures.cubic), (triangle, pictures.triangle)]))
 def test_resampling_gives_the_nearest_whole_level(old, new, kernels):
@@ -89,6 +97,14 @@ def test_black_and_white_scale_to_known_values(kind):
     assert SYMMETRIC(planes)[:, 0].tolist() == [[-1, 1]] * 3
 
 
+def test_unscaled_levels_become_floats_without_a_copy_in_doubles():
+    planes = noise(200, 300).transpose(2, 0, 1)
+    values, peak = with_peak_bytes(LEVELS, planes)
+    np.testing.assert_array_equal(values, np.float32(planes), strict=True)
+    assert values.flags.c_contiguous and peak < 1.1 * values.nbytes
+    assert not np.shares_memory(LEVELS(values), values)
+
+
 def test_an_unknown_statistic_is_refused():
     with pytest.raises(ValueError, match="median"):
         Profile("median")

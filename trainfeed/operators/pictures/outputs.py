Skip scaling that changes nothing (image_resize_short_side)

Symptom: image_resize_short_side took 2,470 CPU seconds per GB on 100,000 photos, nearly all of it in the Python picture stage.
Evidence: Summarising a picture cost more than resizing it. Every resized level was widened to a double, had 0 subtracted, was multiplied by 1 and was narrowed to a float.
Fix: Unscaled levels are converted straight to floats, which gives the same values without the copy in doubles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1018 -> 743 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 87 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5708 -> 4244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 181 -> 126 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1244 -> 810 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 104 -> 67 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -46,6 +46,8 @@ class Scaling:
         return len({*zip(self.mean, self.std)}) == 1
 
     def __call__(self, planes: np.ndarray) -> np.ndarray:
+        if self == LEVELS:
+            return planes.astype(np.float32, order="C")
         # Stored levels are scaled in doubles, so that each gives the float nearest its exact value.
         precision = np.float64 if planes.dtype == np.uint8 else np.float32
         values = planes.astype(precision, order="C")
