@@ -162,6 +162,17 @@ def test_preprocessing(spark, pictures_dir, query, plain):
     assert_same_rows(list(found.values()), expected, 2 * RESAMPLED)
 
 
+def test_every_sound_labelled_file_is_preprocessed_whatever_its_key(spark, odd_photos):
+    folder, sound = odd_photos
+    expected = [
+        {"photo_id": key, "label_index": "ab".index(label)}
+        | pictures.profile(pictures.eval_tensor(levels), "rms")
+        for key, label, levels in sound
+        if label is not None
+    ]
+    assert_same_rows(records(queries.preprocess_eval(spark, folder)), expected, 2 * RESAMPLED)
+
+
 @pytest.mark.parametrize(
     ("recipe", "shape", "plain"),
     [

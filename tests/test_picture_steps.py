@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import pictures
-from trainfeed.kernels.resample import cubic, resample, triangle
+from trainfeed.kernels.resample import Resampling, cubic, rendered, resample, triangle
 from trainfeed.operators.pictures.outputs import LEVELS, STANDARDISED, SYMMETRIC, Profile
 from trainfeed.operators.pictures.stage import apply_steps
 from trainfeed.operators.pictures.steps import (
@@ -105,6 +105,39 @@ def test_unscaled_levels_become_floats_without_a_copy_in_doubles():
     assert not np.shares_memory(LEVELS(values), values)
 
 
+def summary(profile, picture):
+    columns = profile.gather([profile.measure(picture)])
+    return {name: column[0].as_py() for name, column in zip(profile.columns, columns, strict=True)}
+
+
+def test_a_crop_is_resized_scaled_and_summed_in_one_array():
+    crop, _ = ResizeShortSide(256, crop=224).defer(noise(9, 12).transpose(2, 0, 1), None)
+    profile, planes = Profile("rms", STANDARDISED), rendered(crop)
+    found, peak = with_peak_bytes(summary, profile, crop)
+    assert profile.takes_resampling and peak < 1.2 * planes.nbytes
+    assert found == summary(profile, planes)
+
+
+@pytest.mark.parametrize("size", [(2, 2), (7, 10), (8, 9), (224, 224), (301, 400)])
+@pytest.mark.parametrize("statistic", ["rms", "mean"])
+@pytest.mark.parametrize("with_middle", [False, True])
+@pytest.mark.parametrize("mirrored", [False, True])
+def test_a_profile_is_right_and_leaves_shared_planes_alone(size, statistic, with_middle, mirrored):
+    picture = Resampling(noise(20, 30).transpose(2, 0, 1), size, cubic, mirrored=mirrored)
+    profile, planes = Profile(statistic, STANDARDISED, with_middle), rendered(picture)
+    values = pictures.standardise(np.float64(planes).transpose(1, 2, 0))
+    found = summary(profile, planes)
+    assert found == pytest.approx(pictures.profile(values, statistic, with_middle), abs=1e-6)
+    assert found == summary(profile, picture)
+    np.testing.assert_array_equal(planes, rendered(picture))
+
+
+@pytest.mark.filterwarnings("error")
+def test_the_empty_halves_of_one_pixel_have_no_statistic():
+    found = summary(Profile("rms"), np.uint8([0, 77, 255]).reshape(3, 1, 1))
+    np.testing.assert_array_equal(list(found.values()), [0, 77, 255, np.nan, np.nan])
+
+
 def test_an_unknown_statistic_is_refused():
     with pytest.raises(ValueError, match="median"):
         Profile("median")
